@@ -9,9 +9,9 @@ from chatterlens.operators.volume import count_points, latest_points
 from chatterlens.sources.stopwords import StopWords
 from chatterlens.sources.stores import Store
 from chatterlens.sources.topics import Topic
-from chatterlens.streaming.counts import SMALL_STATE, live_counts, publish_counts
+from chatterlens.streaming.counts import live_counts, publish_counts
 from chatterlens.streaming.ingest import land_archive
-from chatterlens.streaming.runner import StreamRun
+from chatterlens.streaming.runner import SMALL_STATE, StreamRun
 
 
 def refresh_dashboard(

@@ -21,7 +21,7 @@ from chatterlens.sources.stores import ParquetStore
 from chatterlens.sources.tables import read_backlog, read_corpus, read_stopword_table, read_table
 from chatterlens.sources.topics import FolderTopic
 from chatterlens.streaming import alerts, authors, counts, ingest, phrases
-from chatterlens.streaming.runner import StreamRun
+from chatterlens.streaming.runner import LARGE_STATE, SMALL_STATE, StreamRun, await_streams
 from chatterlens.streaming.stories import StoryTracker
 
 _WINDOW_COLUMNS = ("window_start", "window_end", "count")
@@ -32,7 +32,7 @@ def _new_run(spark: SparkSession) -> StreamRun:
 
 
 def _count_run(spark: SparkSession) -> StreamRun:
-    return _new_run(spark).with_settings(counts.SMALL_STATE)
+    return _new_run(spark).with_settings(SMALL_STATE)
 
 
 def _new_topic(spark: SparkSession) -> FolderTopic:
@@ -87,7 +87,8 @@ def mention_count_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unique_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per closed minute, with redelivered messages counted once."""
     topic, windows = _new_topic(spark), counts.live_unique_counts(read_backlog(spark, data_dir))
-    counts.publish_counts(windows, topic, _new_run(spark)).awaitTermination()
+    run = _new_run(spark).with_settings(LARGE_STATE)
+    counts.publish_counts(windows, topic, run).awaitTermination()
     return count_points(topic.read(spark)).select(*_WINDOW_COLUMNS)
 
 
@@ -180,8 +181,7 @@ def stream_rule_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised when a rule's volume jumped, at most one per half hour and rule."""
     path, rules = scratch_path(spark, "alerts"), read_table(spark, data_dir, "track_rules")
-    for stream in alerts.raise_alerts(read_backlog(spark, data_dir), rules, path, _new_run(spark)):
-        stream.awaitTermination()
+    await_streams(alerts.raise_alerts(read_backlog(spark, data_dir), rules, path, _new_run(spark)))
     return alerts.read_alerts(spark, path)
 
 

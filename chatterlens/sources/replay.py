@@ -38,11 +38,16 @@ def lay_out_archive(lines: DataFrame, keep_order: bool = False) -> str:
 
 
 def grow_archive(lines: DataFrame, groups: int) -> Iterator[str]:
-    """Add the files to one archive in several groups, yielding its path after each."""
+    """Add the files to one archive in several groups, yielding its path after each.
+
+    An empty table becomes one empty file.
+    """
     path = scratch_path(lines.sparkSession, "archive")
     for group in range(groups):
         arriving = lines.where(F.pmod(F.xxhash64("file_name"), F.lit(groups)) == group)
         arriving.select("file_name", "line").write.partitionBy("file_name").mode("append").text(path)
+        if group == groups - 1 and not files.visible_names(lines.sparkSession, path):
+            lines.select("line").write.mode("append").text(path)
         yield path
 
 

@@ -20,7 +20,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, read with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_table_at(spark, table_path(data_dir, name), name)
+
+
+def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet at any path, read with the schema declared for the named table."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 def spread(table: DataFrame) -> DataFrame:

@@ -11,11 +11,12 @@ from chatterlens.functions.columns import exprs
 from chatterlens.operators.joins import lookup
 from chatterlens.operators.posts import REPOSTED_ID, USER_ID, message_posts, timed
 from chatterlens.sources.upserts import UpsertTable
-from chatterlens.streaming.runner import StreamRun
+from chatterlens.streaming.runner import LARGE_STATE, StreamRun
 
 # Merging sessions inside each task first keeps a heavy author's messages out of the shuffle.
-_MERGE_SESSIONS_EARLY = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+_SESSION_SETTINGS = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    **LARGE_STATE,
 }
 _SESSION_SCHEMA = (
     "user_id string, first_time timestamp, last_time timestamp, n_messages bigint, n_reposts bigint"
@@ -49,7 +50,7 @@ def write_sessions(
             )
         )
     )
-    return run.with_settings(_MERGE_SESSIONS_EARLY).to_files(sessions.drop("session_window"), path)
+    return run.with_settings(_SESSION_SETTINGS).to_files(sessions.drop("session_window"), path)
 
 
 def read_sessions(spark: SparkSession, path: str) -> DataFrame:

@@ -15,10 +15,6 @@ from chatterlens.sources.topics import Topic
 from chatterlens.sources.upserts import UpsertTable
 from chatterlens.streaming.runner import StreamRun
 
-# Each task sends on one row per window, and only a few windows are open at a time. More state
-# partitions would only add checkpoint files, however many posts there are.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
-
 
 def live_counts(
     messages: DataFrame,
@@ -43,14 +39,15 @@ def live_unique_counts(
 ) -> DataFrame:
     """Like ``live_counts``, but messages with the same id and second are one post.
 
-    An id is remembered for as long as its window is open.
+    An id is remembered for as long as its window is open. Copies are grouped, which unlike
+    ``dropDuplicates`` merges them before the shuffle. For append mode only.
     """
     events = with_event_times(message_posts(messages, "id_str", "timestamp_ms"))
     posts = (
         events.dropna(subset=["id_str", "event_time"])
         .withWatermark("event_time", tolerance)
-        .select(clock_window(minutes, offset_ms), "id_str", F.expr("unix_seconds(event_time)"))
-        .dropDuplicates()
+        .groupBy(clock_window(minutes, offset_ms), "id_str", F.unix_seconds("event_time"))
+        .count()
     )
     return count_windows(posts, offset_ms)
 

@@ -14,6 +14,19 @@ from chatterlens.sources.topics import Topic
 
 Settings = Mapping[str, str]
 
+# For streams that keep one row per open window. Each task sends on only that many rows, so more
+# state partitions would only add checkpoint files, however many posts there are.
+SMALL_STATE: Settings = {"spark.sql.shuffle.partitions": "4"}
+
+# For streams that keep a row per post or author, which need not fit in the executors' memory.
+LARGE_STATE: Settings = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -75,3 +88,13 @@ class StreamRun:
         # A stream copies the session's settings when it starts.
         with temporary_settings(rows.sparkSession, self.settings or {}):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+
+
+def await_streams(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([stream.awaitTermination(1) for stream in streams]):
+            pass
+    finally:
+        for stream in streams:
+            stream.stop()
