@@ -16,13 +16,17 @@ DAY_MS = 24 * HOUR_MS
 DASHBOARD_OFFSET_MS = -7 * HOUR_MS
 
 
-def epoch_millis(timestamp_ms: ColumnOrName) -> Column:
-    """A post's time as a number: null unless the string is 1 to 13 digits.
+def is_epoch_millis(timestamp_ms: ColumnOrName) -> Column:
+    """Whether a post's time is valid: a string of 1 to 13 digits.
 
     Thirteen digits end in the year 2286, so valid times fall on fewer than 116,000 days.
     """
-    timestamp_ms = as_column(timestamp_ms)
-    return F.when(timestamp_ms.rlike(r"\A[0-9]{1,13}\z"), timestamp_ms.try_cast("bigint"))
+    return as_column(timestamp_ms).rlike(r"^[0-9]{1,13}\z")
+
+
+def epoch_millis(timestamp_ms: ColumnOrName) -> Column:
+    """A post's time as a number, or null if it is not valid."""
+    return F.when(is_epoch_millis(timestamp_ms), as_column(timestamp_ms).try_cast("bigint"))
 
 
 def period_number(millis: ColumnOrName, length_ms: int) -> Column:

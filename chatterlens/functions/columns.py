@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +26,12 @@ def sql_string(value: str) -> str:
     return f"CAST(X'{value.encode().hex()}' AS STRING)"
 
 
+def is_one_of(expression: str, values: Collection[str]) -> str:
+    """SQL that tests a string against constants, which Spark looks up in a hash set."""
+    listed = ", ".join(sql_string(value) for value in sorted(values))
+    return f"({expression} IN ({listed}))" if values else "false"
+
+
 def constant(value: object, data_type: str) -> Column:
     """A nested Python value as a column, which the optimizer folds into one literal."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

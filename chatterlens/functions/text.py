@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chatterlens.functions.columns import ColumnOrName, as_column, sql_string
+from chatterlens.functions.columns import ColumnOrName, as_column, is_one_of
 
 ASCII_WHITESPACE = " \t\n\x0b\f\r"
 
@@ -74,15 +74,13 @@ def token_candidates(text: ColumnOrName) -> Column:
 
 def finish_tokens(candidates: ColumnOrName) -> Column:
     """Turn the ``token_candidates`` that were kept into tokens. Null becomes no tokens."""
-    return F.coalesce(F.transform(candidates, trim_whitespace), F.array())
+    tokens = F.transform(candidates, lambda word: F.ltrim(word, F.lit(ASCII_WHITESPACE)))
+    return F.coalesce(tokens, F.array())
 
 
 def remove_stopwords(words: str, stopwords: Collection[str]) -> Column:
     """The array column named ``words`` without the stop words; order and duplicates stay."""
-    if not stopwords:
-        return F.col(words)
-    listed = ", ".join(sql_string(word) for word in sorted(stopwords))
-    return F.expr(f"filter(`{words}`, word -> word NOT IN ({listed}))")
+    return F.expr(f"filter(`{words}`, word -> NOT {is_one_of('word', stopwords)})")
 
 
 def phrase_key(first: ColumnOrName, second: ColumnOrName) -> Column:
@@ -101,9 +99,11 @@ def phrase_needles(phrase: ColumnOrName) -> tuple[Column, Column]:
     return F.concat(first, F.lit(" ")), F.concat(second, F.lit(" "))
 
 
-def contains_in_order(text: ColumnOrName, first: Column, second: Column) -> Column:
-    """Whether both needles occur, the earliest ``second`` after the earliest ``first``."""
-    return F.contains(text, first) & (F.instr(text, second) > F.instr(text, first))
+def contains_in_order(text: str, first: str, second: str) -> str:
+    """SQL: whether both needles occur, the earliest ``second`` after the earliest ``first``."""
+    # Searching bytes is much faster than counting characters, and settles nearly every case.
+    both_occur = f"contains({text}, {first}) AND contains({text}, {second})"
+    return f"({both_occur} AND instr({text}, {second}) > instr({text}, {first}))"
 
 
 def hashtags(text: ColumnOrName) -> Column:

@@ -25,7 +25,7 @@ def segment_authors(posts: DataFrame, segments: int = 4, restarts: int = 3) -> D
         .groupBy(F.expr(USER_ID))
         .agg(*exprs(*(f"greatest(max(user.{name}), 0) AS {name}" for name in MEASURES)))
     )
-    if authors.isEmpty():
+    if len(authors.select(*MEASURES).distinct().take(2)) < 2:
         return authors.withColumn("segment", F.lit(1))
     points = authors.withColumn("features", array_to_vector(F.array(*map(F.log1p, MEASURES))))
     models = (KMeans(k=segments, seed=seed, tol=1e-2).fit(points) for seed in range(restarts))

@@ -1,27 +1,86 @@
-"""Themes behind the posts, learned without labels by latent Dirichlet allocation."""
+"""Themes behind the posts, learned without labels.
+
+A short post has one topic, and most of its words are everyday words that tell nothing about it.
+The model is therefore a mixture of unigrams over a shared background (Zhai, Velivelli and Yu,
+2004), fitted by expectation-maximisation. Each pass scores the posts where they lie and shuffles
+only their expected word counts.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions.columns import constant
 from chatterlens.operators.posts import drop_null_text, one_row_per_post
 from chatterlens.operators.tokens import plain_words
-from chatterlens.operators.vocabulary import token_counts
 from chatterlens.sources.scratch import materialize
 from chatterlens.sources.stopwords import StopWords
 
+BACKGROUND_SHARE = 0.7
+
+
+class TopicModel(NamedTuple):
+    """For each word and topic, how much the word raises the topic's log-odds; and the priors."""
+
+    vocabulary: pa.Array
+    evidence: np.ndarray
+    log_priors: np.ndarray
+
+    def scorer(self) -> Callable[[pa.ListArray], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """A function from token lists to their known (post, word) indexes and topic chances."""
+        vocabulary, evidence, log_priors = self
+
+        def score(tokens: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            found = pc.index_in(tokens.flatten(), vocabulary)
+            posts = pc.list_parent_indices(tokens).filter(found.is_valid()).to_numpy()
+            words = found.drop_null().to_numpy()
+            sums = [np.bincount(posts, topic[words], len(tokens)) for topic in evidence.T]
+            log_odds = np.column_stack(sums) + log_priors
+            odds = np.exp(log_odds - log_odds.max(axis=1, keepdims=True))
+            return posts, words, odds / odds.sum(axis=1, keepdims=True)
+
+        return score
 
-def _describe(model: LDAModel, vocabulary: list[str], length: int) -> list[str]:
-    """Each topic's words that are both common in it and rare in the others."""
-    weights = model.topicsMatrix().toArray()
-    telling = weights * weights / weights.sum(axis=1, keepdims=True)
-    return [" ".join(vocabulary[i] for i in np.argsort(-topic)[:length]) for topic in telling.T]
+
+def _expected_counts(wordings: DataFrame, model: TopicModel) -> np.ndarray:
+    """How many posts of each topic hold each word, if the model is right."""
+    score, (size, topics) = model.scorer(), model.evidence.shape
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((topics, size))
+        for batch in batches:
+            posts, words, chances = score(batch["tokens"])
+            counts += [np.bincount(words, topic[posts], size) for topic in chances.T]
+        columns = {f"topic{topic}": counts[topic] for topic in range(topics)}
+        yield pa.record_batch({"word": np.arange(size), **columns})
+
+    names = [f"topic{topic}" for topic in range(topics)]
+    schema = ", ".join(["word bigint", *(f"{name} double" for name in names)])
+    totals = wordings.mapInArrow(count, schema).groupBy("word").sum(*names)
+    return np.column_stack(totals.toArrow().sort_by("word").columns[1:])
+
+
+def fit_topics(
+    wordings: DataFrame, vocabulary: list[str], topics: int, passes: int, seed: int
+) -> tuple[TopicModel, list[str]]:
+    """A model of the distinct ``tokens`` of posts, and eight telling words for each topic."""
+    start = np.random.default_rng(seed).normal(size=(len(vocabulary), topics))
+    model = TopicModel(pa.array(vocabulary), start, np.zeros(topics))
+    for _ in range(passes):
+        counts = _expected_counts(wordings, model) + 1e-9
+        shares = counts.sum(axis=0) / counts.sum()
+        lift = counts / counts.sum(axis=1, keepdims=True) / shares
+        evidence = np.log(BACKGROUND_SHARE + (1 - BACKGROUND_SHARE) * lift)
+        model = model._replace(evidence=evidence, log_priors=np.log(shares))
+    telling = np.argsort(-counts * np.log(lift), axis=0)[:8]
+    return model, [" ".join(vocabulary[word] for word in topic) for topic in telling.T]
 
 
 def assign_topics(
@@ -30,36 +89,36 @@ def assign_topics(
     topics: int = 12,
     vocabulary_size: int = 50_000,
     min_texts: int = 3,
-    passes: int = 12,
+    passes: int = 14,
     seed: int = 1,
 ) -> DataFrame:
-    """Each post's main ``topic`` from 1, that topic's ``weight`` in it, and the ``topic_words``.
+    """Each post's likeliest ``topic`` from 1, its chance as ``weight``, and the ``topic_words``.
 
-    The model knows the ``vocabulary_size`` most widespread words, without links and mentions. It
-    learns from every distinct wording once, so a much reposted text does not become a topic. A
-    post with none of its words has nulls.
+    The model knows the ``vocabulary_size`` most widespread words, which bounds its size. It learns
+    from every distinct wording once, so a much reposted text does not become a topic. A post with
+    none of its words has nulls.
     """
-    texts = one_row_per_post(drop_null_text(posts), "text")
-    documents = materialize(plain_words(texts, stopwords).select("id_str", "tokens"))
+    texts = plain_words(one_row_per_post(drop_null_text(posts), "text"), stopwords)
+    documents = materialize(texts.selectExpr("id_str", "array_distinct(tokens) AS tokens"))
     wordings = materialize(documents.select("tokens").distinct())
-    common = token_counts(wordings).where(f"n_posts >= {min_texts}")
-    widespread = common.orderBy(F.desc("n_posts"), "token").take(vocabulary_size)
-    vocabulary = [row.token for row in widespread]
+    spread = wordings.selectExpr("explode(tokens) AS word").groupBy("word").count()
+    widest = spread.where(f"count >= {min_texts}").orderBy(F.desc("count"), "word")
+    vocabulary = [row.word for row in widest.take(vocabulary_size)]
     if not vocabulary:
         nothing = ("int(NULL) AS topic", "double(NULL) AS weight", "string(NULL) AS topic_words")
         return documents.selectExpr("id_str", *nothing)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-    cores = posts.sparkSession.sparkContext.defaultParallelism
-    # Every pass reads all wordings and takes a large step, which makes it batch variational Bayes.
-    model = LDA(
-        k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.01, seed=seed
-    ).fit(counter.transform(wordings.repartition(cores)))
-    mixes = model.transform(counter.transform(documents.repartition(cores))).select(
-        "id_str", vector_to_array("topicDistribution").alias("mix")
-    )
-    main = mixes.selectExpr("*", "nullif(array_max(mix), 0) AS weight").selectExpr(
-        "id_str", "int(array_position(mix, weight)) AS topic", "weight"
-    )
-    descriptions = constant(_describe(model, vocabulary, length=8), "array<string>")
-    return main.withColumn("topic_words", F.element_at(descriptions, F.col("topic")))
+    model, descriptions = fit_topics(wordings, vocabulary, topics, passes, seed)
+    score = model.scorer()
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            with_words, _, chances = score(batch["tokens"])
+            unknown = np.bincount(with_words, minlength=len(batch)) == 0
+            topic = pa.array(chances.argmax(axis=1) + 1, pa.int32(), mask=unknown)
+            weight = pa.array(chances.max(axis=1), mask=unknown)
+            yield pa.record_batch({"id_str": batch["id_str"], "topic": topic, "weight": weight})
+
+    assigned = documents.mapInArrow(assign, "id_str string, topic int, weight double")
+    described = F.element_at(constant(descriptions, "array<string>"), F.col("topic"))
+    return assigned.withColumn("topic_words", described)

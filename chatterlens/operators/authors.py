@@ -130,20 +130,20 @@ def app_shares(posts: DataFrame) -> DataFrame:
 
 def local_activity(posts: DataFrame, assumed_offset_ms: int = DASHBOARD_OFFSET_MS) -> DataFrame:
     """Posts by weekday (Monday is 1) and hour on their authors' own clocks."""
-    local = f"(millis + nvl(user.utc_offset * 1000L, {assumed_offset_ms}))"
+    local = f"(millis + nvl(utc_offset * 1000L, {assumed_offset_ms}))"
     return (
         timed(posts)
+        .selectExpr("millis", "user.utc_offset", USER_ID)
         .selectExpr(
+            "*",
             f"weekday(date_from_unix_date(int(floor({local} / {DAY_MS})))) + 1 AS weekday",
             f"int(pmod({local}, {DAY_MS}) div {HOUR_MS}) AS local_hour",
-            "user.utc_offset IS NULL AS assumed",
-            USER_ID,
         )
         .groupBy("weekday", "local_hour")
         .agg(
             *exprs(
                 "count(*) AS n_posts",
-                "count_if(assumed) AS n_assumed",
+                "count(*) - count(utc_offset) AS n_assumed",
                 "count(DISTINCT user_id) AS n_authors",
             )
         )

@@ -37,7 +37,9 @@ _SUM_DISTANCES = (
 
 def distance_sums(pairs: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The distance sums of each pair, from its occurrences."""
-    return pairs.groupBy(*per, "phrases").agg(*exprs(*_SUM_DISTANCES))
+    # A binary key bypasses Spark's cache for few distinct keys, which pairs nearly always miss.
+    sums = pairs.groupBy(*per, F.expr("binary(phrases) AS phrases")).agg(*exprs(*_SUM_DISTANCES))
+    return sums.withColumn("phrases", F.expr("string(phrases)"))
 
 
 def pair_sums(

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from chatterlens.session import shuffle_partitions
 from chatterlens.sources.files import input_bytes
+from chatterlens.sources.scratch import materialize
 
 BROADCAST_BYTES = 8 * 1024 * 1024
-HOT_KEY_ROWS = 20_000
-MAX_HOT_KEYS = 2_000
+ROWS_PER_SALT = 10_000
 STREAM_SALTS = 32
+# A key beyond these holds under 1 / MAX_HOT_KEYS of the rows, and is joined without salt.
+MAX_HOT_KEYS = 100_000
+
+_SALTS_PER_PARTITION = 32
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -47,24 +51,29 @@ class KeyedRows:
         """An inner, left, semi or anti join with a stored or materialized table."""
         if fits_broadcast(table):
             return self._rows.join(F.broadcast(table), self._key, how)
-        salts = F.explode(F.sequence(F.lit(0), self._salt_count - 1))
-        copies = table.withColumn("_salt", salts).hint("merge")
+        every_salt = F.expr("explode(sequence(0, _salts - 1))")
+        copies = self._with_salt(table, every_salt).hint("merge")
         return self._salted.join(copies, [self._key, "_salt"], how).drop("_salt")
 
     @cached_property
-    def _salt_count(self) -> Column:
+    def _hot_keys(self) -> DataFrame:
+        """The hashes of the heaviest keys, with the number of ``_salts`` that each needs."""
+        most = _SALTS_PER_PARTITION * shuffle_partitions(self._rows.sparkSession)
+        salts = F.expr(f"least(count(*) div {ROWS_PER_SALT} + 1, {most}) AS _salts")
+        keys = self._rows.groupBy(F.xxhash64(self._key).alias("_hash")).agg(salts)
+        return materialize(keys.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
+
+    def _with_salt(self, side: DataFrame, salt: Column) -> DataFrame:
         if self._rows.isStreaming:
-            return F.lit(STREAM_SALTS)
-        sizes = self._rows.groupBy(self._key).agg(F.expr("count(*) AS _size"))
-        heaviest = sizes.where(f"_size >= {HOT_KEY_ROWS}").orderBy(F.desc("_size"))
-        hot_keys = [row[0] for row in heaviest.take(MAX_HOT_KEYS)]
-        is_hot = F.col(self._key).isNull() | F.col(self._key).isin(hot_keys)
-        return F.when(is_hot, shuffle_partitions(self._rows.sparkSession)).otherwise(1)
+            counted = side.withColumn("_salts", F.lit(STREAM_SALTS))
+        else:
+            hashed = side.withColumn("_hash", F.xxhash64(self._key))
+            counted = hashed.join(F.broadcast(self._hot_keys), "_hash", "left").fillna(1, "_salts")
+        return counted.select(*side.columns, salt.alias("_salt"))
 
     @cached_property
     def _salted(self) -> DataFrame:
-        salt = F.pmod(F.hash(*self._rows.columns), self._salt_count)
-        salted = self._rows.withColumn("_salt", salt)
+        salted = self._with_salt(self._rows, F.pmod(F.hash(*self._rows.columns), "_salts"))
         if not self._reused:
             return salted
         keys = [self._key, "_salt"]
@@ -78,7 +87,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
 
     ``table`` must be stored or materialized, and may only have been reduced since, because its
     files are measured. A small one is broadcast. Otherwise the heaviest keys of ``rows`` are
-    counted out and salted over all partitions, and their table rows are copied to match. The
+    counted out and salted in proportion to their size, and their table rows are copied to match. The
     salt is a hash of the whole row, so it is the same when a task is retried.
     """
     return KeyedRows(rows, key).join(table, how)

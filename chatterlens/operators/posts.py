@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.functions.clock import epoch_millis, event_time, shift_zone, utc_day
+from chatterlens.functions.clock import (
+    epoch_millis,
+    event_time,
+    is_epoch_millis,
+    shift_zone,
+    utc_day,
+)
 from chatterlens.functions.columns import exprs
 from chatterlens.functions.payloads import integer_digits, parse_post
 from chatterlens.schemas import STREAM_FIELDS, Fields, pick_fields
@@ -18,7 +24,8 @@ def with_computed(rows: DataFrame, name: str, column: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
 
     The optimizer copies a plain column's expression into every later filter that uses it, but
-    it never pushes a filter through a generator.
+    it never pushes a filter through a generator. Nor does it prune struct fields through one, so
+    select those first.
     """
     return rows.withColumn(name, F.explode(F.array(column)))
 
@@ -42,7 +49,8 @@ def with_event_times(posts: DataFrame) -> DataFrame:
 
 def timed(posts: DataFrame) -> DataFrame:
     """The posts that have a valid time, with that time as ``millis``."""
-    return with_computed(posts, "millis", epoch_millis("timestamp_ms")).where("millis IS NOT NULL")
+    valid = posts.where(is_epoch_millis("timestamp_ms"))
+    return valid.selectExpr("*", "try_cast(timestamp_ms AS bigint) AS millis")
 
 
 def dated(posts: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.functions.columns import ColumnOrName
+from chatterlens.functions.columns import ColumnOrName, is_one_of
 from chatterlens.functions.text import clean_words
 from chatterlens.operators.joins import lookup
+from chatterlens.operators.posts import with_computed
 from chatterlens.sources.scratch import materialize
-from chatterlens.sources.stopwords import TRACKED_KEYWORD
+from chatterlens.sources.stopwords import MAX_INLINE_WORDS, TRACKED_KEYWORD
 
 
 def track_alternatives(track: ColumnOrName) -> Column:
@@ -56,6 +57,14 @@ def _anchored_alternatives(rules: DataFrame) -> DataFrame:
     )
 
 
+def _words_in_rules(alternatives: DataFrame) -> Column:
+    """``words`` without those that no rule uses, if the rules' words are few enough to list."""
+    used = alternatives.selectExpr("explode(array_append(other_terms, word))").take(MAX_INLINE_WORDS + 1)
+    if len(used) > MAX_INLINE_WORDS:
+        return F.col("words")
+    return F.expr(f"filter(words, word -> {is_one_of('word', {row[0] for row in used})})")
+
+
 def match_rules(posts: DataFrame, rules: DataFrame) -> DataFrame:
     """One row for each post, batch or stream, and each rule that it matches.
 
@@ -64,10 +73,15 @@ def match_rules(posts: DataFrame, rules: DataFrame) -> DataFrame:
     number of rules. Each alternative stands back if an earlier one of its rule matches, which
     leaves no duplicates to shuffle away.
     """
-    worded = posts.withColumn("words", F.array_distinct(clean_words("text")))
-    probes = worded.selectExpr("*", "explode_outer(words) AS word")
-    candidates = lookup(probes, materialize(_anchored_alternatives(rules)), "word")
-    return candidates.where(
-        """forall(other_terms, term -> array_contains(words, term))
-        AND NOT exists(earlier, terms -> forall(terms, term -> array_contains(words, term)))"""
-    ).select(*posts.columns, "rule_id", "alternative", "rule_words")
+    alternatives = materialize(_anchored_alternatives(rules))
+    worded = posts.withColumn("words", clean_words("text"))
+    probes = worded.withColumn("words", F.array_distinct(_words_in_rules(alternatives))).selectExpr(
+        "*", "explode_outer(words) AS word"
+    )
+    all_present = "forall({}, term -> array_contains(words, term))"
+    is_first_match = F.expr(
+        f"{all_present.format('other_terms')} "
+        f"AND NOT exists(earlier, terms -> {all_present.format('terms')})"
+    )
+    candidates = with_computed(lookup(probes, alternatives, "word"), "matches", is_first_match)
+    return candidates.where("matches").select(*posts.columns, "rule_id", "alternative", "rule_words")

@@ -60,12 +60,12 @@ def frequent_pairs(tokenized: DataFrame, one_in: int = 5000) -> DataFrame:
         .groupBy("merge_group")
         .agg(*exprs("count(*) AS n", f"approx_top_k_accumulate(phrases, {tracked}) AS sketch"))
     )
-    merged = sketches.selectExpr(
-        "sum(n) AS total_pairs", f"approx_top_k_combine(sketch, {tracked}) AS sketch"
+    # With a constant key, empty input gives no group; Spark cannot combine zero sketches.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        *exprs("sum(n) AS total_pairs", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     )
     return (
-        merged.where("total_pairs > 0")
-        .selectExpr("total_pairs", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
+        merged.selectExpr("total_pairs", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
         .where(f"count * {one_in} >= total_pairs")
         .selectExpr("item AS phrases", "count AS estimate", "total_pairs")
     )

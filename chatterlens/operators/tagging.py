@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from chatterlens.functions.clock import HOUR_MS, period_start
-from chatterlens.functions.columns import constant, exprs, sql_string
+from chatterlens.functions.columns import constant, exprs, is_one_of, sql_string
 from chatterlens.functions.text import contains_in_order, fold_text, phrase_needles
 from chatterlens.operators.collocations import distance_sums, rank_all_pairs
 from chatterlens.operators.joins import lookup
@@ -19,7 +19,7 @@ from chatterlens.operators.tokens import MAX_DISTANCE, pair_occurrences, tokeniz
 from chatterlens.sources.scratch import materialize, materialize_numbered
 from chatterlens.sources.stopwords import StopWords
 
-MAX_TAG_PHRASES = 10_000
+MAX_TAG_PHRASES = 1_000
 SHOWN_HIGHLIGHTS = 10
 
 
@@ -46,25 +46,27 @@ class PhraseList:
             "array<struct<rank: int, phrases: string, count: bigint, first: string, second: string>>",
         )
 
-    def found_in(self, folded_text: str) -> Column:
-        """The entries whose two needles the named column holds in order."""
-        return F.filter(
-            self.entries(),
-            lambda entry: contains_in_order(folded_text, entry["first"], entry["second"]),
-        )
+    def _match_tests(self, folded_text: str) -> list[str]:
+        needles = ((sql_string(row.first), sql_string(row.second)) for row in self._rows)
+        return [contains_in_order(folded_text, first, second) for first, second in needles]
+
+    def matches(self, folded_text: str) -> Column:
+        """For each of the ``entries``, whether the named column matches it."""
+        return F.expr(f"array({', '.join(self._match_tests(folded_text))})").cast("array<boolean>")
+
+    def best_match(self, folded_text: str) -> Column:
+        """The first of the ``entries`` that the named column matches, or null."""
+        tests = self._match_tests(folded_text) or ["false"]
+        branches = " ".join(f"WHEN {test} THEN {place}" for place, test in enumerate(tests))
+        return F.get(self.entries(), F.expr(f"CASE {branches} END"))
 
     def holds(self, phrases: str) -> str:
         """SQL that tests whether an expression is one of the phrases."""
-        return _is_one_of(phrases, {row.phrases for row in self._rows})
+        return is_one_of(phrases, {row.phrases for row in self._rows})
 
     def starts_with(self, token: str) -> str:
         """SQL that tests whether an expression is the first token of one of the phrases."""
-        return _is_one_of(token, {row.phrases.partition(" ")[0] for row in self._rows})
-
-
-def _is_one_of(expression: str, values: set[str]) -> str:
-    listed = ", ".join(sql_string(value) for value in sorted(values))
-    return f"{expression} IN ({listed})" if values else "false"
+        return is_one_of(token, {row.phrases.partition(" ")[0] for row in self._rows})
 
 
 def with_best_phrase(posts: DataFrame, phrases: PhraseList) -> DataFrame:
@@ -74,7 +76,7 @@ def with_best_phrase(posts: DataFrame, phrases: PhraseList) -> DataFrame:
     ``regift discard pile``, but not a text that ends with ``card``.
     """
     folded = posts.withColumn("text", fold_text("text"))
-    tagged = with_computed(folded, "best", F.get(phrases.found_in("text"), 0))
+    tagged = with_computed(folded, "best", phrases.best_match("text"))
     return tagged.select(*posts.columns, "best.rank", "best.phrases", "best.count")
 
 
@@ -145,21 +147,22 @@ def audit_tags(posts: DataFrame, stopwords: StopWords, phrases: PhraseList) -> D
         .withColumn("text", fold_text("text"))
         .select(
             F.expr(f"flatten(transform(tokens, {pairs})) AS held"),
-            phrases.found_in("text")["rank"].alias("matched"),
+            phrases.matches("text").alias("matches"),
         )
     )
-    verdicts = evidence.select("*", F.inline(phrases.entries())).selectExpr(
-        "rank",
-        "phrases",
-        "array_contains(held, phrases) AS with_pair",
-        "array_position(matched, rank) AS match_place",
+    verdicts = evidence.select("*", F.posexplode(phrases.entries()).alias("place", "entry")).selectExpr(
+        "entry.rank",
+        "entry.phrases",
+        "array_contains(held, entry.phrases) AS with_pair",
+        "matches[place] AS matched",
+        "matches[place] AND array_position(matches, true) = place + 1 AS tagged",
     )
     return verdicts.groupBy("rank", "phrases").agg(
         *exprs(
             "count_if(with_pair) AS n_with_pair",
-            "count_if(match_place > 0) AS n_matched",
-            "count_if(with_pair AND match_place > 0) AS n_both",
-            "count_if(match_place = 1) AS n_tagged",
+            "count_if(matched) AS n_matched",
+            "count_if(with_pair AND matched) AS n_both",
+            "count_if(tagged) AS n_tagged",
         )
     )
 
