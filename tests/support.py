@@ -1,17 +1,23 @@
-"""Helpers that run DuckDB SQL over a data folder and compare results with it."""
+"""Helpers that build small inputs and compare results, with each other or with DuckDB SQL."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import json
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chatterlens.schemas import TABLE_SCHEMAS
+from chatterlens.sources.stopwords import StopWords
 from chatterlens.sources.tables import table_path
+from chatterlens.sources.topics import FolderTopic
+from chatterlens.streaming.runner import StreamRun
+from tests.odd_tables import arrow_table, message
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -63,3 +69,43 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     for got, wanted in zip(actual_rows, expected_rows):
         assert all(map(_same, got, wanted, tolerances)), f"{got} != {wanted}"
     assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)} rows"
+
+
+def sorted_rows(result: DataFrame) -> list[tuple]:
+    """The ``plain_rows`` in rising order, nulls first."""
+    return sorted(plain_rows(result), key=lambda row: [(v is not None, v) for v in row])
+
+
+def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """Rows of one of the library's tables as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
+def texts(spark: SparkSession, *values: str | None) -> DataFrame:
+    """Posts with these texts and the ids 1, 2, 3 and so on."""
+    return table(spark, "posts", [{"id_str": str(i), "text": v} for i, v in enumerate(values, 1)])
+
+
+def stopwords(spark: SparkSession, line: str = "") -> StopWords:
+    """The stop words of a list with one line."""
+    return StopWords.from_lines(table(spark, "stopword_lines", [{"line": line}]))
+
+
+def deliver(spark: SparkSession, topic: FolderTopic, *values: str | dict | None) -> None:
+    """Publish messages to a topic, in this order."""
+    topic.publish(table(spark, "post_messages", [message(0, value) for value in values]))
+
+
+def forget_last_commit(run: StreamRun) -> None:
+    """Leave the checkpoint as a crash would just after the last batch was written."""
+    commits = Path(run.checkpoint) / "commits"
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan that Spark prints for a DataFrame."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
