@@ -64,5 +64,7 @@ def variance_sort_key(count: str, total: str, squares: str) -> Column:
 
     small = f"double({count}) * greatest({count}, {squares}) <= {_BIGINT_HEADROOM}"
     in_bigints = long_division(f"({count} * {squares} - {total} * {total})", f"({count} * {count})")
-    in_decimals = long_division(scaled_variance(count, total, squares), f"({wide(count)} * {count})")
+    in_decimals = long_division(
+        scaled_variance(count, total, squares), f"({wide(count)} * {count})"
+    )
     return F.expr(f"IF({small}, {in_bigints}, {in_decimals})")

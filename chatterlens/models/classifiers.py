@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from chatterlens.sources.scratch import materialize
 from chatterlens.sources.stopwords import StopWords
 
 SENTIMENTS = "array('negative', 'neutral', 'positive')"
-TOKEN_BUCKETS = 2**16
+MAX_FEATURES = 2**18
 
 _PROFILE_COUNTS = ("followers_count", "friends_count", "listed_count", "statuses_count")
 _TIME_OF_DAY = f"2 * pi() * (millis % {DAY_MS}) / {DAY_MS}"
@@ -63,12 +63,12 @@ def _classify_texts(
     tokenized = tokenize(one_row_per_post(drop_null_text(posts), "text"), stopwords).drop("text")
     documents = materialize(lookup(tokenized, known.where("label >= 0"), "id_str", "left"))
     examples = documents.where("label IS NOT NULL").select("tokens", "label")
-    examples = examples.union(_one_blank_per_class(posts, classes, "array() AS tokens"))
-    hashing = HashingTF(
-        inputCol="tokens", outputCol="features", numFeatures=TOKEN_BUCKETS, binary=True
-    )
-    model = estimator(examples).fit(hashing.transform(examples))
-    return model.transform(hashing.transform(documents)).select(
+    examples = materialize(examples.union(_one_blank_per_class(posts, classes, "array('')")))
+    features = CountVectorizer(
+        inputCol="tokens", outputCol="features", vocabSize=MAX_FEATURES, minDF=2, binary=True
+    ).fit(examples)
+    model = estimator(examples).fit(features.transform(examples))
+    return model.transform(features.transform(documents)).select(
         "id_str",
         F.expr("label IS NOT NULL AS in_training"),
         vector_to_array("probability").alias("chances"),
@@ -116,11 +116,8 @@ def score_repost_chance(posts: DataFrame, recent_hours: int = 48) -> DataFrame:
     )
     features = ", ".join(f"nvl(double({feature}), 0)" for feature in _REPOST_FEATURES)
     is_candidate = "reposted_id IS NULL AND in_reply_to_user_id_str IS NULL"
-    history = materialize(
-        merged.selectExpr(
-            "id_str", "millis", "reposted_id", f"IF({is_candidate}, array({features}), NULL) AS inputs"
-        )
-    )
+    inputs = f"IF({is_candidate}, array({features}), NULL) AS inputs"
+    history = materialize(merged.selectExpr("id_str", "millis", "reposted_id", inputs))
     cut = history.selectExpr(f"nvl(max(millis), 0) - {recent_hours * HOUR_MS}").first()[0]
     first_reposts = history.groupBy(F.expr("reposted_id AS id_str")).agg(
         F.expr("min(millis) AS reposted_at")

@@ -83,7 +83,7 @@ def word_vectors(
         return materialize(rows.groupBy("node").agg(vector).withColumnRenamed("node", "other"))
 
     matrix = association_matrix(posts, stopwords, min_neighbours)
-    vectors = weighted_sums(matrix, "sign(xxhash64(other, {}))")
+    vectors = weighted_sums(matrix, "(bit_get(xxhash64(other, {0} div 64), {0} % 64) - 0.5D)")
     with KeyedRows(matrix, "other") as columns:
         for _ in range(iterations - 1):
             vectors = weighted_sums(columns.join(_whiten(vectors, dimensions, 1.0)), "vector[{}]")

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from chatterlens.functions.clock import epoch_millis
 from chatterlens.functions.columns import exprs
 from chatterlens.functions.payloads import parse_json
-from chatterlens.operators.graphs import union_all
-from chatterlens.operators.joins import shuffle_join
-from chatterlens.operators.posts import with_computed, with_post
-from chatterlens.schemas import POST_FIELDS, pick_fields
+from chatterlens.operators.joins import lookup, shuffle_join, union_all
+from chatterlens.operators.posts import POSTED_AND_DELETED_IDS, with_computed, with_post
+from chatterlens.schemas import DELETION_FIELDS, POST_FIELDS, pick_fields
 from chatterlens.sources.archive import is_finished
 from chatterlens.sources.scratch import materialize
 
@@ -87,14 +86,15 @@ def profile_schema(lines: DataFrame) -> DataFrame:
             .selectExpr("shape", "n_lines", "file_name", "path || '.' AS prefix", "value")
         )
     # Keys with dots in them can spell one path twice in a line.
-    found = union_all(levels).select("path", "json_type", "shape", "n_lines", "file_name").distinct()
-    return found.groupBy("path", "json_type").agg(
+    found = union_all(levels).select("path", "json_type", "shape", "n_lines", "file_name")
+    once_per_shape = found.distinct()
+    return once_per_shape.groupBy("path", "json_type").agg(
         *exprs("sum(n_lines) AS n_lines", "min(file_name) AS first_file")
     )
 
 
 def reconcile(messages: DataFrame, lines: DataFrame) -> DataFrame:
-    """Posts whose copies on the topic and in finished files differ, or that are in unfinished ones."""
+    """Posts with unequal copies on the topic and in finished files, or any in unfinished ones."""
     on_topic = messages.selectExpr("string(msg_value) AS line", "boolean(NULL) AS finished")
     archived = lines.select("line", is_finished("file_name").alias("finished"))
     copies = (
@@ -116,3 +116,22 @@ def reconcile(messages: DataFrame, lines: DataFrame) -> DataFrame:
         ELSE 'copies_differ'
     END AS status"""
     return copies.where("n_topic <> n_finished OR n_unfinished > 0").selectExpr("*", status)
+
+
+def pending_deletions(messages: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each file that still holds posts which a notice, on the topic or in a file, withdrew.
+
+    ``n_posts`` counts those posts and ``n_lines`` the lines that they take up in the file.
+    """
+    fields = {"id_str": "string", **DELETION_FIELDS}
+    on_topic = messages.selectExpr("NULL AS file_name", "string(msg_value) AS line")
+    parsed = with_post(lines.select("file_name", "line").union(on_topic), fields, "line")
+    sightings = materialize(
+        parsed.selectExpr("file_name", POSTED_AND_DELETED_IDS)
+        .where("id_str IS NOT NULL AND (deleted OR file_name IS NOT NULL)")
+        .groupBy("id_str", "deleted", "file_name")
+        .count()
+    )
+    withdrawn = materialize(sightings.where("deleted").select("id_str").distinct())
+    kept = lookup(sightings.where("NOT deleted"), withdrawn, "id_str", "left_semi")
+    return kept.groupBy("file_name").agg(*exprs("count(*) AS n_posts", "sum(count) AS n_lines"))

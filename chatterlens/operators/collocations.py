@@ -99,7 +99,9 @@ def find_collocations(
     return steadiest_pairs(pair_sums(posts, stopwords, max_distance=max_distance), k)
 
 
-def original_collocations(posts: DataFrame, stopwords: StopWords, k: int = TOP_PHRASES) -> DataFrame:
+def original_collocations(
+    posts: DataFrame, stopwords: StopWords, k: int = TOP_PHRASES
+) -> DataFrame:
     """Collocations without reposts, and with each post's text once however often it arrived."""
     originals = without_reposts(posts).where("id_str IS NOT NULL").select("id_str", "text")
     return find_collocations(originals.distinct(), stopwords, k)

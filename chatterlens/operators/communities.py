@@ -57,9 +57,11 @@ def find_communities(edges: DataFrame, min_gain: float = 1e-3) -> DataFrame:
             contracted = _moved(contracted, end, merges)
         links.advance(contracted.groupBy("node", "other").agg(F.expr("sum(weight) AS weight")))
 
-    final = history.pop()
-    for merges in reversed(history):
-        final = materialize(_moved(merges, "target", final).unionByName(final))
-    members = materialize(_moved(degrees.selectExpr("*", "node AS label"), "label", final))
-    names = members.groupBy("label").agg(*exprs("min(node) AS community", "count(*) AS community_size"))
+    members = degrees.selectExpr("*", "node AS label")
+    for merges in history:
+        members = _moved(members, "label", merges)
+    members = materialize(members)
+    names = members.groupBy("label").agg(
+        *exprs("min(node) AS community", "count(*) AS community_size")
+    )
     return lookup(members, names, "label").select("node", "community", "community_size", "degree")

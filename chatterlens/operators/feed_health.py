@@ -53,7 +53,7 @@ def lateness_losses(messages: DataFrame, delays: Sequence[int] = WATERMARK_DELAY
         nvl(sum(lost_{delay}), 0) AS n_lost, count_if(lost_{delay} > 0) AS n_windows_short)"""
         for delay in delays
     )
-    return windows.selectExpr(f"array({', '.join(reports)}) AS reports").selectExpr("inline(reports)")
+    return windows.selectExpr(f"inline(array({', '.join(reports)}))")
 
 
 def outages(messages: DataFrame, min_gap_ms: int = 5 * MINUTE_MS) -> DataFrame:

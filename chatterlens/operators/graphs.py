@@ -7,22 +7,21 @@ continue after it loses executors. Joins go through ``lookup``, because hubs are
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.functions.columns import exprs
-from chatterlens.operators.joins import KeyedRows, lookup, shuffle_join
+from chatterlens.functions.columns import constant, exprs
+from chatterlens.operators.joins import KeyedRows, lookup, shuffle_join, union_all
 from chatterlens.sources.scratch import LoopState, materialize
+from chatterlens.sources.sizes import fits_broadcast
 
-
-def union_all(tables: Sequence[DataFrame]) -> DataFrame:
-    """The rows of several tables with the same columns."""
-    return reduce(DataFrame.unionByName, tables)
+# Further hops through a table that is already broadcast cost no further stage.
+_HOPS_PER_BROADCAST = 7
+_STEPS_PER_TABLE = 4
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -63,6 +62,14 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     return proposals.groupBy("node").agg(F.expr("min(struct(priority, label)).label AS label"))
 
 
+def _between_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct edges that are left once both ends are replaced by their labels."""
+    one_end = lookup(edges, labels, "node").selectExpr("other AS node", "label AS other")
+    both_ends = lookup(one_end.distinct(), labels, "node").where("label <> other")
+    ordered = both_ends.selectExpr("least(label, other) AS node", "greatest(label, other) AS other")
+    return ordered.distinct()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """A stored table of each ``node`` on an edge of ``node`` and ``other``, and its ``component``.
 
@@ -76,13 +83,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in itertools.count():
         labels = materialize(_contract(remaining.rows, seed))
         contractions.append(labels)
-        one_end = lookup(remaining.rows, labels, "node").selectExpr("other AS node", "label AS other")
-        both_ends = lookup(one_end.distinct(), labels, "node").where("label <> other")
-        remaining.advance(
-            both_ends.selectExpr(
-                "least(label, other) AS node", "greatest(label, other) AS other"
-            ).distinct()
-        )
+        remaining.advance(_between_labels(remaining.rows, labels))
         if remaining.rows.isEmpty():
             break
     components = contractions.pop().toDF("node", "component")
@@ -92,26 +93,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _hop(walking: DataFrame, ahead: DataFrame) -> DataFrame:
+    """Move each node's ``root`` on to wherever that node has got to itself."""
+    found = lookup(walking, ahead.toDF("root", "further", "extra", "further_done"), "root", "left")
+    return found.selectExpr(
+        "node",
+        "nvl(further, root) AS root",
+        "depth + nvl(extra, 0) AS depth",
+        "nvl(further_done, true) AS done",
+    )
+
+
 def follow_to_roots(links: DataFrame) -> DataFrame:
-    """For links of one ``node`` each to its ``parent``: the ``root`` they lead to and the ``depth``.
+    """For links from each ``node`` to its one ``parent``: the ``root`` reached and the ``depth``.
 
     A root is a parent that has no link itself. Both are null for nodes that lead into a cycle.
-    Every iteration doubles the distance that a node has looked ahead, so a chain of a million
-    links takes twenty, and only the nodes that are still on their way are rewritten.
+    Every iteration at least doubles the distance that a node has looked ahead, so a chain of a
+    million links takes twenty at most, and only nodes that are still on their way take part.
     """
-    walking = materialize(links.selectExpr("node", "parent AS root", "1L AS depth", "false AS done"))
-    finished: list[DataFrame] = []
+    start = links.selectExpr("node", "parent AS root", "1L AS depth", "false AS done")
+    walking = ahead = materialize(start)
+    finished = []
     while True:
-        ahead = union_all([walking, *finished]).toDF("root", "further", "extra", "further_done")
-        step = materialize(
-            lookup(walking, ahead, "root", "left").selectExpr(
-                "node",
-                "nvl(further, root) AS root",
-                "depth + nvl(extra, 0) AS depth",
-                "nvl(further_done, true) AS done",
-            )
-        )
-        walking = step.where("NOT done")
+        if not fits_broadcast(ahead):
+            # A node only ever moves on to where another one points, so no other row is needed.
+            wanted = walking.selectExpr("root AS node").distinct()
+            ahead = materialize(shuffle_join(ahead, wanted, "node", "left_semi"))
+        for _ in range(_HOPS_PER_BROADCAST if fits_broadcast(ahead) else 1):
+            walking = _hop(walking, ahead)
+        step = materialize(walking)
+        walking, ahead = step.where("NOT done"), ahead.where("done").unionByName(step)
         finished.append(step.where("done"))
         arrived, under_way = step.selectExpr("count_if(done)", "count_if(NOT done)").first()
         # The node nearest to its root always arrives, so if none does only cycles are left.
@@ -137,32 +148,40 @@ def hop_distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
     return union_all([level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)])
 
 
+def _echoes(edges: DataFrame, nodes: DataFrame, steps: int) -> DataFrame:
+    """The ``amount`` on each ``node`` after each ``step``, if all nodes start with one unit."""
+    latest = nodes.selectExpr("node", "1D AS amount")
+    stored, pending = [latest.selectExpr("*", "0 AS step")], []
+    with KeyedRows(edges, "node") as outgoing:
+        for step in range(1, steps + 1):
+            arriving = outgoing.join(latest).groupBy(F.expr("other AS node"))
+            latest = arriving.agg(F.expr("sum(amount * share) AS amount"))
+            pending.append(latest.selectExpr("*", f"{step} AS step"))
+            if len(pending) == _STEPS_PER_TABLE or step == steps:
+                stored.append(materialize(union_all(pending)))
+                latest, pending = stored[-1].where(f"step = {step}").drop("step"), []
+    return union_all(stored)
+
+
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``score``, ``n_in`` and ``n_out`` of each ``node``, for distinct edges from it to ``other``.
 
-    A node without outgoing edges shares its score among all nodes, so the scores sum to 1.
+    Whatever an iteration does not pass along an edge is handed out equally to all nodes, so the
+    scores sum to 1. A final score is thus a sum of echoes of those handouts. The echoes are
+    computed first, which takes no total between steps and only touches nodes that still receive
+    something; the size of each handout then follows from the echoes' totals.
     """
     edges = materialize(edges.select("node", "other"))
     ends = edges.selectExpr("stack(2, node, 0, 1, other, 1, 0) AS (node, n_in, n_out)")
-    nodes = materialize(ends.groupBy("node").agg(*exprs("sum(n_in) AS n_in", "sum(n_out) AS n_out")))
-    size = max(nodes.count(), 1)
-    idle = nodes.selectExpr("*", "0D AS received")
-
-    def with_score(state: DataFrame) -> DataFrame:
-        # Whatever did not travel along an edge is shared equally.
-        travelled = state.selectExpr("sum(received)").scalar()
-        return state.withColumn("score", F.col("received") + (1 - travelled) / size)
-
-    state = LoopState(idle)
-    with KeyedRows(edges, "node") as outgoing:
-        for _ in range(iterations):
-            senders = with_score(state.rows).where("n_out > 0")
-            shares = senders.selectExpr("node", f"{damping}D * score / n_out AS received")
-            sent = outgoing.join(shares).selectExpr("other AS node", "received")
-            totals = idle.unionByName(sent, allowMissingColumns=True).groupBy("node")
-            state.advance(
-                totals.agg(
-                    *exprs("max(n_in) AS n_in", "max(n_out) AS n_out", "sum(received) AS received")
-                )
-            )
-    return with_score(state.rows).select("node", "score", "n_in", "n_out")
+    degrees = exprs("sum(n_in) AS n_in", "sum(n_out) AS n_out")
+    nodes = materialize(ends.groupBy("node").agg(*degrees))
+    shares = nodes.where("n_out > 0").selectExpr("node", f"{damping}D / n_out AS share")
+    echoes = _echoes(materialize(lookup(edges, shares, "node")), nodes, iterations)
+
+    totals = dict(echoes.groupBy("step").sum("amount").take(iterations + 1))
+    handouts: list[float] = []
+    for _ in range(iterations + 1):
+        in_transit = sum(size * totals.get(age, 0) for age, size in enumerate(handouts, start=1))
+        handouts.insert(0, (1 - in_transit) / totals.get(0, 1))
+    score = F.sum(F.col("amount") * constant(handouts, "array<double>")[F.col("step")])
+    return shuffle_join(echoes.groupBy("node").agg(score.alias("score")), nodes, "node")

@@ -13,7 +13,7 @@ from chatterlens.sources.scratch import materialize, materialize_numbered
 
 def _tag_uses(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The tags of each distinct set of hashtags with its ``copies``, and each tag's ``uses``."""
-    sets = posts.groupBy(F.sort_array(hashtags("text")).alias("tags")).count().toDF("tags", "copies")
+    sets = posts.groupBy(F.sort_array(hashtags("text"))).count().toDF("tags", "copies")
     members = materialize_numbered(sets).selectExpr(
         "row_id", "copies", "size(tags) AS set_size", "explode(tags) AS tag"
     )
@@ -55,7 +55,8 @@ def related_tags(
     posts that hold either.
     """
     members, uses = _tag_uses(posts)
-    links = _shared_posts(members, uses, min_posts).where(f"100 * n_posts >= {min_percent} * n_either")
+    pairs = _shared_posts(members, uses, min_posts)
+    links = pairs.where(f"100 * n_posts >= {min_percent} * n_either")
     words = rules.select("rule_id", F.explode(clean_words("track")).alias("tag"))
     starts = lookup(words, uses, "tag", "left_semi").selectExpr("rule_id AS search", "tag AS node")
     reached = hop_distances(starts, links.selectExpr("tag_a AS node", "tag_b AS other"))

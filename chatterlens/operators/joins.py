@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Sequence
+from functools import cached_property, reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.session import shuffle_partitions
-from chatterlens.sources.files import input_bytes
 from chatterlens.sources.scratch import materialize
+from chatterlens.sources.sizes import fits_broadcast
 
-BROADCAST_BYTES = 8 * 1024 * 1024
 ROWS_PER_SALT = 10_000
 STREAM_SALTS = 32
 # A key beyond these holds under 1 / MAX_HOT_KEYS of the rows, and is joined without salt.
@@ -21,12 +21,6 @@ MAX_HOT_KEYS = 100_000
 _SALTS_PER_PARTITION = 32
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored or materialized table measures at most ``BROADCAST_BYTES``."""
-    size = input_bytes(table)
-    return size is not None and size <= BROADCAST_BYTES
-
-
 class KeyedRows:
     """Rows that are to be looked up by ``key`` in one table after another; see ``lookup``.
 
@@ -87,8 +81,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
 
     ``table`` must be stored or materialized, and may only have been reduced since, because its
     files are measured. A small one is broadcast. Otherwise the heaviest keys of ``rows`` are
-    counted out and salted in proportion to their size, and their table rows are copied to match. The
-    salt is a hash of the whole row, so it is the same when a task is retried.
+    counted out and salted in proportion to their size, and their table rows are copied to match.
+    The salt is a hash of the whole row, so it is the same when a task is retried.
     """
     return KeyedRows(rows, key).join(table, how)
 
@@ -101,3 +95,8 @@ def shuffle_join(
     Spark's size estimates ignore ``explode``, so it could otherwise broadcast a huge side.
     """
     return left.join(right.hint("merge"), on, how)
+
+
+def union_all(tables: Sequence[DataFrame]) -> DataFrame:
+    """The rows of several tables with the same columns."""
+    return reduce(DataFrame.unionByName, tables)

@@ -116,7 +116,8 @@ def pair_families(posts: DataFrame, stopwords: StopWords, min_count: int = 5) ->
     least a tenth of the uses of each of its words.
     """
     tokenized = materialize(tokenize(posts.select("text"), stopwords).select("tokens"))
-    uses = tokenized.selectExpr("explode(tokens) AS word").groupBy("word").count().toDF("word", "uses")
+    occurrences = tokenized.selectExpr("explode(tokens) AS word")
+    uses = occurrences.groupBy("word").agg(F.expr("count(*) AS uses"))
     steady = distance_sums(pair_occurrences(tokenized)).where(
         f"count >= {min_count} AND 4 * {scaled_variance(*SUMS)} < {wide('count')} * count"
     )

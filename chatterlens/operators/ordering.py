@@ -92,7 +92,8 @@ def running_overall(
     The rows are cut into consecutive ranges, one per shuffle partition. Only one total per
     range is gathered and broadcast. The ranges are stored, as a second sort could cut elsewhere.
     """
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order)
+    ranges = materialize(ranged.withColumn("_block", F.spark_partition_id()))
     carried = ranges.join(F.broadcast(_from_other_blocks(ranges, [], aggregates)), "_block")
     return _add_own_block(carried, aggregates, {False: _preceding(["_block"], order)})
 

@@ -24,12 +24,13 @@ def located(posts: DataFrame) -> DataFrame:
             "get(coordinates.coordinates, 0) AS longitude",
             "get(coordinates.coordinates, 1) AS latitude",
         )
-        .where("abs(longitude) <= 180 AND abs(latitude) <= 90 AND (longitude <> 0 OR latitude <> 0)")
+        .where("abs(longitude) <= 180 AND abs(latitude) <= 90")
+        .where("longitude <> 0 OR latitude <> 0")
     )
 
 
 def hotspots(posts: DataFrame, cells_per_degree: int = 8, min_posts: int = 2) -> DataFrame:
-    """Groups of touching map cells that each hold ``min_posts`` posts, named by their least cell."""
+    """Groups of touching map cells with ``min_posts`` posts each, named by their least cell."""
     x, y = (f"floor({cells_per_degree} * {axis})" for axis in ("longitude", "latitude"))
     visits = materialize(
         located(posts)

@@ -18,6 +18,10 @@ from chatterlens.schemas import STREAM_FIELDS, Fields, pick_fields
 
 USER_ID = "user.id_str AS user_id"
 REPOSTED_ID = "retweeted_status.id_str AS reposted_id"
+# Two rows for a decoded ``post``: one with the id that it carries, one with the id it withdraws.
+POSTED_AND_DELETED_IDS = (
+    "stack(2, post.id_str, false, post.delete.status.id_str, true) AS (id_str, deleted)"
+)
 
 
 def with_computed(rows: DataFrame, name: str, column: Column) -> DataFrame:

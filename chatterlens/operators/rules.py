@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.functions.columns import ColumnOrName, is_one_of
+from chatterlens.functions.columns import ColumnOrName, exprs, is_one_of
 from chatterlens.functions.text import clean_words
 from chatterlens.operators.joins import lookup
-from chatterlens.operators.posts import with_computed
+from chatterlens.operators.posts import one_row_per_post, with_computed
 from chatterlens.sources.scratch import materialize
 from chatterlens.sources.stopwords import MAX_INLINE_WORDS, TRACKED_KEYWORD
 
@@ -59,7 +59,8 @@ def _anchored_alternatives(rules: DataFrame) -> DataFrame:
 
 def _words_in_rules(alternatives: DataFrame) -> Column:
     """``words`` without those that no rule uses, if the rules' words are few enough to list."""
-    used = alternatives.selectExpr("explode(array_append(other_terms, word))").take(MAX_INLINE_WORDS + 1)
+    terms = alternatives.selectExpr("explode(array_append(other_terms, word))")
+    used = terms.take(MAX_INLINE_WORDS + 1)
     if len(used) > MAX_INLINE_WORDS:
         return F.col("words")
     return F.expr(f"filter(words, word -> {is_one_of('word', {row[0] for row in used})})")
@@ -84,4 +85,25 @@ def match_rules(posts: DataFrame, rules: DataFrame) -> DataFrame:
         f"AND NOT exists(earlier, terms -> {all_present.format('terms')})"
     )
     candidates = with_computed(lookup(probes, alternatives, "word"), "matches", is_first_match)
-    return candidates.where("matches").select(*posts.columns, "rule_id", "alternative", "rule_words")
+    matches = candidates.where("matches")
+    return matches.select(*posts.columns, "rule_id", "alternative", "rule_words")
+
+
+def judge_rules(posts: DataFrame, labels: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each rule's ``precision`` and ``recall`` on the posts that were labelled for relevance.
+
+    A post counts once, with its least text. A share whose denominator is 0 is null.
+    """
+    verdicts = labels.select("id_str", "relevant").dropna()
+    judged = materialize(lookup(one_row_per_post(posts, "text"), verdicts, "id_str"))
+    # One row without a verdict for each rule keeps the rules that match nothing.
+    matches = match_rules(judged, rules).unionByName(rules, allowMissingColumns=True)
+    counts = matches.groupBy("rule_id").agg(
+        *exprs("count(relevant) AS n_labelled", "count_if(relevant) AS n_relevant")
+    )
+    all_relevant = judged.selectExpr("count_if(relevant)").scalar()
+    return counts.select(
+        "*",
+        F.try_divide("n_relevant", "n_labelled").alias("precision"),
+        F.try_divide("n_relevant", all_relevant).alias("recall"),
+    )

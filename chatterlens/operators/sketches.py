@@ -34,8 +34,9 @@ def hourly_author_sketches(posts: DataFrame) -> DataFrame:
 def trailing_authors(sketches: DataFrame, hours: int = 24) -> DataFrame:
     """From ``hourly_author_sketches``: the authors of each hour and of the ``hours`` up to it."""
     later = sketches.selectExpr("*", f"explode(sequence(0, {hours - 1})) AS ahead")
+    counted_at = F.expr("timestamp_seconds(unix_seconds(hour_start) + ahead * 3600) AS hour_start")
     return (
-        later.groupBy(F.expr("timestamp_seconds(unix_seconds(hour_start) + ahead * 3600) AS hour_start"))
+        later.groupBy(counted_at)
         .agg(
             *exprs(
                 "sum(n_posts) FILTER (WHERE ahead = 0) AS n_posts",

@@ -79,19 +79,35 @@ def describe_episodes(words: DataFrame, assigned: DataFrame) -> DataFrame:
 def _closest_episodes(words: DataFrame) -> DataFrame:
     """Each episode's ``source`` and ``heir``: its closest in the periods before and after it."""
     following = words.selectExpr("period - 1 AS period", "word", "episode AS later")
+    both_ways = "stack(2, episode, NULL, later, later, episode, NULL) AS (episode, source, heir)"
     overlaps = (
         words.join(following, ["period", "word"])
         .groupBy("episode", "later")
         .count()
         .where(f"count >= {MIN_SHARED_WORDS}")
-        .selectExpr(
-            "count", "stack(2, episode, NULL, later, later, episode, NULL) AS (episode, source, heir)"
-        )
+        .selectExpr("count", both_ways)
     )
     closest = "min_by({0}, (-count, {0})) FILTER (WHERE {0} IS NOT NULL) AS {0}"
     return overlaps.groupBy("episode").agg(*exprs(closest.format("source"), closest.format("heir")))
 
 
+def _with_story_ids(episodes: DataFrame) -> DataFrame:
+    """Fill in ``story_id`` along the chains of episodes that are each other's closest."""
+    sources = episodes.selectExpr(
+        "episode AS source", "heir AS chosen", "nvl(story_id, episode) AS parent"
+    )
+    links = lookup(episodes, sources, "source").where("chosen = episode")
+    origins = materialize(follow_to_roots(links.selectExpr("episode AS node", "parent")))
+    rooted = lookup(episodes, origins.selectExpr("node AS episode", "root"), "episode", "left")
+    return rooted.withColumn("story_id", F.coalesce("story_id", "root", "episode"))
+
+
+def _with_linked(episodes: DataFrame, link: str) -> DataFrame:
+    """Add the story and the size of each episode's ``source`` or ``heir``."""
+    linked = episodes.select("episode", "story_id", "n_posts").toDF(link, "linked", "linked_posts")
+    return lookup(episodes, linked, link, "left")
+
+
 def continue_stories(
     words: DataFrame, episodes: DataFrame, previous: DataFrame, last_period: int
 ) -> DataFrame:
@@ -107,23 +123,13 @@ def continue_stories(
     - ``merged``: a story ended, and its words went on in ``related_story``;
     - ``faded``: a story ended without a trace.
     """
-    closest = materialize(_closest_episodes(words))
-    known = episodes.unionByName(previous, allowMissingColumns=True)
-    known = materialize(lookup(known, closest, "episode", "left"))
-    heirs = known.selectExpr("episode AS source", "heir AS chosen", "nvl(story_id, episode) AS parent")
-    links = lookup(known.where("source IS NOT NULL"), heirs, "source").where("chosen = episode")
-    origins = materialize(follow_to_roots(links.selectExpr("episode AS node", "parent")))
-    told = materialize(
-        lookup(known, origins.selectExpr("node AS episode", "root"), "episode", "left").withColumns(
-            {"is_new": F.expr("story_id IS NULL"), "story_id": F.coalesce("story_id", "root", "episode")}
-        )
-    )
-
-    def beside(link: str) -> DataFrame:
-        linked = told.selectExpr(f"episode AS {link}", "story_id AS linked", "n_posts AS linked_posts")
-        return lookup(told, linked, link, "left")
+    fresh = episodes.withColumn("is_fresh", F.lit(True))
+    known = fresh.unionByName(previous, allowMissingColumns=True)
+    related = lookup(known, materialize(_closest_episodes(words)), "episode", "left")
+    told = materialize(_with_story_ids(materialize(related)))
 
-    running = beside("source").where("is_new").selectExpr(
+    from_source = _with_linked(told, "source").where("is_fresh")
+    running = from_source.selectExpr(
         "story_id",
         "period",
         """CASE WHEN linked IS NULL THEN 'emerged' WHEN linked <> story_id THEN 'split'
@@ -135,8 +141,8 @@ def continue_stories(
         "keywords",
         "episode",
     )
-    ended = beside("heir").where(f"period < {last_period} AND linked IS DISTINCT FROM story_id")
-    endings = ended.selectExpr(
+    to_heir = _with_linked(told, "heir").where(f"period < {last_period}")
+    endings = to_heir.where("linked IS DISTINCT FROM story_id").selectExpr(
         "story_id",
         "period + 1 AS period",
         "IF(linked IS NULL, 'faded', 'merged') AS event",

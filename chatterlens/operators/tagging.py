@@ -12,16 +12,31 @@ from chatterlens.functions.clock import HOUR_MS, period_start
 from chatterlens.functions.columns import constant, exprs, is_one_of, sql_string
 from chatterlens.functions.text import contains_in_order, fold_text, phrase_needles
 from chatterlens.operators.collocations import distance_sums, rank_all_pairs
-from chatterlens.operators.joins import lookup
+from chatterlens.operators.joins import lookup, shuffle_join
 from chatterlens.operators.ordering import top_rows
-from chatterlens.operators.posts import USER_ID, drop_null_text, timed, with_computed
+from chatterlens.operators.posts import (
+    USER_ID,
+    drop_null_text,
+    one_row_per_post,
+    timed,
+    with_computed,
+)
 from chatterlens.operators.tokens import MAX_DISTANCE, pair_occurrences, tokenize
+from chatterlens.schemas import struct_type
 from chatterlens.sources.scratch import materialize, materialize_numbered
 from chatterlens.sources.stopwords import StopWords
 
 MAX_TAG_PHRASES = 1_000
 SHOWN_HIGHLIGHTS = 10
 
+_ENTRY_FIELDS = {
+    "rank": "int",
+    "phrases": "string",
+    "count": "bigint",
+    "first": "string",
+    "second": "string",
+}
+
 
 class PhraseList:
     """A top-k list of phrases, fetched once so that queries can hold it as a constant.
@@ -31,7 +46,7 @@ class PhraseList:
 
     def __init__(self, ranked: DataFrame) -> None:
         first, second = phrase_needles("phrases")
-        listed = ranked.select("rank", "phrases", "count", first.alias("first"), second.alias("second"))
+        listed = ranked.withColumns({"first": first, "second": second}).select(*_ENTRY_FIELDS)
         self._rows: list[Row] = sorted(listed.take(MAX_TAG_PHRASES + 1))
         if len(self._rows) > MAX_TAG_PHRASES:
             raise ValueError(
@@ -41,10 +56,8 @@ class PhraseList:
 
     def entries(self) -> Column:
         """The list as an array of structs, best rank first."""
-        return constant(
-            [row.asDict() for row in self._rows],
-            "array<struct<rank: int, phrases: string, count: bigint, first: string, second: string>>",
-        )
+        entries = [row.asDict() for row in self._rows]
+        return constant(entries, f"array<{struct_type(_ENTRY_FIELDS)}>")
 
     def _match_tests(self, folded_text: str) -> list[str]:
         needles = ((sql_string(row.first), sql_string(row.second)) for row in self._rows)
@@ -116,7 +129,7 @@ def sample_by_phrase(posts: DataFrame, phrases: PhraseList, n: int = 20) -> Data
     """
     tagged = tag_with_phrases(posts.where("id_str IS NOT NULL").select("id_str", "text"), phrases)
     population = materialize(tagged.groupBy("phrases", "id_str").agg(F.expr("min(text) AS text")))
-    weights = population.groupBy("phrases").agg(F.expr(f"count(*) / least(count(*), {n}) AS weight"))
+    weights = population.groupBy("phrases").agg(F.expr(f"greatest(count(*) / {n}, 1) AS weight"))
     drawn = top_rows(population, [F.sha2("id_str", 256)], n, per=["phrases"], rank="position")
     return drawn.join(weights, "phrases").select("phrases", "position", "id_str", "text", "weight")
 
@@ -150,7 +163,8 @@ def audit_tags(posts: DataFrame, stopwords: StopWords, phrases: PhraseList) -> D
             phrases.matches("text").alias("matches"),
         )
     )
-    verdicts = evidence.select("*", F.posexplode(phrases.entries()).alias("place", "entry")).selectExpr(
+    by_phrase = evidence.select("*", F.posexplode(phrases.entries()).alias("place", "entry"))
+    verdicts = by_phrase.selectExpr(
         "entry.rank",
         "entry.phrases",
         "array_contains(held, entry.phrases) AS with_pair",
@@ -173,7 +187,8 @@ def concordance(
     """Every occurrence of a listed pair: the tokens it spans and ``context`` on either side."""
     pairs = pair_occurrences(tokenize(posts.select("id_str", "text"), stopwords))
     before = f"slice(tokens, greatest(position - {context}, 1), least(position - 1, {context}))"
-    return pairs.where(f"{phrases.starts_with('first_word')} AND {phrases.holds('phrases')}").selectExpr(
+    listed = pairs.where(phrases.starts_with("first_word")).where(phrases.holds("phrases"))
+    return listed.selectExpr(
         "id_str",
         "phrases",
         "position",
@@ -194,5 +209,31 @@ def tag_with_dictionary(posts: DataFrame, stopwords: StopWords, min_count: int =
     frequent = materialize(distance_sums(pairs).where(f"count >= {min_count}"))
     dictionary = materialize(rank_all_pairs(frequent))
     held = lookup(pairs.select("row_id", "id_str", "phrases"), dictionary, "phrases")
-    by_post = held.groupBy("row_id", "id_str").agg(F.expr("collect_set(struct(rank, phrases)) AS held"))
+    by_post = held.groupBy("row_id", "id_str").agg(
+        F.expr("collect_set(struct(rank, phrases)) AS held")
+    )
     return by_post.selectExpr("id_str", "inline(array(array_min(held)))", "size(held) AS n_phrases")
+
+
+def phrase_tones(posts: DataFrame, phrases: PhraseList, tones: DataFrame) -> DataFrame:
+    """Each phrase's tagged posts by tone, with its clearest ``praise`` and ``complaint``.
+
+    ``tones`` has one row for each post: ``id_str``, ``predicted`` and ``confidence``. ``balance``
+    runs from -1 if all posts are negative to 1 if all are positive.
+    """
+    tagged = tag_with_phrases(one_row_per_post(posts, "text"), phrases)
+    clearest = "max(struct(confidence, text)) FILTER (WHERE predicted = '{}').text"
+    counted = (
+        shuffle_join(tagged, tones, "id_str")
+        .groupBy("rank", "phrases")
+        .agg(
+            *exprs(
+                "count(*) AS n_posts",
+                "count_if(predicted = 'positive') AS n_positive",
+                "count_if(predicted = 'negative') AS n_negative",
+                f"{clearest.format('positive')} AS praise",
+                f"{clearest.format('negative')} AS complaint",
+            )
+        )
+    )
+    return counted.selectExpr("*", "(n_positive - n_negative) / n_posts AS balance")

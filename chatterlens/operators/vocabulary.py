@@ -61,9 +61,10 @@ def distance_profiles(tokenized: DataFrame, min_count: int = 5) -> DataFrame:
         .groupBy("first_word", "second_word")
         .agg(*exprs("count(*) AS count", *(f"count_if(distance = {d}) AS n{d}" for d in distances)))
     )
+    sums = exprs("count(*) AS n", "sum(count) AS total", f"sum({wide('count')} * count) AS squares")
     partners = (
         histograms.groupBy("first_word")
-        .agg(*exprs("count(*) AS n", "sum(count) AS total", f"sum({wide('count')} * count) AS squares"))
+        .agg(*sums)
         .where(f"total >= {min_count}")
         .select(
             "first_word",
@@ -95,9 +96,10 @@ def association_scores(tokenized: DataFrame, min_count: int = 5, min_lift: int =
         .agg(*exprs("sum(as_first) AS as_first", "sum(as_second) AS as_second"))
         .where(f"greatest(as_first, as_second) >= {min_count}")
     )
-    pairs = counts.where(f"count >= {min_count}")
-    pairs = lookup(pairs, margins.selectExpr("word AS first_word", "as_first AS a"), "first_word")
-    pairs = lookup(pairs, margins.selectExpr("word AS second_word", "as_second AS b"), "second_word")
+    firsts = margins.selectExpr("word AS first_word", "as_first AS a")
+    seconds = margins.selectExpr("word AS second_word", "as_second AS b")
+    frequent = counts.where(f"count >= {min_count}")
+    pairs = lookup(lookup(frequent, firsts, "first_word"), seconds, "second_word")
     occurrences = counts.selectExpr("nvl(sum(count), 0)").first()[0]
 
     def cell(observed: str, row: str, column: str) -> str:
@@ -111,7 +113,8 @@ def association_scores(tokenized: DataFrame, min_count: int = 5, min_lift: int =
         cell("n - a - b + count", "n - a", "n - b"),
     )
     return (
-        pairs.withColumns({"n": F.lit(occurrences), "phrases": phrase_key("first_word", "second_word")})
+        pairs.withColumn("phrases", phrase_key("first_word", "second_word"))
+        .withColumn("n", F.lit(occurrences))
         .where(f"{wide('count')} * n >= {wide('a')} * b * {min_lift}")
         .selectExpr("*", "double(a) * b / n AS expected")
         .selectExpr(
@@ -126,7 +129,10 @@ def association_scores(tokenized: DataFrame, min_count: int = 5, min_lift: int =
 
 
 def keyword_neighbours(
-    posts: DataFrame, stopwords: StopWords, keyword: str = TRACKED_KEYWORD, reach: int = MAX_DISTANCE
+    posts: DataFrame,
+    stopwords: StopWords,
+    keyword: str = TRACKED_KEYWORD,
+    reach: int = MAX_DISTANCE,
 ) -> DataFrame:
     """The words within ``reach`` of the keyword, with the side and distance at which they stand."""
     is_keyword = f"token = {sql_string(keyword)}"
@@ -137,7 +143,7 @@ def keyword_neighbours(
         f"flatten(transform({places}, at -> {sightings})) AS seen"
     )
     # A sighting without an offset stands for the post, once for each distinct word.
-    once = "transform(array_distinct(seen.word), word -> named_struct('word', word, 'offset', NULL))"
+    once = "transform(array_distinct(seen.word), w -> named_struct('word', w, 'offset', NULL))"
     sums = (
         seen.selectExpr(f"inline(concat(seen, {once}))")
         .where(F.col("word") != keyword)

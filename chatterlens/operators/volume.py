@@ -15,11 +15,13 @@ from chatterlens.functions.clock import (
 from chatterlens.functions.columns import exprs
 from chatterlens.functions.moments import population_sd, scaled_variance, wide
 from chatterlens.functions.payloads import decode_count
-from chatterlens.operators.joins import shuffle_join
+from chatterlens.operators.joins import lookup, shuffle_join
 from chatterlens.operators.ordering import top_rows
 from chatterlens.operators.posts import USER_ID, dated, timed
 from chatterlens.operators.rules import match_rules
+from chatterlens.operators.tokens import pair_occurrences, tokenize
 from chatterlens.sources.scratch import materialize
+from chatterlens.sources.stopwords import StopWords
 
 CHART_POINTS = 20
 _MINUTES_PER_DAY = 1440
@@ -85,7 +87,9 @@ def minute_series(
         shuffle_join(grid, counts, "minute", "left")
         .fillna(0, "count")
         .selectExpr(
-            "*", f"sum(count) {before} AS total", f"sum({wide('count')} * count) {before} AS squares"
+            "*",
+            f"sum(count) {before} AS total",
+            f"sum({wide('count')} * count) {before} AS squares",
         )
         .where("minute >= midnight")
     )
@@ -166,7 +170,8 @@ def rule_shares(posts: DataFrame, rules: DataFrame) -> DataFrame:
     by_day = matches.groupBy("day").agg(F.expr("sum(copies) AS matched"))
     calendar = by_day.selectExpr("collect_list(struct(day, matched))").scalar()
     grid = rules.select("rule_id", calendar.alias("days")).selectExpr("rule_id", "inline(days)")
-    earlier = "OVER (PARTITION BY rule_id ORDER BY day)"
+    day_before = """OVER (PARTITION BY rule_id ORDER BY day
+        RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"""
     return (
         shuffle_join(grid, by_rule, ["rule_id", "day"], "left")
         .fillna(0, ["n_posts", "n_authors"])
@@ -176,6 +181,43 @@ def rule_shares(posts: DataFrame, rules: DataFrame) -> DataFrame:
             "n_posts",
             "n_authors",
             "n_posts / matched AS share",
-            f"IF(lag(day) {earlier} = day - 1, n_posts - lag(n_posts) {earlier}, NULL) AS post_change",
+            f"n_posts - sum(n_posts) {day_before} AS post_change",
         )
     )
+
+
+def spike_causes(
+    posts: DataFrame, stopwords: StopWords, baseline_minutes: int = 60, k: int = 3
+) -> DataFrame:
+    """For each spike of ``minute_series``, the ``k`` adjacent pairs that rose the most.
+
+    A pair must occur twice in the minute. Pairs rank by how far their ``count`` exceeds ``usual``,
+    their mean count in the baseline minutes. Only posts in or before a spike are tokenized.
+    """
+    series = minute_series(posts, baseline_minutes).where("is_spike")
+    spikes = materialize(
+        series.selectExpr("unix_seconds(minute_start) div 60 AS minute", "count AS n_posts")
+    )
+    lead_in = f"explode(sequence(minute - {baseline_minutes}, minute)) AS minute"
+    watched = materialize(spikes.selectExpr(lead_in).distinct())
+    texts = timed(posts).selectExpr(f"millis div {MINUTE_MS} AS minute", "millis", "text")
+    tokenized = tokenize(lookup(texts, watched, "minute", "left_semi"), stopwords)
+    before = f"""OVER (PARTITION BY phrases ORDER BY minute
+        RANGE BETWEEN {baseline_minutes} PRECEDING AND 1 PRECEDING)"""
+    rising = (
+        pair_occurrences(tokenized, max_distance=1)
+        .groupBy("phrases", "minute")
+        .count()
+        .selectExpr("*", f"nvl(sum(count) {before}, 0) AS earlier")
+        .selectExpr("*", f"count * {baseline_minutes} - earlier AS excess")
+        .where("count >= 2 AND excess > 0")
+    )
+    top = top_rows(lookup(rising, spikes, "minute"), [F.desc("excess"), "phrases"], k, ["minute"])
+    return top.selectExpr(
+        "timestamp_seconds(minute * 60) AS minute_start",
+        "n_posts",
+        "rank",
+        "phrases",
+        "count",
+        f"earlier / {baseline_minutes} AS usual",
+    )

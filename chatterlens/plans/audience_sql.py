@@ -129,7 +129,8 @@ placed(id_str, root_id, depth, root_seen) AS (
 )
 SELECT id_str, root_id, depth, root_seen, thread_size
 FROM nodes
-LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY root_id) AS thread_size FROM placed) USING (id_str)"""
+LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY root_id) AS thread_size FROM placed)
+    USING (id_str)"""
 
 ACCOUNT_LINKS = f"""
 WITH merged AS ({_merged(POSTS)})

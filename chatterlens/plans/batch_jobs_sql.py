@@ -61,10 +61,12 @@ SELECT CAST(row_number() OVER (ORDER BY msg_offset) AS INTEGER) AS position, msg
     window_end, {_MINUTE_OF_DAY}, count
 FROM (SELECT * FROM ({COUNT_POINTS}) ORDER BY msg_offset DESC LIMIT 20)"""
 
+_LANDED_POSTS = documents(f"({LANDED_LINES})", "line")
+
 TOPIC_TO_DASHBOARD_JOB = f"""
 SELECT 'chart' AS panel, CAST(row_number() OVER (ORDER BY window_end) AS INTEGER) AS position,
     {_MINUTE_OF_DAY}, CAST(NULL AS VARCHAR) AS phrases, count, CAST(NULL AS VARCHAR) AS text
 FROM (SELECT * FROM ({MENTION_COUNT_JOB}) ORDER BY window_end DESC LIMIT 20)
 UNION ALL
 SELECT 'highlights', CAST(row_number() OVER (ORDER BY rank) AS INTEGER), NULL, phrases, count, text
-FROM (SELECT * FROM ({highlights(documents(f"({LANDED_LINES})", "line"))}) ORDER BY rank LIMIT 10)"""
+FROM (SELECT * FROM ({highlights(_LANDED_POSTS)}) ORDER BY rank LIMIT 10)"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlens.models import classifiers, forecast, segments, themes, word_vectors
+from chatterlens.operators.collocations import find_collocations
+from chatterlens.operators.tagging import PhraseList, phrase_tones
 from chatterlens.sources.tables import (
     read_corpus,
     read_posts_and_rules,
@@ -25,6 +27,13 @@ def post_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifiers.score_sentiment(posts, labels, read_stopword_table(spark, data_dir))
 
 
+def phrase_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each top phrase is mostly praise or complaint, with an example of each."""
+    posts, stopwords = read_corpus(spark, data_dir)
+    phrases = PhraseList(find_collocations(posts, stopwords))
+    return phrase_tones(posts, phrases, post_sentiment_model(spark, data_dir))
+
+
 def repost_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each new post of the last two days is reposted, beside what happened."""
     return classifiers.score_repost_chance(read_table(spark, data_dir, "posts"))

@@ -8,14 +8,16 @@ from chatterlens.functions.clock import minute_of_day
 from chatterlens.functions.payloads import encode_count
 from chatterlens.operators import hashtags, places, sketches, volume
 from chatterlens.operators.posts import with_event_times
-from chatterlens.operators.rules import match_rules
-from chatterlens.sources.tables import read_posts_and_rules, read_table
+from chatterlens.operators.rules import judge_rules, match_rules
+from chatterlens.sources.tables import read_corpus, read_posts_and_rules, read_table
 
 
 def mention_count_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-minute counts rebuilt in batch, in the form that the stream publishes."""
     counts = volume.mention_counts(with_event_times(read_table(spark, data_dir, "posts")))
-    return counts.withColumns({"minute_of_day": minute_of_day("window_end"), "value": encode_count()})
+    return counts.withColumns(
+        {"minute_of_day": minute_of_day("window_end"), "value": encode_count()}
+    )
 
 
 def mention_series_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +25,11 @@ def mention_series_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.minute_series(read_table(spark, data_dir, "posts"))
 
 
+def spike_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases behind each spike in the mention chart."""
+    return volume.spike_causes(*read_corpus(spark, data_dir))
+
+
 def mention_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and distinct posts and authors by hour, by day and overall."""
     return volume.volume_rollup(read_table(spark, data_dir, "posts"))
@@ -39,6 +46,12 @@ def share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.rule_shares(*read_posts_and_rules(spark, data_dir))
 
 
+def rule_precision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each keyword rule picks out the posts that people labelled as relevant."""
+    tables = (read_table(spark, data_dir, name) for name in ("posts", "post_labels", "track_rules"))
+    return judge_rules(*tables)
+
+
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many authors every two keyword rules have in common."""
     return sketches.audience_overlap(*read_posts_and_rules(spark, data_dir))

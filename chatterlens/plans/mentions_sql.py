@@ -7,6 +7,7 @@ from chatterlens.plans.common_sql import (
     TIMED_POSTS,
     count_json,
     hashtags,
+    pairs,
     rule_matches,
 )
 
@@ -37,8 +38,30 @@ SELECT epoch_ms(minute * 60000) AS minute_start, count, total / 60 AS baseline_m
         AND (60 * count - total) * (60 * count - total) > 9 * scatter AS is_spike
 FROM sums"""
 
+SPIKE_PHRASES = f"""
+WITH adjacent AS (
+    SELECT epoch_ms(ms // 60000 * 60000) AS minute, phrases
+    FROM ({pairs(TIMED_POSTS)})
+    WHERE distance = 1
+),
+compared AS (
+    SELECT minute_start, spikes.count AS n_posts, phrases,
+        count(*) FILTER (minute = minute_start) AS n, count(*) - n AS earlier
+    FROM ({MENTION_SERIES_SPIKES}) AS spikes
+    JOIN adjacent ON minute BETWEEN minute_start - INTERVAL 60 MINUTE AND minute_start
+    WHERE is_spike
+    GROUP BY 1, 2, 3
+)
+SELECT minute_start, n_posts,
+    CAST(row_number() OVER (PARTITION BY minute_start ORDER BY 60 * n - earlier DESC, phrases)
+        AS INTEGER) AS rank,
+    phrases, n AS count, earlier / 60 AS usual
+FROM compared
+WHERE n >= 2 AND 60 * n > earlier
+QUALIFY rank <= 3"""
+
 MENTION_ROLLUP = f"""
-SELECT CASE WHEN hour IS NOT NULL THEN 'hour' WHEN day IS NOT NULL THEN 'day' ELSE 'all' END AS grain,
+SELECT CASE grouping(day, hour) WHEN 0 THEN 'hour' WHEN 1 THEN 'day' ELSE 'all' END AS grain,
     coalesce(hour, CAST(day AS VARCHAR), 'all') AS period, count(*) AS n_rows,
     count(reposted_id) AS n_reposts, count(in_reply_to_status_id_str) AS n_replies,
     count(DISTINCT id_str) AS n_posts, count(DISTINCT user_id) AS n_authors
@@ -61,6 +84,18 @@ SELECT daily.*, daily.n_posts - earlier.n_posts AS post_change
 FROM daily
 LEFT JOIN daily AS earlier ON earlier.rule_id = daily.rule_id AND earlier.day = daily.day - 1"""
 
+RULE_PRECISION_REPORT = f"""
+WITH judged AS (
+    SELECT id_str, relevant, min(text) AS text
+    FROM posts JOIN post_labels USING (id_str)
+    GROUP BY ALL
+)
+SELECT rule_id, count(relevant) AS n_labelled, count(*) FILTER (relevant) AS n_relevant,
+    n_relevant / nullif(n_labelled, 0) AS "precision",
+    n_relevant / nullif((SELECT count(*) FROM judged WHERE relevant), 0) AS recall
+FROM track_rules LEFT JOIN ({rule_matches("FROM judged")}) USING (rule_id)
+GROUP BY rule_id"""
+
 _TAG_PAIRS = f"""
 tags AS MATERIALIZED (
     SELECT *, count(*) OVER (PARTITION BY tag) AS uses

@@ -17,7 +17,8 @@ from chatterlens.plans.common_sql import (
 
 STOPWORD_SET = STOPWORDS
 
-CLEAN_POST_TEXT = f"SELECT id_str, {folded('text')} AS folded, {cleaned('text')} AS cleaned FROM posts"
+CLEAN_POST_TEXT = f"""
+SELECT id_str, {folded("text")} AS folded, {cleaned("text")} AS cleaned FROM posts"""
 
 TOKENIZE_POSTS = f"""
 SELECT id_str, coalesce(array_to_string(tokens, ' '), '') AS tokens,
@@ -52,7 +53,8 @@ spans AS (
 top AS ({ranking(statistics(pairs("FROM spans"), per="day"))})
 SELECT top.part AS day, top.rank, top.phrases, top.count, top.mean, top.sd,
     earlier.rank AS previous_rank
-FROM top LEFT JOIN top AS earlier ON earlier.phrases = top.phrases AND earlier.part = top.part - 1"""
+FROM top
+LEFT JOIN top AS earlier ON earlier.phrases = top.phrases AND earlier.part = top.part - 1"""
 
 COLLOCATIONS_BY_RULE = f"""
 WITH rule_words AS (SELECT rule_id, flatten(list(terms)) AS own FROM ({ALTERNATIVES}) GROUP BY 1),

@@ -51,3 +51,9 @@ def topic_archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     """Posts that the archive lost, added, doubled or left in an unfinished file."""
     messages = read_table(spark, data_dir, "post_messages")
     return archive_audit.reconcile(messages, read_table(spark, data_dir, "archive_lines"))
+
+
+def archive_pending_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive files that must be rewritten because they hold posts that were withdrawn."""
+    messages = read_table(spark, data_dir, "post_messages")
+    return archive_audit.pending_deletions(messages, read_table(spark, data_dir, "archive_lines"))

@@ -79,3 +79,12 @@ FROM copies
 WHERE id_str IS NOT NULL
 GROUP BY id_str
 HAVING n_topic <> n_finished OR n_unfinished > 0"""
+
+ARCHIVE_PENDING_DELETIONS = f"""
+SELECT file_name, count(DISTINCT id_str) AS n_posts, count(*) AS n_lines
+FROM ({LINES})
+WHERE id_str IN (
+    SELECT doc ->> '$.delete.status.id_str'
+    FROM (SELECT doc FROM ({MESSAGES}) UNION ALL SELECT doc FROM ({LINES}))
+)
+GROUP BY file_name"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chatterlens.jobs.phrases import RANKS_TABLE
 from chatterlens.operators.collocations import find_collocations, with_statistics
-from chatterlens.operators.graphs import union_all
+from chatterlens.operators.joins import union_all
 from chatterlens.operators.tagging import PhraseList
 from chatterlens.operators.volume import count_points
 from chatterlens.sources.replay import grow_archive, half_days, replay_topic
@@ -120,10 +120,11 @@ def archive_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every message, read back from the valid posts and from the quarantine."""
-    path = scratch_path(spark, "validated")
-    ingest.validate_messages(read_backlog(spark, data_dir), path, _new_run(spark)).awaitTermination()
-    valid = ingest.read_valid_posts(spark, path).selectExpr("msg_offset", "'ok' AS status", "id_str")
-    return valid.unionByName(ingest.read_quarantine(spark, path).drop("msg_value"))
+    path, messages = scratch_path(spark, "validated"), read_backlog(spark, data_dir)
+    ingest.validate_messages(messages, path, _new_run(spark)).awaitTermination()
+    valid, set_aside = ingest.read_valid_posts(spark, path), ingest.read_quarantine(spark, path)
+    statuses = valid.selectExpr("msg_offset", "'ok' AS status", "id_str")
+    return statuses.unionByName(set_aside.drop("msg_value"))
 
 
 def post_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:

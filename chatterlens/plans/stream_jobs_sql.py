@@ -148,7 +148,8 @@ SELECT msg_offset, id_str, rank, phrases, text FROM ({tagged(MESSAGES, top_phras
 
 STREAM_TOP_HASHTAGS = f"""
 SELECT hour_start,
-    CAST(row_number() OVER (PARTITION BY hour_start ORDER BY count(*) DESC, tag) AS INTEGER) AS rank,
+    CAST(row_number() OVER (PARTITION BY hour_start ORDER BY count(*) DESC, tag)
+        AS INTEGER) AS rank,
     tag, count(*) AS n_posts
 FROM (
     SELECT epoch_ms(ms // 3600000 * 3600000) AS hour_start, unnest({hashtags("text")}) AS tag
@@ -158,9 +159,13 @@ GROUP BY hour_start, tag
 QUALIFY rank <= 5"""
 
 STREAM_RULE_SLIDING_COUNTS = f"""
-WITH events AS (SELECT rule_id, ms, epoch_ms(ms) AS event_time FROM ({rule_matches(TIMED_MESSAGES)}))
+WITH events AS (
+    SELECT rule_id, epoch_ms(ms) AS event_time,
+        epoch_ms((ms // 60000 - unnest(range(5))) * 60000) AS window_start
+    FROM ({rule_matches(TIMED_MESSAGES)})
+)
 SELECT rule_id, window_start, window_start + INTERVAL 5 MINUTE AS window_end, count(*) AS count
-FROM (SELECT rule_id, epoch_ms((ms // 60000 - unnest(range(5))) * 60000) AS window_start FROM events)
+FROM events
 WHERE {_closed(10)}
 GROUP BY rule_id, window_start"""
 

@@ -11,7 +11,9 @@ from chatterlens.sources.stopwords import StopWords
 from chatterlens.sources.tables import read_corpus
 
 
-def _with_top_phrases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, StopWords, PhraseList]:
+def _with_top_phrases(
+    spark: SparkSession, data_dir: str
+) -> tuple[DataFrame, StopWords, PhraseList]:
     posts, stopwords = read_corpus(spark, data_dir)
     return posts, stopwords, PhraseList(find_collocations(posts, stopwords))
 
@@ -25,7 +27,8 @@ def tag_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each top phrase that tags a post, with its counts and an example."""
     posts, _, phrases = _with_top_phrases(spark, data_dir)
-    return tagging.summarise_tags(tagging.tag_with_phrases(posts, phrases), "rank", "phrases", "count")
+    tagged = tagging.tag_with_phrases(posts, phrases)
+    return tagging.summarise_tags(tagged, "rank", "phrases", "count")
 
 
 def highlights_by_reach(spark: SparkSession, data_dir: str) -> DataFrame:

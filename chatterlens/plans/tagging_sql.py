@@ -47,7 +47,9 @@ QUALIFY position <= 20"""
 
 PHRASE_HOURLY_VOLUME = f"""
 WITH hours AS (SELECT ms // 3600000 AS hour, count(*) AS n_all FROM ({TIMED_POSTS}) GROUP BY 1),
-volumes AS (SELECT phrases, ms // 3600000 AS hour, count(*) AS n_posts FROM ({_TAGGED}) GROUP BY 1, 2)
+volumes AS (
+    SELECT phrases, ms // 3600000 AS hour, count(*) AS n_posts FROM ({_TAGGED}) GROUP BY 1, 2
+)
 SELECT phrases, epoch_ms(hour * 3600000) AS hour_start, n_posts, n_posts / n_all AS share,
     CAST(sum(n_posts) OVER (PARTITION BY phrases ORDER BY hour) AS BIGINT) AS running_posts
 FROM volumes JOIN hours USING (hour)"""

@@ -78,6 +78,9 @@ STREAM_FIELDS: Fields = {
     "timestamp_ms": "string",
 }
 
+# The notice by which the feed withdraws a post.
+DELETION_FIELDS: Fields = {"delete": {"status": {"id_str": "string"}}}
+
 MESSAGE_SCHEMA = "msg_offset bigint, msg_time timestamp, msg_key binary, msg_value binary"
 
 

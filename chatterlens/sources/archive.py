@@ -14,10 +14,12 @@ from chatterlens.functions.columns import ColumnOrName, as_column
 from chatterlens.functions.payloads import STANDARD_JSON, parse_post
 from chatterlens.schemas import POST_FIELDS, Fields, table_schema
 
+_SERIAL_LENGTH = 13
+
 
 def is_finished(file_name: ColumnOrName) -> Column:
     """Whether the collector has closed a file: its name ends in a dot and 13 characters."""
-    return as_column(file_name).rlike(r"(?s)\..{13}\z")
+    return as_column(file_name).rlike(rf"(?s)\..{{{_SERIAL_LENGTH}}}\z")
 
 
 def _named_lines(text_files: DataFrame, finished_only: bool) -> DataFrame:
@@ -48,6 +50,11 @@ def read_post_archive(
     return lines.select(F.inline(F.array(parse_post("line", fields))))
 
 
+def explore_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The finished files with every field that they hold, at the cost of a pass to infer them."""
+    return spark.read.json(f"{path}/*.{'?' * _SERIAL_LENGTH}", **STANDARD_JSON)
+
+
 def register_post_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Declare an external table over every file of the archive, unless the name is taken.
 

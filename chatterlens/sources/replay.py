@@ -37,20 +37,33 @@ def lay_out_archive(lines: DataFrame, keep_order: bool = False) -> str:
     return path
 
 
-def grow_archive(lines: DataFrame, groups: int) -> Iterator[str]:
-    """Add the files to one archive in several groups, yielding its path after each.
+def _release(
+    rows: DataFrame, delivery: Column, file_format: str, *partition_by: str
+) -> Iterator[str]:
+    """Fill a new folder delivery by delivery, in rising order, yielding its path after each.
 
-    An empty table becomes one empty file.
+    The rows are read once however many deliveries there are. No rows make one empty delivery.
     """
-    path = scratch_path(lines.sparkSession, "archive")
-    for group in range(groups):
-        arriving = lines.where(F.pmod(F.xxhash64("file_name"), F.lit(groups)) == group)
-        arriving.select("file_name", "line").write.partitionBy("file_name").mode("append").text(path)
-        if group == groups - 1 and not files.visible_names(lines.sparkSession, path):
-            lines.select("line").write.mode("append").text(path)
+    spark = rows.sparkSession
+    waiting, path = scratch_path(spark, "waiting"), scratch_path(spark, "delivered")
+    numbered = rows.withColumn("delivery", delivery)
+    numbered.write.save(waiting, file_format, partitionBy=["delivery", *partition_by])
+    names = sorted(files.visible_names(spark, waiting), key=lambda name: int(name.split("=")[1]))
+    files.make_folder(spark, path)
+    for name in names:
+        files.rename(spark, f"{waiting}/{name}", f"{path}/{name}")
+        yield path
+    if not names:
+        rows.drop(*partition_by).write.save(f"{path}/delivery=0", file_format)
         yield path
 
 
+def grow_archive(lines: DataFrame, groups: int) -> Iterator[str]:
+    """Add all files to a new archive in several groups, yielding its path after each."""
+    group = F.pmod(F.xxhash64("file_name"), F.lit(groups))
+    return _release(lines.select("file_name", "line"), group, "text", "file_name")
+
+
 def half_days() -> Column:
     """Deliveries for ``replay_topic``: one per UTC half-day of arrival."""
     return F.floor(F.unix_millis("msg_time") / (12 * HOUR_MS))
@@ -65,18 +78,8 @@ def offset_halves(messages: DataFrame) -> Column:
 def replay_topic(messages: DataFrame, delivery: Column | None = None) -> Iterator[DataFrame]:
     """Feed all messages to a new topic, delivery by delivery, yielding its stream after each.
 
-    ``delivery`` numbers each message's delivery, and defaults to ``offset_halves``. The messages
-    are read once however many deliveries there are. An empty table is one empty delivery.
+    ``delivery`` numbers each message's delivery, and defaults to ``offset_halves``.
     """
-    spark = messages.sparkSession
     delivery = offset_halves(messages) if delivery is None else delivery
-    waiting = scratch_path(spark, "deliveries")
-    topic = FolderTopic(scratch_path(spark, "topic")).create(spark)
-    messages.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
-    numbers = sorted(int(name.partition("=")[2]) for name in files.visible_names(spark, waiting))
-    for number in numbers:
-        files.rename(spark, f"{waiting}/delivery={number}", f"{topic.path}/delivery-{number}")
-        yield topic.read_stream(spark)
-    if not numbers:
-        messages.write.parquet(f"{topic.path}/delivery-0")
-        yield topic.read_stream(spark)
+    for path in _release(messages, delivery, "parquet"):
+        yield FolderTopic(path).read_stream(messages.sparkSession)

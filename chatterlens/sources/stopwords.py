@@ -32,7 +32,8 @@ class StopWords:
     def from_lines(cls, lines: DataFrame, extra: tuple[str, ...] = EXTRA_STOPWORDS) -> StopWords:
         """Split each ``line`` at commas and trim the entries. Case and quotes stay as they are."""
         entries = lines.selectExpr("explode(split(line, ',')) AS entry")
-        return cls(entries.select(trim_whitespace("entry").alias("word")).where("word <> ''"), extra)
+        words = entries.select(trim_whitespace("entry").alias("word"))
+        return cls(words.where("word <> ''"), extra)
 
     def without(self, word: str) -> StopWords:
         """The same stop words, except that ``word`` is kept as a token."""

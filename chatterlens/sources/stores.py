@@ -35,7 +35,9 @@ class JdbcStore:
         self._options = {**self.DEFAULT_OPTIONS, **(options or {}), "url": url}
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        rows.write.save(format="jdbc", mode="overwrite", dbtable=name, **self._options)
+        # Left to itself, the writer would also compute the rows in only that many tasks.
+        writers = rows.repartition(int(self._options["numPartitions"]))
+        writers.write.save(format="jdbc", mode="overwrite", dbtable=name, **self._options)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.load(format="jdbc", dbtable=name, **self._options)
@@ -55,14 +57,13 @@ class ParquetStore:
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         folder = self._folder(name)
         previous = folder.current()
-        number = previous[-1].number + 1 if previous else 0
-        folder.write(rows, number, full=True, partition_by=partition_by)
-        if previous:
-            # The previous version stays for queries that are still reading it.
-            folder.discard_own_versions(keep=previous + folder.current())
+        folder.write(rows, 0, previous[-1].last + 1 if previous else 0, partition_by)
+        # The previous version stays for queries that are still reading it.
+        folder.discard_own_versions(keep=previous)
 
     def read(self, name: str) -> DataFrame:
-        return self._folder(name).read()
+        folder = self._folder(name)
+        return folder.read(folder.current())
 
 
 def open_store(

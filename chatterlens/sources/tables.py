@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlens.schemas import TABLE_SCHEMAS
-from chatterlens.sources.files import input_bytes
+from chatterlens.sources.sizes import input_bytes
 from chatterlens.sources.stopwords import StopWords
 from chatterlens.sources.topics import FolderTopic
 
@@ -31,7 +31,7 @@ def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
 def spread(table: DataFrame) -> DataFrame:
     """Deal a table with too few row groups out to all cores. A large one is left as it is."""
     size, cores = input_bytes(table), table.sparkSession.sparkContext.defaultParallelism
-    if size is None or not 2 * _MIN_BYTES_PER_TASK <= size < cores * _AMPLE_BYTES_PER_CORE:
+    if not 2 * _MIN_BYTES_PER_TASK <= size < cores * _AMPLE_BYTES_PER_CORE:
         return table
     return table.repartition(min(cores, size // _MIN_BYTES_PER_TASK))
 

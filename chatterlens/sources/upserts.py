@@ -1,67 +1,110 @@
-"""A stored table with one row per key, which streams update batch by batch."""
+"""Parquet tables that streams add to batch by batch, taking each batch exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.sources.versions import VersionedFolder
+from chatterlens.functions.columns import exprs
+from chatterlens.sources.sizes import fits_broadcast
+from chatterlens.sources.versions import Version, VersionedFolder
 
-Merge = Callable[[DataFrame], DataFrame]
 
+class AppendTable:
+    """All rows of all batches. A table has a single writer, with one checkpoint.
 
-class UpsertTable:
-    """Parquet changes that are merged when the table is read.
-
-    ``merge`` reduces all rows of a key to one row with the same columns, whatever their order
-    or grouping: a sum, a maximum, the row of the greatest offset. Without it, every row is
-    kept. An upsert costs only the size of its batch. After ``compact_after`` upserts the changes
-    are merged into a new full version, which keeps reads cheap. A table has a single writer,
-    with one checkpoint.
+    Every ``fan_in`` batches are compacted into one folder, every ``fan_in`` of those into one
+    again, and so on. The folders stay few, and a row is rewritten only a few times in its life.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, merge: Merge | None = None, compact_after: int = 32
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, fan_in: int = 16) -> None:
         self._folder = VersionedFolder(spark, path)
-        self._merge = merge or (lambda rows: rows)
-        self._compact_after = compact_after
+        self._fan_in = fan_in
 
     def last_batch(self) -> int | None:
         """The number of the newest batch stored, or None if the table is new."""
         versions = self._folder.current()
-        return versions[-1].number if versions else None
+        return versions[-1].last if versions else None
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+    def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch. Offering the newest batch again, as a restart may, changes nothing."""
         versions = self._folder.current()
-        if versions and batch_id < versions[-1].number:
+        if versions and batch_id < versions[-1].last:
             raise ValueError(
-                f"{self._folder.path} is at batch {versions[-1].number} but was offered batch "
+                f"{self._folder.path} is at batch {versions[-1].last} but was offered batch "
                 f"{batch_id}: it belongs to another checkpoint"
             )
-        if versions and batch_id == versions[-1].number:
-            return
-        if len(versions) > self._compact_after:
-            self._folder.write(self.read(), versions[-1].number, full=True)
-            # What was just merged stays one more period, for queries that are still reading it.
-            self._folder.discard_own_versions(keep=versions + self._folder.current())
-        self._folder.write(self._merge(rows), batch_id, full=False)
+        if not versions or batch_id > versions[-1].last:
+            self._compact(versions, batch_id)
+            self._folder.write(self._reduce(rows), batch_id, batch_id)
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _compact(self, versions: Sequence[Version], next_batch: int) -> None:
+        span, due = self._fan_in, []
+        while versions and versions[-1].last // span < next_batch // span:
+            due = [v for v in versions if v.first // span == versions[-1].last // span]
+            span *= self._fan_in
+        if len(due) > 1:
+            self._folder.write(self._reduce(self._folder.read(due)), due[0].first, due[-1].last)
+            # What was just compacted stays until next time, for queries that still read it.
+            self._folder.discard_own_versions(keep=due)
 
     def last_changes(self) -> DataFrame:
-        """The merged rows of the batch that was just upserted."""
-        return self._folder.read(last_only=True)
+        """The rows stored for the batch that was just added."""
+        return self._folder.read(self._folder.current()[-1:])
 
     def changes_around(self, rows: DataFrame, column: str, margin: int = 0) -> DataFrame:
-        """Unmerged rows whose integer ``column`` is within ``margin`` of its range in ``rows``.
+        """The stored rows whose integer ``column`` is within ``margin`` of its range in ``rows``.
 
         Batches follow time, so a range of times lets Parquet's statistics skip old files.
         """
-        low, high = rows.selectExpr(f"min({column}) - {margin}", f"max({column}) + {margin}").first()
-        return self._folder.read().where(F.col(column).between(F.lit(low), F.lit(high)))
+        low, high = rows.select(F.min(column) - margin, F.max(column) + margin).first()
+        stored = self._folder.read(self._folder.current())
+        return stored.where(F.col(column).between(F.lit(low), F.lit(high)))
+
+    def read(self) -> DataFrame:
+        """The content of the table."""
+        return self._folder.read(self._folder.current())
+
+
+class UpsertTable(AppendTable):
+    """One row for each value of the non-null ``keys``, merged from the batches when it is read.
+
+    ``merge`` reduces all rows of a key to one row with the same columns, whatever their order or
+    grouping. It is a function, or SQL aggregates such as ``sum(n) AS n``. Adding a batch
+    therefore costs only the size of that batch.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        merge: Sequence[str] | Callable[[DataFrame], DataFrame],
+        fan_in: int = 16,
+    ) -> None:
+        super().__init__(spark, path, fan_in)
+        self._keys = list(keys)
+        self._merge = merge
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        if callable(self._merge):
+            return self._merge(rows)
+        return rows.groupBy(*self._keys).agg(*exprs(*self._merge))
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._merge(self._folder.read())
+        versions = self._folder.current()
+        bulk = self._folder.read(versions[:1])
+        if len(versions) == 1:
+            return bulk
+        changes = self._folder.read(versions[1:])
+        if fits_broadcast(bulk) or not fits_broadcast(changes):
+            return self._reduce(bulk.unionByName(changes))
+        # With few changes to a large table, only the rows that they touch are shuffled.
+        changed = F.broadcast(changes.select(*self._keys))
+        merged = self._reduce(bulk.join(changed, self._keys, "left_semi").unionByName(changes))
+        return merged.unionByName(bulk.join(changed, self._keys, "left_anti"))

@@ -12,14 +12,14 @@ from pyspark.sql.types import StructType
 
 from chatterlens.sources import files
 
-_VERSION_NAME = re.compile(r"(\d+)-(changes|full)-[0-9a-f]+")
+_VERSION_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
 
 
 class Version(NamedTuple):
-    """A completed write: the whole table if ``full``, otherwise changes to it."""
+    """A write that stands for the numbers ``first`` to ``last``, and replaces any within them."""
 
-    number: int
-    full: bool
+    first: int
+    last: int
     path: str
 
 
@@ -33,35 +33,37 @@ class VersionedFolder:
         self._schema: StructType | None = None
 
     def current(self) -> list[Version]:
-        """The newest full version and the changes after it, oldest first."""
-        versions = []
-        for name in reversed(files.visible_names(self.spark, self.path)):
-            parts = _VERSION_NAME.fullmatch(name)
-            if parts and files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                versions.append(Version(int(parts[1]), parts[2] == "full", f"{self.path}/{name}"))
-                if versions[-1].full:
-                    break
-        return versions[::-1]
-
-    def read(self, last_only: bool = False) -> DataFrame:
-        """The rows of all current versions, or of the newest one."""
-        paths = [version.path for version in self.current()]
-        if not paths:
+        """The completed versions that no other replaces, oldest first."""
+        names = map(_VERSION_NAME.fullmatch, files.visible_names(self.spark, self.path))
+        found = [Version(int(n[1]), int(n[2]), f"{self.path}/{n[0]}") for n in names if n]
+        versions: list[Version] = []
+        for version in sorted(found, key=lambda version: (-version.last, version.first)):
+            replaced = versions and version.last >= versions[0].first
+            if not replaced and files.exists(self.spark, f"{version.path}/_SUCCESS"):
+                versions.insert(0, version)
+        return versions
+
+    def read(self, versions: Sequence[Version]) -> DataFrame:
+        """The rows of these versions."""
+        if not versions:
             raise FileNotFoundError(f"nothing has been stored in {self.path} yet")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*(paths[-1:] if last_only else paths))
+        return reader.parquet(*(version.path for version in versions))
 
     def write(
-        self, rows: DataFrame, number: int, full: bool, partition_by: Sequence[str] = ()
+        self, rows: DataFrame, first: int, last: int, partition_by: Sequence[str] = ()
     ) -> None:
         """Add a version."""
-        path = f"{self.path}/{number:012d}-{'full' if full else 'changes'}-{uuid.uuid4().hex}"
+        path = f"{self.path}/{first:09d}-{last:09d}-{uuid.uuid4().hex}"
         rows.write.parquet(path, partitionBy=list(partition_by))
         self._written_here.add(path)
         self._schema = rows.schema
 
     def discard_own_versions(self, keep: Iterable[Version]) -> None:
-        """Remove what this object wrote, except ``keep``. Earlier runs' versions are left alone."""
-        for path in self._written_here - {version.path for version in keep}:
+        """Remove the replaced versions that this object wrote, except ``keep``.
+
+        What earlier runs wrote is left alone.
+        """
+        for path in self._written_here - {version.path for version in (*keep, *self.current())}:
             files.remove_own_folder(self.spark, path)
             self._written_here.remove(path)

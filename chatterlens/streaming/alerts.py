@@ -61,7 +61,9 @@ def detect_spikes(counts: DataFrame, policy: SpikePolicy) -> DataFrame:
     """
     minutes, min_count, factor, baseline_windows, quiet_windows = astuple(policy)
 
-    def walk(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def walk(
+        key: tuple, frames: Iterable[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         slots, sizes, last_alert = state.get if state.exists else ([], [], None)
         recent = dict(zip(slots, sizes))
         windows = pd.concat(frames).sort_values("slot")
@@ -78,21 +80,17 @@ def detect_spikes(counts: DataFrame, policy: SpikePolicy) -> DataFrame:
         if alerts:
             yield pd.DataFrame(alerts, columns=["rule_id", "slot", "count", "baseline"])
 
-    slot_seconds = minutes * 60
-    return (
-        counts.selectExpr("rule_id", f"unix_seconds(window_start) div {slot_seconds} AS slot", "count")
-        .groupBy("rule_id")
-        .applyInPandasWithState(
-            walk,
-            "rule_id bigint, slot bigint, count bigint, baseline double",
-            "slots array<bigint>, counts array<bigint>, last_alert bigint",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-        .selectExpr(
-            "rule_id", f"timestamp_seconds(slot * {slot_seconds}) AS window_start", "count", "baseline"
-        )
+    slot = f"unix_seconds(window_start) div {minutes * 60} AS slot"
+    by_rule = counts.selectExpr("rule_id", slot, "count").groupBy("rule_id")
+    raised = by_rule.applyInPandasWithState(
+        walk,
+        outputStructType="rule_id bigint, slot bigint, count bigint, baseline double",
+        stateStructType="slots array<bigint>, counts array<bigint>, last_alert bigint",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    window_start = f"timestamp_seconds(slot * {minutes * 60}) AS window_start"
+    return raised.selectExpr("rule_id", window_start, "count", "baseline")
 
 
 def raise_alerts(

@@ -10,7 +10,7 @@ from chatterlens.functions.clock import HOUR_MS
 from chatterlens.functions.columns import exprs
 from chatterlens.operators.joins import lookup
 from chatterlens.operators.posts import REPOSTED_ID, USER_ID, message_posts, timed
-from chatterlens.sources.upserts import UpsertTable
+from chatterlens.sources.upserts import AppendTable, UpsertTable
 from chatterlens.streaming.runner import LARGE_STATE, StreamRun
 
 # Merging sessions inside each task first keeps a heavy author's messages out of the shuffle.
@@ -62,24 +62,20 @@ class AuthorTable:
     """A stored table of each author's newest profile, by post time, and their message count."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._authors = UpsertTable(spark, path, self._merge)
-
-    @staticmethod
-    def _merge(sightings: DataFrame) -> DataFrame:
-        return sightings.groupBy("user_id").agg(
-            *exprs("max(newest) AS newest", "min(first) AS first", "sum(n_messages) AS n_messages")
-        )
+        merge = ("max(newest) AS newest", "min(first) AS first", "sum(n_messages) AS n_messages")
+        self._authors = UpsertTable(spark, path, ["user_id"], merge)
 
     def follow(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         """Keep the table current from the post topic."""
         posts = timed(message_posts(messages, "timestamp_ms", "user.id_str", *_PROFILE_FIELDS))
+        profile = f"struct({', '.join(_PROFILE_FIELDS)}) AS profile"
         sightings = posts.selectExpr(
             USER_ID,
-            f"struct(millis, msg_offset, struct({', '.join(_PROFILE_FIELDS)}) AS profile) AS newest",
+            f"struct(millis, msg_offset, {profile}) AS newest",
             "millis AS first",
             "1L AS n_messages",
         )
-        return run.for_each_batch(sightings.where("user_id IS NOT NULL"), self._authors.upsert)
+        return run.for_each_batch(sightings.where("user_id IS NOT NULL"), self._authors.add)
 
     def read(self) -> DataFrame:
         """One row for each author."""
@@ -99,19 +95,18 @@ def first_answers(events: DataFrame, patience_ms: int) -> DataFrame:
     block before its own. That avoids pairing every request of an exchange with every answer.
     """
     own_block = f"millis div {patience_ms}"
-    blocked = events.selectExpr(
-        "*", f"explode(IF(is_answer, array({own_block}, {own_block} - 1), array({own_block}))) AS block"
-    )
+    blocks = f"explode(sequence({own_block} - int(is_answer), {own_block})) AS block"
     next_answer = """min(IF(is_answer, millis, NULL))
-        OVER (PARTITION BY id_str, addressee_id, block ORDER BY millis DESC) AS answered"""
+        OVER (PARTITION BY id_str, addressee_id, block ORDER BY millis DESC) AS next"""
     return (
-        blocked.selectExpr("*", next_answer)
+        events.selectExpr("*", blocks)
+        .selectExpr("*", next_answer)
         .where("NOT is_answer")
         .selectExpr(
             "id_str",
             "addressee_id",
             "timestamp_millis(millis) AS posted_at",
-            f"timestamp_millis(IF(answered - millis <= {patience_ms}, answered, NULL)) AS answered_at",
+            f"timestamp_millis(IF(next - millis <= {patience_ms}, next, NULL)) AS answered_at",
         )
     )
 
@@ -125,25 +120,25 @@ class RequestTable:
 
     def __init__(self, spark: SparkSession, path: str, patience_ms: int = HOUR_MS) -> None:
         self._patience_ms = patience_ms
-        self._events = UpsertTable(spark, f"{path}/events", lambda events: events.distinct())
-        self._requests = UpsertTable(spark, f"{path}/requests", self._earliest_answers)
-
-    @staticmethod
-    def _earliest_answers(requests: DataFrame) -> DataFrame:
-        keyed = requests.groupBy("id_str", "addressee_id", "posted_at")
-        return keyed.agg(F.expr("min(answered_at) AS answered_at"))
+        self._events = AppendTable(spark, f"{path}/events")
+        self._requests = UpsertTable(
+            spark,
+            f"{path}/requests",
+            keys=["id_str", "addressee_id", "posted_at"],
+            merge=["min(answered_at) AS answered_at"],
+        )
 
     def _add_batch(self, events: DataFrame, batch_id: int) -> None:
-        self._events.upsert(events, batch_id)
+        self._events.add(events.distinct(), batch_id)
         fresh = self._events.last_changes()
         nearby = self._events.changes_around(fresh, "millis", self._patience_ms)
         affected = lookup(nearby, fresh.select("id_str").distinct(), "id_str").distinct()
-        self._requests.upsert(first_answers(affected, self._patience_ms), batch_id)
+        self._requests.add(first_answers(affected, self._patience_ms), batch_id)
 
     def follow(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         """Keep the table current from the post topic."""
-        reply_fields = ("in_reply_to_user_id_str", "in_reply_to_status_id_str")
-        posts = timed(message_posts(messages, "id_str", "user.id_str", "timestamp_ms", *reply_fields))
+        replied_to = ("in_reply_to_user_id_str", "in_reply_to_status_id_str")
+        posts = timed(message_posts(messages, "id_str", "user.id_str", "timestamp_ms", *replied_to))
         roles = """stack(2,
             id_str, in_reply_to_user_id_str, false,
             in_reply_to_status_id_str, user.id_str, true
@@ -151,5 +146,5 @@ class RequestTable:
         return run.for_each_batch(posts.selectExpr(roles, "millis").dropna(), self._add_batch)
 
     def read(self) -> DataFrame:
-        """``id_str``, ``addressee_id``, ``posted_at`` and ``answered_at``, null while unanswered."""
+        """``id_str``, ``addressee_id``, ``posted_at`` and ``answered_at``, which may be null."""
         return self._requests.read()

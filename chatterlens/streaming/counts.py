@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatterlens.functions.clock import DASHBOARD_OFFSET_MS
-from chatterlens.functions.columns import exprs
 from chatterlens.functions.payloads import JSON_TIME_OPTIONS, encode_count
 from chatterlens.operators.posts import message_posts, with_event_times
 from chatterlens.operators.volume import clock_window, count_points, count_windows, mention_counts
@@ -81,12 +80,10 @@ def read_count_files(spark: SparkSession, path: str) -> DataFrame:
 
 def count_series(spark: SparkSession, path: str) -> UpsertTable:
     """The stored series: for each window, the count in its message of greatest offset."""
-    latest = exprs("max_by(count, msg_offset) AS count", "max(msg_offset) AS msg_offset")
-    return UpsertTable(
-        spark, path, lambda points: points.groupBy("window_start", "window_end").agg(*latest)
-    )
+    latest = ("max_by(count, msg_offset) AS count", "max(msg_offset) AS msg_offset")
+    return UpsertTable(spark, path, ["window_start", "window_end"], latest)
 
 
 def consume_counts(messages: DataFrame, series: UpsertTable, run: StreamRun) -> StreamingQuery:
     """Keep a ``count_series`` current from the count topic."""
-    return run.for_each_batch(count_points(messages), series.upsert)
+    return run.for_each_batch(count_points(messages), series.add)

@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatterlens.operators.feed_health import classify_messages
-from chatterlens.operators.posts import as_messages, ids_by_author, with_post
+from chatterlens.operators.ordering import top_rows
+from chatterlens.operators.posts import (
+    POSTED_AND_DELETED_IDS,
+    as_messages,
+    ids_by_author,
+    with_post,
+)
 from chatterlens.operators.rules import track_keywords
-from chatterlens.schemas import POST_FIELDS, struct_type
+from chatterlens.schemas import DELETION_FIELDS, POST_FIELDS, struct_type
 from chatterlens.sources import files
 from chatterlens.sources.stopwords import TRACKED_KEYWORD
 from chatterlens.sources.topics import Topic
@@ -71,9 +77,8 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _winning_versions(versions: DataFrame) -> DataFrame:
-    precedence = "(deleted, msg_offset, post.favorite_count, post.timestamp_ms, post.text)"
-    winner = F.expr(f"max_by(struct(deleted, msg_offset, post), {precedence}) AS winner")
-    return versions.groupBy("id_str").agg(winner).select("id_str", "winner.*")
+    precedence = ("deleted", "msg_offset", "favorite_count", "timestamp_ms", "text")
+    return top_rows(versions, list(map(F.desc, precedence)), 1, per=["id_str"]).drop("rank")
 
 
 class PostTable:
@@ -84,7 +89,7 @@ class PostTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._versions = UpsertTable(spark, path, _winning_versions)
+        self._versions = UpsertTable(spark, path, ["id_str"], _winning_versions)
 
     def seed(self, posts: DataFrame) -> None:
         """Fill a new table; an existing one is left alone.
@@ -93,24 +98,21 @@ class PostTable:
         """
         if self._versions.last_batch() is None:
             versions = posts.where("id_str IS NOT NULL").selectExpr(
-                "id_str", "false AS deleted", "bigint(NULL) AS msg_offset", "struct(*) AS post"
+                *POST_FIELDS, "bigint(NULL) AS msg_offset", "false AS deleted"
             )
-            self._versions.upsert(versions, 0)
+            self._versions.add(versions, 0)
 
     def merge(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         """Apply the posts and deletion notices of the post topic."""
-        parsed = with_post(messages, {**POST_FIELDS, "delete": {"status": {"id_str": "string"}}})
-        subjects = "stack(2, post.id_str, false, post.delete.status.id_str, true) AS (id_str, deleted)"
-        content = F.when(~F.col("deleted"), F.col("post").dropFields("delete"))
-        versions = (
-            parsed.selectExpr(subjects, "msg_offset", "post")
-            .where("id_str IS NOT NULL")
-            .withColumn("post", content)
-        )
+        parsed = with_post(messages, {**POST_FIELDS, **DELETION_FIELDS})
+        content = (f"post.{name}" for name in POST_FIELDS if name != "id_str")
+        versions = parsed.selectExpr(POSTED_AND_DELETED_IDS, *content, "msg_offset")
+        # Batch 0 of the table is its seed.
         return run.for_each_batch(
-            versions, lambda batch, batch_id: self._versions.upsert(batch, batch_id + 1)
+            versions.where("id_str IS NOT NULL"),
+            lambda batch, batch_id: self._versions.add(batch, batch_id + 1),
         )
 
     def read(self) -> DataFrame:
         """The posts that are not deleted, with the ``msg_offset`` that they came from, if any."""
-        return self._versions.read().where("NOT deleted").select("post.*", "msg_offset")
+        return self._versions.read().where("NOT deleted").select(*POST_FIELDS, "msg_offset")

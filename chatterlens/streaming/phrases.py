@@ -22,11 +22,17 @@ from chatterlens.sources.upserts import UpsertTable
 from chatterlens.streaming.runner import StreamRun
 
 _TAGGED_SCHEMA = "msg_offset bigint, id_str string, rank int, phrases string, text string"
+_ADD_POSTS = "sum(n_posts) AS n_posts"
+_NEWEST_HOLDER = (
+    "max_by(tag, batch_id) AS tag",
+    "max_by(n_posts, batch_id) AS n_posts",
+    "max(batch_id) AS batch_id",
+)
 
 
 def pair_sum_table(spark: SparkSession, path: str) -> UpsertTable:
     """Stored distance sums, one row per pair, to which each batch adds its own."""
-    return UpsertTable(spark, path, merge_sums)
+    return UpsertTable(spark, path, ["phrases"], merge_sums)
 
 
 def follow_archive(
@@ -39,9 +45,10 @@ def follow_archive(
 
     def add_files(texts: DataFrame, batch_id: int) -> None:
         by_file = pair_sums(texts, stopwords, per=["file_name"])
-        sums.upsert(by_file.selectExpr("* EXCEPT (file_name)", "1L AS n_files"), batch_id)
+        sums.add(by_file.selectExpr("* EXCEPT (file_name)", "1L AS n_files"), batch_id)
 
-    posts = with_post(stream_archive_lines(spark, archive), pick_fields(POST_FIELDS, ["text"]), "line")
+    lines = stream_archive_lines(spark, archive)
+    posts = with_post(lines, pick_fields(POST_FIELDS, ["text"]), "line")
     return run.for_each_batch(posts.select("file_name", "post.text"), add_files)
 
 
@@ -56,7 +63,7 @@ def follow_collocations(
     """Add each batch to the stored sums and replace the stored ranking of the top phrases."""
 
     def add_batch(texts: DataFrame, batch_id: int) -> None:
-        sums.upsert(pair_sums(texts, stopwords), batch_id)
+        sums.add(pair_sums(texts, stopwords), batch_id)
         store.replace(RANKS_TABLE, steadiest_pairs(sums.read(), k))
 
     return run.for_each_batch(message_posts(messages, "text").select("text"), add_batch)
@@ -83,25 +90,16 @@ class HashtagBoard:
 
     def __init__(self, spark: SparkSession, path: str, k: int = 5) -> None:
         self._k = k
-        self._counts = UpsertTable(spark, f"{path}/counts", self._add_counts)
-        self._places = UpsertTable(spark, f"{path}/board", self._latest_places)
-
-    @staticmethod
-    def _add_counts(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("hour", "tag").agg(F.expr("sum(n_posts) AS n_posts"))
-
-    @staticmethod
-    def _latest_places(places: DataFrame) -> DataFrame:
-        latest = F.expr("max(struct(batch_id, tag, n_posts)) AS latest")
-        return places.groupBy("hour", "rank").agg(latest).select("hour", "rank", "latest.*")
+        self._counts = UpsertTable(spark, f"{path}/counts", ["hour", "tag"], [_ADD_POSTS])
+        self._places = UpsertTable(spark, f"{path}/board", ["hour", "rank"], _NEWEST_HOLDER)
 
     def _add_batch(self, uses: DataFrame, batch_id: int) -> None:
-        self._counts.upsert(uses, batch_id)
+        self._counts.add(uses, batch_id)
         hours = self._counts.last_changes().select("hour").distinct()
         affected = lookup(self._counts.changes_around(hours, "hour"), hours, "hour")
-        order = [F.desc("n_posts"), "tag"]
-        places = top_rows(self._add_counts(affected), order, self._k, per=["hour"])
-        self._places.upsert(places.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        totals = affected.groupBy("hour", "tag").agg(F.expr(_ADD_POSTS))
+        places = top_rows(totals, [F.desc("n_posts"), "tag"], self._k, per=["hour"])
+        self._places.add(places.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     def follow(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         """Keep the board current from the post topic."""

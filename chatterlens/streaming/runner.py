@@ -50,7 +50,8 @@ class StreamRun:
 
     def to_topic(self, messages: DataFrame, topic: Topic, mode: str = "append") -> StreamingQuery:
         """Publish ``msg_value`` and an optional ``msg_key``."""
-        return self._start(messages, topic.stream_writer(messages, self.checkpoint).outputMode(mode))
+        writer = topic.stream_writer(messages, self.checkpoint)
+        return self._start(messages, writer.outputMode(mode))
 
     def to_files(
         self,

@@ -18,7 +18,7 @@ from chatterlens.operators.stories import (
 from chatterlens.operators.tokens import plain_words
 from chatterlens.sources.scratch import materialize
 from chatterlens.sources.stopwords import StopWords
-from chatterlens.sources.upserts import UpsertTable
+from chatterlens.sources.upserts import AppendTable
 from chatterlens.streaming.runner import StreamRun
 
 
@@ -39,28 +39,28 @@ class StoryTracker:
     ) -> None:
         self._period_ms = period_ms
         self._tolerance_ms = tolerance_ms
-        self._posts = UpsertTable(spark, f"{path}/posts")
-        self._clock = UpsertTable(spark, f"{path}/clock")
-        self._words = UpsertTable(spark, f"{path}/words")
-        self._members = UpsertTable(spark, f"{path}/members")
-        self._events = UpsertTable(spark, f"{path}/events")
+        self._posts = AppendTable(spark, f"{path}/posts")
+        self._clock = AppendTable(spark, f"{path}/clock")
+        self._words = AppendTable(spark, f"{path}/words")
+        self._members = AppendTable(spark, f"{path}/members")
+        self._events = AppendTable(spark, f"{path}/events")
 
     def _closing_periods(self, batch_id: int) -> range:
         """The periods that this batch closes."""
         first_open = f"greatest(max(millis) - {self._tolerance_ms}, 0) div {self._period_ms}"
         reading = (f"{batch_id}L AS batch_id", f"{first_open} AS first_open")
-        self._clock.upsert(self._posts.last_changes().selectExpr(*reading), batch_id)
+        self._clock.add(self._posts.last_changes().selectExpr(*reading), batch_id)
         earlier = f"nvl(max(first_open) FILTER (WHERE batch_id < {batch_id}), 0)"
         return range(*self._clock.read().selectExpr(earlier, "max(first_open)").first())
 
     def _add_batch(self, posts: DataFrame, batch_id: int) -> None:
-        self._posts.upsert(posts, batch_id)
+        self._posts.add(posts, batch_id)
         closing = self._closing_periods(batch_id)
         is_first = self._events.last_batch() is None
         if not closing and not is_first:
             return
         due = self._posts.read().where(f"period >= {closing.start} AND period < {closing.stop}")
-        self._words.upsert(episode_words(due), batch_id)
+        self._words.add(episode_words(due), batch_id)
         words = self._words.last_changes()
         assigned = materialize(assign_posts(due, words))
         episodes = describe_episodes(words, assigned)
@@ -72,8 +72,8 @@ class StoryTracker:
         recent_words = self._words.read().where(f"period >= {closing.start - 1}")
         events = materialize(continue_stories(recent_words, episodes, previous, closing.stop - 1))
         members = lookup(assigned, events.select("episode", "story_id").dropna(), "episode")
-        self._members.upsert(members.select("msg_offset", "id_str", "story_id"), batch_id)
-        self._events.upsert(events, batch_id)
+        self._members.add(members.select("msg_offset", "id_str", "story_id"), batch_id)
+        self._events.add(events, batch_id)
 
     def follow(self, messages: DataFrame, stopwords: StopWords, run: StreamRun) -> StreamingQuery:
         """Keep the stories current from the post topic."""
@@ -86,10 +86,11 @@ class StoryTracker:
             f"millis div {self._period_ms} AS period",
             "text",
         )
-        return run.for_each_batch(
-            texts.dropna(subset=["id_str", "text"]),
-            lambda batch, number: self._add_batch(plain_words(batch, stopwords).drop("text"), number),
-        )
+
+        def add_texts(batch: DataFrame, batch_id: int) -> None:
+            self._add_batch(plain_words(batch, stopwords).drop("text"), batch_id)
+
+        return run.for_each_batch(texts.dropna(subset=["id_str", "text"]), add_texts)
 
     def read_events(self) -> DataFrame:
         """One row for each story and closed period in which it ran or ended."""

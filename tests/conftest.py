@@ -8,6 +8,7 @@ import pytest
 
 from chatterlens.operators import joins
 from chatterlens.session import build_session
+from chatterlens.sources import sizes
 from tests.odd_tables import write_odd_tables, write_tables
 
 
@@ -54,6 +55,6 @@ def data_dir(request):
 
 @pytest.fixture
 def large_table_joins(monkeypatch):
-    """Take the joins that huge tables get: nothing is broadcast and common keys are salted."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    """Take the joins that huge tables get: no table is broadcast and common keys are salted."""
+    monkeypatch.setattr(sizes, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)

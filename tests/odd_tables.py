@@ -23,7 +23,8 @@ HOUR_MS = 60 * MINUTE_MS
 WORDS = (
     "gift card red deal black friday sale haul Target TARGET's #Target targeted the a of".split()
     + "O'Shea can't don’t Café İstanbul \u212aelvin 🎯 &amp; gift-card (http://x.example)".split()
-    + r"http httpd https://l.example/A'1, @Bob: @bob @@al_1 me@x.example @a@b @ ${x} @q\'% ''ss".split()
+    + r"http httpd https://l.example/A'1, @Bob: @bob @@al_1 me@x.example".split()
+    + r"@a@b @ ${x} @q\'% ''ss".split()
     + "#sale #Deal #a#b ##c # #x_1 #é 50% \x00 \x1f\x7f".split()
 )
 SAYINGS = (
@@ -37,7 +38,11 @@ SAYINGS = (
 )
 SPACES = [" "] * 20 + ["  ", "\t", "\n", "\r\n", "\x0b", "\x0c", "\u00a0", "\u3000"]
 ODD_TIMES = (None, "", "n/a", "3", "0", "-5", " 1", "12\n", "1e3", "9" * 14, "0000000061000")
-SOURCES = (None, "", "web", '<a href="x">Phone &amp; Co</a>', "<a></a>", "a>b", "<a>\nTwo </a><b>c</b>")
+SOURCES = (
+    *(None, "", "web", "<a></a>", "a>b"),
+    '<a href="x">Phone &amp; Co</a>',
+    "<a>\nTwo </a><b>c</b>",
+)
 PLACES = (
     *([x / 8 + 0.01, -x / 8 - 0.01] for x in range(-6, 6)),
     *([], [1.0], [0.0, 0.0], [0.0, 5.0], [181.0, 0.0], [180.0, 90.0], [-180.0, 90.0]),
@@ -66,7 +71,8 @@ BROKEN_MESSAGES = (
     '[{"id_str":"8","text":"in an array","timestamp_ms":"1709942400000"}]',
     '{"id_str":"9","text":"gift card","timestamp_ms":"1709942400000"} and more',
     '{"id_str":"10"}{"id_str":"11"}',
-    '{\r\n "id_str": "15",\n "text": "gift red card deal target ",\n "timestamp_ms": 1709942400000\n}\n',
+    '{\r\n "id_str": "15",\n "text": "gift red card deal target ",\n'
+    ' "timestamp_ms": 1709942400000\n}\n',
     '{"id_str":"16","text":"a raw\nline break"}',
 )
 STOPWORD_LINES = ("the, a ,\tof,, of", "", "and,RED, can't,http, @bob ,target,\"sale\"")
@@ -248,8 +254,8 @@ def write_odd_tables(folder: Path, seed: int = 1, size: int = 900) -> str:
     noise = [(_moment(rng), value) for value in (*BROKEN_LINES, *BROKEN_MESSAGES, *notices)]
     on_topic = sorted([*zip(arrivals, values)][size // 10 :] + noise, key=lambda entry: entry[0])
 
-    names = ["feed.1709942400000"] * 3 + ["feed.1709942400001", "Feed.abcdefghijklm", "a.b.123456789.tmp"]
-    names += ["feed.1709942400002.tmp", "feed.170994240000", "notes"]
+    names = ["feed.1709942400000"] * 3 + ["feed.1709942400001", "Feed.abcdefghijklm"]
+    names += ["a.b.123456789.tmp", "feed.1709942400002.tmp", "feed.170994240000", "notes"]
     lines = values[: -size // 10] + [*BROKEN_LINES, *notices]
     rng.shuffle(lines)
 
@@ -270,7 +276,9 @@ def write_odd_tables(folder: Path, seed: int = 1, size: int = 900) -> str:
             }
             for i in range(0, size + 50, 2)
         ],
-        "stopword_lines": [{"line_no": i + 1, "line": line} for i, line in enumerate(STOPWORD_LINES)],
+        "stopword_lines": [
+            {"line_no": i + 1, "line": line} for i, line in enumerate(STOPWORD_LINES)
+        ],
         "track_rules": [{"rule_id": 10 * i, "track": track} for i, track in enumerate(TRACKS)],
     }
     for rows in tables.values():

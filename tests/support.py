@@ -6,6 +6,7 @@ import contextlib
 import io
 import json
 import math
+from fractions import Fraction
 from pathlib import Path
 
 import duckdb
@@ -25,7 +26,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
             path = Path(table_path(data_dir, name))
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -35,8 +37,8 @@ def plain_rows(result: DataFrame | pa.Table) -> list[tuple]:
     columns = []
     for name, column in zip(table.column_names, table.columns):
         if pa.types.is_timestamp(column.type):
-            values = [None if us is None else us / 1000 for us in column.cast(pa.int64()).to_pylist()]
-            columns.append([int(ms) if ms is not None and ms.is_integer() else ms for ms in values])
+            micros = column.cast(pa.int64()).to_pylist()
+            columns.append([None if at is None else Fraction(at, 1000) for at in micros])
         elif name == "payload":
             columns.append([json.dumps(json.loads(text)) for text in column.to_pylist()])
         else:
@@ -68,7 +70,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual_rows, expected_rows = (sorted(plain_rows(t), key=_sort_key) for t in (actual, expected))
     for got, wanted in zip(actual_rows, expected_rows):
         assert all(map(_same, got, wanted, tolerances)), f"{got} != {wanted}"
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)} rows"
+    assert len(actual) == len(expected), f"{len(actual)} != {len(expected)} rows"
 
 
 def sorted_rows(result: DataFrame) -> list[tuple]:

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import json
+import os
 import shutil
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +15,8 @@ from chatterlens import commands
 from chatterlens.cli import build_parser, main
 from chatterlens.plans.catalog import public_functions
 from chatterlens.sources.topics import FolderTopic
-from tests.odd_tables import STOPWORD_LINES
+from tests.odd_tables import STOPWORD_LINES, message, write_tables
+from tests.support import sorted_rows
 
 
 def run(command: str, *flags: str, **options: object) -> None:
@@ -35,19 +40,20 @@ def test_the_separate_jobs_and_the_single_run_agree(spark, odd_dir, tmp_path, ca
     def printed():
         return json.loads(capsys.readouterr().out)
 
-    topic, words = tmp_path / "posts", tmp_path / "words.csv"
+    topic, archive, words = tmp_path / "posts", tmp_path / "archive", tmp_path / "words.csv"
     words.write_text("\n".join(STOPWORD_LINES))
     run("feed", posts=f"{odd_dir}/posts.parquet", to=topic)
-    run("land", "--drain", topic=topic, archive=tmp_path / "archive", checkpoint=tmp_path / "c1")
+    run("land", "--drain", topic=topic, archive=archive, checkpoint=tmp_path / "c1")
     run("count", "--drain", topic=topic, to=tmp_path / "counts", checkpoint=tmp_path / "c2")
-    run("collocations", "--all-files", archive=tmp_path / "archive", stopwords=words, store=tmp_path)
+    run("collocations", "--all-files", archive=archive, stopwords=words, store=tmp_path)
     run("chart", "--by-window", topic=tmp_path / "counts")
     separate = printed()
     run("highlights", store=tmp_path)
     separate += printed()
     assert len(separate) > 21
 
-    paths = {name: tmp_path / "all" / name for name in ("count_topic", "archive", "store", "checkpoint")}
+    outputs = ("count_topic", "archive", "store", "checkpoint")
+    paths = {name: tmp_path / "all" / name for name in outputs}
     for _ in range(2):
         run("dashboard", topic=topic, stopwords=words, **paths)
         panels = printed()
@@ -73,20 +79,34 @@ def test_the_separate_jobs_and_the_single_run_agree(spark, odd_dir, tmp_path, ca
 def test_stream_commands_write_their_output(spark, odd_dir, tmp_path, command, inputs):
     tables = {"topic": "post_messages", "seed": "posts", "rules": "track_rules"}
     options = {name: f"{odd_dir}/{tables[name]}.parquet" for name in inputs}
-    run(command, "--drain", output=tmp_path / "output", checkpoint=tmp_path / "checkpoint", **options)
+    run(command, "--drain", output=tmp_path / "output", checkpoint=tmp_path / "c", **options)
     assert any((tmp_path / "output").rglob("part-*"))
 
 
 def test_the_live_feed_publishes_what_the_batch_feed_does(spark, odd_dir, tmp_path):
-    (tmp_path / "arriving").mkdir()
-    posts = shutil.copy(f"{odd_dir}/posts.parquet", tmp_path / "arriving")
+    arriving = tmp_path / "arriving"
+    arriving.mkdir()
     batch, live = FolderTopic(str(tmp_path / "batch")), FolderTopic(str(tmp_path / "live"))
-    run("feed", posts=posts, to=batch.path)
-    run("live-feed", "--drain", posts=tmp_path / "arriving", to=live.path, checkpoint=tmp_path / "c")
-    values = [sorted(row.msg_value for row in topic.read(spark).collect()) for topic in (batch, live)]
+    run("feed", posts=shutil.copy(f"{odd_dir}/posts.parquet", arriving), to=batch.path)
+    run("live-feed", "--drain", posts=arriving, to=live.path, checkpoint=tmp_path / "c")
+    values = [sorted_rows(topic.read(spark).select("msg_value")) for topic in (batch, live)]
     assert values[0] == values[1] != []
 
 
+def test_the_console_shows_running_counts_in_full(tmp_path):
+    write_tables(tmp_path, post_messages=[message(1, {"timestamp_ms": 1_704_067_259_999})])
+    command = "count-to-console --drain --topic post_messages.parquet --checkpoint checkpoint"
+    printed = subprocess.check_output(
+        [sys.executable, "-m", "chatterlens", *command.split()],
+        cwd=tmp_path,
+        env={**os.environ, "PYTHONPATH": str(Path(commands.__file__).parents[1])},
+        text=True,
+        timeout=300,
+    )
+    window = '"start":"2023-12-31T17:00:00.000Z","end":"2023-12-31T17:05:00.000Z"'
+    assert f'|{{{window},"count":1}}|' in printed
+
+
 def test_queries_run_by_name(spark, odd_dir, tmp_path):
     run("query", name="top_collocations", data_dir=odd_dir, output=tmp_path / "top")
     assert spark.read.parquet(str(tmp_path / "top")).count() == 25

@@ -32,7 +32,8 @@ def test_tokens(spark):
         None: [],
         "": [],
         "RT @Bob: Target's gift-card &amp; MORE!": ["@bob:", "gift", "card", "more"],
-        "see https://l.example/Ab1, (http://x.co)": ["see", "https://l.example/ab1,", "http", "x", "co"],
+        "see https://l.example/Ab1,": ["see", "https://l.example/ab1,"],
+        "(http://x.example)": ["http", "x", "example"],
         "Café don’t #Deals": ["caf", "dont", "deals"],
         "O'Shea can't, it's": ["ohea", "cant"],
         ".@bob @Target httpd me@x.com": ["bob", "@target", "httpd", "x", "com"],
@@ -43,7 +44,7 @@ def test_tokens(spark):
     assert dict(plain_rows(tokenized.select("text", "tokens"))) == cases
 
 
-PIECES = ["a", "B", "s", "'", "'s", "http", "@", "@a", "é", "K", "\x1c", "\x85", *" \t\n\x0b\f\r-._\\"]
+PIECES = ["'s", "http", "@a", *"aBs'@é\u212a\x1c\x85 \t\n\x0b\f\r-._\\"]
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -161,7 +162,7 @@ def test_variances_sort_exactly_at_any_count(spark):
     # These variances are all 0.25 as doubles.
     histograms += [[10**11, 10**11 + gap, 0, 0] for gap in range(4)]
     sums = [
-        tuple(sum(n * distance**power for distance, n in enumerate(counts, 1)) for power in range(3))
+        tuple(sum(n * gap**power for gap, n in enumerate(counts, 1)) for power in range(3))
         for counts in histograms
     ]
     rows = spark.createDataFrame(sums, "n bigint, s bigint, q bigint").select(

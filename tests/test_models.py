@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from chatterlens.functions.clock import HOUR_MS
 from chatterlens.models import classifiers, forecast, segments, themes, word_vectors
 from chatterlens.plans import learning
-from chatterlens.plans.common_sql import TIMED_POSTS, rule_matches, tokenized
+from chatterlens.plans.common_sql import (
+    POSTS,
+    TIMED_POSTS,
+    rule_matches,
+    tagged,
+    tokenized,
+    top_phrases,
+)
 from chatterlens.sources.tables import read_corpus, read_table
 from tests.support import (
     assert_matches_sql,
@@ -32,7 +39,8 @@ WHERE id_str IS NOT NULL AND text IS NOT NULL"""
 
 RECENT_CANDIDATES = f"""
 WITH merged AS (
-    SELECT id_str, min(ms) AS ms, min(reposted_id) AS original, min(in_reply_to_user_id_str) AS reply
+    SELECT id_str, min(ms) AS ms, min(reposted_id) AS original,
+        min(in_reply_to_user_id_str) AS reply
     FROM ({TIMED_POSTS})
     WHERE id_str IS NOT NULL
     GROUP BY id_str
@@ -72,17 +80,34 @@ def test_sentiment(spark, data_dir):
         assert held_out_accuracy(posts, "sentiment") > 0.72
 
 
+def test_phrase_sentiment_adds_up_the_tones_of_the_tagged_posts(spark, odd_dir):
+    once = "SELECT id_str, min(text) AS text FROM posts WHERE id_str NOT NULL GROUP BY id_str"
+    tags = run_sql(tagged(once, top_phrases(POSTS)), odd_dir).to_pylist()
+    tones = {row.id_str: row for row in learning.post_sentiment_model(spark, odd_dir).collect()}
+    rows = learning.phrase_sentiment(spark, odd_dir).collect()
+    assert {row.rank: row.n_posts for row in rows} == Counter(tag["rank"] for tag in tags)
+    for row in rows:
+        own = [(tones[tag["id_str"]], tag["text"]) for tag in tags if tag["rank"] == row.rank]
+        good, bad = (
+            sorted((tone.confidence, text) for tone, text in own if tone.predicted == kind)
+            for kind in ("positive", "negative")
+        )
+        assert (row.n_positive, row.praise) == (len(good), good[-1][1] if good else None)
+        assert (row.n_negative, row.complaint) == (len(bad), bad[-1][1] if bad else None)
+        assert row.balance == (len(good) - len(bad)) / len(own)
+
+
 def test_held_out_labels_have_no_influence(spark, odd_dir):
     posts, words = read_corpus(spark, odd_dir)
     labels = read_table(spark, odd_dir, "post_labels")
     flipped = labels.withColumn("relevant", F.col("relevant") != F.col("held_out"))
-    before, after = (classifiers.score_relevance(posts, given, words) for given in (labels, flipped))
-    assert sorted_rows(before) == sorted_rows(after)
+    before = classifiers.score_relevance(posts, labels, words)
+    assert sorted_rows(before) == sorted_rows(classifiers.score_relevance(posts, flipped, words))
 
 
 def test_repost_candidates_and_outcomes(spark, odd_dir):
-    result = learning.repost_likelihood_model(spark, odd_dir)
-    assert_matches_sql(result.where("score BETWEEN 0 AND 1").drop("score"), RECENT_CANDIDATES, odd_dir)
+    result = learning.repost_likelihood_model(spark, odd_dir).where("score BETWEEN 0 AND 1")
+    assert_matches_sql(result.drop("score"), RECENT_CANDIDATES, odd_dir)
 
 
 def test_reposted_posts_outscore_the_others(spark, sample_dir):
@@ -95,8 +120,9 @@ def test_recent_reposts_have_no_influence(spark, odd_dir):
     posts = read_table(spark, odd_dir, "posts")
     before = classifiers.score_repost_chance(posts).select("id_str", "score")
     [(latest,)] = plain_rows(run_sql(f"SELECT max(ms) FROM ({TIMED_POSTS})", odd_dir))
+    recently = str(latest - HOUR_MS)
     reposts = [
-        {"id_str": f"new{i}", "timestamp_ms": str(latest - HOUR_MS), "retweeted_status": {"id_str": str(i)}}
+        {"id_str": f"new{i}", "timestamp_ms": recently, "retweeted_status": {"id_str": str(i)}}
         for i in range(300)
     ]
     after = classifiers.score_repost_chance(posts.union(table(spark, "posts", reposts)))
@@ -104,15 +130,16 @@ def test_recent_reposts_have_no_influence(spark, odd_dir):
 
 
 def test_forecast_keeps_up_with_the_hourly_mean(spark, data_dir):
-    hour = f"ms // {HOUR_MS}"
-    [(first, last)] = plain_rows(run_sql(f"SELECT min({hour}), max({hour}) FROM ({TIMED_POSTS})", data_dir))
-    matches = Counter(plain_rows(run_sql(f"SELECT rule_id, {hour} FROM ({rule_matches(TIMED_POSTS)})", data_dir)))
+    hours = run_sql(f"SELECT ms // {HOUR_MS} FROM ({TIMED_POSTS})", data_dir)[0].to_pylist()
+    first, last = min(hours), max(hours)
+    matched = f"SELECT rule_id, ms // {HOUR_MS} FROM ({rule_matches(TIMED_POSTS)})"
+    matches = Counter(plain_rows(run_sql(matched, data_dir)))
     learned = Counter((rule, at % 24) for rule, at in matches.elements() if at < last - 24)
     days = Counter(at % 24 for at in range(first, last - 24))
 
     rows = sorted_rows(learning.mention_forecast(spark, data_dir))
-    slots = [(rule, at) for rule in sorted({r for r, _ in learned}) for at in range(last - 24, last)]
-    assert [row[:3] for row in rows] == [(rule, at * HOUR_MS, matches[rule, at]) for rule, at in slots]
+    slots = sorted({(rule, at) for rule, _ in learned for at in range(last - 24, last)})
+    assert [row[:3] for row in rows] == [(r, at * HOUR_MS, matches[r, at]) for r, at in slots]
     assert all(row[3] >= 0 for row in rows)
     plain_error = sum(abs(learned[r, at % 24] / days[at % 24] - matches[r, at]) for r, at in slots)
     assert sum(abs(row[3] - row[2]) for row in rows) <= 1.1 * plain_error
@@ -126,7 +153,7 @@ def test_forecast_keeps_a_steady_rhythm_and_smooths_a_noisy_one(spark):
         2: rng.poisson(rhythm / 4, (5, 24)),
         3: np.tile(np.arange(24) % 2 * 9, (5, 1)),
     }
-    rows = [(rule, at, int(n)) for rule in volumes for at, n in enumerate(volumes[rule].ravel()) if n]
+    rows = [(r, at, int(n)) for r in volumes for at, n in enumerate(volumes[r].ravel()) if n]
     history = spark.createDataFrame(rows, "rule_id bigint, hour bigint, count bigint")
     result = sorted_rows(forecast.forecast_day(history, 0, 120))
     _, noisy, steady = np.reshape([row[2] for row in result], (3, 24))
@@ -137,13 +164,14 @@ def test_forecast_keeps_a_steady_rhythm_and_smooths_a_noisy_one(spark):
 def test_segments_are_ordered_and_tight(spark, data_dir):
     result = learning.author_segments(spark, data_dir)
     measures = ", ".join(f'greatest(max("user".{name}), 0) AS {name}' for name in segments.MEASURES)
-    authors = f'SELECT "user".id_str AS user_id, {measures} FROM posts WHERE user_id NOT NULL GROUP BY 1'
+    authors = f"SELECT user_id, {measures} FROM ({POSTS}) WHERE user_id NOT NULL GROUP BY 1"
     assert_matches_sql(result.drop("segment"), authors, data_dir)
 
     frame = result.toPandas()
     points = np.log1p(frame[list(segments.MEASURES)].astype(float))
     centres = points.groupby(frame["segment"]).mean()
-    assert list(centres.index) == [1, 2, 3, 4] and centres["followers_count"].is_monotonic_increasing
+    assert list(centres.index) == [1, 2, 3, 4]
+    assert centres["followers_count"].is_monotonic_increasing
     if len(frame) >= 500:
         within = ((points.values - centres.loc[frame["segment"]].values) ** 2).sum()
         assert within < 0.2 * ((points - points.mean()).values ** 2).sum()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -25,9 +26,29 @@ def _sql_beside(name: str) -> str | None:
 SQL = {name: sql for name in QUERIES if (sql := _sql_beside(name))}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run several at a time since each leaves most cores idle."""
+
+    def compare(name: str, folder: str) -> None:
+        assert_matches_sql(QUERIES[name](spark.newSession(), folder), SQL[name], folder)
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.originalname == test_query_matches_its_sql.__name__
+    ]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {
+            (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
+            for name, tables in selected
+        }
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
+def test_query_matches_its_sql(comparisons, tables, name):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import accumulate
 
 import pytest
@@ -71,7 +72,11 @@ def test_a_salted_lookup_equals_a_plain_join(spark, large_table_joins, how):
     rows = skewed_rows(spark)
     names = materialize(spark.range(0, 6000, 2).selectExpr("id AS key", "string(id) AS name"))
     salted = lookup(rows, names, "key", how)
-    assert "Broadcast" not in physical_plan(salted)
+    # The two sides meet in a shuffle. Only the bounded list of heavy keys is broadcast.
+    assert set(re.findall(r"(\w+Join) \[(\w+)#", physical_plan(salted))) == {
+        ("SortMergeJoin", "key"),
+        ("BroadcastHashJoin", "_hash"),
+    }
     assert sorted_rows(salted) == sorted_rows(rows.join(names, "key", how))
 
 

@@ -8,7 +8,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from chatterlens.jobs import phrases
 from chatterlens.jobs.compaction import COMPACT_TABLE, compact_archive
@@ -17,8 +16,13 @@ from chatterlens.operators.posts import with_post
 from chatterlens.operators.rules import track_keywords
 from chatterlens.schemas import POST_FIELDS
 from chatterlens.session import temporary_settings
-from chatterlens.sources import files
-from chatterlens.sources.archive import read_archive_lines, read_post_archive, register_post_table
+from chatterlens.sources import files, sizes
+from chatterlens.sources.archive import (
+    explore_archive,
+    read_archive_lines,
+    read_post_archive,
+    register_post_table,
+)
 from chatterlens.sources.replay import lay_out_archive
 from chatterlens.sources.scratch import LoopState, materialize, scratch_scope, shared_folder
 from chatterlens.sources.stopwords import read_stopwords
@@ -26,7 +30,8 @@ from chatterlens.sources.stores import JdbcStore, ParquetStore, open_store
 from chatterlens.sources.tables import read_stopword_table, read_table
 from chatterlens.sources.topics import FolderTopic, KafkaTopic, open_topic
 from chatterlens.sources.upserts import UpsertTable
-from tests.support import deliver, sorted_rows
+from chatterlens.sources.versions import VersionedFolder
+from tests.support import deliver, physical_plan, sorted_rows
 
 
 def write_lines(path: Path, *posts: dict | str) -> None:
@@ -37,8 +42,9 @@ def write_lines(path: Path, *posts: dict | str) -> None:
 @pytest.fixture
 def archive(tmp_path):
     folder = tmp_path / "the archive"
-    write_lines(folder / "feed.1513750000000", {"id_str": "1", "text": "a"}, "", '{"id_str":"2","te')
-    write_lines(folder / "feed.1513750000001.tmp", {"id_str": "3", "user": {"followers_count": "x"}})
+    torn, mistyped = '{"id_str":"2","te', {"id_str": "3", "user": {"followers_count": "x"}}
+    write_lines(folder / "feed.1513750000000", {"id_str": "1", "text": "a"}, "", torn)
+    write_lines(folder / "feed.1513750000001.tmp", mistyped)
     return folder
 
 
@@ -51,6 +57,12 @@ def test_unfinished_files_are_skipped_without_being_opened(spark, archive):
     assert finished.columns == list(POST_FIELDS)
 
 
+def test_exploring_infers_undeclared_fields(spark, archive):
+    write_lines(archive / "feed.1513750000002", {"id_str": "4", "editable": True})
+    found = explore_archive(spark, str(archive)).select("id_str", "editable").dropna("all")
+    assert sorted_rows(found) == [("1", None), ("4", True)]
+
+
 def test_external_table(spark, archive):
     posts = register_post_table(spark, "archived", str(archive))
     assert posts.columns == list(POST_FIELDS)
@@ -59,15 +71,15 @@ def test_external_table(spark, archive):
 
     write_lines(archive / "later", {"coordinates": {"coordinates": [-104.5, 39]}})
     register_post_table(spark, "archived", str(archive))
-    located = spark.sql("SELECT coordinates.coordinates FROM archived WHERE coordinates IS NOT NULL")
+    located = spark.sql("SELECT coordinates.coordinates FROM archived").dropna()
     assert sorted_rows(located) == [([-104.5, 39.0],)]
     spark.sql("DROP TABLE archived")
     assert len(list(archive.iterdir())) == 3
 
 
 def test_compaction_keeps_the_last_line_of_files_that_tasks_share(spark, tmp_path):
-    versions = [{"id_str": str(i % 5), "favorite_count": i, "timestamp_ms": "0"} for i in range(400)]
-    write_lines(tmp_path / "archive" / "feed.0000000000001", *versions)
+    copies = [{"id_str": str(i % 5), "favorite_count": i, "timestamp_ms": "0"} for i in range(400)]
+    write_lines(tmp_path / "archive" / "feed.0000000000001", *copies)
     write_lines(tmp_path / "archive" / "feed.0000000000002", {"id_str": "0"})
     store = ParquetStore(spark, str(tmp_path / "store"))
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
@@ -83,7 +95,9 @@ def test_compaction_keeps_the_last_line_of_files_that_tasks_share(spark, tmp_pat
 
 
 def test_a_large_file_is_laid_out_in_parts_that_keep_its_order(spark):
-    lines = spark.range(500).selectExpr("'a b.1%' AS file_name", "-id AS line_no", "string(id) AS line")
+    lines = spark.range(500).selectExpr(
+        "'a b.1%' AS file_name", "-id AS line_no", "string(id) AS line"
+    )
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         path = lay_out_archive(lines, keep_order=True)
     read = read_archive_lines(spark, path, finished_only=False)
@@ -117,14 +131,15 @@ def test_folder_topic_orders_messages_and_ignores_a_repeated_token(spark, tmp_pa
     for _ in range(2):
         topic.publish(spark.sql("SELECT 'k' AS msg_key, 'c' AS msg_value"), token="batch-1")
     messages = topic.read(spark).orderBy("msg_offset").select("msg_key", "msg_value").collect()
-    assert [tuple(row) for row in messages] == [(None, b"a"), (None, b"b"), (None, None), (b"k", b"c")]
+    assert messages == [(None, b"a"), (None, b"b"), (None, None), (b"k", b"c")]
     assert topic.read_last_publication(spark).count() == 1
     assert len(os.listdir(topic.path)) == 2
 
 
 def test_kafka_topic_options_and_columns(spark):
-    topic = open_topic("kafka://a.example:9092,b.example:9092/posts", {"maxOffsetsPerTrigger": "9"})
-    shared = {"kafka.bootstrap.servers": "a.example:9092,b.example:9092", "maxOffsetsPerTrigger": "9"}
+    servers = "a.example:9092,b.example:9092"
+    topic = open_topic(f"kafka://{servers}/posts", {"maxOffsetsPerTrigger": "9"})
+    shared = {"kafka.bootstrap.servers": servers, "maxOffsetsPerTrigger": "9"}
     assert topic.writer_options() == {**shared, "topic": "posts"}
     assert topic.reader_options() == {
         **shared,
@@ -154,8 +169,9 @@ def test_the_phrase_job_gives_the_same_tables_in_a_database(spark, odd_dir, tmp_
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):
     store = ParquetStore(spark, str(tmp_path))
     store.replace("numbers", spark.range(2))
+    failing = spark.range(9).selectExpr("IF(id < 8, id, raise_error('on purpose')) AS id")
     with pytest.raises(Exception, match="on purpose"):
-        store.replace("numbers", spark.range(9).selectExpr("IF(id < 8, id, raise_error('on purpose'))"))
+        store.replace("numbers", failing)
     assert sorted_rows(store.read("numbers")) == [(0,), (1,)]
 
 
@@ -165,25 +181,36 @@ def test_a_store_removes_only_versions_that_it_wrote_itself(spark, tmp_path):
     for size in range(2, 6):
         store.replace("numbers", spark.range(size))
     assert store.read("numbers").count() == 5
-    assert sorted(int(name[:12]) for name in os.listdir(tmp_path / "numbers")) == [0, 3, 4]
+    assert sorted(int(name.split("-")[1]) for name in os.listdir(tmp_path / "numbers")) == [0, 3, 4]
 
 
 def test_upserts_survive_replays_restarts_and_compaction(spark, tmp_path):
     def reopened():
-        add = F.sum("n").alias("n")
-        return UpsertTable(spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(add), 2)
+        return UpsertTable(spark, str(tmp_path), ["id"], ["sum(n) AS n"], fan_in=2)
 
     totals = reopened()
-    (tmp_path / "000000000000-changes-abc").mkdir()
-    for batch_id in range(7):
-        batch = spark.range(batch_id + 1).selectExpr("id", "1L AS n")
-        totals.upsert(batch, batch_id)
-        reopened().upsert(batch, batch_id)
-        assert totals.last_changes().count() == batch_id + 1
+    # What a write that never finished leaves behind.
+    (tmp_path / "000000000-000000009-abc").mkdir()
+    for size, batch_id in enumerate([0, 1, 2, 3, 4, 5, 7], start=1):
+        batch = spark.range(size).selectExpr("id", "1L AS n")
+        totals.add(batch, batch_id)
+        reopened().add(batch, batch_id)
+        assert totals.last_changes().count() == size
     assert sorted_rows(reopened().read()) == [(key, 7 - key) for key in range(7)]
-    assert any("-full-" in path for path in totals.read().inputFiles())
+    versions = VersionedFolder(spark, str(tmp_path)).current()
+    assert [version[:2] for version in versions] == [(0, 3), (4, 5), (7, 7)]
     with pytest.raises(ValueError, match="another checkpoint"):
-        totals.upsert(batch, 0)
+        totals.add(batch, 0)
+
+
+def test_few_changes_do_not_shuffle_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizes, "BROADCAST_BYTES", 10_000)
+    totals = UpsertTable(spark, str(tmp_path), ["id"], ["sum(n) AS n"])
+    totals.add(spark.range(50_000).selectExpr("id", "1L AS n"), 0)
+    totals.add(spark.range(-1, 2).selectExpr("id", "5L AS n"), 1)
+    assert "LeftAnti, BuildRight" in physical_plan(totals.read())
+    assert totals.read().count() == 50_001
+    assert sorted_rows(totals.read().where("id < 3")) == [(-1, 5), (0, 6), (1, 6), (2, 1)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_are_freed(spark):

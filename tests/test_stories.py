@@ -28,9 +28,10 @@ SCRIPT = [
 def messages_of(hour: int) -> list[dict]:
     said = [(text, f"u{i}") for text, authors in SCRIPT[hour].items() for i in range(authors)]
     said += [("one account repeats itself", "bot")] * 9
+    at = hour * HOUR_MS
     return [
-        {"id_str": f"{hour}-{i}", "text": text, "user": {"id_str": by}, "timestamp_ms": hour * HOUR_MS}
-        for i, (text, by) in enumerate(said)
+        {"id_str": f"{hour}-{i}", "text": text, "user": {"id_str": author}, "timestamp_ms": at}
+        for i, (text, author) in enumerate(said)
     ]
 
 
