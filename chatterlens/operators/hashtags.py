@@ -5,32 +5,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatterlens.functions.columns import exprs
 from chatterlens.functions.text import clean_words, hashtags
 from chatterlens.operators.graphs import hop_distances
 from chatterlens.operators.joins import lookup
 from chatterlens.sources.scratch import materialize, materialize_numbered
 
+WIDE_SET_TAGS = 24
 
-def _tag_uses(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The tags of each distinct set of hashtags with its ``copies``, and each tag's ``uses``."""
+
+def _tag_uses(posts: DataFrame, min_posts: int) -> tuple[DataFrame, DataFrame]:
+    """The tags of each distinct set of hashtags with its ``copies``, and each tag's ``uses``.
+
+    A set is ``wide`` if it has many tags and too few copies to make a pair frequent on its own.
+    ``widest`` is the largest such set that holds a tag.
+    """
     sets = posts.groupBy(F.sort_array(hashtags("text"))).count().toDF("tags", "copies")
-    members = materialize_numbered(sets).selectExpr(
-        "row_id", "copies", "size(tags) AS set_size", "explode(tags) AS tag"
+    members = materialize_numbered(sets, "set_id").selectExpr(
+        "set_id",
+        "copies",
+        "size(tags) AS set_size",
+        f"size(tags) > {WIDE_SET_TAGS} AND copies < {min_posts} AS wide",
+        "explode(tags) AS tag",
     )
-    return members, materialize(members.groupBy("tag").agg(F.expr("sum(copies) AS uses")))
+    uses = members.groupBy("tag").agg(
+        *exprs("sum(copies) AS uses", "max_by(set_id, set_size) FILTER (WHERE wide) AS widest")
+    )
+    return members, materialize(uses)
 
 
 def _shared_posts(members: DataFrame, uses: DataFrame, min_posts: int) -> DataFrame:
+    """Frequent pairs of tags, with the posts that hold both and those that hold either."""
     useful = lookup(members.where("set_size > 1"), uses.where(f"uses >= {min_posts}"), "tag")
-    sets = useful.groupBy("row_id", "copies").agg(
-        F.expr("sort_array(collect_list(struct(tag, uses))) AS tags")
+    candidates = (
+        useful.groupBy("set_id", "copies")
+        .agg(F.expr("sort_array(collect_list(struct(tag, uses, widest))) AS tags"))
+        .selectExpr("*", "posexplode(tags) AS (place, a)")
+        .where("a.widest IS DISTINCT FROM set_id")
+        .selectExpr("copies", "a", "explode(slice(tags, place + 2, size(tags))) AS b")
+        .groupBy(*exprs("a.tag AS tag_a", "b.tag AS tag_b", "a.uses + b.uses AS uses", "a.widest"))
+        .agg(F.expr("sum(copies) AS listed"))
+        .selectExpr("*", "widest || ' ' || tag_b AS membership")
     )
+    in_wide_sets = members.where("wide").selectExpr("set_id || ' ' || tag AS membership", "copies")
     return (
-        sets.selectExpr("*", "posexplode(tags) AS (place, a)")
-        .selectExpr("copies", "a", "explode(slice(tags, place + 2, size(tags))) AS b")
-        .selectExpr("copies", "a.tag AS tag_a", "b.tag AS tag_b", "a.uses + b.uses AS uses")
-        .groupBy("tag_a", "tag_b", "uses")
-        .agg(F.expr("sum(copies) AS n_posts"))
+        lookup(candidates, materialize(in_wide_sets), "membership", "left")
+        .selectExpr("*", "listed + nvl(copies, 0) AS n_posts")
         .where(f"n_posts >= {min_posts}")
         .selectExpr("tag_a", "tag_b", "n_posts", "uses - n_posts AS n_either")
     )
@@ -39,10 +59,12 @@ def _shared_posts(members: DataFrame, uses: DataFrame, min_posts: int) -> DataFr
 def cooccurring_tags(posts: DataFrame, min_posts: int = 2) -> DataFrame:
     """Pairs of hashtags that share ``min_posts`` posts, with their Jaccard similarity.
 
-    Pairs are only formed inside one text, once for all posts with the same tags, and without
-    the tags that are too rare to reach ``min_posts``.
+    The result is exact without listing every pair of every post. Posts with the same tags are
+    handled once, and tags too rare to reach ``min_posts`` are left out. A tag is not paired inside
+    the longest list of tags that it is on, either: any frequent pair must also come up elsewhere,
+    and is then looked up in that list.
     """
-    pairs = _shared_posts(*_tag_uses(posts), min_posts)
+    pairs = _shared_posts(*_tag_uses(posts, min_posts), min_posts)
     return pairs.selectExpr("tag_a", "tag_b", "n_posts", "n_posts / n_either AS jaccard")
 
 
@@ -54,7 +76,7 @@ def related_tags(
     Two hashtags are a hop apart if they share ``min_posts`` posts and ``min_percent`` of the
     posts that hold either.
     """
-    members, uses = _tag_uses(posts)
+    members, uses = _tag_uses(posts, min_posts)
     pairs = _shared_posts(members, uses, min_posts)
     links = pairs.where(f"100 * n_posts >= {min_percent} * n_either")
     words = rules.select("rule_id", F.explode(clean_words("track")).alias("tag"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chatterlens.functions.clock import MINUTE_MS, period_number
 from chatterlens.functions.columns import ColumnOrName, exprs
 from chatterlens.operators.joins import shuffle_join
+from chatterlens.session import shuffle_partitions
 from chatterlens.sources.scratch import materialize
 
 # Distinct milliseconds are ordered in blocks this long. A block then holds at most 600,000 rows
@@ -94,7 +95,9 @@ def running_overall(
     """
     ranged = rows.repartitionByRange(*order)
     ranges = materialize(ranged.withColumn("_block", F.spark_partition_id()))
-    carried = ranges.join(F.broadcast(_from_other_blocks(ranges, [], aggregates)), "_block")
+    # Hashing so few blocks would give some tasks several of them and others none.
+    placed = ranges.repartitionById(shuffle_partitions(rows.sparkSession), "_block")
+    carried = placed.join(F.broadcast(_from_other_blocks(ranges, [], aggregates)), "_block")
     return _add_own_block(carried, aggregates, {False: _preceding(["_block"], order)})
 
 

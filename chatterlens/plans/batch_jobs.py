@@ -11,10 +11,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlens.jobs import compaction, dashboard, feed, phrases
-from chatterlens.operators.posts import with_post
+from chatterlens.operators.posts import REPOSTED_ID, USER_ID, with_post
 from chatterlens.operators.volume import count_points, latest_points
 from chatterlens.schemas import POST_FIELDS, pick_fields
-from chatterlens.sources.archive import register_post_table
+from chatterlens.sources.archive import read_post_table, register_post_table
 from chatterlens.sources.replay import lay_out_archive, lay_out_stopwords
 from chatterlens.sources.scratch import scratch_path
 from chatterlens.sources.stopwords import StopWords, read_stopwords
@@ -64,13 +64,9 @@ def keyword_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = pick_fields(
         POST_FIELDS, ["id_str", "user.id_str", "retweeted_status", "timestamp_ms", "text"]
     )
-    return with_post(topic.read(spark), fields).selectExpr(
-        "string(msg_key) AS msg_key",
-        "post.id_str",
-        "post.user.id_str AS user_id",
-        "post.retweeted_status.id_str AS reposted_id",
-        "post.timestamp_ms",
-        "post.text",
+    published = with_post(topic.read(spark), fields).select("msg_key", "post.*")
+    return published.selectExpr(
+        "string(msg_key) AS msg_key", "id_str", USER_ID, REPOSTED_ID, "timestamp_ms", "text"
     )
 
 
@@ -78,14 +74,20 @@ def archive_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A query by name on the external table over the whole archive folder."""
     name = f"archived_posts_{uuid.uuid4().hex}"
     register_post_table(spark, name, _archive(spark, data_dir))
-    return spark.sql(
-        """SELECT id_str, created_at, text, timestamp_ms, in_reply_to_status_id_str, favorite_count,
-            user.id_str AS user_id, user.screen_name, user.verified, user.followers_count,
-            retweeted_status.id_str AS reposted_id,
-            get(coordinates.coordinates, 0) AS longitude,
-            get(coordinates.coordinates, 1) AS latitude
-        FROM IDENTIFIER(:name)""",
-        {"name": name},
+    return read_post_table(spark, name).selectExpr(
+        "id_str",
+        "created_at",
+        "text",
+        "timestamp_ms",
+        "in_reply_to_status_id_str",
+        "favorite_count",
+        USER_ID,
+        "user.screen_name",
+        "user.verified",
+        "user.followers_count",
+        REPOSTED_ID,
+        "get(coordinates.coordinates, 0) AS longitude",
+        "get(coordinates.coordinates, 1) AS latitude",
     )
 
 

@@ -55,22 +55,33 @@ def explore_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(f"{path}/*.{'?' * _SERIAL_LENGTH}", **STANDARD_JSON)
 
 
-def register_post_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Declare an external table over every file of the archive, unless the name is taken.
+def register_post_table(spark: SparkSession, name: str, path: str) -> None:
+    """Declare an external JSON table over every file of the archive, unless the name is taken.
 
-    The files stay where they are. Registering again only makes newer files visible. The table
-    follows Spark's JSON source, which reads a line that is an array of objects as several rows
-    and ignores text after a complete object; ``read_post_archive`` rejects both.
+    The files stay where they are, and registering again only makes newer files visible. After the
+    post's columns comes ``unparsed_line``, which holds any line that did not parse cleanly.
     """
     if spark.catalog.tableExists(name):
         spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(
-            name,
-            path=path,
-            source="json",
-            schema=StructType.fromDDL(table_schema(POST_FIELDS)),
-            recursiveFileLookup="true",
-            **STANDARD_JSON,
-        )
-    return spark.table(name)
+        return
+    spark.catalog.createTable(
+        name,
+        path=path,
+        source="json",
+        schema=StructType.fromDDL(table_schema({**POST_FIELDS, "unparsed_line": "string"})),
+        columnNameOfCorruptRecord="unparsed_line",
+        recursiveFileLookup="true",
+        **STANDARD_JSON,
+    )
+
+
+def read_post_table(spark: SparkSession, name: str) -> DataFrame:
+    """The posts of a registered table: one row for each line that is not blank.
+
+    Spark keeps the leading fields of some torn lines, so those rows are made all null here. It
+    also reads an array of objects as several rows and ignores text after a complete object, which
+    only ``read_post_archive`` rejects.
+    """
+    intact = "unparsed_line IS NULL OR try_parse_json(unparsed_line) IS NOT NULL"
+    columns = (f"IF({intact}, `{column}`, NULL) AS `{column}`" for column in POST_FIELDS)
+    return spark.table(name).selectExpr(*columns)

@@ -9,6 +9,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from chatterlens.operators.hashtags import cooccurring_tags
 from chatterlens.operators.joins import KeyedRows, lookup
 from chatterlens.operators.ordering import (
     BLOCK_MS,
@@ -18,9 +19,11 @@ from chatterlens.operators.ordering import (
     running_overall,
 )
 from chatterlens.plans import audience, mentions, phrases, quality, tagging
+from chatterlens.plans.mentions_sql import HASHTAG_COOCCURRENCE
 from chatterlens.session import temporary_settings
 from chatterlens.sources.scratch import materialize
-from tests.support import physical_plan, sorted_rows
+from tests.odd_tables import write_tables
+from tests.support import assert_matches_sql, physical_plan, sorted_rows, texts
 
 
 @pytest.fixture
@@ -63,6 +66,20 @@ def test_daily_top_lists_are_cut_before_their_shuffle(spark, odd_dir):
     assert "user:struct<id_str:string>" in plan
 
 
+def test_hashtag_pairs_are_exact_for_posts_with_long_lists_of_tags(spark, tmp_path):
+    rng = random.Random(1)
+    lists = [rng.sample(range(150), rng.choice([2, 3, 5, 30, 30, 60])) for _ in range(40)]
+    posts = [{"text": " ".join(f"#t{tag}" for tag in tags)} for tags in lists + lists[:6]]
+    folder = write_tables(tmp_path, posts=posts)
+    assert_matches_sql(mentions.hashtag_cooccurrence(spark, folder), HASHTAG_COOCCURRENCE, folder)
+
+
+def test_a_post_with_every_hashtag_does_not_list_its_billion_pairs(spark):
+    tags = [f"#t{tag}" for tag in range(45_000)]
+    posts = texts(spark, " ".join(tags), "#t1 #t2", *tags)
+    assert sorted_rows(cooccurring_tags(posts)) == [("t1", "t2", 2, 0.5)]
+
+
 def skewed_rows(spark):
     return spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
 

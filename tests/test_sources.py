@@ -21,6 +21,7 @@ from chatterlens.sources.archive import (
     explore_archive,
     read_archive_lines,
     read_post_archive,
+    read_post_table,
     register_post_table,
 )
 from chatterlens.sources.replay import lay_out_archive
@@ -64,7 +65,8 @@ def test_exploring_infers_undeclared_fields(spark, archive):
 
 
 def test_external_table(spark, archive):
-    posts = register_post_table(spark, "archived", str(archive))
+    register_post_table(spark, "archived", str(archive))
+    posts = read_post_table(spark, "archived")
     assert posts.columns == list(POST_FIELDS)
     assert spark.catalog.getTable("archived").tableType == "EXTERNAL"
     assert sorted_rows(posts.select("id_str")) == [(None,), ("1",), ("3",)]
@@ -77,6 +79,24 @@ def test_external_table(spark, archive):
     assert len(list(archive.iterdir())) == 3
 
 
+def test_a_line_torn_anywhere_gives_a_row_of_nulls(spark, tmp_path):
+    post = {
+        "id_str": "1",
+        "text": 'a "é" }',
+        "user": {"id_str": "2", "verified": True, "followers_count": 31},
+        "entities": {"urls": [{"url": "x"}]},
+        "coordinates": {"coordinates": [1.5, -2.5]},
+        "retweeted_status": {"id_str": "3"},
+    }
+    whole = json.dumps(post)
+    write_lines(tmp_path / "feed.1513750000000", *(whole[:end] for end in range(1, len(whole))))
+    nulls = [(None,) * len(POST_FIELDS)] * (len(whole) - 1)
+    assert read_post_archive(spark, str(tmp_path)).collect() == nulls
+    register_post_table(spark, "torn", str(tmp_path))
+    assert read_post_table(spark, "torn").collect() == nulls
+    assert read_post_table(spark, "torn").count() == len(nulls)
+
+
 def test_compaction_keeps_the_last_line_of_files_that_tasks_share(spark, tmp_path):
     copies = [{"id_str": str(i % 5), "favorite_count": i, "timestamp_ms": "0"} for i in range(400)]
     write_lines(tmp_path / "archive" / "feed.0000000000001", *copies)
