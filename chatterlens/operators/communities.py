@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions.columns import exprs
+from chatterlens.functions.moments import wide
 from chatterlens.operators.graphs import both_directions
 from chatterlens.operators.joins import lookup
 from chatterlens.sources.scratch import LoopState, materialize
@@ -21,9 +22,17 @@ def _propose_merges(links: DataFrame, ends: int) -> DataFrame:
         F.expr(f"max(struct({gain}, xxhash64(other) AS lot, other, other_volume)) AS best")
     )
     larger = "(best.other_volume, best.lot) > (volume, xxhash64(node))"
-    return best.where(f"best.gain > 0 AND {larger}").selectExpr(
-        "node", "best.other AS target", "best.gain"
+    return best.where(f"best.gain > 0 AND {larger}").selectExpr("node", "best.other AS target")
+
+
+def _modularity(links: DataFrame, ends: int) -> float:
+    """The share of links inside the communities, less the share that chance would put there."""
+    communities = links.groupBy("node").agg(
+        *exprs("sum(weight) AS volume", "sum(weight) FILTER (WHERE node = other) AS inside")
     )
+    totals = communities.selectExpr("sum(inside)", f"sum({wide('volume')} * volume)")
+    inside, squares = totals.fillna(0).first()
+    return inside / ends - int(squares) / ends**2
 
 
 def _moved(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
@@ -44,18 +53,20 @@ def find_communities(edges: DataFrame, min_gain: float = 1e-3) -> DataFrame:
     undirected = both_directions(edges.select("node", "other").where("node <> other")).distinct()
     links = LoopState(undirected.selectExpr("*", "1L AS weight"))
     degrees = materialize(links.rows.groupBy("node").agg(F.expr("count(*) AS degree")))
-    ends = links.rows.count()
-    history = []
+    ends = max(links.rows.count(), 1)
+    history, reached = [], _modularity(links.rows, ends)
     while True:
         proposals = materialize(_propose_merges(links.rows, ends))
         merges = lookup(proposals, proposals.selectExpr("node AS target"), "target", "left_anti")
-        history.append(merges.select("node", "target"))
-        if proposals.selectExpr("nvl(sum(gain), 0)").first()[0] <= min_gain:
-            break
-        contracted = links.rows
-        for end in ("node", "other"):
-            contracted = _moved(contracted, end, merges)
+        contracted = _moved(_moved(links.rows, "node", merges), "other", merges)
         links.advance(contracted.groupBy("node", "other").agg(F.expr("sum(weight) AS weight")))
+        gain = _modularity(links.rows, ends) - reached
+        # Merges that each gain can lose when made together, and are then not kept.
+        if gain > 0:
+            history.append(merges)
+            reached += gain
+        if gain <= min_gain:
+            break
 
     members = degrees.selectExpr("*", "node AS label")
     for merges in history:

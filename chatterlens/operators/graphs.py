@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions.columns import constant, exprs
-from chatterlens.operators.joins import KeyedRows, lookup, shuffle_join, union_all
+from chatterlens.operators.joins import KeyedRows, lookup, shuffle_join, union_all, union_numbered
 from chatterlens.sources.scratch import LoopState, materialize
 from chatterlens.sources.sizes import fits_broadcast
 
 # Further hops through a table that is already broadcast cost no further stage.
 _HOPS_PER_BROADCAST = 7
-_STEPS_PER_TABLE = 4
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -33,22 +32,28 @@ def both_directions(edges: DataFrame) -> DataFrame:
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
     """Map each ``node`` to a ``label``: a node connected to it, which many others choose too."""
 
+    def least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+        """For each number below ``size``, the least number that the edges connect it to."""
+        least = np.arange(size)
+        while (least[left] != least[right]).any():
+            lower, higher = np.sort([least[left], least[right]], axis=0)
+            np.minimum.at(least, higher, lower)
+            while (least != least[least]).any():
+                least = least[least]
+        return least
+
     def label_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends = pa.concat_arrays([batch["node"], batch["other"]]).dictionary_encode()
             codes = ends.indices.to_numpy()
             priority = np.empty(len(ends.dictionary), np.int64)
             priority[codes] = np.concatenate([batch["node_priority"], batch["other_priority"]])
+            # Numbering the nodes by priority makes every task prefer the same labels.
             by_priority = np.argsort(priority, kind="stable")
             left, right = np.argsort(by_priority)[codes].reshape(2, -1)
-            root = np.arange(len(priority))
-            while (root[left] != root[right]).any():
-                pairs = np.sort([root[left], root[right]], axis=0)
-                np.minimum.at(root, pairs[1], pairs[0])
-                while (root != root[root]).any():
-                    root = root[root]
+            labels = least_connected(left, right, len(priority))
             nodes = ends.dictionary.take(by_priority)
-            columns = [nodes, nodes.take(root), pa.array(priority[by_priority][root])]
+            columns = [nodes, nodes.take(labels), pa.array(priority[by_priority][labels])]
             yield pa.record_batch(columns, names=["node", "label", "priority"])
 
     prioritised = edges.selectExpr(
@@ -145,22 +150,17 @@ def hop_distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
             reached = outgoing.join(levels[-1]).selectExpr("search", "other AS node").distinct()
             fresh = shuffle_join(reached, union_all(levels[-2:]), ["search", "node"], "left_anti")
             levels.append(materialize(fresh))
-    return union_all([level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)])
+    return union_numbered(levels, "hops")
 
 
 def _echoes(edges: DataFrame, nodes: DataFrame, steps: int) -> DataFrame:
     """The ``amount`` on each ``node`` after each ``step``, if all nodes start with one unit."""
-    latest = nodes.selectExpr("node", "1D AS amount")
-    stored, pending = [latest.selectExpr("*", "0 AS step")], []
+    amounts = [nodes.selectExpr("node", "1D AS amount")]
     with KeyedRows(edges, "node") as outgoing:
-        for step in range(1, steps + 1):
-            arriving = outgoing.join(latest).groupBy(F.expr("other AS node"))
-            latest = arriving.agg(F.expr("sum(amount * share) AS amount"))
-            pending.append(latest.selectExpr("*", f"{step} AS step"))
-            if len(pending) == _STEPS_PER_TABLE or step == steps:
-                stored.append(materialize(union_all(pending)))
-                latest, pending = stored[-1].where(f"step = {step}").drop("step"), []
-    return union_all(stored)
+        for _ in range(steps):
+            arriving = outgoing.join(amounts[-1]).groupBy(F.expr("other AS node"))
+            amounts.append(materialize(arriving.agg(F.expr("sum(amount * share) AS amount"))))
+    return union_numbered(amounts, "step")
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -67,7 +67,8 @@ class KeyedRows:
 
     @cached_property
     def _salted(self) -> DataFrame:
-        salted = self._with_salt(self._rows, F.pmod(F.hash(*self._rows.columns), "_salts"))
+        scatter = F.hash(F.spark_partition_id(), *self._rows.columns)
+        salted = self._with_salt(self._rows, F.pmod(scatter, "_salts"))
         if not self._reused:
             return salted
         keys = [self._key, "_salt"]
@@ -82,7 +83,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     ``table`` must be stored or materialized, and may only have been reduced since, because its
     files are measured. A small one is broadcast. Otherwise the heaviest keys of ``rows`` are
     counted out and salted in proportion to their size, and their table rows are copied to match.
-    The salt is a hash of the whole row, so it is the same when a task is retried.
+    The salt is a hash of the row and its partition: it parts even equal rows, yet is the same when
+    a task is retried.
     """
     return KeyedRows(rows, key).join(table, how)
 
@@ -99,4 +101,13 @@ def shuffle_join(
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     """The rows of several tables with the same columns."""
-    return reduce(DataFrame.unionByName, tables)
+    if len(tables) == 1:
+        return tables[0]
+    # Halving keeps the plan shallow, and its analysis fast, when there are many.
+    middle = len(tables) // 2
+    return union_all(tables[:middle]).unionByName(union_all(tables[middle:]))
+
+
+def union_numbered(tables: Sequence[DataFrame], name: str, start: int = 0) -> DataFrame:
+    """``union_all``, with a column that numbers the table that each row came from."""
+    return union_all([rows.withColumn(name, F.lit(n)) for n, rows in enumerate(tables, start)])

@@ -71,7 +71,10 @@ def keyword_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A query by name on the external table over the whole archive folder."""
+    """A query by name on the external table over the whole archive folder.
+
+    The table stays in the session's catalog, under a name of its own.
+    """
     name = f"archived_posts_{uuid.uuid4().hex}"
     register_post_table(spark, name, _archive(spark, data_dir))
     return read_post_table(spark, name).selectExpr(

@@ -37,7 +37,8 @@ def mention_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post with each keyword rule that it matches, and the alternative that matched."""
-    matches = match_rules(*read_posts_and_rules(spark, data_dir))
+    posts, rules = read_posts_and_rules(spark, data_dir)
+    matches = match_rules(posts.select("id_str", "text"), rules)
     return matches.select("rule_id", "id_str", "alternative")
 
 

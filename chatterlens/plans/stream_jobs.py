@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chatterlens.jobs.phrases import RANKS_TABLE
 from chatterlens.operators.collocations import find_collocations, with_statistics
-from chatterlens.operators.joins import union_all
+from chatterlens.operators.joins import union_numbered
 from chatterlens.operators.tagging import PhraseList
 from chatterlens.operators.volume import count_points
 from chatterlens.sources.replay import grow_archive, half_days, replay_topic
@@ -69,12 +69,12 @@ def mention_count_five_minute_files(spark: SparkSession, data_dir: str) -> DataF
 def mention_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running five-minute counts that each half-day of messages changed."""
     run, emissions = _count_run(spark), []
-    deliveries = replay_topic(read_table(spark, data_dir, "post_messages"), half_days())
-    for delivery, messages in enumerate(deliveries, start=1):
+    for messages in replay_topic(read_table(spark, data_dir, "post_messages"), half_days()):
         topic, windows = _new_topic(spark), counts.live_counts(messages, 5, "10 minutes")
         counts.publish_counts(windows, topic, run, "update").awaitTermination()
-        emissions.append(topic.read(spark).withColumn("delivery", F.lit(delivery)))
-    return count_points(union_all(emissions)).select("delivery", *_WINDOW_COLUMNS)
+        emissions.append(topic.read(spark))
+    published = union_numbered(emissions, "delivery", start=1)
+    return count_points(published).select("delivery", *_WINDOW_COLUMNS)
 
 
 def mention_count_complete(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -38,10 +40,20 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not rename {path} to {new_path}")
 
 
-def remove_own_folder(spark: SparkSession, path: str, at_exit: bool = False) -> None:
-    """Remove a folder that the caller itself made in this run, now or when Spark's JVM ends."""
-    system, location = _locate(spark, path)
-    if at_exit:
-        system.deleteOnExit(location)
-    else:
+class OwnFolder:
+    """A place under a new, random name. These are the only places that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self._spark = spark
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        """Remove the folder and all that was written into it."""
+        system, location = _locate(self._spark, self.path)
         system.delete(location, True)
+
+    def remove_at_exit(self) -> None:
+        """Create the folder, and have it removed when Spark's JVM ends."""
+        system, location = _locate(self._spark, self.path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)

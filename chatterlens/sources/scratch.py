@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -12,7 +11,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.sources import files
+from chatterlens.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -35,28 +34,31 @@ def shared_folder(spark: SparkSession) -> str:
 def _run_folder(spark: SparkSession) -> str:
     application, shared = spark.sparkContext.applicationId, shared_folder(spark)
     if (application, shared) not in _run_folders:
-        folder = f"{shared.rstrip('/')}/chatterlens-{uuid.uuid4().hex}"
-        files.make_folder(spark, folder)
-        files.remove_own_folder(spark, folder, at_exit=True)
-        _run_folders[application, shared] = folder
+        folder = OwnFolder(spark, shared.rstrip("/"), "chatterlens")
+        folder.remove_at_exit()
+        _run_folders[application, shared] = folder.path
     return _run_folders[application, shared]
 
 
+def _scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    return OwnFolder(spark, _scope_folder.get() or _run_folder(spark), label)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside this application's own folder, which goes when the application ends."""
-    return f"{_scope_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return _scratch_folder(spark, label).path
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch tables made inside a ``with`` block as soon as it ends."""
-    folder = scratch_path(spark, "scope")
-    outer = _scope_folder.set(folder)
+    folder = _scratch_folder(spark, "scope")
+    outer = _scope_folder.set(folder.path)
     try:
         yield
     finally:
         _scope_folder.reset(outer)
-        files.remove_own_folder(spark, folder)
+        folder.remove()
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
@@ -82,12 +84,11 @@ class LoopState:
     """The table that a loop rewrites on every iteration. Only its newest version is kept."""
 
     def __init__(self, rows: DataFrame) -> None:
-        self._path = scratch_path(rows.sparkSession, "loop")
-        self.rows = _write_and_read(rows, self._path)
+        self._folder = _scratch_folder(rows.sparkSession, "loop")
+        self.rows = _write_and_read(rows, self._folder.path)
 
     def advance(self, rows: DataFrame) -> None:
         """Store the next version. DataFrames built on the previous one become unusable."""
-        spark, previous = rows.sparkSession, self._path
-        self._path = scratch_path(spark, "loop")
-        self.rows = _write_and_read(rows, self._path)
-        files.remove_own_folder(spark, previous)
+        previous, self._folder = self._folder, _scratch_folder(rows.sparkSession, "loop")
+        self.rows = _write_and_read(rows, self._folder.path)
+        previous.remove()

@@ -117,19 +117,19 @@ class FolderTopic:
         spark, token = messages.sparkSession, token or uuid.uuid4().hex
         published = [name.split("-", 1) for name in files.visible_names(spark, self.path)]
         next_offset = int(published[-1][0]) + 1 if published else 0
-        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
+        hidden = files.OwnFolder(spark, self.path, "_draft")
+        draft = FolderTopic(f"{hidden.path}/messages")
         # A replayed batch is computed all the same: a stateful stream saves its state by it.
         _key_and_value(messages).selectExpr(
             f"{next_offset} + monotonically_increasing_id() AS msg_offset",
             "current_timestamp() AS msg_time",
             "key AS msg_key",
             "value AS msg_value",
-        ).write.parquet(f"{draft}/messages")
-        written = FolderTopic(f"{draft}/messages").read(spark)
-        last_offset = written.selectExpr("max(msg_offset)").first()[0]
+        ).write.parquet(draft.path)
+        last_offset = draft.read(spark).selectExpr("max(msg_offset)").first()[0]
         if last_offset is not None and all(token != used for _, used in published):
-            files.rename(spark, f"{draft}/messages", f"{self.path}/{last_offset:019d}-{token}")
-        files.remove_own_folder(spark, draft)
+            files.rename(spark, draft.path, f"{self.path}/{last_offset:019d}-{token}")
+        hidden.remove()
 
     def stream_writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
         self.create(messages.sparkSession)

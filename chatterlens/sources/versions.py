@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
@@ -29,7 +28,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._written_here: set[str] = set()
+        self._written_here: list[files.OwnFolder] = []
         self._schema: StructType | None = None
 
     def current(self) -> list[Version]:
@@ -54,9 +53,9 @@ class VersionedFolder:
         self, rows: DataFrame, first: int, last: int, partition_by: Sequence[str] = ()
     ) -> None:
         """Add a version."""
-        path = f"{self.path}/{first:09d}-{last:09d}-{uuid.uuid4().hex}"
-        rows.write.parquet(path, partitionBy=list(partition_by))
-        self._written_here.add(path)
+        folder = files.OwnFolder(self.spark, self.path, f"{first:09d}-{last:09d}")
+        rows.write.parquet(folder.path, partitionBy=list(partition_by))
+        self._written_here.append(folder)
         self._schema = rows.schema
 
     def discard_own_versions(self, keep: Iterable[Version]) -> None:
@@ -64,6 +63,7 @@ class VersionedFolder:
 
         What earlier runs wrote is left alone.
         """
-        for path in self._written_here - {version.path for version in (*keep, *self.current())}:
-            files.remove_own_folder(self.spark, path)
-            self._written_here.remove(path)
+        needed = {version.path for version in (*keep, *self.current())}
+        for folder in [own for own in self._written_here if own.path not in needed]:
+            folder.remove()
+            self._written_here.remove(folder)

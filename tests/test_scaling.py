@@ -104,6 +104,13 @@ def test_a_salted_lookup_spreads_heavy_and_null_keys(spark, large_table_joins, a
     assert len(sizes) == 8 and max(sizes) < 1.2 * 9000 / 8
 
 
+def test_a_salted_lookup_spreads_exact_copies(spark, large_table_joins, all_partitions):
+    copies = spark.range(9000, numPartitions=200).selectExpr("id div 9000 AS key")
+    joined = lookup(copies, materialize(spark.range(1).toDF("key")), "key")
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 9000 and max(sizes) < 2 * 9000 / 8
+
+
 def test_reused_rows_are_not_shuffled_again(spark, large_table_joins):
     names = materialize(spark.range(10).toDF("key"))
     with KeyedRows(materialize(skewed_rows(spark)), "key") as rows:
