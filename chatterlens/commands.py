@@ -58,7 +58,10 @@ def land(spark: SparkSession, topic: Topic, archive: str, run: StreamRun) -> Str
 
 
 def register_table(spark: SparkSession, archive: str, name: str = "archived_posts") -> None:
-    """Declare the typed external table over the archive in the session's catalog."""
+    """Declare the typed external table over the archive in the session's catalog.
+
+    The table outlasts the command if that catalog is persistent, such as a Hive metastore.
+    """
     register_post_table(spark, name, archive)
 
 

@@ -89,19 +89,19 @@ def match_rules(posts: DataFrame, rules: DataFrame) -> DataFrame:
     return matches.select(*posts.columns, "rule_id", "alternative", "rule_words")
 
 
-def judge_rules(posts: DataFrame, labels: DataFrame, rules: DataFrame) -> DataFrame:
+def rule_accuracy(posts: DataFrame, labels: DataFrame, rules: DataFrame) -> DataFrame:
     """Each rule's ``precision`` and ``recall`` on the posts that were labelled for relevance.
 
     A post counts once, with its least text. A share whose denominator is 0 is null.
     """
     verdicts = labels.select("id_str", "relevant").dropna()
-    judged = materialize(lookup(one_row_per_post(posts, "text"), verdicts, "id_str"))
+    labelled = materialize(lookup(one_row_per_post(posts, "text"), verdicts, "id_str"))
     # One row without a verdict for each rule keeps the rules that match nothing.
-    matches = match_rules(judged, rules).unionByName(rules, allowMissingColumns=True)
+    matches = match_rules(labelled, rules).unionByName(rules, allowMissingColumns=True)
     counts = matches.groupBy("rule_id").agg(
         *exprs("count(relevant) AS n_labelled", "count_if(relevant) AS n_relevant")
     )
-    all_relevant = judged.selectExpr("count_if(relevant)").scalar()
+    all_relevant = labelled.selectExpr("count_if(relevant)").scalar()
     return counts.select(
         "*",
         F.try_divide("n_relevant", "n_labelled").alias("precision"),

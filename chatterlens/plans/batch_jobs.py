@@ -16,7 +16,7 @@ from chatterlens.operators.volume import count_points, latest_points
 from chatterlens.schemas import POST_FIELDS, pick_fields
 from chatterlens.sources.archive import read_post_table, register_post_table
 from chatterlens.sources.replay import lay_out_archive, lay_out_stopwords
-from chatterlens.sources.scratch import scratch_path
+from chatterlens.sources.scratch import scratch_path, scratch_scope
 from chatterlens.sources.stopwords import StopWords, read_stopwords
 from chatterlens.sources.stores import ParquetStore
 from chatterlens.sources.tables import read_table, spread, table_path
@@ -35,24 +35,31 @@ def _new_store(spark: SparkSession) -> ParquetStore:
     return ParquetStore(spark, scratch_path(spark, "store"))
 
 
+def _store_after_phrase_job(spark: SparkSession, data_dir: str) -> ParquetStore:
+    store = _new_store(spark)
+    with scratch_scope(spark):
+        archive, stopwords = _archive(spark, data_dir), _stopword_file(spark, data_dir)
+        phrases.run_phrase_job(spark, archive, stopwords, store)
+    return store
+
+
 def archive_collocation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored statistics of the 25 steadiest pairs in the archive's finished files."""
-    store, texts = _new_store(spark), phrases.read_texts(spark, _archive(spark, data_dir))
-    phrases.store_collocations(texts, _stopword_file(spark, data_dir), store)
+    store = _new_store(spark)
+    with scratch_scope(spark):
+        texts = phrases.read_texts(spark, _archive(spark, data_dir))
+        phrases.store_collocations(texts, _stopword_file(spark, data_dir), store)
     return store.read(phrases.STATS_TABLE)
 
 
 def archive_tagging_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored archive posts that contain a top phrase, each with its best-ranked one."""
-    store = _new_store(spark)
-    phrases.run_phrase_job(spark, _archive(spark, data_dir), _stopword_file(spark, data_dir), store)
-    return store.read(phrases.TAGGED_TABLE)
+    return _store_after_phrase_job(spark, data_dir).read(phrases.TAGGED_TABLE)
 
 
 def highlights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stored highlights that the dashboard lists, with their JSON export."""
-    store = _new_store(spark)
-    phrases.run_phrase_job(spark, _archive(spark, data_dir), _stopword_file(spark, data_dir), store)
+    store = _store_after_phrase_job(spark, data_dir)
     phrases.store_highlights(store)
     return phrases.read_highlights(store).drop("position")
 
@@ -97,7 +104,8 @@ def archive_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts of the columnar table that the archive is compacted into, each once."""
     store = _new_store(spark)
-    compaction.compact_archive(spark, _archive(spark, data_dir, keep_order=True), store)
+    with scratch_scope(spark):
+        compaction.compact_archive(spark, _archive(spark, data_dir, keep_order=True), store)
     return store.read(compaction.COMPACT_TABLE).selectExpr(
         "id_str", "day", "user.id_str AS user_id", "text", "timestamp_ms", "favorite_count"
     )

@@ -8,7 +8,7 @@ from chatterlens.functions.clock import minute_of_day
 from chatterlens.functions.payloads import encode_count
 from chatterlens.operators import hashtags, places, sketches, volume
 from chatterlens.operators.posts import with_event_times
-from chatterlens.operators.rules import judge_rules, match_rules
+from chatterlens.operators.rules import match_rules, rule_accuracy
 from chatterlens.sources.tables import read_corpus, read_posts_and_rules, read_table
 
 
@@ -50,7 +50,7 @@ def share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_precision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each keyword rule picks out the posts that people labelled as relevant."""
     tables = (read_table(spark, data_dir, name) for name in ("posts", "post_labels", "track_rules"))
-    return judge_rules(*tables)
+    return rule_accuracy(*tables)
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,15 +85,15 @@ FROM daily
 LEFT JOIN daily AS earlier ON earlier.rule_id = daily.rule_id AND earlier.day = daily.day - 1"""
 
 RULE_PRECISION_REPORT = f"""
-WITH judged AS (
+WITH labelled AS (
     SELECT id_str, relevant, min(text) AS text
     FROM posts JOIN post_labels USING (id_str)
     GROUP BY ALL
 )
 SELECT rule_id, count(relevant) AS n_labelled, count(*) FILTER (relevant) AS n_relevant,
     n_relevant / nullif(n_labelled, 0) AS "precision",
-    n_relevant / nullif((SELECT count(*) FROM judged WHERE relevant), 0) AS recall
-FROM track_rules LEFT JOIN ({rule_matches("FROM judged")}) USING (rule_id)
+    n_relevant / nullif((SELECT count(*) FROM labelled WHERE relevant), 0) AS recall
+FROM track_rules LEFT JOIN ({rule_matches("FROM labelled")}) USING (rule_id)
 GROUP BY rule_id"""
 
 _TAG_PAIRS = f"""

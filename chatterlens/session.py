@@ -7,15 +7,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+_STARTUP_SETTINGS = {
+    # Recording a Python call site for every column operation slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Text is reduced to ASCII before it is lower-cased, so ICU's case tables add only cost.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # Recording a Python call site for every column operation slows plan building severalfold.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
@@ -24,11 +26,15 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """A session with the recommended settings; ``settings`` take precedence."""
+    """A session for the library. Its SQL defaults yield to ``settings`` and to the cluster's."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = spark.conf.getAll
+    for name in _SQL_DEFAULTS.keys() - chosen.keys():
+        spark.conf.set(name, _SQL_DEFAULTS[name])
+    return spark
 
 
 @contextmanager

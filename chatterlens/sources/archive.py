@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from chatterlens.functions.columns import ColumnOrName, as_column
 from chatterlens.functions.payloads import STANDARD_JSON, parse_post
 from chatterlens.schemas import POST_FIELDS, Fields, table_schema
+from chatterlens.sources.files import full_path
 
 _SERIAL_LENGTH = 13
 
@@ -66,7 +67,8 @@ def register_post_table(spark: SparkSession, name: str, path: str) -> None:
         return
     spark.catalog.createTable(
         name,
-        path=path,
+        # The catalog would take a relative path to be inside its warehouse.
+        path=full_path(spark, path),
         source="json",
         schema=StructType.fromDDL(table_schema({**POST_FIELDS, "unparsed_line": "string"})),
         columnNameOfCorruptRecord="unparsed_line",

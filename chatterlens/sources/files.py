@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system, and made absolute if it was relative."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is there already."""
     system, location = _locate(spark, path)

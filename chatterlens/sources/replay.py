@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chatterlens.functions.clock import HOUR_MS
 from chatterlens.sources import files
-from chatterlens.sources.scratch import scratch_path
+from chatterlens.sources.scratch import scratch_folder, scratch_path
 from chatterlens.sources.topics import FolderTopic
 
 
@@ -42,20 +42,22 @@ def _release(
 ) -> Iterator[str]:
     """Fill a new folder delivery by delivery, in rising order, yielding its path after each.
 
-    The rows are read once however many deliveries there are. No rows make one empty delivery.
+    The rows are read once however many deliveries there are, and the folder is freed after the
+    last. No rows make one empty delivery.
     """
     spark = rows.sparkSession
-    waiting, path = scratch_path(spark, "waiting"), scratch_path(spark, "delivered")
+    waiting, delivered = scratch_path(spark, "waiting"), scratch_folder(spark, "delivered")
     numbered = rows.withColumn("delivery", delivery)
     numbered.write.save(waiting, file_format, partitionBy=["delivery", *partition_by])
     names = sorted(files.visible_names(spark, waiting), key=lambda name: int(name.split("=")[1]))
-    files.make_folder(spark, path)
+    files.make_folder(spark, delivered.path)
     for name in names:
-        files.rename(spark, f"{waiting}/{name}", f"{path}/{name}")
-        yield path
+        files.rename(spark, f"{waiting}/{name}", f"{delivered.path}/{name}")
+        yield delivered.path
     if not names:
-        rows.drop(*partition_by).write.save(f"{path}/delivery=0", file_format)
-        yield path
+        rows.drop(*partition_by).write.save(f"{delivered.path}/delivery=0", file_format)
+        yield delivered.path
+    delivered.remove()
 
 
 def grow_archive(lines: DataFrame, groups: int) -> Iterator[str]:

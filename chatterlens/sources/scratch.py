@@ -40,19 +40,20 @@ def _run_folder(spark: SparkSession) -> str:
     return _run_folders[application, shared]
 
 
-def _scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """An unused place in this application's own folder, which goes when the application ends."""
     return OwnFolder(spark, _scope_folder.get() or _run_folder(spark), label)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside this application's own folder, which goes when the application ends."""
-    return _scratch_folder(spark, label).path
+    """The path of a new ``scratch_folder``."""
+    return scratch_folder(spark, label).path
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch tables made inside a ``with`` block as soon as it ends."""
-    folder = _scratch_folder(spark, "scope")
+    folder = scratch_folder(spark, "scope")
     outer = _scope_folder.set(folder.path)
     try:
         yield
@@ -84,11 +85,11 @@ class LoopState:
     """The table that a loop rewrites on every iteration. Only its newest version is kept."""
 
     def __init__(self, rows: DataFrame) -> None:
-        self._folder = _scratch_folder(rows.sparkSession, "loop")
+        self._folder = scratch_folder(rows.sparkSession, "loop")
         self.rows = _write_and_read(rows, self._folder.path)
 
     def advance(self, rows: DataFrame) -> None:
         """Store the next version. DataFrames built on the previous one become unusable."""
-        previous, self._folder = self._folder, _scratch_folder(rows.sparkSession, "loop")
+        previous, self._folder = self._folder, scratch_folder(rows.sparkSession, "loop")
         self.rows = _write_and_read(rows, self._folder.path)
         previous.remove()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import json
 import math
 from fractions import Fraction
@@ -107,7 +105,5 @@ def forget_last_commit(run: StreamRun) -> None:
 
 
 def physical_plan(result: DataFrame) -> str:
-    """The plan that Spark prints for a DataFrame."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    """The plan that ``explain`` would print."""
+    return result._jdf.queryExecution().executedPlan().toString()

@@ -1,4 +1,4 @@
-"""Models are judged on held-out data, or on made-up posts with a planted structure."""
+"""Models are measured on held-out data, or on made-up posts with a planted structure."""
 
 from __future__ import annotations
 
@@ -57,8 +57,8 @@ def beside_labels(result, data_dir):
 
 
 def held_out_accuracy(posts, label):
-    judged = posts[posts["held_out"].eq(True) & posts[label].notna()]
-    return (judged["predicted"] == judged[label]).mean()
+    held_out = posts[posts["held_out"].eq(True) & posts[label].notna()]
+    return (held_out["predicted"] == held_out[label]).mean()
 
 
 def test_relevance(spark, data_dir):

@@ -1,17 +1,21 @@
-"""Every query that is restated in SQL returns what that SQL returns."""
+"""Every query that is restated in SQL returns what that SQL returns.
+
+The others are tested elsewhere, and here only for returning no rows from empty tables.
+"""
 
 from __future__ import annotations
 
 import importlib
 import importlib.util
+import re
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
 
-from chatterlens.operators import rules
 from chatterlens.plans.catalog import all_queries
-from chatterlens.sources import stopwords
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 QUERIES = all_queries()
 
@@ -26,80 +30,76 @@ def _sql_beside(name: str) -> str | None:
 SQL = {name: sql for name in QUERIES if (sql := _sql_beside(name))}
 
 
+class Scenario(NamedTuple):
+    """Queries to run on the folder of a fixture, with some of the library's size limits lowered."""
+
+    tables: str
+    names: Sequence[str]
+    limits: Mapping[str, int] = {}
+
+
+SCENARIOS = {
+    "sample": Scenario("sample_dir", list(SQL)),
+    "odd": Scenario("odd_dir", list(SQL)),
+    "empty": Scenario("empty_dir", list(QUERIES)),
+    "salted_joins": Scenario(
+        "odd_dir",
+        [
+            "archive_pending_deletions",
+            "feed_outages",
+            "geo_hotspots",
+            "keyword_expansion",
+            "pair_association_scores",
+            "phrase_families",
+            "reply_response_times",
+            "spike_phrases",
+            "stream_first_replies",
+            "stream_rule_sliding_counts",
+            "tag_posts_all_phrases",
+        ],
+        {"sources.sizes.BROADCAST_BYTES": 0, "operators.joins.ROWS_PER_SALT": 3},
+    ),
+    "long_word_lists": Scenario(
+        "odd_dir",
+        ["tokenize_posts", "keyword_collocates", "collocations_by_rule", "stream_top_collocations"],
+        {"sources.stopwords.MAX_INLINE_WORDS": 2, "operators.rules.MAX_INLINE_WORDS": 2},
+    ),
+}
+
+
 @pytest.fixture(scope="module")
-def comparisons(request, spark):
+def outcomes(request, spark):
     """The selected comparisons, run several at a time since each leaves most cores idle."""
 
     def compare(name: str, folder: str) -> None:
-        assert_matches_sql(QUERIES[name](spark.newSession(), folder), SQL[name], folder)
-
-    selected = [
-        (item.callspec.params["name"], item.callspec.params["tables"])
+        result = QUERIES[name](spark.newSession(), folder)
+        assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(result))
+        if name in SQL:
+            assert_matches_sql(result, SQL[name], folder)
+        else:
+            assert result.collect() == []
+
+    selected = {
+        (item.callspec.params["scenario"], item.callspec.params["name"])
         for item in request.session.items
         if item.originalname == test_query_matches_its_sql.__name__
-    ]
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        return {
-            (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
-            for name, tables in selected
-        }
-
-
-@pytest.mark.parametrize("name", SQL)
-@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
-def test_query_matches_its_sql(comparisons, tables, name):
-    comparisons[name, tables].result()
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "feed_outages",
-        "geo_hotspots",
-        "keyword_expansion",
-        "pair_association_scores",
-        "phrase_families",
-        "reply_response_times",
-        "stream_first_replies",
-        "stream_rule_sliding_counts",
-        "tag_posts_all_phrases",
-    ],
-)
-def test_salted_joins_give_the_same_result(spark, odd_dir, large_table_joins, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), SQL[name], odd_dir)
-
-
-@pytest.mark.parametrize(
-    "name",
-    ["tokenize_posts", "keyword_collocates", "collocations_by_rule", "stream_top_collocations"],
-)
-def test_word_lists_too_long_to_inline_give_the_same_result(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr(stopwords, "MAX_INLINE_WORDS", 2)
-    monkeypatch.setattr(rules, "MAX_INLINE_WORDS", 2)
-    assert_matches_sql(QUERIES[name](spark, odd_dir), SQL[name], odd_dir)
+    }
+    found = {}
+    for label, scenario in SCENARIOS.items():
+        with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=6) as pool:
+            for limit, value in scenario.limits.items():
+                patch.setattr(f"chatterlens.{limit}", value)
+            for name in (name for name in scenario.names if (label, name) in selected):
+                folder = request.getfixturevalue(scenario.tables)
+                found[label, name] = pool.submit(compare, name, folder)
+    return found
 
 
 @pytest.mark.parametrize(
-    "name",
-    [
-        "archive_compaction",
-        "highlights_job",
-        "incremental_pair_stats",
-        "mention_count_updates",
-        "reply_threads",
-        "stream_top_hashtags",
-        "tag_match_audit",
-        "topic_to_dashboard_job",
-        "watermark_loss_report",
-        *(name for name in QUERIES if name not in SQL),
-    ],
+    ("scenario", "name"), [(label, name) for label in SCENARIOS for name in SCENARIOS[label].names]
 )
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in SQL:
-        assert_matches_sql(result, SQL[name], empty_dir)
-    else:
-        assert result.collect() == []
+def test_query_matches_its_sql(outcomes, scenario, name):
+    outcomes[scenario, name].result()
 
 
 def test_the_comparison_notices_differences(spark, odd_dir):

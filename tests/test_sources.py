@@ -65,7 +65,7 @@ def test_exploring_infers_undeclared_fields(spark, archive):
 
 
 def test_external_table(spark, archive):
-    register_post_table(spark, "archived", str(archive))
+    register_post_table(spark, "archived", os.path.relpath(archive))
     posts = read_post_table(spark, "archived")
     assert posts.columns == list(POST_FIELDS)
     assert spark.catalog.getTable("archived").tableType == "EXTERNAL"
