@@ -26,6 +26,7 @@ from chatterlens.sources.stopwords import TRACKED_KEYWORD, StopWords
 from chatterlens.sources.stores import ParquetStore, Store
 from chatterlens.sources.tables import read_table_at
 from chatterlens.sources.topics import Topic
+from chatterlens.sources.versions import VersionedFolder
 from chatterlens.streaming import alerts, authors, counts, ingest, phrases
 from chatterlens.streaming.runner import LARGE_STATE, SMALL_STATE, StreamRun
 from chatterlens.streaming.stories import StoryTracker
@@ -260,6 +261,12 @@ def stories(
     return [StoryTracker(spark, output).follow(topic.read_stream(spark), stopwords, run)]
 
 
+def replaced_versions(spark: SparkSession, table: str) -> None:
+    """Print the folders of a stored table that newer ones have replaced, and that can go."""
+    for version in VersionedFolder(spark, table).replaced():
+        print(version.path)
+
+
 def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> None:
     """Run a ready-made query on a data folder, and show its first rows or write it as Parquet."""
     queries = all_queries()

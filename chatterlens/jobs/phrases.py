@@ -62,7 +62,8 @@ def store_highlights(store: Store) -> None:
     """Replace the stored highlights: one row for each phrase that tags a post."""
     ranked = store.read(RANKS_TABLE).select("rank", "phrases")
     counted = ranked.join(store.read(STATS_TABLE), "phrases")
-    highlights = summarise_tags(store.read(TAGGED_TABLE), "phrases").join(counted, "phrases")
+    tagged = store.read(TAGGED_TABLE, split_by="text")
+    highlights = summarise_tags(tagged, "phrases").join(counted, "phrases")
     store.replace(
         HIGHLIGHTS_TABLE,
         highlights.selectExpr("rank", "phrases", "bigint(count) AS count", "n_posts", "text"),

@@ -39,11 +39,11 @@ def forecast_day(volumes: DataFrame, first_hour: int, start_hour: int) -> DataFr
             "nvl(try_divide(squares - total * total / days, days * (days - 1)), 0) AS noise",
         )
     )
-    rhythm = means.groupBy("hour").agg(F.expr("sum(mean) AS overall"))
+    rhythm_of_24_hours = means.groupBy("hour").agg(F.expr("sum(mean) AS overall"))
     of_rule = "OVER (PARTITION BY rule_id)"
     explained = f"try_divide(sum(noise) {of_rule}, sum(pow(mean - typical, 2)) {of_rule})"
     return (
-        means.join(F.broadcast(rhythm), "hour")
+        means.join(F.broadcast(rhythm_of_24_hours), "hour")
         .selectExpr("*", f"overall * sum(mean) {of_rule} / sum(overall) {of_rule} AS typical")
         .selectExpr("*", f"greatest(least({explained}, 1), 0) AS shrinkage")
         .selectExpr("rule_id", "hour", "shrinkage * typical + (1 - shrinkage) * mean AS forecast")

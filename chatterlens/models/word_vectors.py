@@ -124,6 +124,7 @@ def nearest_words(vectors: DataFrame, k: int = 10, probes: int = 12) -> DataFram
             f"count(*) div {SHARD_WORDS} + 1 AS visitor_shards",
         )
     )
+    # There are at most MAX_CELLS rows to broadcast.
     visits = visits.join(F.broadcast(shards), "cell")
 
     def sharded(rows: DataFrame, own: str, opposite: str) -> DataFrame:

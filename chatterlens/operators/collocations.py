@@ -18,6 +18,7 @@ from chatterlens.functions.moments import (
     variation_coefficient,
     varies,
 )
+from chatterlens.functions.text import phrase_key, phrase_words
 from chatterlens.operators.ordering import Running, running_overall, top_rows
 from chatterlens.operators.posts import active_days, dated, without_reposts
 from chatterlens.operators.rules import match_rules
@@ -28,6 +29,7 @@ TOP_PHRASES = 25
 SUMS = ("count", "total", "squares")
 STATISTICS = ("phrases", "count", "mean", "sd", "cov")
 
+_WORDS = ("first_word", "second_word")
 _SUM_DISTANCES = (
     "count(*) AS count",
     "sum(distance) AS total",
@@ -52,6 +54,28 @@ def pair_sums(
     return distance_sums(pair_occurrences(tokenize(posts, stopwords), max_distance), per)
 
 
+def signed_sums(pairs: DataFrame) -> DataFrame:
+    """The distance sums of ``signed_occurrences``, from half as many rows.
+
+    The two orders of a pair mirror each other, so only the alphabetical one is summed.
+    """
+    alphabetical = pairs.select(
+        phrase_key(F.least(*_WORDS), F.greatest(*_WORDS)).alias("phrases"),
+        F.expr("IF(first_word < second_word, distance, -distance) AS distance"),
+    )
+    first, second = phrase_words("phrases")
+    both_orders = """inline(IF(
+        phrases = mirrored,
+        array(struct(phrases, 2 * count AS count, 0L AS total, 2 * squares AS squares)),
+        array(
+            struct(phrases, count, total, squares),
+            struct(mirrored AS phrases, count, -total AS total, squares)
+        )
+    ))"""
+    sums = distance_sums(alphabetical).withColumn("mirrored", phrase_key(second, first))
+    return sums.selectExpr(both_orders)
+
+
 def merge_sums(sums: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Add up several rows of sums for the same pair, such as those of different days."""
     amounts = [name for name in sums.columns if name not in (*per, "phrases")]

@@ -31,12 +31,22 @@ def recurring_runs(
     the two that are one token shorter.
     """
     texts = without_reposts(posts).selectExpr(USER_ID, "text").where("user_id IS NOT NULL")
+    starts = (
+        materialize(tokenize(texts, stopwords).drop("text"))
+        .selectExpr("*", "posexplode(tokens) AS (place, token)")
+        .where(f"place + {shortest} <= size(tokens)")
+        .selectExpr(
+            "user_id",
+            f"xxhash64(slice(tokens, place + 1, {shortest})) AS opening",
+            f"slice(tokens, place + 1, {longest}) AS tokens",
+        )
+    )
+    # A run is no more common than its opening, and most openings are too rare to follow up.
+    common = starts.groupBy("opening").count().where(f"count >= {min_authors}").drop("count")
     runs = (
-        tokenize(texts, stopwords)
-        .selectExpr("*", "posexplode_outer(tokens) AS (start, token)")
-        .selectExpr("*", f"explode(sequence({shortest}, {longest})) AS n_tokens")
-        .where("start + n_tokens <= size(tokens)")
-        .selectExpr("user_id", "concat_ws(' ', slice(tokens, start + 1, n_tokens)) AS phrase")
+        lookup(starts, materialize(common), "opening", "left_semi")
+        .selectExpr("*", f"explode(sequence({shortest}, size(tokens))) AS length")
+        .selectExpr("user_id", "concat_ws(' ', slice(tokens, 1, length)) AS phrase")
     )
     recurring = materialize(
         runs.groupBy("phrase")
@@ -50,12 +60,9 @@ def recurring_runs(
     return whole.select(*recurring.columns)
 
 
-def _fuse_neighbours(texts: DataFrame, min_count: int) -> DataFrame:
-    """One pass of ``fused_phrases`` over ``text_id`` and ``units``."""
-    slots = texts.selectExpr("*", "posexplode(units) AS (place, unit)").selectExpr(
-        "text_id", "place", "unit", r"concat(unit, '\t', get(units, place + 1)) AS pair"
-    )
-    # Units hold no tab, so units and pairs can be counted together and told apart afterwards.
+def _fusable_pairs(slots: DataFrame, min_count: int) -> DataFrame:
+    """Each ``pair`` of neighbours that is common, and common relative to its two units."""
+    # A pair is two units around a tab, so both kinds can be counted together and told apart.
     counts = materialize(
         slots.selectExpr("explode(array(unit, pair)) AS item")
         .where("item IS NOT NULL")
@@ -66,15 +73,23 @@ def _fuse_neighbours(texts: DataFrame, min_count: int) -> DataFrame:
     pairs = counts.where(r"contains(item, '\t')").selectExpr(
         "item AS pair", "count AS together", r"explode(split(item, '\t')) AS item"
     )
-    qualifying = materialize(
+    return (
         lookup(pairs, counts, "item")
         .groupBy("pair", "together")
         .agg(F.expr("sum(count) AS apart"))
         .where("4 * together >= apart")
         .select("pair")
     )
+
+
+def _fuse_neighbours(texts: DataFrame, min_count: int) -> DataFrame:
+    """One pass of ``fused_phrases`` over ``text_id`` and ``units``."""
+    slots = texts.selectExpr("*", "posexplode(units) AS (place, unit)").selectExpr(
+        "text_id", "place", "unit", r"concat(unit, '\t', get(units, place + 1)) AS pair"
+    )
+    fusable = materialize(_fusable_pairs(slots, min_count))
     joints = (
-        lookup(slots.drop("unit").where("pair IS NOT NULL"), qualifying, "pair", "left_semi")
+        lookup(slots.drop("unit").where("pair IS NOT NULL"), fusable, "pair", "left_semi")
         .groupBy("text_id")
         .agg(F.expr("sort_array(collect_list(place)) AS joints"))
     )

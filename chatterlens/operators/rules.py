@@ -32,6 +32,7 @@ def track_keywords(posts: DataFrame, track: str = TRACKED_KEYWORD) -> DataFrame:
             found |= (F.size(terms) > 0) & complete
         return found
 
+    # The one-element array binds the words to a name, so a text is split only once.
     return posts.where(F.exists(F.array(clean_words("text")), matches))
 
 

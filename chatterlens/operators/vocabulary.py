@@ -86,7 +86,11 @@ def distance_profiles(tokenized: DataFrame, min_count: int = 5) -> DataFrame:
 
 
 def association_scores(tokenized: DataFrame, min_count: int = 5, min_lift: int = 2) -> DataFrame:
-    """PMI, t-score and Dunning's log-likelihood of pairs seen ``min_lift`` times their due."""
+    """PMI, t-score and Dunning's log-likelihood of pairs seen ``min_lift`` times their due.
+
+    Of all ``n`` occurrences, ``a`` share a pair's first word and ``b`` its second, so chance would
+    give the pair ``a * b / n``.
+    """
     counts = materialize(pair_occurrences(tokenized).groupBy("first_word", "second_word").count())
     sides = counts.selectExpr(
         "stack(2, first_word, count, 0L, second_word, 0L, count) AS (word, as_first, as_second)"

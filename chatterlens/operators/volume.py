@@ -168,6 +168,7 @@ def rule_shares(posts: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(*exprs("sum(copies) AS n_posts", "count(DISTINCT user_id) AS n_authors"))
     )
     by_day = matches.groupBy("day").agg(F.expr("sum(copies) AS matched"))
+    # The calendar bounds this list, which gives every rule its row for every day.
     calendar = by_day.selectExpr("collect_list(struct(day, matched))").scalar()
     grid = rules.select("rule_id", calendar.alias("days")).selectExpr("rule_id", "inline(days)")
     day_before = """OVER (PARTITION BY rule_id ORDER BY day

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chatterlens.functions.text import clean_text, fold_text
 from chatterlens.operators import collocations, long_phrases, sketches, vocabulary
 from chatterlens.operators.collocations import STATISTICS, distance_sums, with_statistics
-from chatterlens.operators.tokens import pair_occurrences, signed_occurrences, tokenize
+from chatterlens.operators.tokens import pair_occurrences, tokenize
 from chatterlens.sources.replay import lay_out_stopwords
 from chatterlens.sources.stopwords import read_stopwords
 from chatterlens.sources.tables import read_corpus, read_table
@@ -52,7 +52,7 @@ def pair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signed_pair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair statistics in both directions; the sign of the mean tells which word comes first."""
-    sums = distance_sums(signed_occurrences(pair_occurrences(_tokenized(spark, data_dir))))
+    sums = collocations.signed_sums(pair_occurrences(_tokenized(spark, data_dir)))
     return with_statistics(sums).select(*STATISTICS)
 
 

@@ -8,17 +8,34 @@ from chatterlens.operators import archive_audit, feed_health
 from chatterlens.operators.posts import REPOSTED_ID, USER_ID, message_posts, with_event_times
 from chatterlens.sources.tables import read_table, spread
 
+_DECODED_FIELDS = (
+    "id",
+    "id_str",
+    "text",
+    "lang",
+    "user.id_str",
+    "retweeted_status.id_str",
+    "truncated",
+    "favorite_count",
+    "timestamp_ms",
+)
+
 
 def parse_post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message of the post topic decoded by the stream schema, with its event time."""
-    posts = message_posts(
-        read_table(spark, data_dir, "post_messages"),
-        *("id", "id_str", "text", "lang", "user.id_str", "retweeted_status"),
-        *("truncated", "favorite_count", "timestamp_ms"),
-    )
+    posts = message_posts(read_table(spark, data_dir, "post_messages"), *_DECODED_FIELDS)
     return with_event_times(posts).selectExpr(
-        *("msg_offset", "id", "id_str", "text", "lang", USER_ID, REPOSTED_ID),
-        *("truncated", "favorite_count", "event_time", "shifted_time"),
+        "msg_offset",
+        "id",
+        "id_str",
+        "text",
+        "lang",
+        USER_ID,
+        REPOSTED_ID,
+        "truncated",
+        "favorite_count",
+        "event_time",
+        "shifted_time",
     )
 
 

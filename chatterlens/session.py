@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 _STARTUP_SETTINGS = {
     # Recording a Python call site for every column operation slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs come back to more generated classes than the default of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 

@@ -16,14 +16,14 @@ class Store(Protocol):
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the content of the table."""
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of the table."""
+    def read(self, name: str, split_by: str | None = None) -> DataFrame:
+        """The rows of the table. For a large one, name a text column that can divide the work."""
 
 
 class JdbcStore:
     """Tables in a database. ``options`` are Spark's JDBC options, such as user and password.
 
-    A write opens at most ``numPartitions`` connections and uses one transaction for each.
+    At most ``numPartitions`` connections are open at once, and each writes in one transaction.
     """
 
     DEFAULT_OPTIONS = {"numPartitions": "16", "batchsize": "5000"}
@@ -39,8 +39,17 @@ class JdbcStore:
         writers = rows.repartition(int(self._options["numPartitions"]))
         writers.write.save(format="jdbc", mode="overwrite", dbtable=name, **self._options)
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.load(format="jdbc", dbtable=name, **self._options)
+    def read(self, name: str, split_by: str | None = None) -> DataFrame:
+        shares = self._shares(split_by) if split_by else None
+        url = self._options["url"]
+        return self.spark.read.jdbc(url, name, predicates=shares, properties=self._options)
+
+    def _shares(self, column: str) -> list[str]:
+        """One condition per connection, by the length of a text; together they cover every row."""
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
+        length = f"COALESCE({{fn LENGTH({dialect.quoteIdentifier(column)})}}, 0)"
+        connections = int(self._options["numPartitions"])
+        return [f"{{fn MOD({length}, {connections})}} = {share}" for share in range(connections)]
 
 
 class ParquetStore:
@@ -61,7 +70,7 @@ class ParquetStore:
         # The previous version stays for queries that are still reading it.
         folder.discard_own_versions(keep=previous)
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, split_by: str | None = None) -> DataFrame:
         folder = self._folder(name)
         return folder.read(folder.current())
 

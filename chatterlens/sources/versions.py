@@ -31,17 +31,28 @@ class VersionedFolder:
         self._written_here: list[files.OwnFolder] = []
         self._schema: StructType | None = None
 
+    def _listed(self) -> list[Version]:
+        names = map(_VERSION_NAME.fullmatch, files.visible_names(self.spark, self.path))
+        return [Version(int(n[1]), int(n[2]), f"{self.path}/{n[0]}") for n in names if n]
+
     def current(self) -> list[Version]:
         """The completed versions that no other replaces, oldest first."""
-        names = map(_VERSION_NAME.fullmatch, files.visible_names(self.spark, self.path))
-        found = [Version(int(n[1]), int(n[2]), f"{self.path}/{n[0]}") for n in names if n]
         versions: list[Version] = []
-        for version in sorted(found, key=lambda version: (-version.last, version.first)):
+        for version in sorted(self._listed(), key=lambda version: (-version.last, version.first)):
             replaced = versions and version.last >= versions[0].first
             if not replaced and files.exists(self.spark, f"{version.path}/_SUCCESS"):
                 versions.insert(0, version)
         return versions
 
+    def replaced(self) -> list[Version]:
+        """The versions that new readers no longer need. A write in progress is never among them."""
+        current = self.current()
+        return [
+            old
+            for old in self._listed()
+            if any(new != old and new.first <= old.first <= old.last <= new.last for new in current)
+        ]
+
     def read(self, versions: Sequence[Version]) -> DataFrame:
         """The rows of these versions."""
         if not versions:
@@ -54,7 +65,8 @@ class VersionedFolder:
     ) -> None:
         """Add a version."""
         folder = files.OwnFolder(self.spark, self.path, f"{first:09d}-{last:09d}")
-        rows.write.parquet(folder.path, partitionBy=list(partition_by))
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(folder.path, partitionBy=list(partition_by))
         self._written_here.append(folder)
         self._schema = rows.schema
 

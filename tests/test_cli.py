@@ -13,10 +13,13 @@ import pytest
 
 from chatterlens import commands
 from chatterlens.cli import build_parser, main
+from chatterlens.jobs.phrases import RANKS_TABLE
 from chatterlens.plans.catalog import public_functions
+from chatterlens.plans.common_sql import MESSAGES, tagged, top_phrases
 from chatterlens.sources.topics import FolderTopic
+from chatterlens.streaming.phrases import read_live_tags
 from tests.odd_tables import STOPWORD_LINES, message, write_tables
-from tests.support import sorted_rows
+from tests.support import assert_matches_sql, sorted_rows
 
 
 def run(command: str, *flags: str, **options: object) -> None:
@@ -83,6 +86,22 @@ def test_stream_commands_write_their_output(spark, odd_dir, tmp_path, command, i
     assert any((tmp_path / "output").rglob("part-*"))
 
 
+def test_live_phrases_tag_live_posts(spark, odd_dir, tmp_path, capsys):
+    topic, words, store = f"{odd_dir}/post_messages.parquet", tmp_path / "words", tmp_path / "store"
+    words.write_text("\n".join(STOPWORD_LINES))
+    for attempt in (tmp_path / "first", tmp_path / "second"):
+        state = {"sums": attempt / "sums", "checkpoint": attempt / "checkpoint"}
+        run("live-collocations", "--drain", topic=topic, stopwords=words, store=store, **state)
+    tags = tmp_path / "tags"
+    run("live-tags", "--drain", topic=topic, store=store, output=tags, checkpoint=tmp_path / "c")
+    expected = tagged(MESSAGES, top_phrases(MESSAGES))
+    found = read_live_tags(spark, str(tags)).select("msg_offset", "phrases")
+    assert_matches_sql(found, f"SELECT msg_offset, phrases FROM ({expected})", odd_dir)
+
+    run("replaced-versions", table=store / RANKS_TABLE)
+    assert capsys.readouterr().out.split() == [str(min((store / RANKS_TABLE).iterdir()))]
+
+
 def test_the_live_feed_publishes_what_the_batch_feed_does(spark, odd_dir, tmp_path):
     arriving = tmp_path / "arriving"
     arriving.mkdir()

@@ -7,10 +7,15 @@ from collections import Counter
 import pytest
 
 from chatterlens.operators import tagging
-from chatterlens.operators.collocations import find_collocations, pair_sums
+from chatterlens.operators.collocations import (
+    distance_sums,
+    find_collocations,
+    pair_sums,
+    signed_sums,
+)
 from chatterlens.operators.rules import match_rules, track_keywords
 from chatterlens.operators.tagging import PhraseList, summarise_tags, tag_with_phrases
-from chatterlens.operators.tokens import pair_occurrences, tokenize
+from chatterlens.operators.tokens import pair_occurrences, signed_occurrences, tokenize
 from chatterlens.plans.common_sql import POSTS, tokenized
 from chatterlens.plans.phrases import multiword_phrase_growth
 from chatterlens.sources.tables import read_corpus, read_table
@@ -75,6 +80,11 @@ def test_the_number_of_pairs_is_linear_in_the_length_of_a_text(spark):
     assert dict(pairs.collect()) == {"3": 1, "4": 3, "5": 6, "6": 10, "7": 399_990}
 
 
+def test_mirrored_sums_equal_the_sums_of_both_directions(spark):
+    pairs = pair_occurrences(tokenize(texts(spark, *CORPUS, "ha ha ha"), stopwords(spark)))
+    assert sorted_rows(signed_sums(pairs)) == sorted_rows(distance_sums(signed_occurrences(pairs)))
+
+
 def test_doubling_and_reshuffling_the_posts_only_doubles_the_counts(spark, odd_dir):
     posts, words = read_corpus(spark, odd_dir)
     once = find_collocations(posts, words)

@@ -184,6 +184,9 @@ def test_the_phrase_job_gives_the_same_tables_in_a_database(spark, odd_dir, tmp_
         phrases.store_highlights(store)
     for name in (phrases.STATS_TABLE, phrases.TAGGED_TABLE, phrases.HIGHLIGHTS_TABLE):
         assert sorted_rows(database.read(name)) == sorted_rows(folder.read(name)) != []
+    in_shares = database.read(phrases.TAGGED_TABLE, split_by="text")
+    assert sorted_rows(in_shares) == sorted_rows(folder.read(phrases.TAGGED_TABLE))
+    assert in_shares.selectExpr("spark_partition_id()").distinct().count() > 8
 
 
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):
@@ -202,6 +205,8 @@ def test_a_store_removes_only_versions_that_it_wrote_itself(spark, tmp_path):
         store.replace("numbers", spark.range(size))
     assert store.read("numbers").count() == 5
     assert sorted(int(name.split("-")[1]) for name in os.listdir(tmp_path / "numbers")) == [0, 3, 4]
+    replaced = VersionedFolder(spark, str(tmp_path / "numbers")).replaced()
+    assert [version.last for version in replaced] == [0, 3]
 
 
 def test_upserts_survive_replays_restarts_and_compaction(spark, tmp_path):
