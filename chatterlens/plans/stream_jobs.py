@@ -35,6 +35,12 @@ def _count_run(spark: SparkSession) -> StreamRun:
     return _new_run(spark).with_settings(SMALL_STATE)
 
 
+def _stateful_run(spark: SparkSession) -> StreamRun:
+    """Spark never merges state partitions, so take one per core unless their number is set."""
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    return _new_run(spark).with_settings({setting: spark.conf.get(setting, str(cores))})
+
+
 def _new_topic(spark: SparkSession) -> FolderTopic:
     return FolderTopic(scratch_path(spark, "topic"))
 
@@ -87,7 +93,7 @@ def mention_count_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unique_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per closed minute, with redelivered messages counted once."""
     topic, windows = _new_topic(spark), counts.live_unique_counts(read_backlog(spark, data_dir))
-    run = _new_run(spark).with_settings(LARGE_STATE)
+    run = _stateful_run(spark).with_settings(LARGE_STATE)
     counts.publish_counts(windows, topic, run).awaitTermination()
     return count_points(topic.read(spark)).select(*_WINDOW_COLUMNS)
 
@@ -175,21 +181,22 @@ def stream_rule_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword rule's five-minute total, advancing minute by minute."""
     path, rules = scratch_path(spark, "counts"), read_table(spark, data_dir, "track_rules")
     windows = alerts.rule_counts(read_backlog(spark, data_dir), rules)
-    _new_run(spark).to_files(windows, path).awaitTermination()
+    _stateful_run(spark).to_files(windows, path).awaitTermination()
     return spark.read.schema(alerts.RULE_COUNT_SCHEMA).parquet(path)
 
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised when a rule's volume jumped, at most one per half hour and rule."""
     path, rules = scratch_path(spark, "alerts"), read_table(spark, data_dir, "track_rules")
-    await_streams(alerts.raise_alerts(read_backlog(spark, data_dir), rules, path, _new_run(spark)))
+    messages = read_backlog(spark, data_dir)
+    await_streams(alerts.raise_alerts(messages, rules, path, _stateful_run(spark)))
     return alerts.read_alerts(spark, path)
 
 
 def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's closed bursts of activity."""
-    path = scratch_path(spark, "sessions")
-    authors.write_sessions(read_backlog(spark, data_dir), path, _new_run(spark)).awaitTermination()
+    path, messages = scratch_path(spark, "sessions"), read_backlog(spark, data_dir)
+    authors.write_sessions(messages, path, _stateful_run(spark)).awaitTermination()
     return authors.read_sessions(spark, path)
 
 
