@@ -89,6 +89,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return KeyedRows(rows, key).join(table, how)
 
 
+def even_lookup(
+    rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """``lookup`` for rows in which no key is common, so that none has to be counted or salted."""
+    return rows.join(table.hint("broadcast" if fits_broadcast(table) else "merge"), key, how)
+
+
 def shuffle_join(
     left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
