@@ -85,6 +85,12 @@ def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def fixed_width_column(matrix: np.ndarray) -> pa.Array:
+    """The bytes of each row of a matrix, as a binary column."""
+    width = matrix.shape[1] * matrix.itemsize
+    return binary_column(matrix.ravel().view(np.uint8), width * np.arange(len(matrix) + 1))
+
+
 def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """The reverse of ``flat_items``."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
@@ -146,26 +152,3 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         rest = rows[last_group:]
     if rest is not None:
         yield rest
-
-
-class Memo:
-    """Calls a costly kernel once for each distinct string that a task meets.
-
-    The strings met first are remembered, which include the common ones, up to ``max_bytes``.
-    Later ones are computed once in each batch that holds them.
-    """
-
-    def __init__(self, kernel: Callable[[pa.Array], pa.Array], max_bytes: int = 48_000_000) -> None:
-        self._kernel = kernel
-        self._max_bytes = max_bytes
-        self._strings = pa.array([], pa.binary())
-        self._results: list[pa.Array] = []
-
-    def __call__(self, strings: pa.Array) -> pa.Array:
-        known = len(self._strings)
-        # Codes are given in order of appearance, so the remembered strings keep theirs.
-        coded = pa.concat_arrays([self._strings, strings]).dictionary_encode()
-        results = pa.concat_arrays([*self._results, self._kernel(coded.dictionary[known:])])
-        if coded.dictionary.nbytes + results.nbytes <= self._max_bytes:
-            self._strings, self._results = coded.dictionary, [results]
-        return results.take(coded.indices[known:])

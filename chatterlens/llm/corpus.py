@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,11 +35,20 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def attach(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """``lookup`` for rows with any further columns. The table's replace those of the same name."""
+def attach(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    join: Callable[..., DataFrame] = lookup,
+) -> DataFrame:
+    """Look up rows that have any further columns, and keep these in order.
+
+    The table's columns come last, in place of any with the same names.
+    """
     others = rows.drop(*(name for name in table.columns if name != key))
     name = unused_name(table, "row")
-    joined = lookup(others.select(key, F.struct("*").alias(name)), table, key, how)
+    joined = join(others.select(key, F.struct("*").alias(name)), table, key, how)
     return joined.select(f"{name}.*", *joined.columns[2:])
 
 
@@ -55,8 +66,8 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return winners.select("row.*").unionByName(keyed.join(shared, key, "anti"))
 
 
-def bounded_sample(documents: DataFrame, size: int, per: str) -> DataFrame:
-    """A repeatable, even sample of at most ``size`` ids for each value of the column ``per``."""
-    draws = documents.select(per, "doc_id").dropna()
-    chosen = top_rows(draws, [F.xxhash64("doc_id"), "doc_id"], size, [per], rank="_draw")
+def bounded_sample(documents: DataFrame, size: int, *per: str) -> DataFrame:
+    """A repeatable, even sample of at most ``size`` ids, overall or in each group ``per``."""
+    draws = documents.select(*per, "doc_id").dropna()
+    chosen = top_rows(draws, [F.xxhash64("doc_id"), "doc_id"], size, per)
     return even_lookup(documents, materialize(chosen.select("doc_id")), "doc_id", "semi")

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from chatterlens.functions.columns import ColumnOrName
 from chatterlens.llm.arrays import (
-    Memo,
     column_function,
     flat_bytes,
     list_column,
@@ -37,6 +36,7 @@ from chatterlens.llm.arrays import (
     struct_column,
 )
 from chatterlens.llm.corpus import bounded_sample
+from chatterlens.llm.memo import Memo
 from chatterlens.llm.vocabularies import read_ranks
 from chatterlens.llm.words import NON_ALPHANUMERIC, find_words
 from chatterlens.sources.scratch import materialize
@@ -248,7 +248,7 @@ def train_language_model(
     repeated row counts each time. Other columns are ignored.
     """
     labelled = documents.select("doc_id", "lang", "text").dropna(subset="lang")
-    examples = bounded_sample(labelled, max_documents_per_language, per="lang")
+    examples = bounded_sample(labelled, max_documents_per_language, "lang")
     word_counts = materialize(_word_counts(examples.select("lang", "text")))
     languages = sorted(row.lang for row in word_counts.select("lang").distinct().collect())
     pieces = [piece for piece in read_ranks(ranks_path) if piece]

@@ -11,7 +11,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
-from chatterlens.llm.arrays import Memo, binary_column, concatenate_lists, flat_bytes
+from chatterlens.llm.arrays import binary_column, concatenate_lists, flat_bytes
+from chatterlens.llm.memo import Memo
 from chatterlens.llm.words import WHITE_SPACE
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"

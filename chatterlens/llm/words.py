@@ -38,31 +38,41 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        lengths = self.ends - self.starts
-        hashes = mix(mix(self.leading_bytes(self.starts, lengths)) + lengths.view(np.uint64))
-        longer = np.flatnonzero(lengths > 8)
-        for done in range(8, _LONGEST_VECTORISED_WORD, 8):
-            left = lengths[longer] - done
-            following = self.leading_bytes(self.starts[longer] + done, left)
-            hashes[longer] = mix(hashes[longer] ^ following)
-            longer = longer[left > 8]
-        for word in longer:
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
-        return hashes
-
-    def leading_bytes(self, positions: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
-        """The next ``counts`` bytes, eight at most, from each of ``positions`` as one number."""
-        octets = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        return octets[positions] & _FIRST_BYTES[np.minimum(counts, 8)]
+        return hash_ranges(self.data, self.starts, self.ends - self.starts)
+
+    def without_empty_texts(self) -> Words:
+        """The same words, as if the texts that have none were not there."""
+        filled = np.flatnonzero(np.diff(self.offsets))
+        offsets = np.append(self.offsets[filled], len(self.starts))
+        return Words(self.data, self.starts, self.ends, offsets, self.text_starts[filled])
+
+
+def hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of bytes. Eight more bytes must follow the last range."""
+    octets = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    hashes = mix(mix(octets[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]) + lengths.view("u8"))
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONGEST_VECTORISED_WORD, 8):
+        left = lengths[longer] - done
+        following = octets[starts[longer] + done] & _FIRST_BYTES[np.minimum(left, 8)]
+        hashes[longer] = mix(hashes[longer] ^ following)
+        longer = longer[left > 8]
+    for one in longer:
+        hashes[one] = xxhash.xxh3_64_intdigest(data[starts[one] : starts[one] + lengths[one]])
+    return hashes
+
+
+def folding_table(separators: bytes) -> bytes:
+    """A table for ``bytes.translate`` that lower-cases A-Z and makes spaces of ``separators``."""
+    return bytes.maketrans(separators, b" " * len(separators)).lower()
 
 
 def find_words(texts: pa.Array, separators: bytes) -> Words:
     """The runs of bytes between ``separators``, with A-Z lower-cased. Null has no words."""
     data, offsets = flat_bytes(texts)
-    fold = bytes.maketrans(separators, b" " * len(separators)).lower()
     # A space after each text keeps words apart, and the padding lets any word be read in octets.
     spaced = np.insert(data, offsets[1:], _SPACE).tobytes() + b" " * 8
-    folded = np.frombuffer(spaced.translate(fold), np.uint8)
+    folded = np.frombuffer(spaced.translate(folding_table(separators)), np.uint8)
     starts, ends = map(np.ascontiguousarray, true_runs(folded != _SPACE))
     text_starts = offsets + np.arange(len(offsets))
     return Words(folded, starts, ends, np.searchsorted(starts, text_starts), text_starts[:-1])

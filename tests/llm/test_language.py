@@ -49,8 +49,8 @@ def model(spark, ranks_path):
     rng = random.Random(6)
     langs = list(ALPHABETS) * 30
     rows = [(n, lang, prose(rng, 40, ALPHABETS[lang])) for n, lang in enumerate(langs)]
-    rows += [rows[0], (None, "dd", "text"), (100, None, "text"), (101, "ee", None), (102, "ff", "1")]
-    corpus = with_clashing_columns(frame(spark, rows, LABELLED), "word", "count", "_draw")
+    rows += [rows[0], (None, "dd", "a"), (100, None, "a"), (101, "ee", None), (102, "ff", "1")]
+    corpus = with_clashing_columns(frame(spark, rows, LABELLED), "word", "count", "rank")
     return train_language_model(corpus, ranks_path, max_documents_per_language=20)
 
 
