@@ -10,7 +10,6 @@ import pytest
 from tokenizers import Tokenizer
 
 from chatterlens.llm.token_files import (
-    DocumentTokenizer,
     TokenShard,
     bits_per_id,
     pack_blocks,
@@ -19,6 +18,7 @@ from chatterlens.llm.token_files import (
     unpack_groups,
     write_token_files,
 )
+from chatterlens.llm.tokenizing import DocumentTokenizer
 from chatterlens.llm.vocabularies import WORD_TOKENIZER, tokenizer_file
 from tests.llm.samples import AWKWARD_TEXTS, documents, frame, prose, with_clashing_columns
 
@@ -53,7 +53,8 @@ def test_an_id_that_does_not_fit_is_refused(ids):
 def test_documents_get_the_ids_of_the_library(spark, name, splits_words):
     rng = random.Random(9)
     noise = ["".join(rng.choices("aB's1 .,\n ́é<|>", k=30)) for _ in range(300)]
-    texts = [*AWKWARD_TEXTS, *noise, prose(rng, 30_000)]
+    latin = "".join(map(chr, range(0x41, 0x250)))
+    texts = [*AWKWARD_TEXTS, *noise, prose(rng, 30_000, latin)]
     tokenizer = DocumentTokenizer(tokenizer_file(name), 1, splits_words)
     actual = [row[0] for row in documents(spark, texts).select(tokenizer("text")).collect()]
     encode = Tokenizer.from_file(tokenizer_file(name)).encode
