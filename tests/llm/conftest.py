@@ -4,9 +4,16 @@ from __future__ import annotations
 
 import pytest
 
+from chatterlens.llm import linking
 from chatterlens.llm.vocabularies import MULTILINGUAL_RANKS, tokenizer_file
 
 
 @pytest.fixture(scope="session")
 def ranks_path():
     return tokenizer_file(MULTILINGUAL_RANKS)
+
+
+@pytest.fixture
+def tiny_tiles(monkeypatch):
+    """Cut even small buckets into several tiles, as the buckets of a huge corpus are."""
+    monkeypatch.setattr(linking, "TILE_SIDE", 7)
