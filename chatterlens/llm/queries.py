@@ -19,7 +19,13 @@ from chatterlens.llm.byte_pairs import bpe_decode, bpe_encode
 from chatterlens.llm.corpus import is_held_out, read_corpus_table, read_documents
 from chatterlens.llm.decontamination import find_contamination
 from chatterlens.llm.language import train_language_model
-from chatterlens.llm.token_files import DocumentTokenizer, read_token_files, write_token_files
+from chatterlens.llm.lines import deduplicate_lines
+from chatterlens.llm.near_duplicates import near_duplicate_components
+from chatterlens.llm.neighbours import top_inner_products
+from chatterlens.llm.repeats import remove_repeats
+from chatterlens.llm.token_files import read_token_files, write_token_files
+from chatterlens.llm.tokenizing import DocumentTokenizer
+from chatterlens.llm.toxicity import train_toxicity_model
 from chatterlens.llm.vocabularies import MULTILINGUAL_RANKS, WORD_TOKENIZER, tokenizer_file
 from chatterlens.sources.scratch import scratch_path
 
@@ -59,6 +65,36 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all, in steps of 1/256."""
+    steps = "x -> if(abs(x) < double('infinity'), floor(256 * double(x)), NULL)"
+    table = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = table.selectExpr("vec_id", f"transform(embedding, {steps}) AS embedding")
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat, or nearly repeat, an earlier line."""
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
+    return deduplicate_lines(documents).select("doc_id", "lines.*", "text")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, when those that share 85% of their five-word shingles are linked."""
+    return near_duplicate_components(read_documents(spark, data_dir), threshold=0.85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is removed from each document, and what is left, when no 400 bytes may occur twice."""
+    return remove_repeats(read_documents(spark, data_dir), length=400).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's BPE ids, and of the bytes that they decode to."""
     ranks = tokenizer_file(MULTILINGUAL_RANKS)
@@ -73,6 +109,16 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned from those that are not held out."""
+    documents = read_documents(spark, data_dir)
+    labels = read_corpus_table(spark, data_dir, "labels")
+    model = train_toxicity_model(documents.where(~is_held_out()), labels.where(~is_held_out()))
+    score = model.score("text").alias("score")
+    scored = documents.select("doc_id", is_held_out().alias("held_out"), score)
+    return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))
+
+
 def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum, read back from the token files written of all."""
     tokenizer = DocumentTokenizer(tokenizer_file(WORD_TOKENIZER), end_id=1)
