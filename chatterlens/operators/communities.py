@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chatterlens.functions.columns import exprs
 from chatterlens.functions.moments import wide
 from chatterlens.operators.graphs import both_directions
-from chatterlens.operators.joins import lookup
+from chatterlens.operators.joins import even_lookup, lookup
 from chatterlens.sources.scratch import LoopState, materialize
 
 
@@ -57,7 +57,8 @@ def find_communities(edges: DataFrame, min_gain: float = 1e-3) -> DataFrame:
     history, reached = [], _modularity(links.rows, ends)
     while True:
         proposals = materialize(_propose_merges(links.rows, ends))
-        merges = lookup(proposals, proposals.selectExpr("node AS target"), "target", "left_anti")
+        moving = proposals.selectExpr("node AS target")
+        merges = materialize(lookup(proposals, moving, "target", "left_anti"))
         contracted = _moved(_moved(links.rows, "node", merges), "other", merges)
         links.advance(contracted.groupBy("node", "other").agg(F.expr("sum(weight) AS weight")))
         gain = _modularity(links.rows, ends) - reached
@@ -68,10 +69,12 @@ def find_communities(edges: DataFrame, min_gain: float = 1e-3) -> DataFrame:
         if gain <= min_gain:
             break
 
-    members = degrees.selectExpr("*", "node AS label")
-    for merges in history:
-        members = _moved(members, "label", merges)
-    members = materialize(members)
+    # The merges are composed from the last and fewest to the first, and the nodes joined once.
+    moves = history.pop() if history else merges.limit(0)
+    for merges in reversed(history):
+        moves = materialize(_moved(merges, "target", moves).unionByName(moves))
+    moved = even_lookup(degrees, moves, "node", "left")
+    members = materialize(moved.selectExpr("node", "degree", "nvl(target, node) AS label"))
     names = members.groupBy("label").agg(
         *exprs("min(node) AS community", "count(*) AS community_size")
     )

@@ -21,6 +21,8 @@ from chatterlens.sources.sizes import fits_broadcast
 
 # Further hops through a table that is already broadcast cost no further stage.
 _HOPS_PER_BROADCAST = 7
+_HOPS_PER_SHUFFLED_STEP = 4
+_TABLES_PER_FOLD = 16
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -140,17 +142,30 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
 def hop_distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """The fewest ``hops`` to each ``node`` that a ``search`` reaches from its starting nodes.
 
-    All searches advance together, breadth first. Edges have no direction, so a neighbour of the
-    frontier is new unless it is in one of the last two levels.
+    All searches advance together, breadth first, by several hops between one stored table and the
+    next. Edges have no direction, so only the last two levels need to be carried on.
     """
-    neighbours = materialize(both_directions(edges.select("node", "other")))
-    levels = [materialize(starts.select("search", "node").distinct())]
-    with KeyedRows(neighbours, "node") as outgoing:
-        while not levels[-1].isEmpty():
-            reached = outgoing.join(levels[-1]).selectExpr("search", "other AS node").distinct()
-            fresh = shuffle_join(reached, union_all(levels[-2:]), ["search", "node"], "left_anti")
-            levels.append(materialize(fresh))
-    return union_numbered(levels, "hops")
+    # A step of length 0 from each node to itself carries the nodes already reached through a hop.
+    loops = "stack(2, other, 1, node, 0) AS (other, step)"
+    steps = materialize(both_directions(edges).selectExpr("node", loops).distinct())
+    recent = materialize(starts.selectExpr("search", "node", "0 AS hops").distinct())
+    finished, small, reached = [recent], fits_broadcast(steps), 0
+    stride = _HOPS_PER_BROADCAST if small else _HOPS_PER_SHUFFLED_STEP
+    with KeyedRows(steps, "node") as outgoing:
+        while not recent.where(f"hops = {reached}").isEmpty():
+            # A search through a small graph fits in one task, where its hops need no shuffle.
+            known = recent.repartition("search") if small else recent
+            for hop in range(reached, reached + stride):
+                ways = lookup(known, steps, "node") if small else outgoing.salted_join(known)
+                taken = ways.where(f"step = 0 OR hops = {hop}").groupBy("search", "other")
+                known = taken.agg(F.expr("min(hops + step)")).toDF("search", "node", "hops")
+            stored = materialize(known)
+            finished.append(stored.where(f"hops > {reached}"))
+            if len(finished) == _TABLES_PER_FOLD:
+                finished = [materialize(union_all(finished))]
+            reached += stride
+            recent = stored.where(f"hops >= {reached - 1}")
+    return union_all(finished)
 
 
 def _echoes(edges: DataFrame, nodes: DataFrame, steps: int) -> DataFrame:

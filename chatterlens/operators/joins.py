@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -14,11 +15,18 @@ from chatterlens.sources.scratch import materialize
 from chatterlens.sources.sizes import fits_broadcast
 
 ROWS_PER_SALT = 10_000
-STREAM_SALTS = 32
+# A stream's keys cannot be counted, so each gets enough salts to be a third of the rows.
+MIN_STREAM_SALTS = 32
 # A key beyond these holds under 1 / MAX_HOT_KEYS of the rows, and is joined without salt.
 MAX_HOT_KEYS = 100_000
 
 _SALTS_PER_PARTITION = 32
+_COSTLY_STEP = re.compile(r"(?m)^[ :+-]*(Join|Aggregate|Window|\w*(Arrow|Pandas|Python))|from_json")
+
+
+def _is_costly(rows: DataFrame) -> bool:
+    """Whether computing the rows takes a shuffle, Python or JSON parsing."""
+    return bool(_COSTLY_STEP.search(rows._jdf.queryExecution().optimizedPlan().toString()))
 
 
 class KeyedRows:
@@ -30,6 +38,7 @@ class KeyedRows:
     def __init__(self, rows: DataFrame, key: str) -> None:
         self._rows = rows
         self._key = key
+        self._stream_salts = max(MIN_STREAM_SALTS, shuffle_partitions(rows.sparkSession) // 3)
         self._reused = False
         self._cached: DataFrame | None = None
 
@@ -45,21 +54,31 @@ class KeyedRows:
         """An inner, left, semi or anti join with a stored or materialized table."""
         if fits_broadcast(table):
             return self._rows.join(F.broadcast(table), self._key, how)
+        return self.salted_join(table, how)
+
+    def salted_join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        """The same join by a shuffle, which needs no measured table."""
         every_salt = F.expr("explode(sequence(0, _salts - 1))")
         copies = self._with_salt(table, every_salt).hint("merge")
         return self._salted.join(copies, [self._key, "_salt"], how).drop("_salt")
 
+    @cached_property
+    def _settled(self) -> DataFrame:
+        """The rows, stored if they are costly, since salting reads them twice."""
+        stays = self._rows.isStreaming or not _is_costly(self._rows)
+        return self._rows if stays else materialize(self._rows)
+
     @cached_property
     def _hot_keys(self) -> DataFrame:
         """The hashes of the heaviest keys, with the number of ``_salts`` that each needs."""
         most = _SALTS_PER_PARTITION * shuffle_partitions(self._rows.sparkSession)
         salts = F.expr(f"least(count(*) div {ROWS_PER_SALT} + 1, {most}) AS _salts")
-        keys = self._rows.groupBy(F.xxhash64(self._key).alias("_hash")).agg(salts)
+        keys = self._settled.groupBy(F.xxhash64(self._key).alias("_hash")).agg(salts)
         return materialize(keys.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
 
     def _with_salt(self, side: DataFrame, salt: Column) -> DataFrame:
         if self._rows.isStreaming:
-            counted = side.withColumn("_salts", F.lit(STREAM_SALTS))
+            counted = side.withColumn("_salts", F.lit(self._stream_salts))
         else:
             hashed = side.withColumn("_hash", F.xxhash64(self._key))
             counted = hashed.join(F.broadcast(self._hot_keys), "_hash", "left").fillna(1, "_salts")
@@ -68,7 +87,7 @@ class KeyedRows:
     @cached_property
     def _salted(self) -> DataFrame:
         scatter = F.hash(F.spark_partition_id(), *self._rows.columns)
-        salted = self._with_salt(self._rows, F.pmod(scatter, "_salts"))
+        salted = self._with_salt(self._settled, F.pmod(scatter, "_salts"))
         if not self._reused:
             return salted
         keys = [self._key, "_salt"]
@@ -84,7 +103,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     files are measured. A small one is broadcast. Otherwise the heaviest keys of ``rows`` are
     counted out and salted in proportion to their size, and their table rows are copied to match.
     The salt is a hash of the row and its partition: it parts even equal rows, yet is the same when
-    a task is retried.
+    a task is retried. Costly rows are stored before that, so chained lookups do each step once.
     """
     return KeyedRows(rows, key).join(table, how)
 

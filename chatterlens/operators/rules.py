@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chatterlens.functions.columns import ColumnOrName, exprs, is_one_of
 from chatterlens.functions.text import clean_words
-from chatterlens.operators.joins import lookup
+from chatterlens.operators.joins import even_lookup, lookup
 from chatterlens.operators.posts import one_row_per_post, with_computed
 from chatterlens.sources.scratch import materialize
 from chatterlens.sources.stopwords import MAX_INLINE_WORDS, TRACKED_KEYWORD
@@ -96,7 +96,7 @@ def rule_accuracy(posts: DataFrame, labels: DataFrame, rules: DataFrame) -> Data
     A post counts once, with its least text. A share whose denominator is 0 is null.
     """
     verdicts = labels.select("id_str", "relevant").dropna()
-    labelled = materialize(lookup(one_row_per_post(posts, "text"), verdicts, "id_str"))
+    labelled = materialize(even_lookup(one_row_per_post(posts, "text"), verdicts, "id_str"))
     # One row without a verdict for each rule keeps the rules that match nothing.
     matches = match_rules(labelled, rules).unionByName(rules, allowMissingColumns=True)
     counts = matches.groupBy("rule_id").agg(

@@ -27,7 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="chatterlens-"))
+    local = OwnFolder(spark, f"file://{tempfile.gettempdir()}", "chatterlens")
+    local.remove_at_exit()
+    context.setCheckpointDir(local.path)
     return context.getCheckpointDir()
 
 

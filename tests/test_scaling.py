@@ -9,6 +9,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from chatterlens.operators.graphs import hop_distances
 from chatterlens.operators.hashtags import cooccurring_tags
 from chatterlens.operators.joins import KeyedRows, lookup
 from chatterlens.operators.ordering import (
@@ -153,3 +154,26 @@ def test_exact_percentiles(spark):
         (n, n, sum(values) / n, values[0], values[(n - 1) // 2], values[(9 * n - 1) // 10])
         for n, values in groups.items()
     ]
+
+
+def test_chained_lookups_compute_their_input_once(spark, large_table_joins):
+    seen, names = spark.sparkContext.accumulator(0), materialize(spark.range(50).toDF("key"))
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(100).toDF("key").mapInArrow(counting, "key bigint")
+    for _ in range(5):
+        rows = lookup(rows, names, "key")
+    assert (rows.count(), seen.value) == (50, 100)
+
+
+def test_a_long_search_takes_many_hops_in_each_job(spark):
+    chain = spark.range(30).selectExpr("id AS node", "id + 1 AS other")
+    spark.sparkContext.setJobGroup("search", "30 hops")
+    found = hop_distances(spark.sql("SELECT 1 AS search, 0L AS node"), chain)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted_rows(found) == [(1, node, node) for node in range(31)]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("search")) < 35
