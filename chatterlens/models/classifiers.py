@@ -1,25 +1,23 @@
-"""Classifiers trained with Spark ML. Their size is fixed, and scoring needs no shuffle."""
+"""Classifiers of posts: relevance, tone and the chance of a repost."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions.clock import DAY_MS, HOUR_MS
-from chatterlens.operators.joins import lookup, shuffle_join
+from chatterlens.functions.columns import exprs
+from chatterlens.operators.joins import even_lookup, lookup, shuffle_join
 from chatterlens.operators.posts import REPOSTED_ID, drop_null_text, one_row_per_post, timed
 from chatterlens.operators.tokens import tokenize
 from chatterlens.sources.scratch import materialize
 from chatterlens.sources.stopwords import StopWords
 
 SENTIMENTS = "array('negative', 'neutral', 'positive')"
-MAX_FEATURES = 2**18
+MAX_HASH_BITS = 20
 
 _PROFILE_COUNTS = ("followers_count", "friends_count", "listed_count", "statuses_count")
 _TIME_OF_DAY = f"2 * pi() * (millis % {DAY_MS}) / {DAY_MS}"
@@ -47,39 +45,37 @@ def _one_blank_per_class(like: DataFrame, classes: int, blank: str) -> DataFrame
     return every_class.selectExpr(blank, "double(id) AS label")
 
 
-def _classify_texts(
-    posts: DataFrame,
-    labels: DataFrame,
-    stopwords: StopWords,
-    label: str,
-    classes: int,
-    estimator: Callable[[DataFrame], Estimator],
+def _labelled_documents(
+    posts: DataFrame, labels: DataFrame, stopwords: StopWords, label: str
 ) -> DataFrame:
-    """``id_str``, ``in_training`` and the ``chances`` of each class, for each post with a text.
+    """Store ``id_str``, distinct ``tokens`` and ``label`` or null, for each post with a text.
 
     ``label`` is SQL over the labels that gives a class from 0. Held-out labels are never read.
     """
     known = labels.where("NOT held_out").selectExpr("id_str", f"double({label}) AS label")
-    tokenized = tokenize(one_row_per_post(drop_null_text(posts), "text"), stopwords).drop("text")
-    documents = materialize(lookup(tokenized, known.where("label >= 0"), "id_str", "left"))
-    examples = documents.where("label IS NOT NULL").select("tokens", "label")
-    examples = materialize(examples.union(_one_blank_per_class(posts, classes, "array('')")))
-    features = CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=MAX_FEATURES, minDF=2, binary=True
-    ).fit(examples)
-    model = estimator(examples).fit(features.transform(examples))
-    return model.transform(features.transform(documents)).select(
-        "id_str",
-        F.expr("label IS NOT NULL AS in_training"),
-        vector_to_array("probability").alias("chances"),
-    )
+    tokenized = tokenize(one_row_per_post(drop_null_text(posts), "text"), stopwords)
+    documents = tokenized.selectExpr("id_str", "array_distinct(tokens) AS tokens")
+    return materialize(even_lookup(documents, known.where("label >= 0"), "id_str", "left"))
 
 
 def score_relevance(posts: DataFrame, labels: DataFrame, stopwords: StopWords) -> DataFrame:
-    """The chance that each post means the monitored subject, by naive Bayes over its tokens."""
-    scored = _classify_texts(posts, labels, stopwords, "relevant", 2, lambda _: NaiveBayes())
-    return scored.selectExpr(
-        "id_str", "in_training", "chances[1] AS score", "chances[1] >= 0.5 AS predicted"
+    """The chance that each post means the monitored subject, by naive Bayes over its tokens.
+
+    The model is a table with a weight for every word of the labelled posts, however many.
+    """
+    documents = _labelled_documents(posts, labels, stopwords, "relevant")
+    words = documents.selectExpr("id_str", "label", "explode_outer(tokens) AS word")
+    tallies = exprs("count_if(label = 1) + 1 AS yes", "count_if(label = 0) + 1 AS no")
+    counts = materialize(words.dropna().groupBy("word").agg(*tallies))
+    prior = documents.agg(*tallies).selectExpr("ln(yes / no)").first()[0]
+    balance = counts.selectExpr("nvl(ln(sum(yes) / sum(no)), 0)").first()[0]
+    # Decimals add up exactly in any order, so equal wordings get equal scores.
+    weight = f"CAST(ln(yes / no) - {balance}D AS DECIMAL(8, 6)) AS weight"
+    weights = counts.selectExpr("word", weight)
+    scored = lookup(words, weights, "word", "left").groupBy("id_str", "label")
+    score = f"1 / (1 + exp(-({prior}D + nvl(sum(weight), 0)))) AS score"
+    return scored.agg(F.expr(score)).selectExpr(
+        "id_str", "label IS NOT NULL AS in_training", "score", "score >= 0.5 AS predicted"
     )
 
 
@@ -87,14 +83,18 @@ def score_sentiment(posts: DataFrame, labels: DataFrame, stopwords: StopWords) -
     """The likeliest tone of each post and its chance.
 
     Few words carry tone, and logistic regression ignores the rest better than naive Bayes does.
+    Every token counts: they are hashed, into several times as many features as there are words.
     """
-    scored = _classify_texts(
-        posts,
-        labels,
-        stopwords,
-        f"array_position({SENTIMENTS}, sentiment) - 1",
-        3,
-        lambda examples: _ridge_regression(examples, standardization=False),
+    label = f"array_position({SENTIMENTS}, sentiment) - 1"
+    documents = _labelled_documents(posts, labels, stopwords, label)
+    examples = documents.where("label IS NOT NULL").select("tokens", "label")
+    examples = materialize(examples.union(_one_blank_per_class(posts, 3, "array('')")))
+    words = examples.selectExpr("explode(tokens)").selectExpr("approx_count_distinct(col)").first()
+    size = 2 ** min(words[0].bit_length() + 2, MAX_HASH_BITS)
+    features = HashingTF(inputCol="tokens", outputCol="features", numFeatures=size, binary=True)
+    model = _ridge_regression(examples, standardization=False).fit(features.transform(examples))
+    scored = model.transform(features.transform(documents)).withColumns(
+        {"in_training": F.expr("label IS NOT NULL"), "chances": vector_to_array("probability")}
     )
     best = "int(array_position(chances, array_max(chances)))"
     return scored.selectExpr(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions.clock import HOUR_MS
-from chatterlens.functions.columns import exprs
 from chatterlens.operators.joins import shuffle_join
 from chatterlens.operators.posts import timed
 from chatterlens.operators.rules import match_rules
@@ -16,38 +15,17 @@ from chatterlens.sources.scratch import materialize
 def forecast_day(volumes: DataFrame, first_hour: int, start_hour: int) -> DataFrame:
     """Forecast the 24 hours from ``start_hour``, given ``rule_id``, ``hour`` and ``count``.
 
-    Only hours from ``first_hour`` up to ``start_hour`` are learned from. A rule's own mean for an
-    hour of the day is noisy, so it is shrunk towards the rule's level times the daily rhythm of
-    all rules together. The shrinkage is empirical Bayes: the share of the rule's departure from
-    that rhythm which its day-to-day noise explains.
+    Only hours from ``first_hour`` up to ``start_hour`` are learned from. The forecast is the rule's
+    own mean for that hour of the day, so no rule is drawn towards the rhythm of the others.
     """
     # Each past hour is filed under the forecast hour with the same time of day.
     past = volumes.where(f"hour < {start_hour}").selectExpr(
-        "rule_id", f"{start_hour} + pmod(hour - {start_hour}, 24) AS hour", "double(count) AS count"
+        "rule_id", f"{start_hour} + pmod(hour - {start_hour}, 24) AS hour", "count"
     )
     hours = f"explode(sequence(bigint({start_hour}), {start_hour + 23})) AS hour"
-    zeros = past.select("rule_id").distinct().selectExpr("rule_id", hours, "0D AS count")
-    means = materialize(
-        past.unionByName(zeros)
-        .groupBy("rule_id", "hour")
-        .agg(*exprs("sum(count) AS total", "sum(count * count) AS squares"))
-        .selectExpr("*", f"greatest((hour - {first_hour}) div 24, 1) AS days")
-        .selectExpr(
-            "rule_id",
-            "hour",
-            "total / days AS mean",
-            "nvl(try_divide(squares - total * total / days, days * (days - 1)), 0) AS noise",
-        )
-    )
-    rhythm_of_24_hours = means.groupBy("hour").agg(F.expr("sum(mean) AS overall"))
-    of_rule = "OVER (PARTITION BY rule_id)"
-    explained = f"try_divide(sum(noise) {of_rule}, sum(pow(mean - typical, 2)) {of_rule})"
-    return (
-        means.join(F.broadcast(rhythm_of_24_hours), "hour")
-        .selectExpr("*", f"overall * sum(mean) {of_rule} / sum(overall) {of_rule} AS typical")
-        .selectExpr("*", f"greatest(least({explained}, 1), 0) AS shrinkage")
-        .selectExpr("rule_id", "hour", "shrinkage * typical + (1 - shrinkage) * mean AS forecast")
-    )
+    zeros = past.select("rule_id").distinct().selectExpr("rule_id", hours, "0L AS count")
+    mean = f"sum(count) / greatest((hour - {first_hour}) div 24, 1) AS forecast"
+    return past.unionByName(zeros).groupBy("rule_id", "hour").agg(F.expr(mean))
 
 
 def backtest_last_day(posts: DataFrame, rules: DataFrame) -> DataFrame:

@@ -2,123 +2,114 @@
 
 A short post has one topic, and most of its words are everyday words that tell nothing about it.
 The model is therefore a mixture of unigrams over a shared background (Zhai, Velivelli and Yu,
-2004), fitted by expectation-maximisation. Each pass scores the posts where they lie and shuffles
-only their expected word counts.
+2004), fitted by expectation-maximisation. It is a table with a row for every word, which each pass
+joins to the words of the posts, so the vocabulary need not fit on any one machine.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.functions.columns import constant
+from chatterlens.functions.columns import exprs
+from chatterlens.operators.joins import KeyedRows, lookup
+from chatterlens.operators.ordering import top_rows
 from chatterlens.operators.posts import drop_null_text, one_row_per_post
 from chatterlens.operators.tokens import plain_words
-from chatterlens.sources.scratch import materialize
+from chatterlens.sources.scratch import materialize, materialize_numbered
 from chatterlens.sources.stopwords import StopWords
 
 BACKGROUND_SHARE = 0.7
+TOPIC_WORDS = 8
 
 
 class TopicModel(NamedTuple):
-    """For each word and topic, how much the word raises the topic's log-odds; and the priors."""
-
-    vocabulary: pa.Array
-    evidence: np.ndarray
-    log_priors: np.ndarray
-
-    def scorer(self) -> Callable[[pa.ListArray], tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """A function from token lists to their known (post, word) indexes and topic chances."""
-        vocabulary, evidence, log_priors = self
-
-        def score(tokens: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            found = pc.index_in(tokens.flatten(), vocabulary)
-            posts = pc.list_parent_indices(tokens).filter(found.is_valid()).to_numpy()
-            words = found.drop_null().to_numpy()
-            sums = [np.bincount(posts, topic[words], len(tokens)) for topic in evidence.T]
-            log_odds = np.column_stack(sums) + log_priors
-            odds = np.exp(log_odds - log_odds.max(axis=1, keepdims=True))
-            return posts, words, odds / odds.sum(axis=1, keepdims=True)
-
-        return score
-
-
-def _expected_counts(wordings: DataFrame, model: TopicModel) -> np.ndarray:
-    """How many posts of each topic hold each word, if the model is right."""
-    score, (size, topics) = model.scorer(), model.evidence.shape
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((topics, size))
-        for batch in batches:
-            posts, words, chances = score(batch["tokens"])
-            counts += [np.bincount(words, topic[posts], size) for topic in chances.T]
-        columns = {f"topic{topic}": counts[topic] for topic in range(topics)}
-        yield pa.record_batch({"word": np.arange(size), **columns})
-
-    names = [f"topic{topic}" for topic in range(topics)]
-    schema = ", ".join(["word bigint", *(f"{name} double" for name in names)])
-    totals = wordings.mapInArrow(count, schema).groupBy("word").sum(*names)
-    return np.column_stack(totals.toArrow().sort_by("word").columns[1:])
-
-
-def fit_topics(
-    wordings: DataFrame, vocabulary: list[str], topics: int, passes: int, seed: int
-) -> tuple[TopicModel, list[str]]:
-    """A model of the distinct ``tokens`` of posts, and eight telling words for each topic."""
-    start = np.random.default_rng(seed).normal(size=(len(vocabulary), topics))
-    model = TopicModel(pa.array(vocabulary), start, np.zeros(topics))
-    for _ in range(passes):
-        counts = _expected_counts(wordings, model) + 1e-9
-        shares = counts.sum(axis=0) / counts.sum()
-        lift = counts / counts.sum(axis=1, keepdims=True) / shares
-        evidence = np.log(BACKGROUND_SHARE + (1 - BACKGROUND_SHARE) * lift)
-        model = model._replace(evidence=evidence, log_priors=np.log(shares))
-    telling = np.argsort(-counts * np.log(lift), axis=0)[:8]
-    return model, [" ".join(vocabulary[word] for word in topic) for topic in telling.T]
+    """Each topic's share of all words, and a stored table of ``counts``.
+
+    That has each ``word``, the number of ``texts`` that hold it, and how many of those are expected
+    to be of each topic: ``n0``, ``n1`` and so on.
+    """
+
+    shares: list[float]
+    counts: DataFrame
+
+    def lift(self, topic: int) -> str:
+        """SQL for how much more a word is used in the topic than overall."""
+        return f"(n{topic} / texts / {self.shares[topic]}D)"
+
+    def evidence(self, min_texts: int = 1) -> DataFrame:
+        """How much each ``word`` raises the log-odds of each topic: ``e0``, ``e1`` and so on."""
+        logs = (
+            f"ln({BACKGROUND_SHARE}D + {1 - BACKGROUND_SHARE}D * {self.lift(topic)}) AS e{topic}"
+            for topic in range(len(self.shares))
+        )
+        return self.counts.where(f"texts >= {min_texts}").selectExpr("word", *logs)
+
+
+def _chances(words: DataFrame, shares: list[float], key: str, *aggregates: str) -> DataFrame:
+    """For each ``key``, the chances ``p0``, ``p1`` and so on, from the evidence of its words."""
+    topics = range(len(shares))
+    sums = (f"nvl(sum(e{t}), 0) + {math.log(shares[t])}D AS s{t}" for t in topics)
+    summed = words.groupBy(key).agg(*exprs(*sums, *aggregates))
+    peak = f"greatest(s0, {', '.join(f's{t}' for t in topics)}) AS peak"
+    odds = (f"exp(s{t} - peak) AS odds{t}" for t in topics)
+    total = f"{' + '.join(f'odds{t}' for t in topics)} AS total"
+    scaled = summed.selectExpr("*", peak).selectExpr("*", *odds).selectExpr("*", total)
+    return scaled.selectExpr("*", *(f"odds{t} / total AS p{t}" for t in topics))
+
+
+def fit_topics(wordings: DataFrame, topics: int, min_texts: int, passes: int) -> TopicModel:
+    """A model of the distinct ``tokens`` of stored wordings, each with its ``row_id``.
+
+    A word in fewer than ``min_texts`` wordings would only confirm their random start. It follows
+    their topics while the model is fitted, and speaks for them afterwards like any other.
+    """
+    words = wordings.selectExpr("row_id", "explode(tokens) AS word")
+    noise = (f"xxhash64(word, {t}) / {2**62}D AS e{t}" for t in range(topics))
+    weighed, shares = words.selectExpr("*", *noise), [1 / topics] * topics
+    expected = exprs("count(*) AS texts", *(f"sum(p{t}) AS n{t}" for t in range(topics)))
+    with KeyedRows(words, "word") as by_word:
+        for _ in range(passes):
+            judged = _chances(weighed, shares, "row_id", "collect_list(word) AS words")
+            uses = judged.withColumn("word", F.explode("words"))
+            counts = materialize(uses.groupBy("word").agg(*expected))
+            sizes = counts.selectExpr(*(f"nvl(sum(n{t}), 0) + 1E-9" for t in range(topics))).first()
+            shares = [size / sum(sizes) for size in sizes]
+            weighed = by_word.join(TopicModel(shares, counts).evidence(min_texts), "left")
+    return TopicModel(shares, counts)
+
+
+def describe_topics(model: TopicModel) -> DataFrame:
+    """Each ``topic`` from 1 with its most telling ``topic_words``."""
+    telling = ", ".join(f"n{t} * ln({model.lift(t)})" for t in range(len(model.shares)))
+    scored = model.counts.selectExpr("word", f"posexplode(array({telling})) AS (place, telling)")
+    best = top_rows(scored, [F.desc("telling"), "word"], TOPIC_WORDS, per=["place"])
+    listed = "array_join(sort_array(collect_list(struct(rank, word))).word, ' ') AS topic_words"
+    return best.groupBy(F.expr("place + 1 AS topic")).agg(F.expr(listed))
 
 
 def assign_topics(
-    posts: DataFrame,
-    stopwords: StopWords,
-    topics: int = 12,
-    vocabulary_size: int = 50_000,
-    min_texts: int = 3,
-    passes: int = 14,
-    seed: int = 1,
+    posts: DataFrame, stopwords: StopWords, topics: int = 12, min_texts: int = 3, passes: int = 14
 ) -> DataFrame:
     """Each post's likeliest ``topic`` from 1, its chance as ``weight``, and the ``topic_words``.
 
-    The model knows the ``vocabulary_size`` most widespread words, which bounds its size. It learns
-    from every distinct wording once, so a much reposted text does not become a topic. A post with
-    none of its words has nulls.
+    The model learns from every distinct wording once, so a much reposted text does not become a
+    topic. It knows every word; only a post without any has nulls.
     """
     texts = plain_words(one_row_per_post(drop_null_text(posts), "text"), stopwords)
     documents = materialize(texts.selectExpr("id_str", "array_distinct(tokens) AS tokens"))
-    wordings = materialize(documents.select("tokens").distinct())
-    spread = wordings.selectExpr("explode(tokens) AS word").groupBy("word").count()
-    widest = spread.where(f"count >= {min_texts}").orderBy(F.desc("count"), "word")
-    vocabulary = [row.word for row in widest.take(vocabulary_size)]
-    if not vocabulary:
-        nothing = ("int(NULL) AS topic", "double(NULL) AS weight", "string(NULL) AS topic_words")
-        return documents.selectExpr("id_str", *nothing)
-
-    model, descriptions = fit_topics(wordings, vocabulary, topics, passes, seed)
-    score = model.scorer()
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            with_words, _, chances = score(batch["tokens"])
-            unknown = np.bincount(with_words, minlength=len(batch)) == 0
-            topic = pa.array(chances.argmax(axis=1) + 1, pa.int32(), mask=unknown)
-            weight = pa.array(chances.max(axis=1), mask=unknown)
-            yield pa.record_batch({"id_str": batch["id_str"], "topic": topic, "weight": weight})
-
-    assigned = documents.mapInArrow(assign, "id_str string, topic int, weight double")
-    described = F.element_at(constant(descriptions, "array<string>"), F.col("topic"))
-    return assigned.withColumn("topic_words", described)
+    wordings = materialize_numbered(documents.select("tokens").distinct())
+    model = fit_topics(wordings, topics, min_texts, passes)
+
+    words = documents.selectExpr("id_str", "explode(tokens) AS word")
+    judged = _chances(lookup(words, model.evidence(), "word"), model.shares, "id_str")
+    rivals = ", ".join(f"struct(p{t} AS weight, {t + 1} AS topic)" for t in range(topics))
+    assigned = judged.selectExpr("id_str", f"inline(array(array_max(array({rivals}))))")
+    # There is one row to broadcast for each topic.
+    described = assigned.join(F.broadcast(describe_topics(model)), "topic")
+    wordless = documents.where("size(tokens) = 0").select("id_str")
+    ordered = described.select("id_str", "topic", "weight", "topic_words")
+    return ordered.unionByName(wordless, allowMissingColumns=True)

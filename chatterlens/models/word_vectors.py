@@ -7,7 +7,8 @@ The matrix and the vectors stay in tables, so the vocabulary need not fit on any
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,21 +23,22 @@ from chatterlens.operators.tokens import pair_occurrences, plain_words
 from chatterlens.sources.scratch import materialize
 from chatterlens.sources.stopwords import StopWords
 
-MAX_CELLS = 8192
 SHARD_WORDS = 2000
+MIN_CELL_WORDS = 500
+TRIAL_WORDS = 500
 
 
-def association_matrix(posts: DataFrame, stopwords: StopWords, min_neighbours: int) -> DataFrame:
+def association_matrix(posts: DataFrame, stopwords: StopWords) -> DataFrame:
     """The ``ppmi`` of each ``node`` and ``other``, counting every distinct wording once.
 
-    A word takes part if it has ``min_neighbours`` neighbours over all its occurrences.
+    Every word that ever stands near another has a row, since it favours at least one of them.
     """
     wordings = plain_words(posts.select("text"), stopwords).select("tokens").distinct()
     ends = ("least(first_word, second_word) AS node", "greatest(first_word, second_word) AS other")
     pairs = pair_occurrences(wordings).where("first_word <> second_word")
     together = materialize(pairs.groupBy(*exprs(*ends)).count())
     totals = both_directions(together).groupBy("node").agg(F.expr("sum(count) AS total"))
-    totals = materialize(totals.where(f"total >= {min_neighbours}"))
+    totals = materialize(totals)
     everything = together.selectExpr("2 * nvl(sum(count), 0)").first()[0]
     scored = lookup(lookup(together, totals, "node"), totals.toDF("other", "other_total"), "other")
     ppmi = f"ln(double(count) * {everything} / total / other_total) AS ppmi"
@@ -69,20 +71,16 @@ def _whiten(vectors: DataFrame, dimensions: int, power: float) -> DataFrame:
 
 
 def word_vectors(
-    posts: DataFrame,
-    stopwords: StopWords,
-    dimensions: int = 48,
-    min_neighbours: int = 30,
-    iterations: int = 3,
+    posts: DataFrame, stopwords: StopWords, dimensions: int = 48, iterations: int = 3
 ) -> DataFrame:
-    """Each sufficiently common ``word`` and its ``vector``."""
+    """Each ``word`` that has a neighbour, however rare it is, and its ``vector``."""
 
     def weighted_sums(rows: DataFrame, component: str) -> DataFrame:
         sums = (f"float(sum(ppmi * {component.format(i)}))" for i in range(dimensions))
         vector = F.expr(f"array({', '.join(sums)}) AS vector")
         return materialize(rows.groupBy("node").agg(vector).withColumnRenamed("node", "other"))
 
-    matrix = association_matrix(posts, stopwords, min_neighbours)
+    matrix = association_matrix(posts, stopwords)
     vectors = weighted_sums(matrix, "(bit_get(xxhash64(other, {0} div 64), {0} % 64) - 0.5D)")
     with KeyedRows(matrix, "other") as columns:
         for _ in range(iterations - 1):
@@ -90,32 +88,67 @@ def word_vectors(
     return _whiten(vectors, dimensions, 0.5).toDF("word", "vector")
 
 
-def _place_in_cells(vectors: DataFrame, probes: int) -> DataFrame:
+def _unit(vectors: Iterable[np.ndarray]) -> np.ndarray:
+    block = np.stack(vectors).astype(float)
+    return np.float32(block / np.linalg.norm(block, axis=1, keepdims=True))
+
+
+def _draw(vectors: DataFrame, count: int, seed: int) -> np.ndarray:
+    drawn = vectors.orderBy(F.xxhash64("word", F.lit(seed))).take(count)
+    return _unit([row.vector for row in drawn])
+
+
+def _probes_needed(vectors: DataFrame, pivots: np.ndarray, k: int, recall: float) -> int:
+    """How many cells some trial words must search for ``recall`` of their true nearest words."""
+    trials = _draw(vectors, TRIAL_WORDS, seed=1)
+
+    def best_of_task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        scores, homes = np.empty((len(trials), 0), np.float32), np.empty((len(trials), 0), int)
+        for frame in frames:
+            block = _unit(frame["vector"])
+            own_homes = np.tile((block @ pivots.T).argmax(axis=1), (len(trials), 1))
+            scores, homes = np.hstack([scores, trials @ block.T]), np.hstack([homes, own_homes])
+            best = np.argpartition(-scores, min(k, scores.shape[1] - 1), axis=1)[:, : k + 1]
+            scores, homes = (np.take_along_axis(both, best, axis=1) for both in (scores, homes))
+        trial = np.arange(len(trials)).repeat(scores.shape[1])
+        yield pd.DataFrame({"trial": trial, "score": scores.ravel(), "home": homes.ravel()})
+
+    found = vectors.mapInPandas(best_of_task, "trial int, score float, home int")
+    # A trial word's best match is itself.
+    true = top_rows(found, [F.desc("score")], k + 1, per=["trial"]).where("rank > 1").toArrow()
+    turn_of_cell = np.argsort(np.argsort(-trials @ pivots.T, axis=1), axis=1)
+    turns = turn_of_cell[true["trial"].to_numpy(), true["home"].to_numpy()]
+    return int(np.quantile(np.append(turns, 0), recall, method="higher")) + 1
+
+
+def _place_in_cells(vectors: DataFrame, pivots: np.ndarray, probes: int) -> DataFrame:
     """Unit vectors with the ``cells`` of their nearest pivots, nearest first."""
-    cell_count = min(int(vectors.count() ** 0.5) + 1, MAX_CELLS)
-    chosen = vectors.orderBy(F.xxhash64("word")).take(cell_count)
-    pivots = np.array([row.vector / np.linalg.norm(row.vector) for row in chosen], np.float32)
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for start in range(0, len(frame), SHARD_WORDS):
                 part = frame.iloc[start : start + SHARD_WORDS]
-                block = np.stack(part["vector"])
-                block /= np.linalg.norm(block, axis=1, keepdims=True)
+                block = _unit(part["vector"])
                 nearest = np.argsort(-block @ pivots.T, axis=1)[:, :probes]
                 yield part.assign(vector=list(block), cells=list(np.int32(nearest)))
 
     return vectors.mapInPandas(place, "word string, vector array<float>, cells array<int>")
 
 
-def nearest_words(vectors: DataFrame, k: int = 10, probes: int = 12) -> DataFrame:
+def nearest_words(vectors: DataFrame, k: int = 10, recall: float = 0.95) -> DataFrame:
     """Each ``word``'s ``k`` nearest ``neighbour`` words by cosine ``similarity``, approximately.
 
     The space is divided into cells around pivot words. A word lives in its nearest cell and
-    searches all of its ``probes`` nearest. A crowded cell is searched in shards, by many tasks.
+    searches the nearest few: as many as it takes to reach ``recall`` on a trial against all words.
+    A crowded cell is searched in shards, by many tasks.
     """
     directed = materialize(vectors.where("exists(vector, x -> x <> 0)"))
-    visits = materialize(_place_in_cells(directed, probes)).selectExpr(
+    if not (size := directed.count()):
+        nothing = ("1 AS rank", "word AS neighbour", "0D AS similarity")
+        return directed.selectExpr("word", *nothing)
+    pivots = _draw(directed, size // max(MIN_CELL_WORDS, math.isqrt(size)) + 1, seed=0)
+    probes = _probes_needed(directed, pivots, k, recall)
+    visits = materialize(_place_in_cells(directed, pivots, probes)).selectExpr(
         "word", "vector", "posexplode(cells) AS (probe, cell)"
     )
     shards = visits.groupBy("cell").agg(
@@ -124,7 +157,7 @@ def nearest_words(vectors: DataFrame, k: int = 10, probes: int = 12) -> DataFram
             f"count(*) div {SHARD_WORDS} + 1 AS visitor_shards",
         )
     )
-    # There are at most MAX_CELLS rows to broadcast.
+    # A row for each cell is no more than the square root of the number of words.
     visits = visits.join(F.broadcast(shards), "cell")
 
     def sharded(rows: DataFrame, own: str, opposite: str) -> DataFrame:

@@ -55,5 +55,5 @@ def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten words used most like each common word, to widen rules and merge variants."""
+    """The ten words used most like each word, to widen rules and merge variants."""
     return word_vectors.nearest_words(word_vectors.word_vectors(*read_corpus(spark, data_dir)))

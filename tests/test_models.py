@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chatterlens.functions.clock import HOUR_MS
 from chatterlens.models import classifiers, forecast, segments, themes, word_vectors
+from chatterlens.operators.tokens import plain_words
 from chatterlens.plans import learning
 from chatterlens.plans.common_sql import (
     POSTS,
@@ -145,20 +146,13 @@ def test_forecast_keeps_up_with_the_hourly_mean(spark, data_dir):
     assert sum(abs(row[3] - row[2]) for row in rows) <= 1.1 * plain_error
 
 
-def test_forecast_keeps_a_steady_rhythm_and_smooths_a_noisy_one(spark):
-    rng = np.random.default_rng(1)
-    rhythm = 20 + 15 * np.sin(np.arange(24) / 24 * 2 * np.pi)
-    volumes = {
-        1: rng.poisson(50 * rhythm, (5, 24)),
-        2: rng.poisson(rhythm / 4, (5, 24)),
-        3: np.tile(np.arange(24) % 2 * 9, (5, 1)),
-    }
-    rows = [(r, at, int(n)) for r in volumes for at, n in enumerate(volumes[r].ravel()) if n]
+def test_a_small_rule_keeps_its_own_peak_hour(spark):
+    days = {(1, 3): [900, 1100, 1000], (2, 15): [1, 9, 2]}
+    rows = [(rule, 24 * d + at, n) for (rule, at), own in days.items() for d, n in enumerate(own)]
     history = spark.createDataFrame(rows, "rule_id bigint, hour bigint, count bigint")
-    result = sorted_rows(forecast.forecast_day(history, 0, 120))
-    _, noisy, steady = np.reshape([row[2] for row in result], (3, 24))
-    assert steady == pytest.approx(volumes[3][0])
-    assert abs(noisy - rhythm / 4).sum() < 0.6 * abs(volumes[2].mean(axis=0) - rhythm / 4).sum()
+    result = forecast.forecast_day(history, 0, 72)
+    assert result.count() == 48
+    assert sorted_rows(result.where("forecast > 0")) == [(1, 75, 1000.0), (2, 87, 4.0)]
 
 
 def test_segments_are_ordered_and_tight(spark, data_dir):
@@ -201,6 +195,21 @@ def test_topics_recover_planted_themes(spark):
             assert 0.8 < row.weight <= 1
 
 
+def test_every_post_gets_a_topic_however_large_the_vocabulary(spark):
+    posts = spark.range(60_000).selectExpr("string(id) AS id_str", "'w' || id AS text")
+    assigned = themes.assign_topics(posts, stopwords(spark), topics=2, passes=2)
+    assert assigned.where("topic IS NOT NULL").count() == 60_000
+
+
+def test_relevance_uses_every_labelled_word(spark):
+    words = "array_join(transform(sequence(0, 99), n -> 'w' || id % 3000 || 'x' || n), ' ')"
+    ids = spark.range(6_000).selectExpr("id", "string(id) AS id_str", "id % 2 = 0 AS relevant")
+    posts = ids.selectExpr("id_str", f"IF(id < 3000, {words}, 'w' || id % 3000 || 'x0') AS text")
+    labels = ids.selectExpr("id_str", "relevant", "id >= 3000 AS held_out")
+    scored = classifiers.score_relevance(posts, labels, stopwords(spark)).join(labels, "id_str")
+    assert scored.where("predicted = relevant").count() == 6_000
+
+
 def test_topics_tell_the_senses_of_the_keyword_apart(spark, sample_dir):
     posts = beside_labels(learning.post_topics(spark, sample_dir), sample_dir)
     counts = posts.groupby(["topic", "relevant"]).size().unstack(fill_value=0)
@@ -215,9 +224,13 @@ def test_words_of_one_theme_are_nearest_to_each_other(spark, large_table_joins):
 
 
 def test_nearest_words_against_brute_force(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(word_vectors, "SHARD_WORDS", 60)
+    monkeypatch.setattr(word_vectors, "SHARD_WORDS", 300)
+    monkeypatch.setattr(word_vectors, "MIN_CELL_WORDS", 200)
     vectors = word_vectors.word_vectors(*read_corpus(spark, sample_dir))
     words, matrix = zip(*vectors.collect())
+    plain = plain_words(*read_corpus(spark, sample_dir)).select("tokens").collect()
+    assert set(words) == {word for row in plain if len(set(row.tokens)) > 1 for word in row.tokens}
+    matrix = np.array(matrix)
     unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     cosines = unit @ unit.T - 3 * np.eye(len(words))
     place, tenth_best = {word: i for i, word in enumerate(words)}, np.sort(cosines)[:, -10]
