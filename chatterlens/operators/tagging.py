@@ -1,6 +1,6 @@
 """Tagging posts with the top phrases, and the highlights and reports built on the tags.
 
-``ranked`` is a short list of ``rank`` and ``phrases``, as ``steadiest_pairs`` returns it.
+``ranked`` is a top-k list of ``rank`` and ``phrases``, as ``steadiest_pairs`` returns it.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from chatterlens.schemas import struct_type
 from chatterlens.sources.scratch import materialize, materialize_numbered
 from chatterlens.sources.stopwords import StopWords
 
-MAX_TAG_PHRASES = 1_000
+# A list up to this long is compiled into one test per phrase. A longer one is looped over.
+MAX_UNROLLED_PHRASES = 200
 SHOWN_HIGHLIGHTS = 10
 
 _ENTRY_FIELDS = {
@@ -47,29 +48,24 @@ class PhraseList:
     def __init__(self, ranked: DataFrame) -> None:
         first, second = phrase_needles("phrases")
         listed = ranked.withColumns({"first": first, "second": second}).select(*_ENTRY_FIELDS)
-        self._rows: list[Row] = sorted(listed.take(MAX_TAG_PHRASES + 1))
-        if len(self._rows) > MAX_TAG_PHRASES:
-            raise ValueError(
-                f"substring tagging takes up to {MAX_TAG_PHRASES} phrases; "
-                "tag_with_dictionary takes any number"
-            )
+        self._rows: list[Row] = sorted(listed.collect())
 
     def entries(self) -> Column:
         """The list as an array of structs, best rank first."""
         entries = [row.asDict() for row in self._rows]
         return constant(entries, f"array<{struct_type(_ENTRY_FIELDS)}>")
 
-    def _match_tests(self, folded_text: str) -> list[str]:
-        needles = ((sql_string(row.first), sql_string(row.second)) for row in self._rows)
-        return [contains_in_order(folded_text, first, second) for first, second in needles]
-
-    def matches(self, folded_text: str) -> Column:
-        """For each of the ``entries``, whether the named column matches it."""
-        return F.expr(f"array({', '.join(self._match_tests(folded_text))})").cast("array<boolean>")
+    def matching(self, folded_text: str) -> Column:
+        """The ``entries`` that the named column matches."""
+        test = contains_in_order(folded_text, "entry.first", "entry.second")
+        return F.call_function("filter", self.entries(), F.expr(f"entry -> {test}"))
 
     def best_match(self, folded_text: str) -> Column:
         """The first of the ``entries`` that the named column matches, or null."""
-        tests = self._match_tests(folded_text) or ["false"]
+        if not 0 < len(self._rows) <= MAX_UNROLLED_PHRASES:
+            return F.get(self.matching(folded_text), 0)
+        needles = ((sql_string(row.first), sql_string(row.second)) for row in self._rows)
+        tests = (contains_in_order(folded_text, first, second) for first, second in needles)
         branches = " ".join(f"WHEN {test} THEN {place}" for place, test in enumerate(tests))
         return F.get(self.entries(), F.expr(f"CASE {branches} END"))
 
@@ -155,30 +151,28 @@ def audit_tags(posts: DataFrame, stopwords: StopWords, phrases: PhraseList) -> D
     """
     pairs_from = f"transform(slice(tokens, i + 2, {MAX_DISTANCE}), next -> token || ' ' || next)"
     pairs = f"(token, i) -> IF({phrases.starts_with('token')}, {pairs_from}, array())"
+    held = f"filter(flatten(transform(tokens, {pairs})), pair -> {phrases.holds('pair')})"
     evidence = (
         tokenize(posts.select("text"), stopwords)
         .withColumn("text", fold_text("text"))
-        .select(
-            F.expr(f"flatten(transform(tokens, {pairs})) AS held"),
-            phrases.matches("text").alias("matches"),
-        )
-    )
-    by_phrase = evidence.select("*", F.posexplode(phrases.entries()).alias("place", "entry"))
-    verdicts = by_phrase.selectExpr(
-        "entry.rank",
-        "entry.phrases",
-        "array_contains(held, entry.phrases) AS with_pair",
-        "matches[place] AS matched",
-        "matches[place] AND array_position(matches, true) = place + 1 AS tagged",
+        .select(F.expr(f"{held} AS held"), phrases.matching("text").phrases.alias("matched"))
     )
-    return verdicts.groupBy("rank", "phrases").agg(
+    verdicts = evidence.selectExpr("*", "explode_outer(array_union(held, matched)) AS phrases")
+    # One row without a post for each phrase brings its rank, and keeps those that nothing hits.
+    one_row = posts.sparkSession.range(1, numPartitions=1)
+    listed = one_row.select(F.inline(phrases.entries())).select("rank", "phrases")
+    hits = verdicts.where("phrases IS NOT NULL").unionByName(listed, allowMissingColumns=True)
+    with_pair, matched = "array_contains(held, phrases)", "array_contains(matched, phrases)"
+    counts = hits.groupBy("phrases").agg(
         *exprs(
-            "count_if(with_pair) AS n_with_pair",
-            "count_if(matched) AS n_matched",
-            "count_if(with_pair AND matched) AS n_both",
-            "count_if(tagged) AS n_tagged",
+            "max(rank) AS rank",
+            f"count_if({with_pair}) AS n_with_pair",
+            f"count_if({matched}) AS n_matched",
+            f"count_if({with_pair} AND {matched}) AS n_both",
+            "count_if(get(matched, 0) = phrases) AS n_tagged",
         )
     )
+    return counts.select("rank", "phrases", *counts.columns[2:])
 
 
 def concordance(

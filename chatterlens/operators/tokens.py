@@ -27,10 +27,11 @@ def tokenize(posts: DataFrame, stopwords: StopWords, own_stopwords: str | None =
     apply to their row only.
     """
     split = posts.withColumn("tokens", token_candidates("text"))
-    if stopwords.inline is None:
+    # A stream cannot take a post apart for a join and put it together again without state.
+    if stopwords.inline is None and not posts.isStreaming:
         kept = _remove_by_join(split, stopwords.table())
     else:
-        kept = split.withColumn("tokens", remove_stopwords("tokens", stopwords.inline))
+        kept = split.withColumn("tokens", remove_stopwords("tokens", stopwords.fetch()))
     if own_stopwords:
         unlisted = f"filter(tokens, word -> NOT array_contains({own_stopwords}, word))"
         kept = kept.withColumn("tokens", F.expr(unlisted))
@@ -44,7 +45,7 @@ def plain_words(posts: DataFrame, stopwords: StopWords) -> DataFrame:
 
 
 def _remove_by_join(split: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """Stop word removal for a list too long to be part of the query. Not for streams."""
+    """Stop word removal in batch, for a list that is better kept out of the query."""
     rows = materialize_numbered(split, "_row")
     words = rows.selectExpr("_row", "posexplode(tokens) AS (place, word)")
     kept = lookup(words, materialize(stopwords), "word", "left_anti")

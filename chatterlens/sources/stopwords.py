@@ -48,11 +48,15 @@ class StopWords:
 
     @cached_property
     def inline(self) -> frozenset[str] | None:
-        """The words themselves if they are few enough to be constants in a query, else None."""
-        rows = self.listed.take(MAX_INLINE_WORDS + 1)
-        if len(rows) > MAX_INLINE_WORDS:
-            return None
-        return frozenset(row.word for row in rows).union(self.extra)
+        """The words themselves if they are few enough to be constants in any query, else None."""
+        for entries in (self.listed, self.listed.distinct()):
+            if len(rows := entries.take(MAX_INLINE_WORDS + 1)) <= MAX_INLINE_WORDS:
+                return frozenset(row.word for row in rows).union(self.extra)
+        return None
+
+    def fetch(self) -> frozenset[str]:
+        """The words themselves, however many."""
+        return self.inline or frozenset(self.table().toArrow()["word"].to_pylist())
 
 
 def read_stopwords(

@@ -68,10 +68,12 @@ def test_a_pair_of_equal_words_tags_nothing(spark):
     assert tag_with_phrases(posts, PhraseList(top)).isEmpty()
 
 
-def test_substring_tagging_refuses_a_list_beyond_its_bound(spark, monkeypatch):
-    monkeypatch.setattr(tagging, "MAX_TAG_PHRASES", 2)
-    with pytest.raises(ValueError, match="tag_with_dictionary"):
-        PhraseList(find_collocations(texts(spark, *CORPUS), stopwords(spark)))
+def test_a_long_list_of_phrases_tags_as_a_short_one_does(spark, monkeypatch):
+    posts = texts(spark, *CORPUS)
+    top = PhraseList(find_collocations(posts, stopwords(spark)))
+    unrolled = sorted_rows(tag_with_phrases(posts.select("text"), top))
+    monkeypatch.setattr(tagging, "MAX_UNROLLED_PHRASES", 1)
+    assert sorted_rows(tag_with_phrases(posts.select("text"), top)) == unrolled != []
 
 
 def test_the_number_of_pairs_is_linear_in_the_length_of_a_text(spark):
