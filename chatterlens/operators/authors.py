@@ -9,6 +9,7 @@ from chatterlens.functions.clock import DASHBOARD_OFFSET_MS, DAY_MS, HOUR_MS
 from chatterlens.functions.columns import exprs
 from chatterlens.functions.moments import population_sd, variation_coefficient, wide
 from chatterlens.functions.text import client_app, mentioned_handles
+from chatterlens.operators.joins import shuffle_join
 from chatterlens.operators.ordering import BLOCK_MS, Running, running_by_key, top_rows
 from chatterlens.operators.posts import REPOSTED_ID, USER_ID, dated, one_row_per_post, timed
 from chatterlens.sources.scratch import materialize
@@ -148,3 +149,29 @@ def local_activity(posts: DataFrame, assumed_offset_ms: int = DASHBOARD_OFFSET_M
             )
         )
     )
+
+
+def cohort_retention(posts: DataFrame) -> DataFrame:
+    """For each day's new authors, how many post on each later day, and how many on or after it."""
+    visits = dated(posts).selectExpr(USER_ID, "day").dropna().distinct()
+    of_author = "OVER (PARTITION BY user_id)"
+    ends = (f"min(day) {of_author} AS cohort_day", f"max(day) {of_author} AS last")
+    counts = materialize(
+        visits.selectExpr("day", *ends)
+        .groupBy("cohort_day", "day")
+        .agg(*exprs("count(*) AS n_active", "count_if(day = last) AS n_leaving"))
+    )
+    # The calendar bounds this list, which gives every cohort its row for every later day.
+    calendar = counts.selectExpr("collect_set(day)").scalar()
+    cohorts = counts.where("day = cohort_day").selectExpr("cohort_day", "n_active AS cohort_size")
+    grid = cohorts.withColumn("days", calendar).withColumn("day", F.explode("days")).drop("days")
+    filled = shuffle_join(grid.where("day >= cohort_day"), counts, ["cohort_day", "day"], "left")
+    return filled.fillna(0).selectExpr(
+        "cohort_day",
+        "day",
+        "datediff(day, cohort_day) AS days_since",
+        "cohort_size",
+        "n_active",
+        "sum(n_leaving) OVER (PARTITION BY cohort_day ORDER BY day DESC) AS n_remaining",
+        "n_active / cohort_size AS retention",
+    )

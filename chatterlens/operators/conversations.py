@@ -83,12 +83,21 @@ def response_times(posts: DataFrame) -> DataFrame:
     )
 
 
+def linking_posts(posts: DataFrame, *fields: str) -> DataFrame:
+    """A row from an account (``node``) to the ``other`` that a post addresses, and one it reposts.
+
+    Each row has the named further ``fields`` of that post.
+    """
+    addressee = "in_reply_to_user_id_str AS addressee"
+    merged = one_row_per_post(posts, USER_ID, addressee, REPOSTED_ID, *fields)
+    authored = materialize(merged.where("user_id IS NOT NULL").withColumnRenamed("user_id", "node"))
+    addressed = authored.selectExpr("node", "addressee AS other", *fields)
+    reposts = authored.where("reposted_id IS NOT NULL").drop("addressee")
+    authors = authored.selectExpr("id_str AS reposted_id", "node AS other")
+    reposted = lookup(reposts, authors, "reposted_id").select("node", "other", *fields)
+    return addressed.unionByName(reposted).where("node <> other")
+
+
 def account_links(posts: DataFrame) -> DataFrame:
     """Distinct edges from an account (``node``) to each ``other`` that it addresses or reposts."""
-    merged = one_row_per_post(posts, USER_ID, "in_reply_to_user_id_str AS addressee", REPOSTED_ID)
-    authored = materialize(merged.where("user_id IS NOT NULL"))
-    addressed = authored.selectExpr("user_id AS node", "addressee AS other")
-    reposts = authored.where("reposted_id IS NOT NULL").select("id_str", "user_id", "reposted_id")
-    authors = authored.selectExpr("id_str AS reposted_id", "user_id AS other")
-    reposted = lookup(reposts, authors, "reposted_id").selectExpr("user_id AS node", "other")
-    return addressed.unionByName(reposted).where("node <> other").distinct()
+    return linking_posts(posts).distinct()

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.functions.clock import HOUR_MS, MINUTE_MS, epoch_millis
+from chatterlens.functions.clock import HOUR_MS, MINUTE_MS, epoch_millis, period_number, shift_zone
 from chatterlens.functions.columns import exprs
 from chatterlens.operators.joins import lookup
 from chatterlens.operators.ordering import Running, running_overall
 from chatterlens.operators.posts import message_posts, timed, with_post
-from chatterlens.schemas import POST_FIELDS
+from chatterlens.schemas import LIMIT_FIELDS, POST_FIELDS
 from chatterlens.sources.scratch import materialize
 
 WATERMARK_DELAYS = (0, 60, 600, 3600, 21600)
@@ -115,3 +115,32 @@ def arrival_delays(messages: DataFrame, accuracy: int = 2000) -> DataFrame:
     return hours.selectExpr(
         "hour_start", "n_messages", "p[0] AS p50_ms", "p[1] AS p95_ms", "p[2] AS p99_ms", "max_ms"
     )
+
+
+def corrected_counts(messages: DataFrame) -> DataFrame:
+    """Each minute's ``delivered`` posts, those reported as ``withheld``, and their sum.
+
+    A notice carries a running total, so it reports its rise over the notice before. A fall means
+    that the feed reconnected and began again at zero. The first notice only sets the start.
+    """
+    parsed = with_post(messages, {"timestamp_ms": "string", **LIMIT_FIELDS}).select(
+        period_number(epoch_millis("post.timestamp_ms"), MINUTE_MS).alias("minute"),
+        epoch_millis("post.limit.timestamp_ms").alias("at"),
+        # A total is valid by the same rule as a time is: 1 to 13 digits.
+        epoch_millis("post.limit.track").alias("total"),
+    )
+    tallies = materialize(parsed.groupBy("minute", "at", "total").count())
+    notices = tallies.select("at", "total").dropna().distinct()
+    ordered = running_overall(notices, ["at", "total"], before=Running("max", "struct(at, total)"))
+    rise = "nvl(IF(total < before.total, total, total - before.total), 0) AS withheld"
+    reports = ordered.selectExpr(f"at div {MINUTE_MS} AS minute", "0L AS delivered", rise)
+    posts = tallies.selectExpr("minute", "count AS delivered", "0L AS withheld").dropna()
+    sums = exprs("sum(delivered) AS delivered", "sum(withheld) AS withheld")
+    minutes = posts.unionByName(reports).groupBy("minute").agg(*sums)
+    return minutes.select(
+        shift_zone(F.expr("timestamp_seconds(minute * 60)")).alias("window_start"),
+        shift_zone(F.expr("timestamp_seconds(minute * 60 + 60)")).alias("window_end"),
+        "delivered",
+        "withheld",
+        F.expr("delivered + withheld AS corrected"),
+    )

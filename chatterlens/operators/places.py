@@ -1,13 +1,17 @@
-"""Where geotagged posts concentrate."""
+"""Where posts come from, and where they concentrate."""
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions.columns import exprs
+from chatterlens.functions.text import trim_whitespace
 from chatterlens.operators.graphs import connected_components
 from chatterlens.operators.joins import lookup, shuffle_join
+from chatterlens.operators.ordering import Running, running_overall
 from chatterlens.operators.posts import USER_ID
 from chatterlens.sources.scratch import materialize
 
@@ -15,17 +19,61 @@ from chatterlens.sources.scratch import materialize
 _COLUMN = 2**32
 
 
+def _with_points(posts: DataFrame) -> DataFrame:
+    """Add ``longitude``, ``latitude`` and whether they are ``usable``; (0, 0) is no real fix."""
+    return posts.selectExpr(
+        "*",
+        "get(coordinates.coordinates, 0) AS longitude",
+        "get(coordinates.coordinates, 1) AS latitude",
+        """size(coordinates.coordinates) = 2 AND abs(longitude) <= 180 AND abs(latitude) <= 90
+            AND (longitude <> 0 OR latitude <> 0) AS usable""",
+    )
+
+
 def located(posts: DataFrame) -> DataFrame:
-    """The posts with a usable ``longitude`` and ``latitude``. (0, 0) is a device without a fix."""
-    return (
-        posts.where("size(coordinates.coordinates) = 2")
-        .selectExpr(
-            "*",
-            "get(coordinates.coordinates, 0) AS longitude",
-            "get(coordinates.coordinates, 1) AS latitude",
-        )
-        .where("abs(longitude) <= 180 AND abs(latitude) <= 90")
-        .where("longitude <> 0 OR latitude <> 0")
+    """The posts with a usable ``longitude`` and ``latitude``."""
+    return _with_points(posts).where("usable").drop("usable")
+
+
+def _place_centres(evidence: DataFrame, min_authors: int) -> DataFrame:
+    """The exact median ``x`` and ``y`` of each ``place`` that enough authors have geotagged.
+
+    All values are ordered together, in ranges, so no task has to hold a whole place.
+    """
+    axes = "stack(2, 'x', longitude, 'y', latitude) AS (axis, value)"
+    order = ["place", "axis", "value"]
+    values = materialize(evidence.selectExpr("place", axes).groupBy(*order).count())
+    ordered = running_overall(values, order, below=Running("sum", "count"))
+    ordered = materialize(ordered.selectExpr("*", "axis || place AS series"))
+    middles = ordered.groupBy("series").agg(
+        *exprs(*(f"min(below) + (sum(count) - {back}) div 2 AS middle{back}" for back in (0, 1)))
+    )
+    central = lookup(ordered, materialize(middles), "series").where(
+        "below <= middle0 AND below + count > middle1"
+    )
+    centres = central.groupBy("place").pivot("axis", ["x", "y"]).avg("value")
+    known = evidence.groupBy("place").agg(F.expr("count(DISTINCT user_id) AS authors"))
+    return shuffle_join(centres, known.where(f"authors >= {min_authors}"), "place", "left_semi")
+
+
+def geolocate(posts: DataFrame, min_authors: int = 3) -> DataFrame:
+    """Each row's ``place``, and its coordinates on the ``basis`` of its point, profile or none.
+
+    A place is the profile's location up to the first comma, trimmed, with A-Z lower-cased. It lies
+    at the median of the distinct points of its authors, if at least ``min_authors`` have one.
+    """
+    named = trim_whitespace(F.substring_index("user.location", ",", 1))
+    place = F.translate(named, string.ascii_uppercase, string.ascii_lowercase)
+    rows = _with_points(posts).withColumn("place", F.nullif(place, F.lit("")))
+    evidence = rows.where("usable").selectExpr("place", USER_ID, "longitude", "latitude").dropna()
+    centres = materialize(_place_centres(materialize(evidence.distinct()), min_authors))
+    needed = rows.select("id_str", "place", "usable", "longitude", "latitude")
+    return lookup(needed, centres, "place", "left").selectExpr(
+        "id_str",
+        "place",
+        "CASE WHEN usable THEN 'point' WHEN x IS NOT NULL THEN 'profile' ELSE 'none' END AS basis",
+        "IF(usable, longitude, x) AS longitude",
+        "IF(usable, latitude, y) AS latitude",
     )
 
 

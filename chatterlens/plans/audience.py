@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlens.operators import authors, conversations, sketches
+from chatterlens.operators.campaigns import coordinated_bursts
 from chatterlens.operators.communities import find_communities
+from chatterlens.operators.diffusion import trace_hashtags
 from chatterlens.operators.graphs import page_rank
 from chatterlens.sources.scratch import scratch_path
 from chatterlens.sources.stores import ParquetStore
-from chatterlens.sources.tables import read_table
+from chatterlens.sources.tables import read_stopword_table, read_table
 
 
 def author_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +72,20 @@ def account_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts divided into communities that mostly reply to and repost each other."""
     links = conversations.account_links(read_table(spark, data_dir, "posts"))
     return find_communities(links).withColumnRenamed("node", "user_id")
+
+
+def author_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's new authors come back on each later day."""
+    return authors.cohort_retention(read_table(spark, data_dir, "posts"))
+
+
+def hashtag_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account from which each account took each hashtag, back to those that started it."""
+    return trace_hashtags(read_table(spark, data_dir, "posts"))
+
+
+def coordinated_posting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts in which many accounts post one wording as their own, in the feed or a search."""
+    searched = read_table(spark, data_dir, "searched_posts").drop("hit_id")
+    posts = read_table(spark, data_dir, "posts").unionByName(searched)
+    return coordinated_bursts(posts, read_stopword_table(spark, data_dir))

@@ -1,6 +1,14 @@
 """The queries of ``audience`` in DuckDB SQL."""
 
-from chatterlens.plans.common_sql import POSTS, SEVEN_HOURS, TIMED_POSTS, folded
+from chatterlens.plans.common_sql import (
+    POSTS,
+    SEVEN_HOURS,
+    TIMED_POSTS,
+    folded,
+    hashtags,
+    millis,
+    tokenized,
+)
 
 
 def _merged(source: str) -> str:
@@ -164,3 +172,83 @@ scores(step, user_id, score, n_in, n_out) AS (
         ON step < 20
 )
 SELECT user_id, score, n_in, n_out FROM scores WHERE step = 20"""
+
+AUTHOR_RETENTION = f"""
+WITH visits AS (SELECT DISTINCT user_id, day FROM ({TIMED_POSTS}) WHERE user_id IS NOT NULL),
+authors AS (SELECT min(day) AS cohort_day, list(day) AS days FROM visits GROUP BY user_id)
+SELECT cohort_day, day, CAST(day - cohort_day AS INTEGER) AS days_since, count(*) AS cohort_size,
+    count(*) FILTER (list_contains(days, day)) AS n_active,
+    count(*) FILTER (list_max(days) >= day) AS n_remaining, n_active / cohort_size AS retention
+FROM authors JOIN (SELECT DISTINCT day FROM visits) ON day >= cohort_day
+GROUP BY cohort_day, day"""
+
+HASHTAG_SPREAD = f"""
+WITH RECURSIVE merged AS (
+    SELECT id_str, min(user_id) AS user_id, min(ms) AS ms, min(text) AS text,
+        min(in_reply_to_user_id_str) AS addressee, min(reposted_id) AS reposted_id
+    FROM ({TIMED_POSTS})
+    WHERE id_str IS NOT NULL
+    GROUP BY id_str
+),
+links AS (
+    SELECT user_id, addressee AS other, ms FROM merged
+    UNION SELECT repost.user_id, original.user_id, repost.ms
+    FROM merged AS repost JOIN merged AS original ON repost.reposted_id = original.id_str
+),
+adoptions AS (
+    SELECT tag, user_id, min(ms) AS ms
+    FROM (SELECT unnest({hashtags("text")}) AS tag, user_id, ms FROM merged)
+    WHERE user_id IS NOT NULL
+    GROUP BY ALL
+),
+sources AS (
+    SELECT own.tag, own.user_id, first(other ORDER BY theirs.ms DESC, other) AS source_id
+    FROM adoptions AS own
+    JOIN links ON links.user_id = own.user_id AND links.ms <= own.ms
+    JOIN adoptions AS theirs
+        ON theirs.user_id = other AND theirs.tag = own.tag AND theirs.ms < own.ms
+    GROUP BY ALL
+),
+sourced AS (FROM adoptions LEFT JOIN sources USING (tag, user_id)),
+traced AS (
+    SELECT *, user_id AS origin_id, 0 AS depth FROM sourced WHERE source_id IS NULL
+    UNION ALL SELECT sourced.*, origin_id, depth + 1
+    FROM sourced JOIN traced ON sourced.tag = traced.tag AND sourced.source_id = traced.user_id
+)
+SELECT tag, user_id, epoch_ms(ms) AS adopted_at, source_id, origin_id, depth,
+    count(*) OVER (PARTITION BY tag, origin_id) AS origin_size
+FROM traced"""
+
+_ORIGINALS_FOUND = f"""
+SELECT min("user".id_str) AS user_id, min({millis("timestamp_ms")}) AS ms, min(text) AS text
+FROM (FROM posts UNION ALL BY NAME FROM searched_posts)
+WHERE id_str IS NOT NULL AND {millis("timestamp_ms")} IS NOT NULL
+GROUP BY id_str
+HAVING user_id IS NOT NULL AND min(retweeted_status.id_str) IS NULL"""
+
+COORDINATED_POSTING = f"""
+WITH uses AS (
+    SELECT user_id, ms, [t FOR t IN tokens IF t NOT LIKE 'http%' AND t NOT LIKE '@%'] AS plain,
+        array_to_string(plain, ' ') AS wording
+    FROM ({tokenized(_ORIGINALS_FOUND)})
+    WHERE len(plain) >= 3
+),
+spans AS (
+    SELECT wording, opener.ms AS opens
+    FROM uses AS opener JOIN uses AS inside USING (wording)
+    WHERE inside.ms - opener.ms BETWEEN 0 AND 600000
+    GROUP BY ALL
+    HAVING count(DISTINCT inside.user_id) >= 5
+),
+coordinated AS (
+    SELECT *, ms - lag(ms) OVER (PARTITION BY wording ORDER BY ms) > 600000 AS after_gap
+    FROM uses
+    WHERE EXISTS (FROM spans WHERE spans.wording = uses.wording AND ms - opens BETWEEN 0 AND 600000)
+)
+SELECT wording, epoch_ms(min(ms)) AS first_time, epoch_ms(max(ms)) AS last_time,
+    count(*) AS n_posts, count(DISTINCT user_id) AS n_authors
+FROM (
+    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY wording ORDER BY ms) AS burst
+    FROM coordinated
+)
+GROUP BY wording, burst"""

@@ -71,3 +71,8 @@ def keyword_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
 def geo_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The areas in which geotagged posts concentrate."""
     return places.hotspots(read_table(spark, data_dir, "posts"))
+
+
+def post_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post on the map, by its own point or by where its profile's place is known to lie."""
+    return places.geolocate(read_table(spark, data_dir, "posts"))

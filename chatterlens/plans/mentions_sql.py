@@ -1,10 +1,13 @@
 """The queries of ``mentions`` in DuckDB SQL."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from chatterlens.plans.common_sql import (
     ALTERNATIVES,
     POSTS,
     SEVEN_HOURS,
     TIMED_POSTS,
+    WHITESPACE,
     count_json,
     hashtags,
     pairs,
@@ -148,3 +151,23 @@ SELECT CAST(spot[1] AS INTEGER) AS cell_x, CAST(spot[2] AS INTEGER) AS cell_y,
     avg(lon) AS longitude, avg(lat) AS latitude
 FROM points JOIN (SELECT x, y, min(origin) AS spot FROM reached GROUP BY x, y) USING (x, y)
 GROUP BY spot"""
+
+POST_GEOLOCATION = f"""
+WITH placed AS (
+    SELECT id_str, user_id, coordinates.coordinates AS point, point[1] AS x, point[2] AS y,
+        len(point) = 2 AND abs(x) <= 180 AND abs(y) <= 90 AND (x <> 0 OR y <> 0) AS has_point,
+        nullif(translate(regexp_replace(split_part("user".location, ',', 1),
+            '^[{WHITESPACE}]+|[{WHITESPACE}]+$', '', 'g'),
+            '{ascii_uppercase}', '{ascii_lowercase}'), '') AS place
+    FROM ({POSTS})
+),
+known AS (
+    SELECT place, median(x) AS centre_x, median(y) AS centre_y
+    FROM (SELECT DISTINCT place, user_id, x, y FROM placed WHERE has_point AND user_id IS NOT NULL)
+    GROUP BY place
+    HAVING count(DISTINCT user_id) >= 3
+)
+SELECT id_str, place,
+    CASE WHEN has_point THEN 'point' WHEN centre_x IS NULL THEN 'none' ELSE 'profile' END AS basis,
+    IF(has_point, x, centre_x) AS longitude, IF(has_point, y, centre_y) AS latitude
+FROM placed LEFT JOIN known USING (place)"""

@@ -74,3 +74,8 @@ def archive_pending_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive files that must be rewritten because they hold posts that were withdrawn."""
     messages = read_table(spark, data_dir, "post_messages")
     return archive_audit.pending_deletions(messages, read_table(spark, data_dir, "archive_lines"))
+
+
+def withheld_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-minute counts, corrected by the posts that limit notices report as withheld."""
+    return feed_health.corrected_counts(read_table(spark, data_dir, "post_messages"))

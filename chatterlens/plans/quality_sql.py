@@ -1,6 +1,6 @@
 """The queries of ``quality`` in DuckDB SQL."""
 
-from chatterlens.plans.common_sql import LINES, MESSAGES, TIMED_MESSAGES
+from chatterlens.plans.common_sql import LINES, MESSAGES, SEVEN_HOURS, TIMED_MESSAGES, millis
 
 PARSE_POST_MESSAGES = f"""
 SELECT msg_offset, TRY_CAST(doc ->> 'id' AS DECIMAL(38, 0)) AS id, id_str, text,
@@ -88,3 +88,24 @@ WHERE id_str IN (
     FROM (SELECT doc FROM ({MESSAGES}) UNION ALL SELECT doc FROM ({LINES}))
 )
 GROUP BY file_name"""
+
+WITHHELD_POST_COUNTS = f"""
+WITH notices AS (
+    SELECT {millis("(doc ->> '$.limit.timestamp_ms')")} AS sent,
+        {millis("(doc ->> '$.limit.track')")} AS total
+    FROM ({MESSAGES})
+),
+entries AS (
+    SELECT ms, 1 AS posts, 0 AS reported FROM ({TIMED_MESSAGES})
+    UNION ALL SELECT sent, 0, IF(rise < 0, total, coalesce(rise, 0))
+    FROM (
+        SELECT *, total - lag(total) OVER (ORDER BY sent, total) AS rise
+        FROM notices
+        WHERE COLUMNS(*) IS NOT NULL
+    )
+)
+SELECT epoch_ms((ms // 60000 * 60 - {SEVEN_HOURS}) * 1000) AS window_start,
+    window_start + INTERVAL 1 MINUTE AS window_end, CAST(sum(posts) AS BIGINT) AS delivered,
+    CAST(sum(reported) AS BIGINT) AS withheld, delivered + withheld AS corrected
+FROM entries
+GROUP BY window_start"""

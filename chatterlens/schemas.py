@@ -81,6 +81,9 @@ STREAM_FIELDS: Fields = {
 # The notice by which the feed withdraws a post.
 DELETION_FIELDS: Fields = {"delete": {"status": {"id_str": "string"}}}
 
+# The notice by which the feed reports how many posts it has withheld since it connected.
+LIMIT_FIELDS: Fields = {"limit": {"track": "string", "timestamp_ms": "string"}}
+
 MESSAGE_SCHEMA = "msg_offset bigint, msg_time timestamp, msg_key binary, msg_value binary"
 
 
@@ -111,6 +114,7 @@ def pick_fields(fields: Fields, paths: Iterable[str]) -> Fields:
 
 TABLE_SCHEMAS = {
     "posts": table_schema(POST_FIELDS),
+    "searched_posts": table_schema({"hit_id": "bigint", **POST_FIELDS}),
     "post_messages": MESSAGE_SCHEMA,
     "count_messages": MESSAGE_SCHEMA,
     "archive_lines": "file_name string, line_no bigint, line string",

@@ -111,6 +111,7 @@ _MESSAGE_COLUMNS = [
 ]
 _COLUMNS = {
     "posts": _arrow_fields(POST_FIELDS),
+    "searched_posts": [("hit_id", pa.int64()), *_arrow_fields(POST_FIELDS)],
     "post_messages": _MESSAGE_COLUMNS,
     "count_messages": _MESSAGE_COLUMNS,
     "archive_lines": [("file_name", pa.string()), ("line_no", pa.int64()), ("line", pa.string())],
@@ -283,4 +284,9 @@ def write_odd_tables(folder: Path, seed: int = 1, size: int = 900) -> str:
     }
     for rows in tables.values():
         rng.shuffle(rows)
+    found = [_post(rng, number, posts) for number in range(size - 30, size + 400)]
+    tables["searched_posts"] = [{"hit_id": 3 * i, **post} for i, post in enumerate(found)]
+    for number in range(40):
+        notice = {"track": rng.choice([1, "7", 30, 30, -1, 2.5]), "timestamp_ms": _moment(rng)}
+        tables["post_messages"].append(message(7 * number + 5, {"limit": notice}))
     return write_tables(folder, **tables)
