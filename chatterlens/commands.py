@@ -21,13 +21,14 @@ from chatterlens.operators.tagging import SHOWN_HIGHLIGHTS
 from chatterlens.operators.volume import CHART_POINTS, count_points, latest_points
 from chatterlens.plans.catalog import all_queries
 from chatterlens.schemas import TABLE_SCHEMAS
-from chatterlens.sources.archive import register_post_table
+from chatterlens.sources.archive import register_post_table, warn_if_nothing_is_finished
 from chatterlens.sources.stopwords import TRACKED_KEYWORD, StopWords
 from chatterlens.sources.stores import ParquetStore, Store
 from chatterlens.sources.tables import read_table_at
 from chatterlens.sources.topics import Topic
 from chatterlens.sources.versions import VersionedFolder
 from chatterlens.streaming import alerts, authors, counts, ingest, phrases
+from chatterlens.streaming.chart import LiveChart
 from chatterlens.streaming.runner import LARGE_STATE, SMALL_STATE, StreamRun
 from chatterlens.streaming.stories import StoryTracker
 
@@ -66,6 +67,19 @@ def register_table(spark: SparkSession, archive: str, name: str = "archived_post
     register_post_table(spark, name, archive)
 
 
+def sql(
+    spark: SparkSession, archive: str, query: str, name: str = "archived_posts", output: str = ""
+) -> None:
+    """Answer any SQL query on the archive's table: print its rows as JSON, or write Parquet."""
+    register_post_table(spark, name, archive)
+    result = spark.sql(query)
+    if output:
+        result.write.parquet(output)
+    else:
+        for row in result.select(F.to_json(F.struct("*"), JSON_TIME_OPTIONS)).toLocalIterator():
+            print(row[0])
+
+
 def collocations(
     spark: SparkSession,
     archive: str,
@@ -76,8 +90,10 @@ def collocations(
 ) -> None:
     """Store the archive's top phrases and the posts that they tag.
 
-    --all-files reads files of any name, as an archive written by the land command needs.
+    --all-files also reads the files whose names say that they are unfinished.
     """
+    if not all_files:
+        warn_if_nothing_is_finished(spark, archive)
     run_phrase_job(spark, archive, stopwords, store, top, finished_only=not all_files)
 
 
@@ -139,11 +155,17 @@ def chart(
 
     --by-window takes the latest windows instead, since a backlog is published in no set order.
     """
-    order = "window_end" if by_window else "msg_offset"
-    last = latest_points(count_points(topic.read(spark)), order, points)
+    last = latest_points(count_points(topic.read(spark)), by_window, points)
     _print_panel(last.select("position", "window_end", "minute_of_day", "count"), "position")
 
 
+def live_chart(
+    spark: SparkSession, topic: Topic, output: str, run: StreamRun, points: int = CHART_POINTS
+) -> Streams:
+    """Move the stored chart on with every message of the count topic."""
+    return [LiveChart(spark, output, points).follow(topic.read_stream(spark), run)]
+
+
 def dashboard(
     spark: SparkSession,
     topic: Topic,
@@ -170,6 +192,8 @@ def validate(spark: SparkSession, topic: Topic, output: str, run: StreamRun) ->
 
 def compact(spark: SparkSession, archive: str, output: str, all_files: bool = False) -> None:
     """Rewrite the archive as a columnar table, split by day, with each post once."""
+    if not all_files:
+        warn_if_nothing_is_finished(spark, archive)
     compact_archive(spark, archive, ParquetStore(spark, output), finished_only=not all_files)
 
 
@@ -193,6 +217,7 @@ def pair_sums(
     spark: SparkSession, archive: str, stopwords: StopWords, output: str, run: StreamRun
 ) -> Streams:
     """Add the archive's new files to the stored pair statistics."""
+    warn_if_nothing_is_finished(spark, archive)
     sums = phrases.pair_sum_table(spark, output)
     return [phrases.follow_archive(spark, archive, stopwords, sums, run)]
 
@@ -207,8 +232,8 @@ def live_collocations(
     top: int = TOP_PHRASES,
 ) -> Streams:
     """Keep the stored ranking of phrases current from the post topic."""
-    messages, table = topic.read_stream(spark), phrases.pair_sum_table(spark, sums)
-    return [phrases.follow_collocations(messages, stopwords, table, store, run, top)]
+    ranking = phrases.LiveCollocations(spark, sums, store, top)
+    return [ranking.follow(topic.read_stream(spark), stopwords, run)]
 
 
 def live_tags(

@@ -15,26 +15,31 @@ STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
-def parse_json(value: ColumnOrName, data_type: str) -> Column:
-    """Text or UTF-8 bytes read as ``data_type``; null unless they are exactly one JSON value.
+def json_object_sql(value: str, fields: Fields) -> str:
+    """SQL for a struct of ``fields``; null unless the text or bytes are exactly one JSON object.
 
     On its own, ``from_json`` ignores whatever follows the first value and returns a struct of
-    nulls for broken input. Parsing the value as the first of two array elements makes the
-    parser read to its end, and tells a broken value from ``{}``.
+    nulls for broken input. So the value is parsed as the first of two array elements, and the
+    second is a seal that the parser must reach. The seal is a hash of the value, so a value that
+    closes the array early cannot supply it.
     """
-    enclosed = F.concat(F.lit("["), as_column(value).cast("string"), F.lit(",null]"))
-    parsed = F.from_json(enclosed, f"array<{data_type}>", STANDARD_JSON)
-    whole = F.filter(F.array(parsed), lambda elements: F.size(elements) == 2)
-    return F.get(F.get(whole, 0), 0)
+    text = f"CAST({value} AS STRING)"
+    enclosed = f"""concat('[', {text}, ',{{"_seal":', xxhash64({text}), '}}]')"""
+    sealed_type = struct_type({**fields, "_seal": "bigint"})
+    options = ", ".join(f"'{name}', '{setting}'" for name, setting in STANDARD_JSON.items())
+    parsed = f"from_json({enclosed}, 'array<{sealed_type}>', map({options}))"
+    whole = f"size(two) = 2 AND get(two, 1)._seal = xxhash64({text}) AND get(two, 0) IS NOT NULL"
+    declared = ", ".join(f"'{name}', two[0].`{name}`" for name in fields)
+    return f"transform(array({parsed}), two -> IF({whole}, named_struct({declared}), NULL))[0]"
 
 
-def parse_post(value: ColumnOrName, fields: Fields = STREAM_FIELDS) -> Column:
-    """A message or archive line as a struct, or null if it is no well-formed JSON object.
+def parse_post(value: str, fields: Fields = STREAM_FIELDS) -> Column:
+    """The message or archive line in a column as a struct, or null if it is no JSON object.
 
     Missing fields are null, undeclared ones are skipped, and a value of the wrong type makes
     only its own field null.
     """
-    return parse_json(value, struct_type(fields))
+    return F.expr(json_object_sql(value, fields))
 
 
 def integer_digits(value: ColumnOrName) -> Column:
@@ -68,9 +73,9 @@ def encode_count(
     return F.to_json(message, JSON_TIME_OPTIONS)
 
 
-def decode_count(value: ColumnOrName) -> Column:
+def decode_count(value: str) -> Column:
     """A count message as ``window_start``, ``window_end`` and ``count``, each null if invalid."""
-    message = parse_json(value, "struct<start: string, end: string, count: bigint>")
+    message = parse_post(value, {"start": "string", "end": "string", "count": "bigint"})
 
     def typed(fields: Column) -> Column:
         return F.struct(

@@ -32,7 +32,7 @@ def refresh_dashboard(
     counting = publish_counts(live_counts(messages), counts, count_run)
     try:
         land_archive(messages, archive, run.stage("archive")).awaitTermination()
-        run_phrase_job(spark, archive, stopwords, store, finished_only=False)
+        run_phrase_job(spark, archive, stopwords, store)
         store_highlights(store)
         counting.awaitTermination()
     finally:
@@ -43,7 +43,7 @@ def read_panels(spark: SparkSession, counts: Topic, store: Store) -> DataFrame:
     """One row for each entry of the ``chart`` and ``highlights`` panels."""
     # Kafka may deliver a window twice.
     windows = count_points(counts.read(spark)).select("window_end", "count").distinct()
-    chart = latest_points(windows, by="window_end").selectExpr(
+    chart = latest_points(windows, by_window=True).selectExpr(
         "'chart' AS panel", "position", "minute_of_day", "count"
     )
     highlights = read_highlights(store).selectExpr(

@@ -14,6 +14,7 @@ from chatterlens.operators.tagging import (
 )
 from chatterlens.schemas import POST_FIELDS, pick_fields
 from chatterlens.sources.archive import read_post_archive
+from chatterlens.sources.scratch import materialize, scratch_scope
 from chatterlens.sources.stopwords import StopWords
 from chatterlens.sources.stores import Store
 
@@ -24,14 +25,16 @@ HIGHLIGHTS_TABLE = "review_highlights"
 # cannot be recovered. This table keeps their ranks and their statistics in full.
 RANKS_TABLE = "review_ranks"
 
-# The columns of the statistics table, as the dashboard's database declares them.
+# The columns of the statistics table, as the dashboard's database declares them. A count beyond
+# 32 bits is null there; the ranks and the highlights have it in full.
 _STATS_COLUMNS = (
     "phrases",
     "float(mean) AS mean",
     "float(sd) AS sd",
-    "int(count) AS count",
+    "try_cast(count AS int) AS count",
     "float(cov) AS cov",
 )
+_HIGHLIGHT_COLUMNS = ("rank", "phrases", "count", "n_posts", "text")
 
 
 def read_texts(spark: SparkSession, archive: str, finished_only: bool = True) -> DataFrame:
@@ -60,14 +63,9 @@ def store_tagged_posts(texts: DataFrame, store: Store) -> None:
 
 def store_highlights(store: Store) -> None:
     """Replace the stored highlights: one row for each phrase that tags a post."""
-    ranked = store.read(RANKS_TABLE).select("rank", "phrases")
-    counted = ranked.join(store.read(STATS_TABLE), "phrases")
     tagged = store.read(TAGGED_TABLE, split_by="text")
-    highlights = summarise_tags(tagged, "phrases").join(counted, "phrases")
-    store.replace(
-        HIGHLIGHTS_TABLE,
-        highlights.selectExpr("rank", "phrases", "bigint(count) AS count", "n_posts", "text"),
-    )
+    highlights = summarise_tags(tagged, "phrases").join(store.read(RANKS_TABLE), "phrases")
+    store.replace(HIGHLIGHTS_TABLE, highlights.select(*_HIGHLIGHT_COLUMNS))
 
 
 def read_highlights(store: Store, n: int = SHOWN_HIGHLIGHTS) -> DataFrame:
@@ -83,7 +81,11 @@ def run_phrase_job(
     k: int = TOP_PHRASES,
     finished_only: bool = True,
 ) -> None:
-    """Find the archive's top phrases, tag its posts with them, and store both."""
-    texts = read_texts(spark, archive, finished_only)
-    store_collocations(texts, stopwords, store, k)
-    store_tagged_posts(texts, store)
+    """Find the archive's top phrases, tag its posts with them, and store both.
+
+    The archive is parsed once. Its texts, a small part of it, are kept for the second step.
+    """
+    with scratch_scope(spark):
+        texts = materialize(read_texts(spark, archive, finished_only))
+        store_collocations(texts, stopwords, store, k)
+        store_tagged_posts(texts, store)

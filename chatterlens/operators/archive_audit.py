@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chatterlens.functions.clock import epoch_millis
 from chatterlens.functions.columns import exprs
-from chatterlens.functions.payloads import parse_json
+from chatterlens.functions.payloads import parse_post
 from chatterlens.operators.joins import lookup, shuffle_join, union_all
 from chatterlens.operators.posts import POSTED_AND_DELETED_IDS, with_computed, with_post
 from chatterlens.schemas import DELETION_FIELDS, POST_FIELDS, pick_fields
@@ -65,7 +65,8 @@ def profile_schema(lines: DataFrame) -> DataFrame:
     Lines with the same fields and types have the same *shape*. One line of each shape is taken
     apart, level by level, and stands for all the others.
     """
-    documents = with_computed(lines, "value", parse_json("line", "variant"))
+    is_object = parse_post("line", {"id_str": "string"}).isNotNull()
+    documents = with_computed(lines, "value", F.when(is_object, F.try_parse_json("line")))
     shapes = (
         with_computed(documents, "shape", F.schema_of_variant("value"))
         .where("startswith(shape, 'OBJECT')")

@@ -93,11 +93,13 @@ def drop_fixed_distance(sums: DataFrame) -> DataFrame:
     return sums.where(varies(*SUMS))
 
 
-def _steadiest_first() -> list[ColumnOrName]:
+def steadiest_first() -> list[ColumnOrName]:
+    """The order of ``rankable`` pairs."""
     return ["variance_key", F.desc("count"), "phrases"]
 
 
-def _rankable(sums: DataFrame) -> DataFrame:
+def rankable(sums: DataFrame) -> DataFrame:
+    """The pairs whose distance varies, with a ``variance_key`` that sorts them exactly."""
     return drop_fixed_distance(sums).withColumn("variance_key", variance_sort_key(*SUMS))
 
 
@@ -106,13 +108,13 @@ def steadiest_pairs(sums: DataFrame, k: int = TOP_PHRASES, per: Sequence[str] =
 
     Deviations compare exactly. Ties go to the higher count, then to the earlier name.
     """
-    top = top_rows(_rankable(sums), _steadiest_first(), k, per)
+    top = top_rows(rankable(sums), steadiest_first(), k, per)
     return with_statistics(top).select(*per, "rank", *STATISTICS)
 
 
 def rank_all_pairs(sums: DataFrame) -> DataFrame:
     """``rank`` and ``phrases`` in the order of ``steadiest_pairs``, however many there are."""
-    ranked = running_overall(_rankable(sums), _steadiest_first(), ahead=Running("sum", "1"))
+    ranked = running_overall(rankable(sums), steadiest_first(), ahead=Running("sum", "1"))
     return ranked.selectExpr("ahead + 1 AS rank", "phrases")
 
 

@@ -1,8 +1,8 @@
 """Stories: groups of words that many authors use together for a while.
 
 Time is cut into numbered periods. The words that belong together within one period form an
-*episode*, named ``<period>:<its least word>``. Episodes of consecutive periods that share words
-form a *story*, named after its first episode.
+*episode*, named ``<period>:<its least word>``. Episodes that share words and follow each other,
+with at most a short gap between them, form a *story*, named after its first episode.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chatterlens.functions.columns import exprs
 from chatterlens.operators.graphs import connected_components, follow_to_roots
-from chatterlens.operators.joins import lookup
+from chatterlens.operators.joins import even_lookup, lookup, shuffle_join
 from chatterlens.operators.ordering import top_rows
 from chatterlens.operators.tokens import MAX_DISTANCE
 from chatterlens.sources.scratch import materialize
@@ -50,7 +50,7 @@ def episode_words(posts: DataFrame) -> DataFrame:
         .agg(*exprs("min(node) AS episode", "count(*) AS size"))
         .where(f"size >= {MIN_EPISODE_WORDS}")
     )
-    named = lookup(lookup(components, names, "component"), words, "node")
+    named = even_lookup(lookup(components, names, "component"), words, "node")
     return named.select("period", "word", "episode", "authors")
 
 
@@ -73,21 +73,25 @@ def describe_episodes(words: DataFrame, assigned: DataFrame) -> DataFrame:
     sizes = assigned.groupBy("episode").agg(
         *exprs("count(DISTINCT id_str) AS n_posts", "count(DISTINCT author) AS n_authors")
     )
-    return lookup(keywords, sizes, "episode", "left").fillna(0, ["n_posts", "n_authors"])
+    return even_lookup(keywords, sizes, "episode", "left").fillna(0, ["n_posts", "n_authors"])
 
 
-def _closest_episodes(words: DataFrame) -> DataFrame:
-    """Each episode's ``source`` and ``heir``: its closest in the periods before and after it."""
-    following = words.selectExpr("period - 1 AS period", "word", "episode AS later")
+def _closest_episodes(words: DataFrame, max_gap: int) -> DataFrame:
+    """Each episode's ``source`` before it and ``heir`` after it.
+
+    Of the episodes that share enough words, that is the nearest in time and then the most alike.
+    """
+    gaps = words.selectExpr("*", f"explode(sequence(0, {max_gap})) AS gap")
+    following = gaps.selectExpr("period - gap - 1 AS period", "gap", "word", "episode AS later")
     both_ways = "stack(2, episode, NULL, later, later, episode, NULL) AS (episode, source, heir)"
     overlaps = (
-        words.join(following, ["period", "word"])
-        .groupBy("episode", "later")
+        shuffle_join(words, following, ["period", "word"])
+        .groupBy("episode", "later", "gap")
         .count()
         .where(f"count >= {MIN_SHARED_WORDS}")
-        .selectExpr("count", both_ways)
+        .selectExpr("gap", "count", both_ways)
     )
-    closest = "min_by({0}, (-count, {0})) FILTER (WHERE {0} IS NOT NULL) AS {0}"
+    closest = "min_by({0}, (gap, -count, {0})) FILTER (WHERE {0} IS NOT NULL) AS {0}"
     return overlaps.groupBy("episode").agg(*exprs(closest.format("source"), closest.format("heir")))
 
 
@@ -96,36 +100,37 @@ def _with_story_ids(episodes: DataFrame) -> DataFrame:
     sources = episodes.selectExpr(
         "episode AS source", "heir AS chosen", "nvl(story_id, episode) AS parent"
     )
-    links = lookup(episodes, sources, "source").where("chosen = episode")
+    links = lookup(episodes, sources, "source").where("is_fresh AND chosen = episode")
     origins = materialize(follow_to_roots(links.selectExpr("episode AS node", "parent")))
-    rooted = lookup(episodes, origins.selectExpr("node AS episode", "root"), "episode", "left")
+    roots = origins.selectExpr("node AS episode", "root")
+    rooted = even_lookup(episodes, roots, "episode", "left")
     return rooted.withColumn("story_id", F.coalesce("story_id", "root", "episode"))
 
 
 def _with_linked(episodes: DataFrame, link: str) -> DataFrame:
-    """Add the story and the size of each episode's ``source`` or ``heir``."""
-    linked = episodes.select("episode", "story_id", "n_posts").toDF(link, "linked", "linked_posts")
-    return lookup(episodes, linked, link, "left")
+    """Add the story, the size and the period of each episode's ``source`` or ``heir``."""
+    linked = episodes.select("episode", "story_id", "n_posts", "period")
+    return lookup(episodes, linked.toDF(link, "linked", "linked_posts", "linked_at"), link, "left")
 
 
 def continue_stories(
-    words: DataFrame, episodes: DataFrame, previous: DataFrame, last_period: int
+    words: DataFrame, episodes: DataFrame, previous: DataFrame, periods: range, max_gap: int
 ) -> DataFrame:
-    """What happened to each story in the periods of ``episodes``, up to ``last_period``.
+    """What happened to each story in the ``periods`` that ``episodes`` are from.
 
     ``previous`` has the ``episode``, ``story_id``, ``period``, ``keywords`` and ``n_posts`` of the
-    period before them, and ``words`` covers both. An episode continues a story if it and the
-    story's last episode are each other's closest. The ``event`` is one of:
+    ``max_gap + 1`` periods before them, and ``words`` covers both. An episode continues a story if
+    it and the story's last episode are each other's closest. The ``event`` is one of:
 
     - ``emerged``: a new story, with no episode before it;
     - ``split``: a new story that broke away from ``related_story``;
     - ``grew``, ``held`` or ``shrank``: a story went on with more, as many or fewer posts;
     - ``merged``: a story ended, and its words went on in ``related_story``;
-    - ``faded``: a story ended without a trace.
+    - ``faded``: a story ended without a trace, as is known once the gap has run out.
     """
     fresh = episodes.withColumn("is_fresh", F.lit(True))
     known = fresh.unionByName(previous, allowMissingColumns=True)
-    related = lookup(known, materialize(_closest_episodes(words)), "episode", "left")
+    related = even_lookup(known, materialize(_closest_episodes(words, max_gap)), "episode", "left")
     told = materialize(_with_story_ids(materialize(related)))
 
     from_source = _with_linked(told, "source").where("is_fresh")
@@ -141,10 +146,11 @@ def continue_stories(
         "keywords",
         "episode",
     )
-    to_heir = _with_linked(told, "heir").where(f"period < {last_period}")
+    decided = F.expr(f"nvl(linked_at, period + {max_gap + 1})")
+    to_heir = _with_linked(told, "heir").where(decided.between(periods.start, periods.stop - 1))
     endings = to_heir.where("linked IS DISTINCT FROM story_id").selectExpr(
         "story_id",
-        "period + 1 AS period",
+        "nvl(linked_at, period + 1) AS period",
         "IF(linked IS NULL, 'faded', 'merged') AS event",
         "linked AS related_story",
         "0L AS n_posts",

@@ -15,6 +15,7 @@ from chatterlens.functions.clock import (
 from chatterlens.functions.columns import exprs
 from chatterlens.functions.moments import population_sd, scaled_variance, wide
 from chatterlens.functions.payloads import decode_count
+from chatterlens.operators.arrival import with_arrival
 from chatterlens.operators.joins import lookup, shuffle_join
 from chatterlens.operators.ordering import top_rows
 from chatterlens.operators.posts import USER_ID, dated, timed
@@ -63,8 +64,15 @@ def count_points(messages: DataFrame) -> DataFrame:
     return points.dropna(subset=["window_start", "window_end", "count"])
 
 
-def latest_points(points: DataFrame, by: str = "msg_offset", n: int = CHART_POINTS) -> DataFrame:
-    """The chart: the last ``n`` points, with their ``position`` and their end's minute of day."""
+def latest_points(points: DataFrame, by_window: bool = False, n: int = CHART_POINTS) -> DataFrame:
+    """The chart: the last ``n`` points, with their ``position`` and their end's minute of day.
+
+    They are the last to arrive or, ``by_window``, those of the latest windows.
+    """
+    by = "window_end" if by_window else "msg_offset"
+    if not by_window and "msg_partition" in points.columns:
+        tails = top_rows(points, [F.desc("msg_offset")], n, ["msg_partition"]).drop("rank")
+        points, by = with_arrival(tails), "arrival"
     last = top_rows(points.orderBy(F.desc(by)).limit(n), [by], n, rank="position")
     return last.withColumn("minute_of_day", minute_of_day("window_end"))
 

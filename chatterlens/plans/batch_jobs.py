@@ -9,18 +9,28 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chatterlens.jobs import compaction, dashboard, feed, phrases
+from chatterlens.jobs import compaction, dashboard, feed, phrases, reports
+from chatterlens.operators.joins import union_all
 from chatterlens.operators.posts import REPOSTED_ID, USER_ID, with_post
 from chatterlens.operators.volume import count_points, latest_points
 from chatterlens.schemas import POST_FIELDS, pick_fields
-from chatterlens.sources.archive import read_post_table, register_post_table
-from chatterlens.sources.replay import lay_out_archive, lay_out_stopwords
+from chatterlens.sources.archive import register_post_table
+from chatterlens.sources.replay import (
+    add_to_archive,
+    lay_out_archive,
+    lay_out_stopwords,
+    replay_topic,
+)
 from chatterlens.sources.scratch import scratch_path, scratch_scope
 from chatterlens.sources.stopwords import StopWords, read_stopwords
 from chatterlens.sources.stores import ParquetStore
 from chatterlens.sources.tables import read_table, spread, table_path
 from chatterlens.sources.topics import FolderTopic
+from chatterlens.streaming.ingest import land_archive
+from chatterlens.streaming.phrases import follow_archive, pair_sum_table
+from chatterlens.streaming.runner import StreamRun
 
 
 def _archive(spark: SparkSession, data_dir: str, keep_order: bool = False) -> str:
@@ -35,6 +45,10 @@ def _new_store(spark: SparkSession) -> ParquetStore:
     return ParquetStore(spark, scratch_path(spark, "store"))
 
 
+def _new_table_name() -> str:
+    return f"archived_posts_{uuid.uuid4().hex}"
+
+
 def _store_after_phrase_job(spark: SparkSession, data_dir: str) -> ParquetStore:
     store = _new_store(spark)
     with scratch_scope(spark):
@@ -82,9 +96,9 @@ def archive_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The table stays in the session's catalog, under a name of its own.
     """
-    name = f"archived_posts_{uuid.uuid4().hex}"
+    name = _new_table_name()
     register_post_table(spark, name, _archive(spark, data_dir))
-    return read_post_table(spark, name).selectExpr(
+    return spark.table(name).selectExpr(
         "id_str",
         "created_at",
         "text",
@@ -101,6 +115,40 @@ def archive_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts, authors and reactions by language and time zone, in SQL on a table that then grew."""
+    lines, name = read_table(spark, data_dir, "archive_lines"), _new_table_name()
+    early = F.xxhash64("file_name") < 0
+    archive = lay_out_archive(lines.where(early))
+    register_post_table(spark, name, archive)
+    add_to_archive(lines.where(~early), archive)
+    return reports.audience_by_locale(spark, name)
+
+
+def shared_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each archive job stores when the topic is landed beside the collector's own files."""
+    archive, stopwords = _archive(spark, data_dir, keep_order=True), _stopword_file(spark, data_dir)
+    run, store = StreamRun(scratch_path(spark, "checkpoints")), _new_store(spark)
+    sums, name = pair_sum_table(spark, scratch_path(spark, "sums")), _new_table_name()
+    for messages in replay_topic(read_table(spark, data_dir, "post_messages")):
+        land_archive(messages, archive, run.stage("land")).awaitTermination()
+        follow_archive(spark, archive, stopwords, sums, run.stage("sums")).awaitTermination()
+    register_post_table(spark, name, archive)
+    phrases.run_phrase_job(spark, archive, stopwords, store)
+    compaction.compact_archive(spark, archive, store)
+
+    totals = "stack(2, 'rows', count(*), 'occurrences', nvl(sum(count), 0))"
+    outputs = {
+        "table": spark.table(name).selectExpr("'rows'", "count(*)"),
+        "review_stats": store.read(phrases.STATS_TABLE).selectExpr("phrases", "bigint(count)"),
+        "review": store.read(phrases.TAGGED_TABLE).groupBy("phrases").count(),
+        "pair_stats": sums.read().selectExpr(totals),
+        "compacted": store.read(compaction.COMPACT_TABLE).selectExpr("'rows'", "count(*)"),
+    }
+    labelled = [rows.select(F.lit(output), "*") for output, rows in outputs.items()]
+    return union_all([rows.toDF("output", "item", "count") for rows in labelled])
+
+
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts of the columnar table that the archive is compacted into, each once."""
     store = _new_store(spark)

@@ -11,6 +11,7 @@ from chatterlens.plans.common_sql import (
     highlights,
     json_bool,
     json_int,
+    pairs,
     tagged,
     top_phrases,
     words,
@@ -70,3 +71,40 @@ FROM (SELECT * FROM ({MENTION_COUNT_JOB}) ORDER BY window_end DESC LIMIT 20)
 UNION ALL
 SELECT 'highlights', CAST(row_number() OVER (ORDER BY rank) AS INTEGER), NULL, phrases, count, text
 FROM (SELECT * FROM ({highlights(_LANDED_POSTS)}) ORDER BY rank LIMIT 10)"""
+
+_REACTIONS = " + ".join(
+    f"coalesce(CAST(max({json_int(f'$.{kind}_count')}) AS BIGINT), 0)"
+    for kind in ("quote", "reply", "retweet", "favorite")
+)
+
+ARCHIVE_SQL_REPORT = f"""
+SELECT lang, time_zone, count(*) AS n_posts, count(DISTINCT author) AS n_authors,
+    count(*) FILTER (verified) AS n_verified, count(addressee) AS n_addressed,
+    count(original) AS n_reposts, CAST(sum(reactions) AS BIGINT) AS reactions
+FROM (
+    SELECT coalesce(max(doc ->> '$.user.lang'), 'unknown') AS lang,
+        coalesce(max(doc ->> '$.user.time_zone'), 'unknown') AS time_zone, max(user_id) AS author,
+        max({json_bool("$.user.verified")}) AS verified, max(reposted_id) AS original,
+        max(doc ->> 'in_reply_to_user_id_str') AS addressee, {_REACTIONS} AS reactions
+    FROM ({LINES})
+    WHERE id_str IS NOT NULL
+    GROUP BY id_str
+)
+GROUP BY ALL"""
+
+_BOTH_SOURCES = f"""(
+    SELECT line, finished FROM ({LINES}) UNION ALL SELECT line, true FROM ({LANDED_LINES})
+)"""
+_SHARED_FINISHED = f"SELECT * FROM ({documents(_BOTH_SOURCES, 'line')}) WHERE finished"
+
+SHARED_ARCHIVE_JOB = f"""
+WITH texts AS ({_SHARED_FINISHED}), top AS ({top_phrases("FROM texts")}),
+occurrences AS ({pairs("FROM texts")})
+SELECT 'table' AS output, 'rows' AS item, count(*) AS count
+FROM {_BOTH_SOURCES}
+WHERE regexp_matches(line, '[^{WHITESPACE}]')
+UNION ALL SELECT 'review_stats', phrases, count FROM top
+UNION ALL SELECT 'review', phrases, count(*) FROM ({tagged("FROM texts", "FROM top")}) GROUP BY ALL
+UNION ALL SELECT 'pair_stats', 'rows', count(DISTINCT phrases) FROM occurrences
+UNION ALL SELECT 'pair_stats', 'occurrences', count(*) FROM occurrences
+UNION ALL SELECT 'compacted', 'rows', count(DISTINCT id_str) FROM texts"""

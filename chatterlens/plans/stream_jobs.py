@@ -15,12 +15,14 @@ from chatterlens.operators.collocations import find_collocations, with_statistic
 from chatterlens.operators.joins import union_numbered
 from chatterlens.operators.tagging import PhraseList
 from chatterlens.operators.volume import count_points
+from chatterlens.sources.archive import read_archive_lines
 from chatterlens.sources.replay import grow_archive, half_days, replay_topic
 from chatterlens.sources.scratch import scratch_path
 from chatterlens.sources.stores import ParquetStore
 from chatterlens.sources.tables import read_backlog, read_corpus, read_stopword_table, read_table
 from chatterlens.sources.topics import FolderTopic
 from chatterlens.streaming import alerts, authors, counts, ingest, phrases
+from chatterlens.streaming.chart import LiveChart
 from chatterlens.streaming.runner import LARGE_STATE, SMALL_STATE, StreamRun, await_streams
 from chatterlens.streaming.stories import StoryTracker
 
@@ -103,7 +105,15 @@ def stream_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     series, run = counts.count_series(spark, scratch_path(spark, "series")), _new_run(spark)
     for messages in replay_topic(read_table(spark, data_dir, "count_messages")):
         counts.consume_counts(messages, series, run).awaitTermination()
-    return series.read()
+    return series.read().select(*_WINDOW_COLUMNS, "msg_offset")
+
+
+def stream_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's line chart as each message of the count topic left it."""
+    chart, run = LiveChart(spark, scratch_path(spark, "chart")), _new_run(spark)
+    for messages in replay_topic(read_table(spark, data_dir, "count_messages")):
+        chart.follow(messages, run).awaitTermination()
+    return chart.read_frames()
 
 
 def keyed_post_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +128,8 @@ def archive_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, run = scratch_path(spark, "archive"), _new_run(spark)
     for messages in replay_topic(read_table(spark, data_dir, "post_messages")):
         ingest.land_archive(messages, archive, run).awaitTermination()
-    lines = spark.read.text(archive).selectExpr(
-        "sha2(value, 256) AS line_sha256", "bigint(octet_length(value)) AS n_bytes"
+    lines = read_archive_lines(spark, archive).selectExpr(
+        "sha2(line, 256) AS line_sha256", "bigint(octet_length(line)) AS n_bytes"
     )
     return lines.groupBy("line_sha256", "n_bytes").agg(F.expr("count(*) AS copies"))
 
@@ -153,19 +163,20 @@ def incremental_pair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored top 25 collocations of all messages so far."""
-    sums, run = phrases.pair_sum_table(spark, scratch_path(spark, "sums")), _new_run(spark)
-    store = ParquetStore(spark, scratch_path(spark, "store"))
+    store, run = ParquetStore(spark, scratch_path(spark, "store")), _stateful_run(spark)
+    ranking = phrases.LiveCollocations(spark, scratch_path(spark, "sums"), store)
     stopwords = read_stopword_table(spark, data_dir)
     for messages in replay_topic(read_table(spark, data_dir, "post_messages")):
-        phrases.follow_collocations(messages, stopwords, sums, store, run).awaitTermination()
+        ranking.follow(messages, stopwords, run).awaitTermination()
     return store.read(RANKS_TABLE)
 
 
 def stream_tag_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live posts tagged with the top phrases of the post table."""
-    path, top = scratch_path(spark, "tagged"), find_collocations(*read_corpus(spark, data_dir))
-    messages = read_backlog(spark, data_dir)
-    phrases.tag_live_posts(messages, PhraseList(top), path, _new_run(spark)).awaitTermination()
+    path, run = scratch_path(spark, "tagged"), _new_run(spark)
+    top = PhraseList(find_collocations(*read_corpus(spark, data_dir)))
+    for messages in replay_topic(read_table(spark, data_dir, "post_messages")):
+        phrases.tag_live_posts(messages, top, path, run).awaitTermination()
     return phrases.read_live_tags(spark, path)
 
 
@@ -216,8 +227,9 @@ def stream_author_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def story_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stories on the topic, period by period, as they emerge, grow, split, merge and fade."""
-    tracker = StoryTracker(spark, scratch_path(spark, "stories"))
+    """The topic's stories with their posts, as they emerge, grow, split, merge and fade."""
+    tracker, run = StoryTracker(spark, scratch_path(spark, "stories")), _new_run(spark)
     stopwords = read_stopword_table(spark, data_dir)
-    tracker.follow(read_backlog(spark, data_dir), stopwords, _new_run(spark)).awaitTermination()
-    return tracker.read_events()
+    for messages in replay_topic(read_table(spark, data_dir, "post_messages")):
+        tracker.follow(messages, stopwords, run).awaitTermination()
+    return tracker.read_posts()

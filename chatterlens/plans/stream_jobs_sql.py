@@ -227,3 +227,11 @@ FROM ({TIMED_MESSAGES})
 WHERE user_id IS NOT NULL
 WINDOW author AS (PARTITION BY user_id)
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ms DESC, msg_offset DESC) = 1"""
+
+STREAM_CHART_SERIES = f"""
+SELECT msg_offset, window_end, CAST(count(*) OVER shown AS INTEGER) AS n_points,
+    CAST(to_json(list([hour(window_end) * 60 + minute(window_end), count]) OVER shown) AS VARCHAR)
+        AS series,
+    lag(msg_offset, 20) OVER (ORDER BY msg_offset) AS removed_offset
+FROM ({COUNT_POINTS})
+WINDOW shown AS (ORDER BY msg_offset ROWS 19 PRECEDING)"""

@@ -1,89 +1,110 @@
 """The archive: a folder of JSON-lines files, one post or notice per line.
 
 An archive file is either a plain file or, where it is too large for one task to write, a folder
-``file_name=<name>`` of consecutive parts. One archive uses one of the two forms.
+``file_name=<name>`` of consecutive parts. One archive may hold both forms.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import warnings
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
 
 from chatterlens.functions.columns import ColumnOrName, as_column
-from chatterlens.functions.payloads import STANDARD_JSON, parse_post
-from chatterlens.schemas import POST_FIELDS, Fields, table_schema
-from chatterlens.sources.files import full_path
+from chatterlens.functions.payloads import STANDARD_JSON, json_object_sql, parse_post
+from chatterlens.schemas import POST_FIELDS, Fields
+from chatterlens.sources import files
 
 _SERIAL_LENGTH = 13
+_FOLDER_PREFIX = "file_name="
 
 
 def is_finished(file_name: ColumnOrName) -> Column:
-    """Whether the collector has closed a file: its name ends in a dot and 13 characters."""
-    return as_column(file_name).rlike(rf"(?s)\..{{{_SERIAL_LENGTH}}}\z")
+    """Whether a file has been closed: its name ends in a dot and 13 characters."""
+    return F.substring(as_column(file_name), -_SERIAL_LENGTH - 1, 1) == "."
+
+
+def _unescaped(name: Column) -> Column:
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
 
+def _file_name() -> Column:
+    """The name of the archive file that a line is read from."""
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    # A folder's name is escaped as a partition value, and the whole path once more as a URI.
+    in_parts = _unescaped(_unescaped(F.substr(folder, F.lit(len(_FOLDER_PREFIX) + 1))))
+    plain = _unescaped(F.col("_metadata.file_name"))
+    return F.when(folder.startswith(_FOLDER_PREFIX), in_parts).otherwise(plain)
 
-def _named_lines(text_files: DataFrame, finished_only: bool) -> DataFrame:
-    name = "file_name" if "file_name" in text_files.columns else "_metadata.file_name"
+
+def _named_lines(
+    reader: DataFrameReader | DataStreamReader, path: str, finished_only: bool
+) -> DataFrame:
+    lines = reader.text(path, recursiveFileLookup=True)
     if finished_only:
         # Spark applies this to the file listing, so unfinished files are never opened.
-        text_files = text_files.where(is_finished(name))
-    return text_files.select(F.col(name).alias("file_name"), F.col("value").alias("line"))
+        lines = lines.where(is_finished(_file_name()))
+    return lines.select(_file_name().alias("file_name"), F.col("value").alias("line"))
 
 
 def read_archive_lines(spark: SparkSession, path: str, finished_only: bool = True) -> DataFrame:
     """``file_name``, ``line`` and ``line_no``, a struct that sorts as a file's lines do."""
-    lines = _named_lines(spark.read.text(path), finished_only)
+    lines = _named_lines(spark.read, path, finished_only)
     place = "struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id())"
     return lines.withColumn("line_no", F.expr(place))
 
 
 def stream_archive_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``line`` of each finished file, once, as the files appear."""
-    return _named_lines(spark.readStream.option("maxFileAge", "36500d").text(path), True)
+    return _named_lines(spark.readStream.option("maxFileAge", "36500d"), path, finished_only=True)
 
 
 def read_post_archive(
     spark: SparkSession, path: str, fields: Fields = POST_FIELDS, finished_only: bool = True
 ) -> DataFrame:
     """One typed row per line; a line that is no well-formed JSON object gives a row of nulls."""
-    lines = _named_lines(spark.read.text(path), finished_only)
+    lines = _named_lines(spark.read, path, finished_only)
     return lines.select(F.inline(F.array(parse_post("line", fields))))
 
 
-def explore_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The finished files with every field that they hold, at the cost of a pass to infer them."""
-    return spark.read.json(f"{path}/*.{'?' * _SERIAL_LENGTH}", **STANDARD_JSON)
+def warn_if_nothing_is_finished(spark: SparkSession, path: str) -> None:
+    """Warn about an archive that has lines, but only in files whose names say they are open."""
+    if read_archive_lines(spark, path).isEmpty():
+        if not read_archive_lines(spark, path, finished_only=False).isEmpty():
+            warnings.warn(f"no file in {path} is named as a finished one is", stacklevel=2)
 
 
-def register_post_table(spark: SparkSession, name: str, path: str) -> None:
-    """Declare an external JSON table over every file of the archive, unless the name is taken.
+def add_finished_file(lines: DataFrame, path: str, stem: str, serial: int) -> None:
+    """Add lines to the archive as one file, unless it is there already.
 
-    The files stay where they are, and registering again only makes newer files visible. After the
-    post's columns comes ``unparsed_line``, which holds any line that did not parse cleanly.
+    The file is written out of sight and then renamed, so readers see all of it or none.
     """
-    if spark.catalog.tableExists(name):
-        spark.catalog.refreshTable(name)
-        return
-    spark.catalog.createTable(
-        name,
-        # The catalog would take a relative path to be inside its warehouse.
-        path=full_path(spark, path),
-        source="json",
-        schema=StructType.fromDDL(table_schema({**POST_FIELDS, "unparsed_line": "string"})),
-        columnNameOfCorruptRecord="unparsed_line",
-        recursiveFileLookup="true",
-        **STANDARD_JSON,
-    )
+    spark, target = lines.sparkSession, f"{path}/{_FOLDER_PREFIX}{stem}.{serial:0{_SERIAL_LENGTH}}"
+    if not files.exists(spark, target):
+        draft = files.OwnFolder(spark, path, "_draft")
+        lines.write.text(draft.path)
+        files.rename(spark, draft.path, target)
+
+
+def explore_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The finished files with every field that they hold, at the cost of a pass to infer them."""
+    finished = f"{path}/*.{'?' * _SERIAL_LENGTH}"
+    return spark.read.json(finished, recursiveFileLookup=True, **STANDARD_JSON)
 
 
-def read_post_table(spark: SparkSession, name: str) -> DataFrame:
-    """The posts of a registered table: one row for each line that is not blank.
+def register_post_table(spark: SparkSession, name: str, path: str) -> None:
+    """Declare the archive in the catalog as a table of posts, unless the name is taken.
 
-    Spark keeps the leading fields of some torn lines, so those rows are made all null here. It
-    also reads an array of objects as several rows and ignores text after a complete object, which
-    only ``read_post_archive`` rejects.
+    Every line of every file that is not blank is a row, of nulls if it is no JSON object. The files
+    stay where they are, and each query sees those that are there by then. The entry is a view on
+    the files, because Spark's JSON tables read torn lines loosely and remember their listing.
     """
-    intact = "unparsed_line IS NULL OR try_parse_json(unparsed_line) IS NOT NULL"
-    columns = (f"IF({intact}, `{column}`, NULL) AS `{column}`" for column in POST_FIELDS)
-    return spark.table(name).selectExpr(*columns)
+    folder = files.full_path(spark, path).replace("`", "``")
+    spark.sql(
+        f"""CREATE VIEW IF NOT EXISTS {name} AS
+        SELECT inline(array({json_object_sql("value", POST_FIELDS)}))
+        FROM text.`{folder}` WITH (recursiveFileLookup = 'true')
+        WHERE value RLIKE r'\\S'"""
+    )

@@ -31,12 +31,15 @@ def lay_out_archive(lines: DataFrame, keep_order: bool = False) -> str:
     lines in ``line_no`` order costs a sort, which only ``keep_order`` asks for.
     """
     path = scratch_path(lines.sparkSession, "archive")
-    if keep_order:
-        lines = lines.orderBy("file_name", "line_no")
-    lines.select("file_name", "line").write.partitionBy("file_name").text(path)
+    add_to_archive(lines.orderBy("file_name", "line_no") if keep_order else lines, path)
     return path
 
 
+def add_to_archive(lines: DataFrame, path: str) -> None:
+    """Write archive lines as further files of an archive."""
+    lines.select("file_name", "line").write.mode("append").partitionBy("file_name").text(path)
+
+
 def _release(
     rows: DataFrame, delivery: Column, file_format: str, *partition_by: str
 ) -> Iterator[str]:

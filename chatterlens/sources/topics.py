@@ -44,8 +44,8 @@ def _key_and_value(messages: DataFrame) -> DataFrame:
 class KafkaTopic:
     """A Kafka topic. Needs Spark's Kafka connector on the class path.
 
-    Delivery is at least once. Offsets order the messages of one Kafka partition only, so jobs
-    in which the greatest offset wins expect all versions of a record in the same partition.
+    Delivery is at least once. Offsets order the messages of one Kafka partition only, so its
+    messages also have ``msg_partition``; see ``operators.arrival``.
     """
 
     servers: str
@@ -70,7 +70,11 @@ class KafkaTopic:
     def as_messages(records: DataFrame) -> DataFrame:
         """Rename the connector's columns to those of a message."""
         return records.selectExpr(
-            "offset AS msg_offset", "timestamp AS msg_time", "key AS msg_key", "value AS msg_value"
+            "offset AS msg_offset",
+            "timestamp AS msg_time",
+            "key AS msg_key",
+            "value AS msg_value",
+            "`partition` AS msg_partition",
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -91,8 +95,8 @@ class FolderTopic:
     """A topic kept as Parquet files, with one producer at a time.
 
     Each publication is written out of sight and then renamed to ``<last offset>-<token>``, so
-    consumers see all of it or none. A batch that is replayed after a crash finds its token and
-    is not published again.
+    consumers see all of it or none. A batch that is replayed after a crash finds its token on
+    the last publication and is not published again.
     """
 
     path: str
@@ -110,33 +114,44 @@ class FolderTopic:
 
     def read_last_publication(self, spark: SparkSession) -> DataFrame:
         """Only the messages that were published most recently."""
-        last = files.visible_names(spark, self.path)[-1:]
-        return FolderTopic("/".join([self.path, *last])).read(spark)
+        return FolderTopic(f"{self.path}/{self._last_publication(spark)}").read(spark)
 
     def publish(self, messages: DataFrame, token: str | None = None) -> None:
-        spark, token = messages.sparkSession, token or uuid.uuid4().hex
-        published = [name.split("-", 1) for name in files.visible_names(spark, self.path)]
-        next_offset = int(published[-1][0]) + 1 if published else 0
+        last = self._last_publication(messages.sparkSession)
+        self._publish_after(last, messages, token or uuid.uuid4().hex)
+
+    def stream_writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
+        # The stream is the only producer, so it lists the folder once and then keeps track itself.
+        last = self.create(messages.sparkSession)._last_publication(messages.sparkSession)
+        producer = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
+        def publish_batch(batch: DataFrame, batch_id: int) -> None:
+            nonlocal last
+            last = self._publish_after(last, batch, f"{producer}-{batch_id}")
+
+        return messages.writeStream.foreachBatch(publish_batch)
+
+    def _last_publication(self, spark: SparkSession) -> str:
+        return max(files.visible_names(spark, self.path), default="")
+
+    def _publish_after(self, last: str, messages: DataFrame, token: str) -> str:
+        """Returns the name of the publication that is then the last."""
+        spark, (reached, _, used_token) = messages.sparkSession, last.partition("-")
         hidden = files.OwnFolder(spark, self.path, "_draft")
         draft = FolderTopic(f"{hidden.path}/messages")
         # A replayed batch is computed all the same: a stateful stream saves its state by it.
         _key_and_value(messages).selectExpr(
-            f"{next_offset} + monotonically_increasing_id() AS msg_offset",
+            f"{int(reached or -1) + 1} + monotonically_increasing_id() AS msg_offset",
             "current_timestamp() AS msg_time",
             "key AS msg_key",
             "value AS msg_value",
         ).write.parquet(draft.path)
         last_offset = draft.read(spark).selectExpr("max(msg_offset)").first()[0]
-        if last_offset is not None and all(token != used for _, used in published):
-            files.rename(spark, draft.path, f"{self.path}/{last_offset:019d}-{token}")
+        if last_offset is not None and token != used_token:
+            last = f"{last_offset:019d}-{token}"
+            files.rename(spark, draft.path, f"{self.path}/{last}")
         hidden.remove()
-
-    def stream_writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
-        self.create(messages.sparkSession)
-        producer = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
-        return messages.writeStream.foreachBatch(
-            lambda batch, batch_id: self.publish(batch, f"{producer}-{batch_id}")
-        )
+        return last
 
 
 def open_topic(address: str, options: Mapping[str, str] | None = None) -> Topic:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.functions.columns import exprs
+from chatterlens.sources import files
 from chatterlens.sources.sizes import fits_broadcast
 from chatterlens.sources.versions import Version, VersionedFolder
 
@@ -38,10 +39,13 @@ class AppendTable:
             )
         if not versions or batch_id > versions[-1].last:
             self._compact(versions, batch_id)
-            self._folder.write(self._reduce(rows), batch_id, batch_id)
+            self._write(rows, batch_id, batch_id)
 
-    def _reduce(self, rows: DataFrame) -> DataFrame:
-        return rows
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        self._folder.write(rows, first, last)
+
+    def _read(self, versions: Sequence[Version]) -> DataFrame:
+        return self._folder.read(versions)
 
     def _compact(self, versions: Sequence[Version], next_batch: int) -> None:
         span, due = self._fan_in, []
@@ -49,25 +53,72 @@ class AppendTable:
             due = [v for v in versions if v.first // span == versions[-1].last // span]
             span *= self._fan_in
         if len(due) > 1:
-            self._folder.write(self._reduce(self._folder.read(due)), due[0].first, due[-1].last)
+            self._write(self._read(due), due[0].first, due[-1].last)
             # What was just compacted stays until next time, for queries that still read it.
             self._folder.discard_own_versions(keep=due)
 
     def last_changes(self) -> DataFrame:
         """The rows stored for the batch that was just added."""
-        return self._folder.read(self._folder.current()[-1:])
+        return self._read(self._folder.current()[-1:])
+
+    def read(self) -> DataFrame:
+        """The content of the table."""
+        return self._read(self._folder.current())
+
+
+class PeriodLog(AppendTable):
+    """An ``AppendTable`` whose rows are filed by ``period``, SQL that numbers their hour or day.
+
+    A batch can read back just the periods that it touches, however old some of them are.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, period: str) -> None:
+        super().__init__(spark, path)
+        self._spark, self._schema, self._period = spark, schema, period
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        filed = rows.withColumn("filed_under", F.expr(self._period))
+        self._folder.write(filed.hint("rebalance", "filed_under"), first, last, ["filed_under"])
 
-    def changes_around(self, rows: DataFrame, column: str, margin: int = 0) -> DataFrame:
-        """The stored rows whose integer ``column`` is within ``margin`` of its range in ``rows``.
+    def _read(self, versions: Sequence[Version]) -> DataFrame:
+        return self._read_folders(version.path for version in versions)
 
-        Batches follow time, so a range of times lets Parquet's statistics skip old files.
-        """
-        low, high = rows.select(F.min(column) - margin, F.max(column) + margin).first()
-        stored = self._folder.read(self._folder.current())
-        return stored.where(F.col(column).between(F.lit(low), F.lit(high)))
+    def _read_folders(self, paths: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+
+    def in_periods(self, periods: Collection[int]) -> DataFrame:
+        """The rows of these periods. No other period's files are listed or opened."""
+        versions = self._folder.current()
+        paths = (f"{one.path}/filed_under={period}" for one in versions for period in periods)
+        return self._read_folders(path for path in paths if files.exists(self._spark, path))
+
+    def around(self, rows: DataFrame, margin: int = 0) -> DataFrame:
+        """The rows of the periods within ``margin`` of one that ``rows`` fall in."""
+        # The calendar bounds this list.
+        touched = rows.selectExpr(self._period).distinct().collect()
+        shifts = range(-margin, margin + 1)
+        return self.in_periods({row[0] + shift for row in touched for shift in shifts})
+
+
+class CarriedRows:
+    """Rows that each batch of a stream takes over from the one before and replaces."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = VersionedFolder(spark, path)
+
+    def before(self, batch_id: int) -> DataFrame | None:
+        """What the batch starts from, also when it is replayed. None for the first one."""
+        previous = self._folder.last_before(batch_id)
+        return self._folder.read(previous) if previous else None
+
+    def hand_on(self, rows: DataFrame, batch_id: int) -> None:
+        """Store what the batch leaves to the next."""
+        if all(version.last < batch_id for version in self._folder.current()):
+            self._folder.write(rows, 0, batch_id)
+            self._folder.discard_own_versions(keep=self._folder.last_before(batch_id))
 
     def read(self) -> DataFrame:
-        """The content of the table."""
+        """The rows that the last batch left."""
         return self._folder.read(self._folder.current())
 
 
@@ -91,6 +142,9 @@ class UpsertTable(AppendTable):
         self._keys = list(keys)
         self._merge = merge
 
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        super()._write(self._reduce(rows), first, last)
+
     def _reduce(self, rows: DataFrame) -> DataFrame:
         if callable(self._merge):
             return self._merge(rows)

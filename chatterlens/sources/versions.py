@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,7 @@ class VersionedFolder:
         versions: list[Version] = []
         for version in sorted(self._listed(), key=lambda version: (-version.last, version.first)):
             replaced = versions and version.last >= versions[0].first
-            if not replaced and files.exists(self.spark, f"{version.path}/_SUCCESS"):
+            if not replaced and self._is_complete(version):
                 versions.insert(0, version)
         return versions
 
@@ -53,6 +54,14 @@ class VersionedFolder:
             if any(new != old and new.first <= old.first <= old.last <= new.last for new in current)
         ]
 
+    def last_before(self, number: int) -> list[Version]:
+        """The newest completed version that ends before ``number``, replaced or not, if any."""
+        earlier = sorted((v for v in self._listed() if v.last < number), key=lambda v: -v.last)
+        return list(islice(filter(self._is_complete, earlier), 1))
+
+    def _is_complete(self, version: Version) -> bool:
+        return files.exists(self.spark, f"{version.path}/_SUCCESS")
+
     def read(self, versions: Sequence[Version]) -> DataFrame:
         """The rows of these versions."""
         if not versions:

@@ -10,7 +10,7 @@ from chatterlens.functions.clock import HOUR_MS
 from chatterlens.functions.columns import exprs
 from chatterlens.operators.joins import lookup
 from chatterlens.operators.posts import REPOSTED_ID, USER_ID, message_posts, timed
-from chatterlens.sources.upserts import AppendTable, UpsertTable
+from chatterlens.sources.upserts import PeriodLog, UpsertTable
 from chatterlens.streaming.runner import LARGE_STATE, StreamRun
 
 # Merging sessions inside each task first keeps a heavy author's messages out of the shuffle.
@@ -21,6 +21,7 @@ _SESSION_SETTINGS = {
 _SESSION_SCHEMA = (
     "user_id string, first_time timestamp, last_time timestamp, n_messages bigint, n_reposts bigint"
 )
+_EVENT_SCHEMA = "id_str string, addressee_id string, is_answer boolean, millis bigint"
 _PROFILE_FIELDS = ("user.screen_name", "user.location", "user.followers_count", "user.verified")
 
 
@@ -120,7 +121,8 @@ class RequestTable:
 
     def __init__(self, spark: SparkSession, path: str, patience_ms: int = HOUR_MS) -> None:
         self._patience_ms = patience_ms
-        self._events = AppendTable(spark, f"{path}/events")
+        period = f"millis div {patience_ms}"
+        self._events = PeriodLog(spark, f"{path}/events", _EVENT_SCHEMA, period)
         self._requests = UpsertTable(
             spark,
             f"{path}/requests",
@@ -131,7 +133,7 @@ class RequestTable:
     def _add_batch(self, events: DataFrame, batch_id: int) -> None:
         self._events.add(events.distinct(), batch_id)
         fresh = self._events.last_changes()
-        nearby = self._events.changes_around(fresh, "millis", self._patience_ms)
+        nearby = self._events.around(fresh, margin=1)
         affected = lookup(nearby, fresh.select("id_str").distinct(), "id_str").distinct()
         self._requests.add(first_answers(affected, self._patience_ms), batch_id)
 

@@ -8,12 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatterlens.functions.clock import DASHBOARD_OFFSET_MS
 from chatterlens.functions.payloads import JSON_TIME_OPTIONS, encode_count
+from chatterlens.operators.arrival import POSITION, newest, with_partition
 from chatterlens.operators.posts import message_posts, with_event_times
 from chatterlens.operators.volume import clock_window, count_points, count_windows, mention_counts
 from chatterlens.sources.topics import Topic
 from chatterlens.sources.upserts import UpsertTable
 from chatterlens.streaming.runner import StreamRun
 
+_WINDOW = ("window_start", "window_end")
+
 
 def live_counts(
     messages: DataFrame,
@@ -54,12 +57,13 @@ def live_unique_counts(
 def publish_counts(
     counts: DataFrame, topic: Topic, run: StreamRun, mode: str = "append"
 ) -> StreamingQuery:
-    """Publish windows as JSON.
+    """Publish windows as JSON, keyed by their start so that a window keeps to one partition.
 
     ``append`` sends each window once, when it closes. ``update`` sends the windows that a batch
     changed. ``complete`` sends all windows after every batch.
     """
-    return run.to_topic(counts.select(encode_count().alias("msg_value")), topic, mode)
+    key = F.unix_millis("window_start").cast("string").alias("msg_key")
+    return run.to_topic(counts.select(key, encode_count().alias("msg_value")), topic, mode)
 
 
 def print_counts(counts: DataFrame, run: StreamRun, mode: str = "update") -> StreamingQuery:
@@ -79,11 +83,11 @@ def read_count_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def count_series(spark: SparkSession, path: str) -> UpsertTable:
-    """The stored series: for each window, the count in its message of greatest offset."""
-    latest = ("max_by(count, msg_offset) AS count", "max(msg_offset) AS msg_offset")
-    return UpsertTable(spark, path, ["window_start", "window_end"], latest)
+    """The stored series: for each window, the count and the position of its newest message."""
+    return UpsertTable(spark, path, _WINDOW, lambda points: newest(points, _WINDOW))
 
 
 def consume_counts(messages: DataFrame, series: UpsertTable, run: StreamRun) -> StreamingQuery:
     """Keep a ``count_series`` current from the count topic."""
-    return run.for_each_batch(count_points(messages), series.add)
+    points = count_points(with_partition(messages)).select(*_WINDOW, "count", *POSITION)
+    return run.for_each_batch(points, series.add)

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chatterlens.operators.arrival import POSITION, newest, with_partition
 from chatterlens.operators.feed_health import classify_messages
-from chatterlens.operators.ordering import top_rows
 from chatterlens.operators.posts import (
     POSTED_AND_DELETED_IDS,
     as_messages,
@@ -17,10 +16,11 @@ from chatterlens.operators.posts import (
 from chatterlens.operators.rules import track_keywords
 from chatterlens.schemas import DELETION_FIELDS, POST_FIELDS, struct_type
 from chatterlens.sources import files
+from chatterlens.sources.archive import add_finished_file
 from chatterlens.sources.stopwords import TRACKED_KEYWORD
 from chatterlens.sources.topics import Topic
 from chatterlens.sources.upserts import UpsertTable
-from chatterlens.streaming.runner import StreamRun
+from chatterlens.streaming.runner import StreamRun, stream_id
 
 _VALIDATED_SCHEMA = (
     f"msg_offset bigint, status string, id_str string, post {struct_type(POST_FIELDS)}, "
@@ -41,10 +41,18 @@ def rekey_by_author(messages: DataFrame, topic: Topic, run: StreamRun) -> Stream
 
 
 def land_archive(messages: DataFrame, archive: str, run: StreamRun) -> StreamingQuery:
-    """Append each non-empty message to the archive as one line; line breaks become spaces."""
+    """Append each non-empty message to the archive as one line; line breaks become spaces.
+
+    A batch becomes one finished file, named after the stream and the batch, so it lands exactly
+    once. Other files in the folder, such as a collector's, are left as they are.
+    """
     files.make_folder(messages.sparkSession, archive)
+
+    def land(lines: DataFrame, batch_id: int) -> None:
+        add_finished_file(lines, archive, f"landed-{stream_id(lines)}", batch_id)
+
     line = r"replace(replace(string(msg_value), '\r', ' '), '\n', ' ') AS line"
-    return run.to_files(messages.where("length(msg_value) > 0").selectExpr(line), archive, "text")
+    return run.for_each_batch(messages.where("length(msg_value) > 0").selectExpr(line), land)
 
 
 def validate_messages(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
@@ -77,14 +85,14 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _winning_versions(versions: DataFrame) -> DataFrame:
-    precedence = ("deleted", "msg_offset", "favorite_count", "timestamp_ms", "text")
-    return top_rows(versions, list(map(F.desc, precedence)), 1, per=["id_str"]).drop("rank")
+    ties = ("favorite_count", "timestamp_ms", "text")
+    return newest(versions, ["id_str"], outranking=["deleted"], ties=ties)
 
 
 class PostTable:
     """A stored table with the current version of every post.
 
-    A message replaces its post wholly, and the greatest offset wins. A deletion notice is kept
+    A message replaces its post wholly, and the newest one wins. A deletion notice is kept
     as a marker that outranks every version, so a post stays deleted even if it arrives later.
     """
 
@@ -98,15 +106,19 @@ class PostTable:
         """
         if self._versions.last_batch() is None:
             versions = posts.where("id_str IS NOT NULL").selectExpr(
-                *POST_FIELDS, "bigint(NULL) AS msg_offset", "false AS deleted"
+                *POST_FIELDS,
+                "0 AS msg_partition",
+                "bigint(NULL) AS msg_offset",
+                "timestamp(NULL) AS msg_time",
+                "false AS deleted",
             )
             self._versions.add(versions, 0)
 
     def merge(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         """Apply the posts and deletion notices of the post topic."""
-        parsed = with_post(messages, {**POST_FIELDS, **DELETION_FIELDS})
+        parsed = with_post(with_partition(messages), {**POST_FIELDS, **DELETION_FIELDS})
         content = (f"post.{name}" for name in POST_FIELDS if name != "id_str")
-        versions = parsed.selectExpr(POSTED_AND_DELETED_IDS, *content, "msg_offset")
+        versions = parsed.selectExpr(POSTED_AND_DELETED_IDS, *content, *POSITION)
         # Batch 0 of the table is its seed.
         return run.for_each_batch(
             versions.where("id_str IS NOT NULL"),

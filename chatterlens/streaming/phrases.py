@@ -9,19 +9,29 @@ from pyspark.sql.streaming import StreamingQuery
 from chatterlens.functions.clock import HOUR_MS, period_number
 from chatterlens.functions.text import hashtags
 from chatterlens.jobs.phrases import RANKS_TABLE
-from chatterlens.operators.collocations import TOP_PHRASES, merge_sums, pair_sums, steadiest_pairs
-from chatterlens.operators.joins import lookup
+from chatterlens.operators.collocations import (
+    SUMS,
+    TOP_PHRASES,
+    drop_fixed_distance,
+    merge_sums,
+    pair_sums,
+    rankable,
+    steadiest_first,
+    steadiest_pairs,
+)
 from chatterlens.operators.ordering import top_rows
 from chatterlens.operators.posts import message_posts, timed, with_post
 from chatterlens.operators.tagging import PhraseList, tag_with_phrases
 from chatterlens.schemas import POST_FIELDS, pick_fields
 from chatterlens.sources.archive import stream_archive_lines
+from chatterlens.sources.scratch import materialize
 from chatterlens.sources.stopwords import StopWords
 from chatterlens.sources.stores import Store
-from chatterlens.sources.upserts import UpsertTable
-from chatterlens.streaming.runner import StreamRun
+from chatterlens.sources.upserts import CarriedRows, PeriodLog, UpsertTable
+from chatterlens.streaming.runner import LARGE_STATE, StreamRun
 
 _TAGGED_SCHEMA = "msg_offset bigint, id_str string, rank int, phrases string, text string"
+_USE_SCHEMA = "hour bigint, tag string, n_posts bigint"
 _ADD_POSTS = "sum(n_posts) AS n_posts"
 _NEWEST_HOLDER = (
     "max_by(tag, batch_id) AS tag",
@@ -52,21 +62,53 @@ def follow_archive(
     return run.for_each_batch(posts.select("file_name", "post.text"), add_files)
 
 
-def follow_collocations(
-    messages: DataFrame,
-    stopwords: StopWords,
-    sums: UpsertTable,
-    store: Store,
-    run: StreamRun,
-    k: int = TOP_PHRASES,
-) -> StreamingQuery:
-    """Add each batch to the stored sums and replace the stored ranking of the top phrases."""
+def _latest_totals(totals: DataFrame) -> DataFrame:
+    """A pair's sums only ever grow, so its greatest are its latest."""
+    return totals.groupBy("phrases").agg(*(F.max(name).alias(name) for name in SUMS))
+
 
-    def add_batch(texts: DataFrame, batch_id: int) -> None:
-        sums.add(pair_sums(texts, stopwords), batch_id)
-        store.replace(RANKS_TABLE, steadiest_pairs(sums.read(), k))
+class LiveCollocations:
+    """Keeps the stored ranking of the ``k`` top phrases current, at the cost of each batch alone.
+
+    The running sums are the stream's own state, which yields the new totals of just the pairs in a
+    batch. Those are ranked with a stored shortlist: the best pairs so far and then a *bar*, the
+    sums of the best pair left out. Unchanged pairs off the list cannot beat the bar, so all that
+    ranks above it is exact. Only if fewer than ``k`` do is the list refilled from all the totals.
+    """
 
-    return run.for_each_batch(message_posts(messages, "text").select("text"), add_batch)
+    def __init__(
+        self, spark: SparkSession, path: str, store: Store, k: int = TOP_PHRASES, spare: int = 2_000
+    ) -> None:
+        self._store, self._k, self._length = store, k, k + spare
+        self._totals = UpsertTable(spark, f"{path}/totals", ["phrases"], _latest_totals)
+        self._shortlist = CarriedRows(spark, f"{path}/shortlist")
+
+    def _shortlisted(self, totals: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+        """The best pairs, down to the previous bar at most. The last row may be a new bar."""
+        pool = totals.withColumn("is_bar", F.lit(False))
+        if previous is not None:
+            known = _latest_totals(pool.unionByName(previous.where("NOT is_bar")))
+            pool = known.withColumn("is_bar", F.lit(False)).unionByName(previous.where("is_bar"))
+        best = top_rows(rankable(pool), [*steadiest_first(), "is_bar"], self._length + 1)
+        bar = F.expr(f"min(IF(is_bar, rank, {self._length + 1})) OVER ()")
+        listed = best.withColumn("bar", bar).where("rank <= bar")
+        return materialize(listed.selectExpr("phrases", *SUMS, "rank = bar AS is_bar"))
+
+    def _add_batch(self, changed: DataFrame, batch_id: int) -> None:
+        changed = materialize(changed)
+        self._totals.add(changed, batch_id)
+        shortlist = self._shortlisted(changed, self._shortlist.before(batch_id))
+        if shortlist.selectExpr(f"any(is_bar) AND count(*) <= {self._k}").first()[0]:
+            shortlist = self._shortlisted(self._totals.read())
+        self._shortlist.hand_on(shortlist, batch_id)
+        self._store.replace(RANKS_TABLE, steadiest_pairs(shortlist.where("NOT is_bar"), self._k))
+
+    def follow(self, messages: DataFrame, stopwords: StopWords, run: StreamRun) -> StreamingQuery:
+        """Keep the ranking current from the post topic."""
+        sums = pair_sums(message_posts(messages, "text").select("text"), stopwords)
+        stateful = run.with_settings(LARGE_STATE)
+        # Pairs whose distance has not varied yet cannot rank, and need not leave the state.
+        return stateful.for_each_batch(drop_fixed_distance(sums), self._add_batch, "update")
 
 
 def tag_live_posts(
@@ -85,18 +127,17 @@ def read_live_tags(spark: SparkSession, path: str) -> DataFrame:
 class HashtagBoard:
     """The stored ``k`` most used hashtags of every hour. Late posts correct their hour.
 
-    A batch re-ranks only the hours that it touches.
+    A batch reads and re-ranks only the hours that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str, k: int = 5) -> None:
         self._k = k
-        self._counts = UpsertTable(spark, f"{path}/counts", ["hour", "tag"], [_ADD_POSTS])
+        self._counts = PeriodLog(spark, f"{path}/counts", _USE_SCHEMA, "hour")
         self._places = UpsertTable(spark, f"{path}/board", ["hour", "rank"], _NEWEST_HOLDER)
 
     def _add_batch(self, uses: DataFrame, batch_id: int) -> None:
-        self._counts.add(uses, batch_id)
-        hours = self._counts.last_changes().select("hour").distinct()
-        affected = lookup(self._counts.changes_around(hours, "hour"), hours, "hour")
+        self._counts.add(uses.groupBy("hour", "tag").agg(F.expr(_ADD_POSTS)), batch_id)
+        affected = self._counts.around(self._counts.last_changes())
         totals = affected.groupBy("hour", "tag").agg(F.expr(_ADD_POSTS))
         places = top_rows(totals, [F.desc("n_posts"), "tag"], self._k, per=["hour"])
         self._places.add(places.withColumn("batch_id", F.lit(batch_id)), batch_id)

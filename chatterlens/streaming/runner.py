@@ -14,6 +14,8 @@ from chatterlens.sources.topics import Topic
 
 Settings = Mapping[str, str]
 
+_ALL_ROWS = 2**31 - 1
+
 # For streams that keep one row per open window. Each task sends on only that many rows, so more
 # state partitions would only add checkpoint files, however many posts there are.
 SMALL_STATE: Settings = {"spark.sql.shuffle.partitions": "4"}
@@ -65,13 +67,13 @@ class StreamRun:
         writer = rows.writeStream.format(file_format).partitionBy(*partition_by)
         return self._start(rows, writer.options(path=path, **options))
 
-    def to_console(self, rows: DataFrame, mode: str, max_rows: int = 100_000) -> StreamingQuery:
-        """Print each batch without shortening its values."""
-        writer = rows.writeStream.format("console").options(truncate=False, numRows=max_rows)
+    def to_console(self, rows: DataFrame, mode: str) -> StreamingQuery:
+        """Print every row of each batch, without shortening its values."""
+        writer = rows.writeStream.format("console").options(truncate=False, numRows=_ALL_ROWS)
         return self._start(rows, writer.outputMode(mode))
 
     def for_each_batch(
-        self, rows: DataFrame, handle: Callable[[DataFrame, int], None]
+        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Call ``handle(batch, batch_id)``, which must tolerate the same batch coming twice.
 
@@ -82,7 +84,7 @@ class StreamRun:
             with scratch_scope(batch.sparkSession):
                 handle(batch, batch_id)
 
-        return self._start(rows, rows.writeStream.foreachBatch(handle_and_tidy))
+        return self._start(rows, rows.writeStream.foreachBatch(handle_and_tidy).outputMode(mode))
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
@@ -91,6 +93,14 @@ class StreamRun:
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
+def stream_id(batch: DataFrame) -> str:
+    """The id of the stream whose batch is being handled. It lasts as long as the checkpoint."""
+    found = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not found:
+        raise RuntimeError("this thread is not handling a batch of a stream")
+    return found
+
+
 def await_streams(streams: Sequence[StreamingQuery]) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""
     try:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatterlens.functions.clock import HOUR_MS, MINUTE_MS
-from chatterlens.operators.joins import lookup
+from chatterlens.operators.joins import lookup, shuffle_join
 from chatterlens.operators.posts import message_posts, timed
 from chatterlens.operators.stories import (
     assign_posts,
@@ -18,16 +18,19 @@ from chatterlens.operators.stories import (
 from chatterlens.operators.tokens import plain_words
 from chatterlens.sources.scratch import materialize
 from chatterlens.sources.stopwords import StopWords
-from chatterlens.sources.upserts import AppendTable
+from chatterlens.sources.upserts import AppendTable, CarriedRows, PeriodLog
 from chatterlens.streaming.runner import StreamRun
 
+_WORD_SCHEMA = "period bigint, word string, episode string, authors bigint"
+
 
 class StoryTracker:
     """Stored story events and the posts behind them; see ``operators.stories`` for the method.
 
-    Posts wait in a log until one arrives that is ``tolerance_ms`` past the end of their period.
-    The period is then told once, continuing from the stored period before it, and later posts
-    for it are not counted.
+    Posts wait until one arrives that is ``tolerance_ms`` past the end of their period; a post dated
+    well after its own arrival cannot close one. The period is then told once, and a story may pause
+    for ``max_gap`` periods. A later post for a closed period still becomes a member of its story,
+    though the sizes that were told stay as they are.
     """
 
     def __init__(
@@ -36,44 +39,54 @@ class StoryTracker:
         path: str,
         period_ms: int = 2 * HOUR_MS,
         tolerance_ms: int = 10 * MINUTE_MS,
+        max_gap: int = 6,
     ) -> None:
         self._period_ms = period_ms
         self._tolerance_ms = tolerance_ms
-        self._posts = AppendTable(spark, f"{path}/posts")
-        self._clock = AppendTable(spark, f"{path}/clock")
-        self._words = AppendTable(spark, f"{path}/words")
+        self._max_gap = max_gap
+        self._waiting = CarriedRows(spark, f"{path}/waiting")
+        self._clock = CarriedRows(spark, f"{path}/clock")
+        self._recent = CarriedRows(spark, f"{path}/recent")
+        self._words = PeriodLog(spark, f"{path}/words", _WORD_SCHEMA, "period")
         self._members = AppendTable(spark, f"{path}/members")
         self._events = AppendTable(spark, f"{path}/events")
 
-    def _closing_periods(self, batch_id: int) -> range:
+    def _closing_periods(self, posts: DataFrame, batch_id: int) -> range:
         """The periods that this batch closes."""
-        first_open = f"greatest(max(millis) - {self._tolerance_ms}, 0) div {self._period_ms}"
-        reading = (f"{batch_id}L AS batch_id", f"{first_open} AS first_open")
-        self._clock.add(self._posts.last_changes().selectExpr(*reading), batch_id)
-        earlier = f"nvl(max(first_open) FILTER (WHERE batch_id < {batch_id}), 0)"
-        return range(*self._clock.read().selectExpr(earlier, "max(first_open)").first())
-
-    def _add_batch(self, posts: DataFrame, batch_id: int) -> None:
-        self._posts.add(posts, batch_id)
-        closing = self._closing_periods(batch_id)
-        is_first = self._events.last_batch() is None
-        if not closing and not is_first:
-            return
-        due = self._posts.read().where(f"period >= {closing.start} AND period < {closing.stop}")
-        self._words.add(episode_words(due), batch_id)
-        words = self._words.last_changes()
-        assigned = materialize(assign_posts(due, words))
-        episodes = describe_episodes(words, assigned)
-        if is_first:
+        clock = self._clock.before(batch_id)
+        start = 0 if clock is None else clock.first().first_open
+        plausible = posts.where(f"millis <= arrived + {self._tolerance_ms}")
+        reached = f"(max(millis) - {self._tolerance_ms}) div {self._period_ms}"
+        reading = plausible.selectExpr(f"greatest({reached}, {start}) AS first_open")
+        self._clock.hand_on(reading, batch_id)
+        return range(start, self._clock.read().first().first_open)
+
+    def _tell(self, closing: range, assigned: DataFrame, batch_id: int) -> None:
+        """Store the events of the closing periods, and hand on the episodes that may continue."""
+        episodes = describe_episodes(self._words.last_changes(), assigned)
+        previous = self._recent.before(batch_id)
+        if previous is None:
             previous = episodes.selectExpr("*", "episode AS story_id").where("false")
-        else:
-            before = self._events.read().where(f"period = {closing.start - 1}")
-            previous = before.where("episode IS NOT NULL").drop("event", "related_story")
-        recent_words = self._words.read().where(f"period >= {closing.start - 1}")
-        events = materialize(continue_stories(recent_words, episodes, previous, closing.stop - 1))
-        members = lookup(assigned, events.select("episode", "story_id").dropna(), "episode")
-        self._members.add(members.select("msg_offset", "id_str", "story_id"), batch_id)
+        earlier_words = self._words.in_periods(range(closing.start)[-self._max_gap - 1 :])
+        words = earlier_words.unionByName(self._words.last_changes())
+        events = continue_stories(words, episodes, previous, closing, self._max_gap)
         self._events.add(events, batch_id)
+        told = self._events.last_changes().where("episode IS NOT NULL").select(*previous.columns)
+        within_gap = f"period >= {closing.stop - self._max_gap - 1}"
+        self._recent.hand_on(previous.unionByName(told).where(within_gap), batch_id)
+
+    def _add_batch(self, fresh: DataFrame, batch_id: int) -> None:
+        waiting = self._waiting.before(batch_id)
+        posts = materialize(fresh if waiting is None else fresh.unionByName(waiting))
+        closing = self._closing_periods(posts, batch_id)
+        due = posts.where(f"period < {closing.stop}")
+        telling = bool(closing) or waiting is None
+        if telling:
+            self._words.add(episode_words(due.where(f"period >= {closing.start}")), batch_id)
+        self._members.add(assign_posts(due, self._words.around(due)), batch_id)
+        if telling:
+            self._tell(closing, self._members.last_changes(), batch_id)
+        self._waiting.hand_on(posts.where(f"period >= {closing.stop}"), batch_id)
 
     def follow(self, messages: DataFrame, stopwords: StopWords, run: StreamRun) -> StreamingQuery:
         """Keep the stories current from the post topic."""
@@ -83,6 +96,7 @@ class StoryTracker:
             "id_str",
             "user.id_str AS author",
             "millis",
+            "unix_millis(msg_time) AS arrived",
             f"millis div {self._period_ms} AS period",
             "text",
         )
@@ -92,18 +106,19 @@ class StoryTracker:
 
         return run.for_each_batch(texts.dropna(subset=["id_str", "text"]), add_texts)
 
+    def _described(self, events: DataFrame, *further: str) -> DataFrame:
+        start = F.timestamp_millis(F.col("period") * self._period_ms).alias("period_start")
+        told = ("event", "related_story", "n_posts", "n_authors", "keywords")
+        return events.select("story_id", start, *told, *further)
+
     def read_events(self) -> DataFrame:
         """One row for each story and closed period in which it ran or ended."""
-        return self._events.read().select(
-            "story_id",
-            F.timestamp_millis(F.col("period") * self._period_ms).alias("period_start"),
-            "event",
-            "related_story",
-            "n_posts",
-            "n_authors",
-            "keywords",
-        )
+        return self._described(self._events.read())
 
-    def read_members(self) -> DataFrame:
-        """``msg_offset``, ``id_str`` and ``story_id`` of each message that belongs to a story."""
-        return self._members.read()
+    def read_posts(self) -> DataFrame:
+        """``read_events`` with a row for the ``id_str`` of each post in it; null for an ending."""
+        members = self._members.read().select("episode", "id_str").distinct()
+        events = self._events.read()
+        alone = shuffle_join(events, members.select("episode").distinct(), "episode", "left_anti")
+        told = lookup(members, events, "episode").unionByName(alone, allowMissingColumns=True)
+        return self._described(told, "id_str")

@@ -13,13 +13,17 @@ import pytest
 
 from chatterlens import commands
 from chatterlens.cli import build_parser, main
-from chatterlens.jobs.phrases import RANKS_TABLE
+from chatterlens.jobs.compaction import COMPACT_TABLE
+from chatterlens.jobs.phrases import RANKS_TABLE, STATS_TABLE, TAGGED_TABLE
+from chatterlens.plans import stream_jobs_sql as sql
 from chatterlens.plans.catalog import public_functions
 from chatterlens.plans.common_sql import MESSAGES, tagged, top_phrases
+from chatterlens.sources.stores import ParquetStore
 from chatterlens.sources.topics import FolderTopic
-from chatterlens.streaming.phrases import read_live_tags
+from chatterlens.streaming import alerts, authors, counts, ingest, phrases
+from chatterlens.streaming.chart import LiveChart
 from tests.odd_tables import STOPWORD_LINES, message, write_tables
-from tests.support import assert_matches_sql, sorted_rows
+from tests.support import assert_matches_sql, deliver, sorted_rows
 
 
 def run(command: str, *flags: str, **options: object) -> None:
@@ -48,7 +52,7 @@ def test_the_separate_jobs_and_the_single_run_agree(spark, odd_dir, tmp_path, ca
     run("feed", posts=f"{odd_dir}/posts.parquet", to=topic)
     run("land", "--drain", topic=topic, archive=archive, checkpoint=tmp_path / "c1")
     run("count", "--drain", topic=topic, to=tmp_path / "counts", checkpoint=tmp_path / "c2")
-    run("collocations", "--all-files", archive=archive, stopwords=words, store=tmp_path)
+    run("collocations", archive=archive, stopwords=words, store=tmp_path)
     run("chart", "--by-window", topic=tmp_path / "counts")
     separate = printed()
     run("highlights", store=tmp_path)
@@ -64,26 +68,87 @@ def test_the_separate_jobs_and_the_single_run_agree(spark, odd_dir, tmp_path, ca
         assert [[*map(e.get, shown)] for e in panels] == [[*map(e.get, shown)] for e in separate]
 
 
-@pytest.mark.parametrize(
-    ("command", "inputs"),
-    [
-        ("count-to-files", ["topic"]),
-        ("validate", ["topic"]),
-        ("merge-posts", ["topic", "seed"]),
-        ("count-series", ["topic"]),
-        ("hashtag-board", ["topic"]),
-        ("rule-counts", ["topic", "rules"]),
-        ("spike-alerts", ["topic", "rules"]),
-        ("sessions", ["topic"]),
-        ("profiles", ["topic"]),
-        ("requests", ["topic"]),
-    ],
-)
-def test_stream_commands_write_their_output(spark, odd_dir, tmp_path, command, inputs):
-    tables = {"topic": "post_messages", "seed": "posts", "rules": "track_rules"}
-    options = {name: f"{odd_dir}/{tables[name]}.parquet" for name in inputs}
+def read_series(spark, path):
+    return counts.count_series(spark, path).read().drop("msg_partition", "msg_time")
+
+
+def read_statuses(spark, path):
+    return spark.read.parquet(path).select("msg_offset", "status", "id_str")
+
+
+def read_merged(spark, path):
+    posts = ingest.PostTable(spark, path).read()
+    return posts.select("id_str", "text", "timestamp_ms", "favorite_count", "msg_offset")
+
+
+def reader_of(stored_table):
+    return lambda spark, path: stored_table(spark, path).read()
+
+
+RULES = {"rules": "track_rules"}
+STREAM_COMMANDS = {
+    "count-to-files": ({}, counts.read_count_files, sql.MENTION_COUNT_FIVE_MINUTE_FILES),
+    "validate": ({}, read_statuses, sql.MESSAGE_QUARANTINE),
+    "merge-posts": ({"seed": "posts"}, read_merged, sql.POST_TABLE_MERGE),
+    "count-series": ({"topic": "count_messages"}, read_series, sql.STREAM_COUNT_UPSERT),
+    "live-chart": (
+        {"topic": "count_messages"},
+        lambda spark, path: LiveChart(spark, path).read_frames(),
+        sql.STREAM_CHART_SERIES,
+    ),
+    "hashtag-board": ({}, reader_of(phrases.HashtagBoard), sql.STREAM_TOP_HASHTAGS),
+    "rule-counts": (
+        RULES,
+        lambda spark, path: spark.read.parquet(path),
+        sql.STREAM_RULE_SLIDING_COUNTS,
+    ),
+    "spike-alerts": (RULES, alerts.read_alerts, sql.STREAM_SPIKE_ALERTS),
+    "sessions": ({}, authors.read_sessions, sql.STREAM_AUTHOR_SESSIONS),
+    "profiles": ({}, reader_of(authors.AuthorTable), sql.STREAM_AUTHOR_UPSERT),
+    "requests": ({}, reader_of(authors.RequestTable), sql.STREAM_FIRST_REPLIES),
+}
+
+
+@pytest.mark.parametrize("command", STREAM_COMMANDS)
+def test_stream_commands_store_the_right_rows(spark, odd_dir, tmp_path, command):
+    tables, read, expected = STREAM_COMMANDS[command]
+    inputs = {"topic": "post_messages", **tables}
+    options = {option: f"{odd_dir}/{name}.parquet" for option, name in inputs.items()}
     run(command, "--drain", output=tmp_path / "output", checkpoint=tmp_path / "c", **options)
-    assert any((tmp_path / "output").rglob("part-*"))
+    stored = read(spark, str(tmp_path / "output"))
+    assert_matches_sql(stored, expected, odd_dir)
+    assert not stored.isEmpty()
+
+
+def test_every_reader_takes_landed_and_collected_files_alike(spark, tmp_path, capsys):
+    topic, archive, words = FolderTopic(str(tmp_path / "t")), tmp_path / "a", tmp_path / "words"
+    words.write_text("the")
+    archive.mkdir()
+    (archive / "feed.0000000000001").write_text('{"id_str":"1","text":"gift card "}')
+    (archive / "feed.0000000000002.tmp").write_text('{"id_str":"2","text":"gift card "}')
+    deliver(spark, topic, {"id_str": "3", "text": "gift red card "})
+    run("land", "--drain", topic=topic.path, archive=archive, checkpoint=tmp_path / "c1")
+
+    store, sums = ParquetStore(spark, str(tmp_path / "store")), str(tmp_path / "sums")
+    run("collocations", archive=archive, stopwords=words, store=store.path)
+    run("compact", archive=archive, output=store.path)
+    state = {"output": sums, "checkpoint": tmp_path / "c2"}
+    run("pair-sums", "--drain", archive=archive, stopwords=words, **state)
+    run("sql", archive=archive, name="mixed", query="SELECT count(id_str) AS n FROM mixed")
+    assert store.read(STATS_TABLE).select("phrases", "count").collect() == [("gift card", 2)]
+    assert sorted_rows(store.read(COMPACT_TABLE).select("id_str")) == [("1",), ("3",)]
+    counted = phrases.pair_sum_table(spark, sums).read().select("phrases", "n_files")
+    assert sorted_rows(counted) == [("gift card", 2), ("gift red", 1), ("red card", 1)]
+    assert json.loads(capsys.readouterr().out) == {"n": 3}
+
+
+def test_thousands_of_phrases_can_be_stored_and_tagged(spark, tmp_path):
+    said = [f"a{n}x {gap} b{n}x " for n in range(2_100) for gap in ("", f"c{n}")]
+    (tmp_path / "feed.0000000000001").write_text("\n".join(json.dumps({"text": t}) for t in said))
+    (tmp_path / "words").write_text("the")
+    store = ParquetStore(spark, str(tmp_path / "store"))
+    run("collocations", archive=tmp_path, stopwords=tmp_path / "words", store=store.path, top=2_000)
+    assert (store.read(STATS_TABLE).count(), store.read(TAGGED_TABLE).count()) == (2_000, 4_000)
 
 
 def test_live_phrases_tag_live_posts(spark, odd_dir, tmp_path, capsys):
@@ -95,7 +160,7 @@ def test_live_phrases_tag_live_posts(spark, odd_dir, tmp_path, capsys):
     tags = tmp_path / "tags"
     run("live-tags", "--drain", topic=topic, store=store, output=tags, checkpoint=tmp_path / "c")
     expected = tagged(MESSAGES, top_phrases(MESSAGES))
-    found = read_live_tags(spark, str(tags)).select("msg_offset", "phrases")
+    found = phrases.read_live_tags(spark, str(tags)).select("msg_offset", "phrases")
     assert_matches_sql(found, f"SELECT msg_offset, phrases FROM ({expected})", odd_dir)
 
     run("replaced-versions", table=store / RANKS_TABLE)

@@ -114,6 +114,7 @@ def test_only_one_whole_object_is_a_post(spark):
     fields = pick_fields(POST_FIELDS, ["id_str", "user.verified"])
     broken = [None, "", " ", "5", "null", "[]", "[{}]", "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}"]
     broken += ['{"id_str":"1"', '{"id_str":"1",}', '{"id_str":"1","user":{"verified":tru}}']
+    broken += ['{"id_str":"1"},{"x":1}]', '{"id_str":"1"},null]', '{"id_str":"1"},{"_seal":0}]']
     cases = {
         " {} \n": {"id_str": None, "user": None},
         '{"id_str":12,"user":{"verified":3},"x":[]}': {"id_str": "12", "user": {"verified": None}},

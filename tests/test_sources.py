@@ -12,6 +12,7 @@ import pytest
 from chatterlens.jobs import phrases
 from chatterlens.jobs.compaction import COMPACT_TABLE, compact_archive
 from chatterlens.jobs.feed import publish_tracked_posts
+from chatterlens.operators.feed_health import classify_messages
 from chatterlens.operators.posts import with_post
 from chatterlens.operators.rules import track_keywords
 from chatterlens.schemas import POST_FIELDS
@@ -21,8 +22,8 @@ from chatterlens.sources.archive import (
     explore_archive,
     read_archive_lines,
     read_post_archive,
-    read_post_table,
     register_post_table,
+    warn_if_nothing_is_finished,
 )
 from chatterlens.sources.replay import lay_out_archive
 from chatterlens.sources.scratch import LoopState, materialize, scratch_scope, shared_folder
@@ -32,7 +33,8 @@ from chatterlens.sources.tables import read_stopword_table, read_table
 from chatterlens.sources.topics import FolderTopic, KafkaTopic, open_topic
 from chatterlens.sources.upserts import UpsertTable
 from chatterlens.sources.versions import VersionedFolder
-from tests.support import deliver, physical_plan, sorted_rows
+from tests.odd_tables import message
+from tests.support import deliver, physical_plan, sorted_rows, table
 
 
 def write_lines(path: Path, *posts: dict | str) -> None:
@@ -64,21 +66,42 @@ def test_exploring_infers_undeclared_fields(spark, archive):
     assert sorted_rows(found) == [("1", None), ("4", True)]
 
 
-def test_external_table(spark, archive):
+def test_the_table_shows_plain_sql_every_file_that_is_there(spark, archive):
     register_post_table(spark, "archived", os.path.relpath(archive))
-    posts = read_post_table(spark, "archived")
-    assert posts.columns == list(POST_FIELDS)
-    assert spark.catalog.getTable("archived").tableType == "EXTERNAL"
+    posts = spark.sql("SELECT * FROM archived")
+    assert posts.dtypes == table(spark, "posts", []).dtypes
     assert sorted_rows(posts.select("id_str")) == [(None,), ("1",), ("3",)]
 
     write_lines(archive / "later", {"coordinates": {"coordinates": [-104.5, 39]}})
-    register_post_table(spark, "archived", str(archive))
     located = spark.sql("SELECT coordinates.coordinates FROM archived").dropna()
     assert sorted_rows(located) == [([-104.5, 39.0],)]
-    spark.sql("DROP TABLE archived")
+    register_post_table(spark, "archived", str(archive))
+    assert spark.table("archived").count() == 4
+    spark.sql("DROP VIEW archived")
     assert len(list(archive.iterdir())) == 3
 
 
+def test_each_line_that_is_not_one_object_gives_one_row_of_nulls(spark, tmp_path):
+    post = '{"id_str":"1","text":"a","timestamp_ms":"5"}'
+    lines = [f"[{post},{post}]", "[]", f"{post} junk", post[:-1], f"{post},{post}]"]
+    write_lines(tmp_path / "feed.1513750000000", " \t", *lines)
+    register_post_table(spark, "loose", str(tmp_path))
+    assert spark.sql("SELECT * FROM loose").collect() == [(None,) * len(POST_FIELDS)] * 5
+    messages = table(spark, "post_messages", [message(0, line) for line in lines])
+    assert [row.status for row in classify_messages(messages).collect()] == ["malformed"] * 5
+
+
+def test_file_names_are_read_back_whatever_characters_they_have(spark, tmp_path):
+    write_lines(tmp_path / "a b+é%41.123456789 12%", "line")
+    assert read_archive_lines(spark, str(tmp_path)).first().file_name == "a b+é%41.123456789 12%"
+
+
+def test_an_archive_of_only_unfinished_files_is_warned_about(spark, tmp_path):
+    write_lines(tmp_path / "posts.json", {"text": "a"})
+    with pytest.warns(UserWarning, match="finished"):
+        warn_if_nothing_is_finished(spark, str(tmp_path))
+
+
 def test_a_line_torn_anywhere_gives_a_row_of_nulls(spark, tmp_path):
     post = {
         "id_str": "1",
@@ -93,8 +116,8 @@ def test_a_line_torn_anywhere_gives_a_row_of_nulls(spark, tmp_path):
     nulls = [(None,) * len(POST_FIELDS)] * (len(whole) - 1)
     assert read_post_archive(spark, str(tmp_path)).collect() == nulls
     register_post_table(spark, "torn", str(tmp_path))
-    assert read_post_table(spark, "torn").collect() == nulls
-    assert read_post_table(spark, "torn").count() == len(nulls)
+    assert spark.table("torn").collect() == nulls
+    assert spark.table("torn").count() == len(nulls)
 
 
 def test_compaction_keeps_the_last_line_of_files_that_tasks_share(spark, tmp_path):
@@ -168,7 +191,8 @@ def test_kafka_topic_options_and_columns(spark):
         "failOnDataLoss": "false",
     }
     records = spark.sql("SELECT 7L offset, timestamp_millis(5) timestamp, X'6B' key, X'76' value")
-    assert sorted_rows(KafkaTopic.as_messages(records)) == [(7, 5, b"k", b"v")]
+    messages = KafkaTopic.as_messages(records.selectExpr("*", "2 AS `partition`"))
+    assert sorted_rows(messages) == [(7, 5, b"k", b"v", 2)]
     with pytest.raises(ValueError, match="kafka://servers/topic"):
         open_topic("kafka://a.example:9092")
 

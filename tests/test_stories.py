@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 
 from chatterlens.functions.clock import HOUR_MS
 from chatterlens.plans.stream_jobs import story_tracking
 from chatterlens.sources.topics import FolderTopic
+from chatterlens.sources.upserts import CarriedRows
 from chatterlens.streaming.runner import StreamRun
 from chatterlens.streaming.stories import StoryTracker
 from tests.support import deliver, forget_last_commit, sorted_rows, stopwords
@@ -17,12 +19,14 @@ from tests.support import deliver, forget_last_commit, sorted_rows, stopwords
 SCRIPT = [
     {"fire hall smoke road shut jam": 3, "cute cat video": 4, "only two say this": 2},
     {"fire hall smoke road shut jam town": 5},
-    {"fire hall smoke town": 4, "road shut jam": 3},
+    {"fire hall smoke town": 4, "road shut jam": 3, "cute cat video": 3},
     {"fire hall smoke town road shut jam": 4},
     {},
     {},
+    {},
     {"closing time": 1},
 ]
+FROM_THE_FUTURE = {"id_str": "x", "text": "wrong clock", "timestamp_ms": "9999999999999"}
 
 
 def messages_of(hour: int) -> list[dict]:
@@ -35,19 +39,21 @@ def messages_of(hour: int) -> list[dict]:
     ]
 
 
-@pytest.mark.parametrize("deliveries", [[range(7)], [[0], [1, 2, 3], [4, 5, 6]]])
+@pytest.mark.parametrize("deliveries", [[range(8)], [[0], [1, 2, 3], [4, 5, 6, 7]]])
 def test_stories_emerge_grow_split_merge_and_fade(spark, tmp_path, deliveries):
     topic, run = FolderTopic(str(tmp_path / "posts")), StreamRun(str(tmp_path / "checkpoint"))
     for hours in deliveries:
-        deliver(spark, topic, *(message for hour in hours for message in messages_of(hour)))
-        tracker = StoryTracker(spark, str(tmp_path / "stories"), period_ms=HOUR_MS)
+        messages = [message for hour in hours for message in messages_of(hour)]
+        deliver(spark, topic, FROM_THE_FUTURE, *messages)
+        tracker = StoryTracker(spark, str(tmp_path / "stories"), period_ms=HOUR_MS, max_gap=1)
         tracker.follow(topic.read_stream(spark), stopwords(spark), run).awaitTermination()
         forget_last_commit(run)
 
     events = sorted_rows(tracker.read_events())
     assert [(row[0], row[1] // HOUR_MS, *row[2:5]) for row in events] == [
         ("0:cat", 0, "emerged", None, 4),
-        ("0:cat", 1, "faded", None, 0),
+        ("0:cat", 2, "shrank", None, 3),
+        ("0:cat", 3, "faded", None, 0),
         ("0:fire", 0, "emerged", None, 3),
         ("0:fire", 1, "grew", None, 5),
         ("0:fire", 2, "shrank", None, 4),
@@ -57,18 +63,26 @@ def test_stories_emerge_grow_split_merge_and_fade(spark, tmp_path, deliveries):
         ("2:jam", 3, "merged", "0:fire", 0),
     ]
     assert events[0][-1] == "cat cute video"
-    members = Counter(row.story_id for row in tracker.read_members().collect())
-    assert members == {"0:cat": 4, "0:fire": 16, "2:jam": 3}
+
+    deliver(spark, topic, {"id_str": "late", "text": "cat video", "timestamp_ms": 5})
+    tracker.follow(topic.read_stream(spark), stopwords(spark), run).awaitTermination()
+    members = Counter(row.story_id for row in tracker.read_posts().collect() if row.id_str)
+    assert members == {"0:cat": 8, "0:fire": 16, "2:jam": 3}
+    assert sorted_rows(tracker.read_events()) == events
+    waiting = CarriedRows(spark, str(tmp_path / "stories" / "waiting")).read()
+    assert waiting.selectExpr("min(period)").first()[0] == 6
 
 
-def test_every_story_has_one_beginning_and_no_gaps(spark, data_dir):
+def test_every_story_has_one_beginning_and_only_short_gaps(spark, data_dir):
     stories = defaultdict(list)
-    for story, start, event, related, *_ in sorted_rows(story_tracking(spark, data_dir)):
+    told = story_tracking(spark, data_dir)
+    assert told.where("n_posts > 0 AND id_str IS NULL").isEmpty()
+    for story, start, event, related, *_ in sorted_rows(told.drop("id_str").distinct()):
         stories[story].append((start // (2 * HOUR_MS), event, related))
     assert len(stories) > 3
     for history in stories.values():
         periods, events, related = zip(*history)
-        assert periods == tuple(range(periods[0], periods[-1] + 1))
+        assert all(1 <= later - earlier <= 7 for earlier, later in pairwise(periods))
         assert events[0] in ("emerged", "split")
         assert set(events[1:-1]) <= {"grew", "held", "shrank"}
         assert set(related) - {None} <= stories.keys()

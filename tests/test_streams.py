@@ -9,13 +9,19 @@ import pytest
 
 from chatterlens.functions.clock import DASHBOARD_OFFSET_MS, HOUR_MS, MINUTE_MS
 from chatterlens.jobs.phrases import RANKS_TABLE
-from chatterlens.operators.volume import count_points
+from chatterlens.operators.collocations import find_collocations
+from chatterlens.operators.posts import message_posts
+from chatterlens.operators.tagging import PhraseList
+from chatterlens.operators.tokens import tokenize
+from chatterlens.operators.volume import count_points, latest_points
 from chatterlens.plans import stream_jobs_sql
+from chatterlens.sources.archive import read_archive_lines
 from chatterlens.sources.replay import replay_topic
 from chatterlens.sources.stores import ParquetStore
 from chatterlens.sources.tables import read_stopword_table, read_table
-from chatterlens.sources.topics import FolderTopic
-from chatterlens.streaming import alerts, authors, counts, ingest, phrases
+from chatterlens.sources.topics import FolderTopic, KafkaTopic
+from chatterlens.sources.upserts import PeriodLog, UpsertTable
+from chatterlens.streaming import alerts, authors, chart, counts, ingest, phrases
 from chatterlens.streaming.runner import LARGE_STATE, SMALL_STATE, StreamRun, await_streams
 from tests.odd_tables import START_MS
 from tests.support import (
@@ -152,13 +158,17 @@ def test_stored_tables_survive_a_crash_after_every_batch(spark, odd_dir, run, tm
     requests = authors.RequestTable(spark, str(tmp_path / "requests"))
     board = phrases.HashtagBoard(spark, str(tmp_path / "board"))
     posts = ingest.PostTable(spark, str(tmp_path / "posts"))
-    sums = phrases.pair_sum_table(spark, str(tmp_path / "sums"))
     store, words = ParquetStore(spark, str(tmp_path / "store")), read_stopword_table(spark, odd_dir)
+    top = PhraseList(find_collocations(read_table(spark, odd_dir, "posts"), words))
 
     def rank_phrases(stream, stage):
-        return phrases.follow_collocations(stream, words, sums, store, stage)
+        ranking = phrases.LiveCollocations(spark, str(tmp_path / "sums"), store, spare=3)
+        return ranking.follow(stream, words, stage)
 
-    jobs = (profiles.follow, requests.follow, board.follow, posts.merge, rank_phrases)
+    def tag_posts(stream, stage):
+        return phrases.tag_live_posts(stream, top, str(tmp_path / "tags"), stage)
+
+    jobs = (profiles.follow, requests.follow, board.follow, posts.merge, rank_phrases, tag_posts)
     recorded = read_table(spark, odd_dir, "post_messages")
     # Interleaved deliveries bring answers before their requests and old versions after new ones.
     for messages in replay_topic(recorded, recorded["msg_offset"] % 3):
@@ -173,6 +183,8 @@ def test_stored_tables_survive_a_crash_after_every_batch(spark, odd_dir, run, tm
     assert_matches_sql(requests.read(), stream_jobs_sql.STREAM_FIRST_REPLIES, odd_dir)
     assert_matches_sql(board.read(), stream_jobs_sql.STREAM_TOP_HASHTAGS, odd_dir)
     assert_matches_sql(store.read(RANKS_TABLE), stream_jobs_sql.STREAM_TOP_COLLOCATIONS, odd_dir)
+    tags = phrases.read_live_tags(spark, str(tmp_path / "tags"))
+    assert_matches_sql(tags, stream_jobs_sql.STREAM_TAG_POSTS, odd_dir)
 
 
 def test_landing_doubles_no_line_after_a_crash(spark, topic, run, tmp_path):
@@ -181,7 +193,8 @@ def test_landing_doubles_no_line_after_a_crash(spark, topic, run, tmp_path):
         deliver(spark, topic, *values)
         ingest.land_archive(topic.read_stream(spark), archive, run).awaitTermination()
         forget_last_commit(run)
-    assert sorted_rows(spark.read.text(archive)) == [(" ",), ("a  b",), ("a  b",)]
+    lines = read_archive_lines(spark, archive).select("line")
+    assert sorted_rows(lines) == [(" ",), ("a  b",), ("a  b",)]
 
 
 def test_quarantine_keeps_raw_values_and_posts_are_typed(spark, topic, run, tmp_path):
@@ -232,3 +245,82 @@ def test_alerts_remember_counts_and_the_last_alert_across_restarts(spark, topic,
         (1, START_MS + 30 * MINUTE_MS, 12, 1.0),
         (1, START_MS + 65 * MINUTE_MS, 7, 25 / 12),
     ]
+
+
+@pytest.mark.parametrize("entries", [["the"] * 20_000, ["the", *map(str, range(20_000))]])
+def test_a_long_stop_list_works_on_a_stream_as_in_batch(spark, topic, run, tmp_path, entries):
+    deliver(spark, topic, post(0, text="The gift @the"))
+    words, path = stopwords(spark, ",".join(entries)), str(tmp_path / "tokens")
+    live, stored = (
+        tokenize(message_posts(messages, "text"), words).select("tokens")
+        for messages in (topic.read_stream(spark), topic.read(spark))
+    )
+    run.to_files(live, path).awaitTermination()
+    assert spark.read.parquet(path).collect() == stored.collect() == [(["gift", "@the"],)]
+
+
+def test_the_ranking_reads_stored_totals_only_when_its_shortlist_runs_out(
+    spark, topic, run, tmp_path, monkeypatch
+):
+    reads, read = [], UpsertTable.read
+    monkeypatch.setattr(UpsertTable, "read", lambda totals: reads.append(1) or read(totals))
+    store = ParquetStore(spark, str(tmp_path / "store"))
+    ranking = phrases.LiveCollocations(spark, str(tmp_path / "sums"), store, k=1, spare=1)
+
+    def leader_after(*said):
+        deliver(spark, topic, *({"text": text} for text in said))
+        ranking.follow(topic.read_stream(spark), stopwords(spark), run).awaitTermination()
+        return store.read(RANKS_TABLE).first().phrases, len(reads)
+
+    steady = ["a b"] * 9 + ["c d"] * 7 + ["e f"] * 5 + ["g h"] * 3
+    assert leader_after(*steady, "a 1 b", "c 2 d", "e 3 f", "g 4 h") == ("a b", 0)
+    assert leader_after("a 5 6 7 b") == ("c d", 0)
+    assert leader_after("c 8 9 10 d") == ("e f", 1)
+
+
+def test_one_old_row_reads_only_its_own_period(spark, tmp_path):
+    log = PeriodLog(spark, str(tmp_path), "id bigint", "id div 10")
+    log.add(spark.range(100), 0)
+    log.add(spark.range(25, 100, 70), 1)
+    near = log.around(log.last_changes())
+    assert sorted_rows(near.selectExpr("id div 10")) == [(2,)] * 11 + [(9,)] * 11
+    assert len(near.inputFiles()) == 4
+    log.add(spark.range(0), 2)
+    assert log.around(log.last_changes()).isEmpty() and log.read().count() == 102
+
+
+def test_offsets_are_compared_only_within_a_partition(spark, run, tmp_path):
+    window = {"start": "2024-01-01T00:00:00Z", "end": "2024-01-01T00:01:00Z", "id_str": "1"}
+    # Made-up Kafka records of partition, offset, time and count. The clock steps back once.
+    records = [(0, 900, 10, 3), (1, 4, 30, 5), (1, 5, 20, 8)]
+    rows = [(*where, json.dumps({**window, "count": n, "text": str(n)})) for *where, n in records]
+    stored = spark.createDataFrame(rows, "partition int, offset bigint, at bigint, json string")
+    fields = ("timestamp(at) AS timestamp", "binary(NULL) AS key", "binary(json) AS value")
+    stored = stored.selectExpr("*", *fields)
+    stored.write.parquet(str(tmp_path / "records"))
+    stream = spark.readStream.schema(stored.schema).parquet(str(tmp_path / "records"))
+    messages = KafkaTopic.as_messages(stream)
+
+    series = counts.count_series(spark, str(tmp_path / "series"))
+    posts = ingest.PostTable(spark, str(tmp_path / "posts"))
+    live = chart.LiveChart(spark, str(tmp_path / "chart"), points=2)
+    streams = [posts.merge(messages, run.stage("posts")), live.follow(messages, run.stage("chart"))]
+    await_streams([*streams, counts.consume_counts(messages, series, run.stage("series"))])
+    assert sorted_rows(series.read().select("count")) == [(8,)]
+    assert sorted_rows(posts.read().select("text")) == [("8",)]
+    assert sorted_rows(live.read().select("place", "count")) == [(-2, 5), (-1, 8)]
+    shown = latest_points(count_points(KafkaTopic.as_messages(stored)), n=2)
+    assert sorted_rows(shown.select("position", "count")) == [(1, 5), (2, 8)]
+
+
+def test_the_live_chart_survives_blocks_and_crashes(spark, odd_dir, run, tmp_path, monkeypatch):
+    monkeypatch.setattr(chart, "BLOCK_POINTS", 1)
+    recorded = read_table(spark, odd_dir, "count_messages")
+    offset = recorded["msg_offset"]
+    for messages in replay_topic(recorded, (offset > 30).cast("int") + (offset > 50).cast("int")):
+        live = chart.LiveChart(spark, str(tmp_path / "chart"))
+        live.follow(messages, run).awaitTermination()
+        forget_last_commit(run)
+    assert_matches_sql(live.read_frames(), stream_jobs_sql.STREAM_CHART_SERIES, odd_dir)
+    last = latest_points(count_points(recorded)).select("msg_offset", "minute_of_day", "count")
+    assert sorted_rows(live.read().select(*last.columns)) == sorted_rows(last)
