@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Callable, Sequence
 from itertools import combinations
 
+import tiktoken
+
+from chatterlens.llm.byte_pairs import SPLIT_PATTERN
+
 
 def components(items: Sequence, linked: Callable[[object, object], bool]) -> list[int]:
     """For each item, the first item that a chain of links leads to; every pair is tried."""
@@ -24,3 +30,24 @@ def levenshtein(left: str, right: str) -> int:
         for j, b in enumerate(right, start=1):
             row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (a != b)))
     return row[-1]
+
+
+def without_repeats(texts: Sequence[str | None], length: int) -> list[tuple]:
+    """Each text's number, size, repeated spans and other bytes, from a count of all windows."""
+    encoded = [(text or "").encode() for text in texts]
+    windows = [[data[i : i + length] for i in range(len(data) - length + 1)] for data in encoded]
+    counts, rows = Counter(window for own in windows for window in own), []
+    for doc_id, (data, own) in enumerate(zip(encoded, windows)):
+        removed = bytearray(len(data))
+        for start in (start for start, window in enumerate(own) if counts[window] > 1):
+            removed[start : start + length] = b"x" * length
+        spans = [found.span() for found in re.finditer(b"x+", removed)]
+        kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
+        rows.append((doc_id, len(data), spans, kept))
+    return rows
+
+
+def library_encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    """The tiktoken library's encoder for these ranks."""
+    settings = dict(pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("test", **settings).encode_ordinary

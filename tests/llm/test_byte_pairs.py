@@ -6,20 +6,15 @@ import random
 
 import pyarrow as pa
 import pytest
-import tiktoken
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from chatterlens.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, bpe_decode, bpe_encode
+from chatterlens.llm.byte_pairs import BytePairCodec, bpe_decode, bpe_encode
 from chatterlens.llm.vocabularies import chunkwise, read_ranks
+from tests.llm.brute_force import library_encoder
 from tests.llm.samples import AWKWARD_TEXTS, documents, prose, with_clashing_columns
 
 
-def library_encoder(ranks):
-    settings = dict(pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return tiktoken.Encoding("test", **settings).encode_ordinary
-
-
 @pytest.fixture(scope="module")
 def encoders(ranks_path):
     ranks = read_ranks(ranks_path)

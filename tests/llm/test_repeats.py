@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import random
-import re
 from bisect import bisect_left
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,23 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chatterlens.llm.repeats import bucket_pointers, remove_repeats
+from tests.llm.brute_force import without_repeats
 from tests.llm.samples import AWKWARD_TEXTS, documents, frame, prose, with_clashing_columns
 
 
-def expected_rows(texts, length):
-    encoded = [(text or "").encode() for text in texts]
-    windows = [[data[i : i + length] for i in range(len(data) - length + 1)] for data in encoded]
-    counts, rows = Counter(window for own in windows for window in own), []
-    for doc_id, (data, own) in enumerate(zip(encoded, windows)):
-        removed = bytearray(len(data))
-        for start in (start for start, window in enumerate(own) if counts[window] > 1):
-            removed[start : start + length] = b"x" * length
-        spans = [found.span() for found in re.finditer(b"x+", removed)]
-        kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
-        rows.append((doc_id, len(data), spans, kept))
-    return rows
-
-
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.sampled_from([b"a", b"b", b"abababab", b"aaaaaaaaaaa"])), st.integers(8, 40))
 def test_pointers_are_the_ranks_of_sorted_suffixes(parts, depth):
@@ -47,7 +32,7 @@ def test_dense_repeats_equal_a_count_of_windows(spark, large_table_joins, length
     blocks += ["a" * length, "ab" * length]
     texts = ["".join(rng.choices(blocks, k=rng.randint(0, 12))) for _ in range(80)] + AWKWARD_TEXTS
     result = remove_repeats(documents(spark, texts), length, max_anchor_bytes)
-    assert sorted(result.collect()) == expected_rows(texts, length)
+    assert sorted(result.collect()) == without_repeats(texts, length)
 
 
 def test_passages_at_the_limit_and_in_long_texts(spark):
@@ -57,7 +42,7 @@ def test_passages_at_the_limit_and_in_long_texts(spark):
     texts += [halves, "z" * 400, "y" * 401, "=-" * 50_000, f"{exact}{inner}"]
     texts += [f"{prose(rng, 9_300)[:65_300]}{inner}{prose(rng, 20_000)}{inner}"]
     result = sorted(remove_repeats(documents(spark, texts)).collect())
-    assert result == expected_rows(texts, 400)
+    assert result == without_repeats(texts, 400)
     assert [len(row.spans) for row in result] == [1, 1, 0, 0, 0, 0, 0, 0, 1, 1, 1, 2]
 
 
