@@ -13,11 +13,12 @@ import pyarrow.compute as pc
 from chatterlens.llm.arrays import row_numbers, run_offsets
 from chatterlens.llm.words import NON_ALPHANUMERIC, find_words, hash_ranges
 
-# A text's features are its words and their first four and five bytes, each kind hashed to its own
-# range of 2**24 numbers. The stems let one inflection of a word speak for the others.
-FEATURE_KINDS = ("words", "short stems", "long stems")
-FEATURE_BITS = 24
-_STEM_BYTES = (4, 5)
+# A text's features are its words and their stems, which are their first three to ten bytes. Stems
+# let one inflection of a word speak for the others. A feature is a hash in the low bits, and above
+# it the length of the stem, or 0 for a whole word.
+FEATURE_BITS = 32
+STEM_BYTES = range(3, 11)
+_ROW_SHIFT = FEATURE_BITS + 4
 
 # Everyday abusive words by theme and language. Each list votes for toxic.
 ABUSIVE_LEXICONS = {
@@ -43,14 +44,15 @@ HOSTILE_PATTERNS = {
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind: the row and the feature of every occurrence."""
+    """For words and then each length of stem: the row and the feature of every occurrence."""
     words = find_words(texts, NON_ALPHANUMERIC)
     rows, starts, lengths = row_numbers(words.offsets), words.starts, words.ends - words.starts
     yield rows, (words.hashes() >> (64 - FEATURE_BITS)).view(np.int64)
-    for kind, size in enumerate(_STEM_BYTES, start=1):
+    for size in STEM_BYTES:
         fitting = np.flatnonzero(lengths >= size)
-        hashes = hash_ranges(words.data, starts[fitting], np.full(len(fitting), size))
-        yield rows[fitting], kind << FEATURE_BITS | (hashes >> (64 - FEATURE_BITS)).view(np.int64)
+        rows, starts, lengths = rows[fitting], starts[fitting], lengths[fitting]
+        hashes = hash_ranges(words.data, starts, np.full(len(starts), size))
+        yield rows, size << FEATURE_BITS | (hashes >> (64 - FEATURE_BITS)).view(np.int64)
 
 
 def text_features(texts: pa.Array, among: pd.Index | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -60,9 +62,9 @@ def text_features(texts: pa.Array, among: pd.Index | None = None) -> tuple[np.nd
         if among is not None:
             places = among.get_indexer(features)
             rows, features = rows[places >= 0], places[places >= 0]
-        pairs.append(rows << 32 | features)
+        pairs.append(rows << _ROW_SHIFT | features)
     ordered = np.sort(np.concatenate(pairs))
-    return np.divmod(ordered[run_offsets(ordered)[:-1]], 1 << 32)
+    return np.divmod(ordered[run_offsets(ordered)[:-1]], 1 << _ROW_SHIFT)
 
 
 @dataclass(frozen=True)
@@ -81,12 +83,16 @@ class Lexicon:
 
 
 class Panel:
-    """The built-in voters and any further lexicons; ``names`` and ``labels`` are in their order."""
+    """The built-in voters and any further lexicons.
+
+    ``names`` and ``labels`` are in the voters' order; ``abusive`` has all features that vote toxic.
+    """
 
     def __init__(self, further: Sequence[Lexicon] = ()) -> None:
         listed = [Lexicon.of_words(name, words) for name, words in ABUSIVE_LEXICONS.items()]
         self._lexicons = [*listed, Lexicon.of_words("courtesy", COURTESY, label=0), *further]
         self._features = pd.Index(np.unique(np.concatenate([x.features for x in self._lexicons])))
+        self.abusive = np.concatenate([x.features for x in self._lexicons if x.label == 1])
         self.names = [lexicon.name for lexicon in self._lexicons] + list(HOSTILE_PATTERNS)
         self.labels = np.array([x.label for x in self._lexicons] + [1] * len(HOSTILE_PATTERNS))
 

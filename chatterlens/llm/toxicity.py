@@ -19,25 +19,58 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions.columns import ColumnOrName, exprs
-from chatterlens.llm.arrays import column_function, flat_items, list_column, row_numbers, slices
+from chatterlens.llm.arrays import (
+    column_function,
+    flat_items,
+    list_column,
+    row_numbers,
+    row_sums,
+    slices,
+)
 from chatterlens.llm.corpus import bounded_sample
 from chatterlens.llm.label_model import LabelModel, fit_label_model, sigmoid
-from chatterlens.llm.toxic_voters import FEATURE_BITS, FEATURE_KINDS, Lexicon, Panel, text_features
+from chatterlens.llm.toxic_voters import FEATURE_BITS, Lexicon, Panel, text_features
 from chatterlens.operators.joins import even_lookup
 from chatterlens.sources.scratch import materialize
 
 # The G statistic from which a feature counts as related to the label; chance gives it 1 in 10,000.
 _MIN_EVIDENCE = 15.1
 _LEXICON_PRECISION = 0.8
-_RIDGE = 0.1
+_SHORT_STEM = 5
+_RIDGE = 0.05
+_LASSO = 0.5
+_SECOND_SHOWING = 0.02
 _STEPS = 400
 
 
+@dataclass(frozen=True)
+class Inputs:
+    """What the classifier sees of a text: each of ``features``, and whether it has any ``abusive``.
+
+    The last input lets a word count that is too rare to earn much weight of its own.
+    """
+
+    features: pd.Index
+    abusive: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.features) + 1
+
+    def present(self, texts: pa.Array) -> pa.Array:
+        """The list of the inputs that each text has."""
+        rows, places = text_features(texts, self.features)
+        flagged = np.unique(rows[np.isin(self.features[places], self.abusive)])
+        at = np.searchsorted(rows, flagged)
+        rows, places = np.insert(rows, at, flagged), np.insert(places, at, len(self.features))
+        offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+        return list_column(places.astype(np.int32), offsets)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The classifier, and the label model of the named ``voters`` that taught it."""
 
-    features: pd.Index
+    inputs: Inputs
     weights: np.ndarray
     bias: float
     voters: list[str]
@@ -51,15 +84,14 @@ class ToxicityModel:
         """
 
         def kernel(texts: pa.Array) -> pa.Array:
-            rows, places = text_features(texts, self.features)
-            evidence = np.bincount(rows, self.weights[places], len(texts))
-            return pa.array(sigmoid(self.bias + evidence))
+            places, offsets = flat_items(self.inputs.present(texts))
+            return pa.array(sigmoid(self.bias + row_sums(self.weights[places], offsets)))
 
         return column_function(kernel, "double").asNondeterministic()(text)
 
 
 def _telling_features(examples: DataFrame) -> pd.DataFrame:
-    """The features related to ``target``: in how many texts (``n``), and the targets' ``mass``."""
+    """The features that go with a high ``target``: their ``n`` texts, and those texts' ``mass``."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,44 +101,59 @@ def _telling_features(examples: DataFrame) -> pd.DataFrame:
                 mass = np.bincount(codes, batch["target"][part].to_numpy()[rows]).astype(float)
                 yield pa.record_batch(dict(feature=distinct, n=np.bincount(codes), mass=mass))
 
-    total, toxic = examples.selectExpr("count(*) + 1", "nvl(sum(target), 0) + 0.5").first()
-    cells = {
-        "mass": f"n * {toxic / total}D",
-        "n - mass": f"n * {1 - toxic / total}D",
-        f"{toxic}D - mass": f"({total} - n) * {toxic / total}D",
-        f"{total - toxic}D - n + mass": f"({total} - n) * {1 - toxic / total}D",
-    }
+    # A long text holds more features by chance, so the base rate also weighs texts by their length.
+    size = "(nvl(octet_length(text), 0) + 1)"
+    by_length = f"sum(target * {size}) / sum({size})"
+    by_count = "(nvl(sum(target), 0) + 0.5) / (count(*) + 1)"
+    base = examples.selectExpr(f"least(greatest({by_count}, {by_length}), 0.999D)").first()[0]
+    cells = {"mass": f"n * {base}D", "n - mass": f"n * {1 - base}D"}
     terms = (f"nvl(({seen}) * ln(({seen}) / ({due})), 0)" for seen, due in cells.items())
     tallies = examples.mapInArrow(tally, "feature bigint, n bigint, mass double")
     sums = tallies.groupBy("feature").agg(*exprs("sum(n) AS n", "sum(mass) AS mass"))
-    telling = sums.where(f"2 * ({' + '.join(terms)}) >= {_MIN_EVIDENCE}")
+    telling = sums.where(f"mass > n * {base}D AND 2 * ({' + '.join(terms)}) >= {_MIN_EVIDENCE}")
     return telling.toArrow().sort_by("feature").to_pandas()
 
 
 def _drawn_lexicons(examples: DataFrame) -> list[Lexicon]:
-    """For each kind of feature, those that hardly occur outside toxic examples."""
+    """Lexicons of the words and stems that hardly occur outside toxic examples."""
     telling = _telling_features(examples)
     precise = telling.feature[telling.mass >= _LEXICON_PRECISION * (telling.n + 1)].to_numpy()
-    lexicons = [
-        Lexicon(f"labelled {name}", precise[precise >> FEATURE_BITS == kind])
-        for kind, name in enumerate(FEATURE_KINDS)
+    stem_bytes = precise >> FEATURE_BITS
+    return [
+        Lexicon("labelled words", precise[stem_bytes == 0]),
+        Lexicon("several labelled words", precise[stem_bytes == 0], min_hits=2),
+        Lexicon("labelled short stems", precise[(stem_bytes > 0) & (stem_bytes <= _SHORT_STEM)]),
+        Lexicon("labelled long stems", precise[stem_bytes > _SHORT_STEM]),
     ]
-    return [*lexicons, Lexicon("several labelled words", lexicons[0].features, min_hits=2)]
 
 
-def _fit_logistic(present: pa.Array, targets: np.ndarray, size: int) -> tuple[np.ndarray, float]:
-    """Weights and bias of least cross-entropy to soft targets, by resilient gradient steps."""
-    places, offsets = flat_items(present)
-    rows = row_numbers(offsets)
+def _fit_logistic(examples: DataFrame, inputs: Inputs) -> tuple[np.ndarray, float]:
+    """Weights and bias of least cross-entropy to soft targets, by resilient gradient steps.
+
+    No weight is negative, so harmless words, however many, cannot hide an abusive one. The
+    lexicons' own words would explain the targets by themselves, so each text that has further
+    inputs is shown a second time, faintly, with only those.
+    """
+    present = column_function(inputs.present, "array<int>")("text")
+    design = examples.select(present, "target").toArrow()
+    places, offsets = flat_items(design[0].combine_chunks())
+    rows, targets, size = row_numbers(offsets), design["target"].to_numpy(), len(inputs)
+    further = np.append(~inputs.features.isin(inputs.abusive), False)[places]
+    shown_again, new_rows = np.unique(rows[further], return_inverse=True)
+    rows, places = np.append(rows, len(targets) + new_rows), np.append(places, places[further])
+    stress = np.append(np.ones(len(targets)), np.full(len(shown_again), _SECOND_SHOWING))
+    targets = np.append(targets, targets[shown_again])
     values, steps, last = np.zeros(size + 1), np.full(size + 1, 0.05), np.zeros(size + 1)
     for _ in range(_STEPS):
         errors = sigmoid(values[-1] + np.bincount(rows, values[places], len(targets))) - targets
+        errors *= stress
+        slopes = np.bincount(places, errors[rows], size) + _LASSO
         # One imagined harmless empty text keeps the bias below zero when there is nothing to learn.
-        slopes = np.bincount(places, errors[rows], size), [errors.sum() + sigmoid(values[-1])]
-        direction = np.sign(np.concatenate(slopes) + _RIDGE * values)
+        direction = np.sign(np.append(slopes, errors.sum() + sigmoid(values[-1])) + _RIDGE * values)
         steps = np.minimum(steps * np.choose((direction * last).astype(int) + 1, [0.5, 1, 1.2]), 1)
         last = np.where(direction * last < 0, 0, direction)
         values -= steps * last
+        values[:-1] = np.maximum(values[:-1], 0)
     return values[:-1], float(values[-1])
 
 
@@ -117,7 +164,7 @@ def train_toxicity_model(
 
     The label model sees the ballots of all documents. The drawn lexicons and the classifier each
     learn from at most ``max_examples`` of them, chosen by a hash of ``doc_id``. What is gathered
-    from those has at most one row per example, or per hashed feature.
+    from those has at most one row for each example, or for each feature that several have.
 
     A null text is empty. A label that is null, or has no document, is ignored, and of several for
     one document the highest counts. A document without an id only votes; a repeated one counts each
@@ -143,12 +190,6 @@ def train_toxicity_model(
     drawn = bounded_sample(ballots, max_examples)
     targets = drawn.groupBy("doc_id").agg(F.max(target).alias("target"))
     examples = materialize(even_lookup(texts, materialize(targets), "doc_id").drop("doc_id"))
-    features = pd.Index(_telling_features(examples).feature)
-
-    def present(some: pa.Array) -> pa.Array:
-        rows, places = text_features(some, features)
-        return list_column(places.astype(np.int32), np.searchsorted(rows, np.arange(len(some) + 1)))
-
-    design = examples.select(column_function(present, "array<int>")("text"), "target").toArrow()
-    fitted = _fit_logistic(design[0].combine_chunks(), design["target"].to_numpy(), len(features))
-    return ToxicityModel(features, *fitted, panel.names, label_model)
+    features = np.union1d(_telling_features(examples).feature, panel.abusive)
+    inputs = Inputs(pd.Index(features), panel.abusive)
+    return ToxicityModel(inputs, *_fit_logistic(examples, inputs), panel.names, label_model)
