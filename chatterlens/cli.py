@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
@@ -43,15 +44,17 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, action="store_true")
     elif parameter.default is not inspect.Parameter.empty:
         parser.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)r")
+    elif kind is int:
+        parser.add_argument(flag, type=int, required=True)
     elif kind is not SparkSession:
         parser.add_argument(flag, required=True, help=_HELP.get(kind))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand for each job."""
-    parser = argparse.ArgumentParser(prog="chatterlens", description=commands.__doc__)
+def build_parser(module: ModuleType = commands) -> argparse.ArgumentParser:
+    """A parser with one subcommand for each function of a module."""
+    parser = argparse.ArgumentParser(prog=module.__package__, description=module.__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for name, command in public_functions(commands).items():
+    for name, command in public_functions(module).items():
         description = inspect.getdoc(command)
         subparser = subcommands.add_parser(
             name.replace("_", "-"), help=description.splitlines()[0], description=description
@@ -83,9 +86,9 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, given: argparse
     return value
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, module: ModuleType = commands) -> None:
     """Run one command. If it starts streams, wait until they end or one of them fails."""
-    given = build_parser().parse_args(arguments)
+    given = build_parser(module).parse_args(arguments)
     spark = build_session(f"chatterlens {given.command.__name__}")
     values = (_argument(spark, parameter, given) for parameter in _parameters(given.command))
     await_streams(given.command(*values) or [])
