@@ -4,24 +4,31 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+
 _ANCHOR = 24
 _SHORT = 400
 
 
+def _places(text: str, characters: set[str]) -> dict[str, int]:
+    """For each character, a number with a bit set wherever the text has it."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    masks = (np.packbits(codes == ord(character), bitorder="little") for character in characters)
+    return {character: int.from_bytes(mask, "little") for character, mask in zip(characters, masks)}
+
+
 def edit_distance(left: str, right: str) -> int:
     """The fewest insertions, deletions and substitutions, by Myers' (1999) bit vectors."""
     for _ in ("start", "end"):
         shared = len(os.path.commonprefix([left, right]))
         left, right = left[shared:][::-1], right[shared:][::-1]
     shorter, longer = sorted([left, right], key=len)
-    places: dict[str, int] = {}
-    for place, character in enumerate(longer):
-        places[character] = places.get(character, 0) | 1 << place
+    places = _places(longer, set(shorter))
     # One column of the distance table, as the cells that are one more or one less than the last.
     every = rises = (1 << len(longer)) - 1
     falls = 0
     for character in shorter:
-        equal = places.get(character, 0) | falls
+        equal = places[character] | falls
         diagonal = (((equal & rises) + rises) ^ rises) | equal
         grew = (falls | ~(diagonal | rises)) << 1 | 1
         rises = ((rises & diagonal) << 1 | ~(diagonal | grew)) & every
@@ -31,19 +38,28 @@ def edit_distance(left: str, right: str) -> int:
 
 def _upper_bound(left: str, right: str) -> int:
     """The distance if long strings must line up at passages that both have near their middle."""
-    if len(left) > _SHORT and left != right:
-        for cut in range(len(left) // 2, len(left) // 2 + 4 * _ANCHOR, _ANCHOR):
-            found = right.find(left[cut : cut + _ANCHOR], max(0, len(right) // 2 - _SHORT))
-            if found >= 0:
-                before = _upper_bound(left[:cut], right[:found])
-                return before + _upper_bound(left[cut:], right[found:])
-    return edit_distance(left, right)
+    if min(len(left), len(right)) <= _SHORT or left == right:
+        return edit_distance(left, right)
+    for cut in range(len(left) // 2, len(left) // 2 + 8 * _ANCHOR, _ANCHOR):
+        found = right.find(left[cut : cut + _ANCHOR], max(0, len(right) // 2 - _SHORT))
+        if found >= 0:
+            return _upper_bound(left[:cut], right[:found]) + _upper_bound(left[cut:], right[found:])
+    return max(len(left), len(right))
 
 
 def within_distance(left: str, right: str, limit: int) -> bool:
-    """Whether ``edit_distance`` is at most ``limit``. Long near copies take about linear time."""
+    """Whether ``edit_distance`` is at most ``limit``.
+
+    Long near copies take about linear time, and unrelated strings are refused by their beginnings:
+    cutting as much off the end of both never raises the distance.
+    """
+    shorter = min(len(left), len(right))
     if abs(len(left) - len(right)) > limit:
         return False
-    if len(left) > _SHORT and _upper_bound(left, right) <= limit:
-        return True
+    if shorter > _SHORT:
+        if _upper_bound(left, right) <= limit:
+            return True
+        cut = shorter - 3 * limit // 2
+        if cut > 0 and edit_distance(left[:-cut], right[:-cut]) > limit:
+            return False
     return edit_distance(left, right) <= limit

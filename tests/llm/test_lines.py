@@ -54,6 +54,7 @@ def test_the_limit_on_long_strings_is_exact():
         distance = edit_distance(left, right)
         assert within_distance(left, right, distance)
         assert not within_distance(left, right, distance - 1)
+    assert not within_distance(prose(rng, 30_000), prose(rng, 30_000), 30_000)
 
 
 @pytest.mark.parametrize("length", [40, 30_000])
