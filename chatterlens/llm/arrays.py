@@ -6,6 +6,7 @@ A column of lists or strings is handled as one array of values and ``offsets``:
 
 from __future__ import annotations
 
+import typing
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -128,6 +129,18 @@ def column_function(kernel: Callable[..., pa.Array], return_type: str) -> Callab
     return F.arrow_udf(apply, return_type)
 
 
+def streamed_function(
+    kernel: Callable[[pa.Array], pa.Array], return_type: str
+) -> Callable[..., Column]:
+    """``column_function`` of one column for large results, which sends on each slice's at once."""
+
+    # Spark recognises an iterator function only by the hints of the typing module.
+    def apply(batches: typing.Iterator[pa.Array]) -> typing.Iterator[pa.Array]:
+        return (kernel(batch[part]) for batch in batches for part in slices(batch))
+
+    return F.arrow_udf(apply, return_type)
+
+
 def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """Join consecutive batches until they hold at least ``rows`` rows, or run out."""
     held, count = [], 0

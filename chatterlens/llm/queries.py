@@ -6,12 +6,10 @@ The folder holds the Parquet tables ``documents``, ``benchmark``, ``labels`` and
 from __future__ import annotations
 
 import hashlib
-import zlib
-from collections.abc import Callable
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.llm.arrays import column_function, flat_items
@@ -30,15 +28,11 @@ from chatterlens.llm.vocabularies import MULTILINGUAL_RANKS, WORD_TOKENIZER, tok
 from chatterlens.sources.scratch import scratch_path
 
 
-def _checksum(token_ids: str, digest: Callable[[memoryview], object], return_type: str) -> Column:
-    """A digest of token ids as little-endian unsigned 32-bit integers."""
-
-    def kernel(id_lists: pa.Array) -> pa.Array:
-        ids, offsets = flat_items(id_lists)
-        words = ids.astype("<u4").data
-        return pa.array([digest(words[start:end]) for start, end in pairwise(offsets)])
-
-    return column_function(kernel, return_type)(token_ids)
+def _sha256_of_ids(id_lists: pa.Array) -> pa.Array:
+    """The digest of each list of ids as little-endian unsigned 32-bit integers."""
+    ids, offsets = flat_items(id_lists)
+    words = ids.astype("<u4")
+    return pa.array([hashlib.sha256(words[a:b]).hexdigest() for a, b in pairwise(offsets)])
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +94,7 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = tokenizer_file(MULTILINGUAL_RANKS)
     ids = bpe_encode("text", ranks).alias("token_ids")
     encoded = read_documents(spark, data_dir).select("doc_id", ids)
-    digest = _checksum("token_ids", lambda ids: hashlib.sha256(ids).hexdigest(), "string")
+    digest = column_function(_sha256_of_ids, "string")("token_ids")
     return encoded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
@@ -124,9 +118,9 @@ def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = DocumentTokenizer(tokenizer_file(WORD_TOKENIZER), end_id=1)
     documents, folder = read_documents(spark, data_dir), scratch_path(spark, "tokens")
     write_token_files(documents, tokenizer("text"), tokenizer.vocabulary_size, folder)
-    return read_token_files(spark, folder).select(
+    return read_token_files(spark, folder, as_bytes=True).selectExpr(
         "doc_id",
         "start",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        _checksum("token_ids", zlib.crc32, "bigint").alias("ids_crc32"),
+        "octet_length(token_ids) div 4 AS n_tokens",
+        "crc32(token_ids) AS ids_crc32",
     )

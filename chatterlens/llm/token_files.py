@@ -30,12 +30,12 @@ from chatterlens.functions.columns import ColumnOrName
 from chatterlens.llm.arrays import (
     SLICE_SIZE,
     binary_column,
-    column_function,
     flat_bytes,
     flat_items,
     list_column,
     offsets_of,
     run_offsets,
+    streamed_function,
     struct_column,
 )
 from chatterlens.llm.spans import cover
@@ -130,13 +130,13 @@ class TokenShard:
         data = self._file.read_at(groups * self.bits, offset + group * self.bits)
         return unpack_groups(data, self.bits)[skipped : skipped + len(wanted)]
 
-    def blocks(self, first: int, beyond: int) -> pa.Array:
-        """The id lists of consecutive blocks, from one read."""
+    def blocks(self, first: int, beyond: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of consecutive blocks and the offsets that divide them, from one read."""
         counts = self.index["n_tokens"][first:beyond]
         group_offsets = offsets_of(-(-counts // _GROUP))
         data = self._file.read_at(group_offsets[-1] * self.bits, self.index["offset"][first])
         ids, starts = unpack_groups(data, self.bits), _GROUP * group_offsets[:-1]
-        return list_column(ids[cover(starts, starts + counts, len(ids))], offsets_of(counts))
+        return ids[cover(starts, starts + counts, len(ids))], offsets_of(counts)
 
 
 def _in_id_order(blocks: DataFrame, ids: DataFrame, shards: int) -> DataFrame:
@@ -199,7 +199,7 @@ def write_token_files(
         yield pa.RecordBatch.from_pylist([entry])
 
     placed = documents.where("doc_id IS NOT NULL")
-    packed = column_function(pack, "struct<n_tokens: bigint, block: binary>")(token_ids)
+    packed = streamed_function(pack, "struct<n_tokens: bigint, block: binary>")(token_ids)
     blocks = placed.select(F.col("doc_id").cast("bigint"), packed.alias("packed"))
     ordered = _in_id_order(
         blocks.select("doc_id", "packed.*"),
@@ -216,21 +216,31 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return running_overall(shards, ["first_doc_id"], start=Running("sum", "n_tokens"))
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document of a dataset: ``doc_id``, ``start`` (the ids before it) and ``token_ids``."""
+def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
+    """Each document of a dataset: ``doc_id``, ``start`` (the ids before it) and ``token_ids``.
+
+    Those are an array or, ``as_bytes``, one buffer of little-endian unsigned 32-bit integers.
+    """
     shard_folder = full_path(spark, f"{folder}/shards")
 
+    def id_column(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        if as_bytes:
+            return binary_column(ids.astype("<u4").view(np.uint8), 4 * offsets)
+        return list_column(ids, offsets)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with TokenShard(f"{shard_folder}/{entry['file']}") as shard:
                 starts = offsets_of(shard.index["n_tokens"])[:-1]
                 for first, beyond in pairwise(run_offsets(starts // SLICE_SIZE)):
+                    ids, offsets = shard.blocks(first, beyond)
                     columns = {
                         "doc_id": shard.index["doc_id"][first:beyond],
                         "start": entry["start"] + starts[first:beyond],
-                        "token_ids": shard.blocks(first, beyond),
+                        "token_ids": id_column(ids, offsets),
                     }
                     yield pa.record_batch(columns)
 
     shards = read_manifest(spark, folder).select("file", "start")
-    return shards.mapInArrow(read, "doc_id bigint, start bigint, token_ids array<int>")
+    id_type = "binary" if as_bytes else "array<int>"
+    return shards.mapInArrow(read, f"doc_id bigint, start bigint, token_ids {id_type}")

@@ -15,10 +15,10 @@ from tokenizers import Tokenizer
 from chatterlens.functions.columns import ColumnOrName
 from chatterlens.llm.arrays import (
     binary_column,
-    column_function,
     flat_bytes,
     flat_items,
     list_column,
+    streamed_function,
 )
 from chatterlens.llm.vocabularies import chunkwise
 
@@ -79,7 +79,7 @@ class DocumentTokenizer:
             ended = np.insert(ids, offsets[1:], self._end_id)
             return list_column(ended, offsets + np.arange(len(offsets)))
 
-        return column_function(kernel, "array<int>")(text)
+        return streamed_function(kernel, "array<int>")(text)
 
     @cached_property
     def _encode_one(self) -> Callable[[str], list[int]]:
