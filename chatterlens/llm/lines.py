@@ -32,6 +32,7 @@ from chatterlens.llm.edit_distance import within_distance
 from chatterlens.llm.linking import Likeness, connect, screen
 from chatterlens.llm.words import NON_ALPHANUMERIC, Words, find_words, folding_table
 from chatterlens.operators.joins import even_lookup
+from chatterlens.operators.posts import with_computed
 from chatterlens.sources.scratch import materialize, materialize_numbered
 
 FINGERPRINT_BITS = 128
@@ -167,24 +168,23 @@ def deduplicate_lines(
         raise ValueError("min_similarity must be above 0 and at most 1, and blocks from 3 to 16")
     documents = one_row_per_id(documents)
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
-    kept, lines, worded = (
-        unused_name(documents, f"{output}_{name}") for name in ("kept", "all", "worded")
+    kept, lines, worded, removed = (
+        unused_name(documents, f"{output}_{name}") for name in ("kept", "all", "worded", "removed")
     )
     survivors = _surviving_lines(texts, min_similarity, blocks).groupBy("doc_id")
     by_document = materialize(survivors.agg(F.sort_array(F.collect_list("line")).alias(kept)))
 
     numbers = F.sequence(F.lit(0), F.size(lines) - 1)
     has_words = F.filter(numbers, lambda number: F.col(lines)[number].rlike(_WORD_CHARACTER))
-    removed = F.array_except(worded, F.coalesce(kept, F.array().cast("array<int>")))
-    left = F.transform(F.array_except(numbers, removed), lambda number: F.col(lines)[number])
-    results = {
-        "text": F.when(F.size(removed) > 0, F.array_join(left, "\n")).otherwise(F.col("text")),
-        output: F.struct(F.size(worded).alias("n_lines"), F.size(removed).alias("n_removed")),
+    steps = {
+        lines: F.split(F.coalesce("text", F.lit("")), "\n"),
+        worded: has_words,
+        removed: F.array_except(worded, F.coalesce(kept, F.array().cast("array<int>"))),
     }
-    return (
-        attach(documents, by_document, "doc_id", "left", even_lookup)
-        .withColumn(lines, F.split(F.coalesce("text", F.lit("")), "\n"))
-        .withColumn(worded, has_words)
-        .withColumns(results)
-        .drop(kept, lines, worded)
-    )
+    rows = attach(documents, by_document, "doc_id", "left", even_lookup)
+    for name, step in steps.items():
+        rows = with_computed(rows, name, step)
+    left = F.transform(F.array_except(numbers, removed), lambda number: F.col(lines)[number])
+    text = F.when(F.size(removed) > 0, F.array_join(left, "\n")).otherwise(F.col("text"))
+    counts = F.struct(F.size(worded).alias("n_lines"), F.size(removed).alias("n_removed"))
+    return rows.withColumns({"text": text, output: counts}).drop(kept, *steps)
