@@ -8,6 +8,7 @@ swallowed and that of its live left neighbour. A piece of n bytes thus takes O(n
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -27,6 +28,8 @@ from chatterlens.llm.arrays import (
     list_column,
     offsets_of,
     ranges,
+    streamed_function,
+    struct_column,
 )
 from chatterlens.llm.vocabularies import chunkwise, read_ranks
 
@@ -174,9 +177,27 @@ def bpe_encode(text: ColumnOrName, ranks_path: str) -> Column:
     length. Rows are independent and no other column is read, so repeated rows give equal ids.
     """
     codec = BytePairCodec(read_ranks(ranks_path))
-    return column_function(chunkwise(codec.encode), "array<int>")(text)
+    return streamed_function(chunkwise(codec.encode), "array<int>")(text)
 
 
 def bpe_decode(token_ids: ColumnOrName, ranks_path: str) -> Column:
     """The bytes that token ids stand for. A null array, null id or unknown id gives no bytes."""
     return column_function(BytePairCodec(read_ranks(ranks_path)).decode, "binary")(token_ids)
+
+
+def round_trip_kernel(ranks_path: str) -> Callable[[pa.Array], pa.Array]:
+    """A kernel from texts to structs of ``token_ids`` and the bytes ``decoded`` from those."""
+    codec = BytePairCodec(read_ranks(ranks_path))
+    encode = chunkwise(codec.encode)
+
+    def kernel(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        return struct_column(token_ids=ids, decoded=codec.decode(ids))
+
+    return kernel
+
+
+def bpe_round_trip(text: ColumnOrName, ranks_path: str) -> Column:
+    """``bpe_encode`` as ``token_ids`` and ``bpe_decode`` of those as ``decoded``, in one worker."""
+    fields = "struct<token_ids: array<int>, decoded: binary>"
+    return streamed_function(round_trip_kernel(ranks_path), fields)(text)

@@ -8,12 +8,13 @@ from __future__ import annotations
 import hashlib
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.llm.arrays import column_function, flat_items
-from chatterlens.llm.byte_pairs import bpe_decode, bpe_encode
+from chatterlens.llm.arrays import column_function, flat_bytes, flat_items, struct_column
+from chatterlens.llm.byte_pairs import round_trip_kernel
 from chatterlens.llm.corpus import is_held_out, read_corpus_table, read_documents
 from chatterlens.llm.decontamination import find_contamination
 from chatterlens.llm.language import train_language_model
@@ -28,11 +29,8 @@ from chatterlens.llm.vocabularies import MULTILINGUAL_RANKS, WORD_TOKENIZER, tok
 from chatterlens.sources.scratch import scratch_path
 
 
-def _sha256_of_ids(id_lists: pa.Array) -> pa.Array:
-    """The digest of each list of ids as little-endian unsigned 32-bit integers."""
-    ids, offsets = flat_items(id_lists)
-    words = ids.astype("<u4")
-    return pa.array([hashlib.sha256(words[a:b]).hexdigest() for a, b in pairwise(offsets)])
+def _sha256_of_rows(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.array([hashlib.sha256(values[a:b]).hexdigest() for a, b in pairwise(offsets)])
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,16 +89,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's BPE ids, and of the bytes that they decode to."""
-    ranks = tokenizer_file(MULTILINGUAL_RANKS)
-    ids = bpe_encode("text", ranks).alias("token_ids")
-    encoded = read_documents(spark, data_dir).select("doc_id", ids)
-    digest = column_function(_sha256_of_ids, "string")("token_ids")
-    return encoded.select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        digest.alias("ids_sha256"),
-        F.sha2(bpe_decode("token_ids", ranks), 256).alias("decoded_sha256"),
-    )
+    round_trip = round_trip_kernel(tokenizer_file(MULTILINGUAL_RANKS))
+
+    def audit(texts: pa.Array) -> pa.Array:
+        id_lists, decoded = round_trip(texts).flatten()
+        ids, offsets = flat_items(id_lists)
+        return struct_column(
+            n_tokens=np.diff(offsets),
+            ids_sha256=_sha256_of_rows(ids.astype("<u4"), offsets),
+            decoded_sha256=_sha256_of_rows(*flat_bytes(decoded)),
+        )
+
+    fields = "struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>"
+    digests = column_function(audit, fields)("text").alias("digests")
+    return read_documents(spark, data_dir).select("doc_id", digests).select("doc_id", "digests.*")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
