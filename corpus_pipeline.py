@@ -18,7 +18,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.llm.byte_pairs import bpe_decode, bpe_encode
+from chatterlens.llm.byte_pairs import bpe_round_trip
 from chatterlens.llm.corpus import read_corpus_table, unused_name
 from chatterlens.llm.decontamination import decontaminate
 from chatterlens.llm.language import train_language_model
@@ -67,13 +67,13 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids`` and their number, and whether they decode to its text."""
-    ranks = tokenizer_file(MULTILINGUAL_RANKS)
-    texts = spread(docs).selectExpr("doc_id", "binary(nvl(text, '')) AS bytes")
-    return texts.withColumn("token_ids", bpe_encode("bytes", ranks)).select(
+    coded = bpe_round_trip("text", tokenizer_file(MULTILINGUAL_RANKS)).alias("coded")
+    encoded = spread(docs).select("doc_id", "text", coded)
+    return encoded.selectExpr(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        "token_ids",
-        (bpe_decode("token_ids", ranks) == F.col("bytes")).alias("round_trip"),
+        "bigint(size(coded.token_ids)) AS n_tokens",
+        "coded.token_ids",
+        "coded.decoded = binary(nvl(text, '')) AS round_trip",
     )
 
 
