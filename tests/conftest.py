@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import os
+import pickle
 
 import pytest
+from pyspark import Broadcast
+from pyspark.serializers import CloudPickleSerializer
 
 from chatterlens.operators import joins
 from chatterlens.session import build_session
@@ -65,3 +69,23 @@ def large_table_joins(monkeypatch):
     """Take the joins that huge tables get: no table is broadcast and common keys are salted."""
     monkeypatch.setattr(sizes, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
+
+
+class _WithoutThePackage(pickle.Unpickler):
+    def find_class(self, module, name):
+        assert not module.startswith("chatterlens"), f"an executor would have to import {module}"
+        return super().find_class(module, name)
+
+
+@pytest.fixture(autouse=True)
+def executors_lack_the_package(monkeypatch):
+    """Fail any test in which a task could only be unpacked where the package is installed."""
+    dumps = CloudPickleSerializer.dumps
+
+    def checked(serializer, command):
+        pickled = dumps(serializer, command)
+        if not isinstance(command, Broadcast):
+            _WithoutThePackage(io.BytesIO(pickled)).load()
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
