@@ -1,8 +1 @@
 """Operators that turn a raw text corpus into training data for language models."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The Arrow kernels travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
