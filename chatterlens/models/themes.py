@@ -8,18 +8,17 @@ joins to the words of the posts, so the vocabulary need not fit on any one machi
 
 from __future__ import annotations
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.functions.columns import exprs
+from chatterlens.functions.columns import constant, exprs
 from chatterlens.operators.joins import KeyedRows, lookup
 from chatterlens.operators.ordering import top_rows
-from chatterlens.operators.posts import drop_null_text, one_row_per_post
+from chatterlens.operators.posts import drop_null_text, one_row_per_post, with_computed
 from chatterlens.operators.tokens import plain_words
-from chatterlens.sources.scratch import materialize, materialize_numbered
+from chatterlens.sources.scratch import materialize
 from chatterlens.sources.stopwords import StopWords
 
 BACKGROUND_SHARE = 0.7
@@ -36,45 +35,52 @@ class TopicModel(NamedTuple):
     shares: list[float]
     counts: DataFrame
 
-    def lift(self, topic: int) -> str:
-        """SQL for how much more a word is used in the topic than overall."""
-        return f"(n{topic} / texts / {self.shares[topic]}D)"
+    def lifts(self) -> DataFrame:
+        """Add how much more each word is used in each topic than overall: ``lift0`` and so on."""
+        lifts = (f"n{t} / texts / shares[{t}] AS lift{t}" for t in range(len(self.shares)))
+        return _with_shares(self.counts, self.shares).selectExpr("*", *lifts)
 
     def evidence(self, min_texts: int = 1) -> DataFrame:
         """How much each ``word`` raises the log-odds of each topic: ``e0``, ``e1`` and so on."""
         logs = (
-            f"ln({BACKGROUND_SHARE}D + {1 - BACKGROUND_SHARE}D * {self.lift(topic)}) AS e{topic}"
+            f"ln({BACKGROUND_SHARE}D + {1 - BACKGROUND_SHARE}D * lift{topic}) AS e{topic}"
             for topic in range(len(self.shares))
         )
-        return self.counts.where(f"texts >= {min_texts}").selectExpr("word", *logs)
+        return self.lifts().where(f"texts >= {min_texts}").selectExpr("word", *logs)
 
 
-def _chances(words: DataFrame, shares: list[float], key: str, *aggregates: str) -> DataFrame:
+def _with_shares(rows: DataFrame, shares: list[float]) -> DataFrame:
+    """As a column, unlike as literals, the shares let every pass reuse the same compiled code."""
+    return with_computed(rows, "shares", constant(shares, "array<double>"))
+
+
+def _chances(words: DataFrame, shares: list[float], key: str) -> DataFrame:
     """For each ``key``, the chances ``p0``, ``p1`` and so on, from the evidence of its words."""
     topics = range(len(shares))
-    sums = (f"nvl(sum(e{t}), 0) + {math.log(shares[t])}D AS s{t}" for t in topics)
-    summed = words.groupBy(key).agg(*exprs(*sums, *aggregates))
-    peak = f"greatest(s0, {', '.join(f's{t}' for t in topics)}) AS peak"
-    odds = (f"exp(s{t} - peak) AS odds{t}" for t in topics)
-    total = f"{' + '.join(f'odds{t}' for t in topics)} AS total"
-    scaled = summed.selectExpr("*", peak).selectExpr("*", *odds).selectExpr("*", total)
-    return scaled.selectExpr("*", *(f"odds{t} / total AS p{t}" for t in topics))
+    summed = words.groupBy(key).agg(*exprs(*(f"nvl(sum(e{t}), 0) AS e{t}" for t in topics)))
+    return _with_shares(summed, shares).selectExpr(
+        key,
+        f"greatest(e0, {', '.join(f'e{t}' for t in topics)}) AS peak",
+        *(f"shares[{t}] * exp(e{t} - peak) AS odds{t}" for t in topics),
+        f"{' + '.join(f'odds{t}' for t in topics)} AS total",
+        *(f"odds{t} / total AS p{t}" for t in topics),
+    )
 
 
 def fit_topics(wordings: DataFrame, topics: int, min_texts: int, passes: int) -> TopicModel:
-    """A model of the distinct ``tokens`` of stored wordings, each with its ``row_id``.
+    """A model of a stored table of each ``wording``: distinct words with spaces between them.
 
     A word in fewer than ``min_texts`` wordings would only confirm their random start. It follows
     their topics while the model is fitted, and speaks for them afterwards like any other.
     """
-    words = wordings.selectExpr("row_id", "explode(tokens) AS word")
+    words = wordings.selectExpr("binary(wording)", "explode(split(wording, ' ')) AS word")
     noise = (f"xxhash64(word, {t}) / {2**62}D AS e{t}" for t in range(topics))
     weighed, shares = words.selectExpr("*", *noise), [1 / topics] * topics
     expected = exprs("count(*) AS texts", *(f"sum(p{t}) AS n{t}" for t in range(topics)))
     with KeyedRows(words, "word") as by_word:
         for _ in range(passes):
-            judged = _chances(weighed, shares, "row_id", "collect_list(word) AS words")
-            uses = judged.withColumn("word", F.explode("words"))
+            judged = _chances(weighed, shares, "wording")
+            uses = judged.selectExpr("*", "explode(split(string(wording), ' ')) AS word")
             counts = materialize(uses.groupBy("word").agg(*expected))
             sizes = counts.selectExpr(*(f"nvl(sum(n{t}), 0) + 1E-9" for t in range(topics))).first()
             shares = [size / sum(sizes) for size in sizes]
@@ -84,8 +90,8 @@ def fit_topics(wordings: DataFrame, topics: int, min_texts: int, passes: int) ->
 
 def describe_topics(model: TopicModel) -> DataFrame:
     """Each ``topic`` from 1 with its most telling ``topic_words``."""
-    telling = ", ".join(f"n{t} * ln({model.lift(t)})" for t in range(len(model.shares)))
-    scored = model.counts.selectExpr("word", f"posexplode(array({telling})) AS (place, telling)")
+    telling = ", ".join(f"n{t} * ln(lift{t})" for t in range(len(model.shares)))
+    scored = model.lifts().selectExpr("word", f"posexplode(array({telling})) AS (place, telling)")
     best = top_rows(scored, [F.desc("telling"), "word"], TOPIC_WORDS, per=["place"])
     listed = "array_join(sort_array(collect_list(struct(rank, word))).word, ' ') AS topic_words"
     return best.groupBy(F.expr("place + 1 AS topic")).agg(F.expr(listed))
@@ -101,7 +107,8 @@ def assign_topics(
     """
     texts = plain_words(one_row_per_post(drop_null_text(posts), "text"), stopwords)
     documents = materialize(texts.selectExpr("id_str", "array_distinct(tokens) AS tokens"))
-    wordings = materialize_numbered(documents.select("tokens").distinct())
+    worded = documents.where("size(tokens) > 0").selectExpr("array_join(tokens, ' ') AS wording")
+    wordings = materialize(worded.distinct())
     model = fit_topics(wordings, topics, min_texts, passes)
 
     words = documents.selectExpr("id_str", "explode(tokens) AS word")
