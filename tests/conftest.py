@@ -74,7 +74,8 @@ def large_table_joins(monkeypatch):
 class _WithoutThePackage(pickle.Unpickler):
     def find_class(self, module, name):
         assert not module.startswith("chatterlens"), f"an executor would have to import {module}"
-        return super().find_class(module, name)
+        # Unpacking a class in the process that it came from must not overwrite its methods.
+        return (lambda *_: None) if name == "_class_setstate" else super().find_class(module, name)
 
 
 @pytest.fixture(autouse=True)
