@@ -38,6 +38,10 @@ TILE_SIDE = 1_000
 _FIRST_NEIGHBOURS = 2
 _EDGES = "node bigint, other bigint"
 
+# From rows of ``node``, ``component`` and ``content`` to each ``node`` that is provably like none
+# of those in another component.
+Sieve = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -143,14 +147,21 @@ def _unsettled_buckets(members: DataFrame) -> DataFrame:
         )
     )
     alike = buckets.where("outsiders > 0").groupBy("roster", "size", "outsiders", "main")
+    # Small tiles even out the tasks, and large ones keep the copies of a huge bucket few.
+    side = f"least(greatest(3 * sqrt(size), 50), {TILE_SIDE})"
     return alike.agg(F.min("bucket").alias("bucket")).selectExpr(
-        "bucket",
-        "main",
-        f"ceil(size / {TILE_SIDE}) AS across",
-        f"ceil(outsiders / {TILE_SIDE}) AS down",
+        "bucket", "main", f"ceil(size / {side}) AS across", f"ceil(outsiders / {side}) AS down"
     )
 
 
+def _thinned(members: DataFrame, crowds: DataFrame, contents: DataFrame, sieve: Sieve) -> DataFrame:
+    """Sieve the buckets with many outsiders, whose tiles would grow with the square of them."""
+    crowded = materialize(lookup(members, crowds, "bucket", "semi"))
+    items = shuffle_join(crowded.select("node", "component").distinct(), contents, "node")
+    left = even_lookup(crowded, materialize(sieve(items)), "node", "anti")
+    return lookup(members, crowds, "bucket", "anti").unionByName(left)
+
+
 def _tiles(members: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Every member is a ``host`` in one column of tiles, every outsider a ``guest`` in one row."""
     placed = lookup(members, unsettled, "bucket").withColumns(
@@ -191,7 +202,9 @@ def _settle_tiles(rows: pa.RecordBatch, likeness: Likeness) -> Iterator[tuple[in
                     yield components[guest], components[host]
 
 
-def connect(suspects: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
+def connect(
+    suspects: DataFrame, contents: DataFrame, likeness: Likeness, sieve: Sieve | None = None
+) -> DataFrame:
     """A stored table of each linked ``node`` and its ``component``, named by any of its nodes.
 
     ``suspects`` are from ``screen``, with a ``closeness`` added that rates each row's neighbour.
@@ -201,6 +214,9 @@ def connect(suspects: DataFrame, contents: DataFrame, likeness: Likeness) -> Dat
     labelled = even_lookup(suspects.select("bucket", "node", "sketch"), families, "node", "left")
     members = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     unsettled = materialize(_unsettled_buckets(members))
+    if sieve and not (crowds := unsettled.where("down > 1")).isEmpty():
+        members = materialize(_thinned(members, crowds, contents, sieve))
+        unsettled = materialize(_unsettled_buckets(members))
     if unsettled.isEmpty():
         return families
 

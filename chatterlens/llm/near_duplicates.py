@@ -26,6 +26,7 @@ from chatterlens.llm.arrays import (
     binary_column,
     column_function,
     fixed_width_column,
+    flat_bytes,
     list_column,
     mix,
     offsets_of,
@@ -36,7 +37,7 @@ from chatterlens.llm.arrays import (
 from chatterlens.llm.corpus import attach, one_row_per_id
 from chatterlens.llm.linking import Likeness, connect, screen
 from chatterlens.llm.words import WHITE_SPACE, find_words
-from chatterlens.operators.joins import even_lookup, lookup
+from chatterlens.operators.joins import even_lookup, lookup, shuffle_join
 from chatterlens.sources.scratch import materialize
 
 TREES = 32
@@ -108,8 +109,29 @@ def _set_bytes(texts: pa.Array, size: int) -> pa.Array:
     return binary_column(shingles.view(np.uint8), 8 * offsets)
 
 
-def _jaccard_likeness(threshold: float) -> Likeness:
-    shared, total = Fraction(str(threshold)).as_integer_ratio()
+def _too_private(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The nodes that share too few shingles with all other components together to link with one.
+
+    These are the documents that met in a region only because of their common boilerplate.
+    """
+
+    def as_lists(contents: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(contents)
+        return list_column(data.view(np.int64), offsets // 8)
+
+    listed = column_function(as_lists, "array<bigint>")("content").alias("shingles")
+    sets = materialize(sets.select("node", "component", listed))
+    held = sets.selectExpr("node", "component", "explode(shingles) AS shingle")
+    holders = held.groupBy("shingle").agg(F.expr("min(component) < max(component) AS several"))
+    public = lookup(held, materialize(holders.where("several")), "shingle", "semi")
+    sizes = sets.select("node", F.size("shingles").cast("bigint").alias("size"))
+    counted = shuffle_join(sizes, public.groupBy("node").count(), "node", "left")
+    too_few = f"{threshold.denominator} * nvl(count, 0) < {threshold.numerator} * size"
+    return counted.where(too_few).select("node")
+
+
+def _jaccard_likeness(threshold: Fraction) -> Likeness:
+    shared, total = threshold.as_integer_ratio()
 
     def confirm(left: np.ndarray, right: np.ndarray) -> bool:
         if total * min(len(left), len(right)) < shared * max(len(left), len(right)):
@@ -119,7 +141,7 @@ def _jaccard_likeness(threshold: float) -> Likeness:
         return total * common >= shared * (len(both) - common)
 
     # Each sketch bit differs with half the chance that its MinHash value does.
-    flip, distance, missed = (1 - threshold) / 2, -1, 1.0
+    flip, distance, missed = float(1 - threshold) / 2, -1, 1.0
     while missed > _SKETCH_MISS:
         distance += 1
         missed -= math.comb(_HASHES, distance) * flip**distance * (1 - flip) ** (_HASHES - distance)
@@ -167,13 +189,14 @@ def _components(texts: DataFrame, threshold: float, size: int, capacity: int) ->
     filled = summaries.where("n_shingles > 0")
     sets = materialize(filled.groupBy("digest").agg(F.min("node").alias("node")))
     planted = even_lookup(filled, sets.select("node"), "node", "semi")
-    likeness = _jaccard_likeness(threshold)
+    exact = Fraction(threshold).limit_denominator()
+    likeness, sieve = _jaccard_likeness(exact), partial(_too_private, threshold=exact)
     suspects = screen(planted.select("node", "sketch", F.inline("places")), likeness, capacity)
 
     wanted = even_lookup(texts, materialize(suspects.select("node").distinct()), "node", "semi")
     content = column_function(partial(_set_bytes, size=size), "binary")("text").alias("content")
     contents = materialize(wanted.select("node", content))
-    linked = connect(_in_regions(suspects, capacity), contents, likeness)
+    linked = connect(_in_regions(suspects, capacity), contents, likeness, sieve)
 
     smallest = materialize(linked.groupBy("component").agg(F.min("node").alias("smallest")))
     named = materialize(lookup(linked, smallest, "component").select("node", "smallest"))
