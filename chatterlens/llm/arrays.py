@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Kernels get about this many bytes of text or list items at once, which bounds their memory.
-SLICE_SIZE = 3_000_000
+SLICE_SIZE = 1_500_000
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -113,9 +113,19 @@ def _row_sizes(column: pa.Array) -> np.ndarray:
     return pc.fill_null(measure(column), 0).to_numpy()
 
 
+def _release_memory() -> None:
+    """Give freed memory back, or a worker would keep the peak of every kernel that it has run."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def slices(column: pa.Array) -> Iterator[slice]:
-    """Cut a column of texts or lists, between rows, into parts of about ``SLICE_SIZE``."""
+    """Cut a column of texts or lists, between rows, into parts of about ``SLICE_SIZE``.
+
+    Every kernel starts on a batch here, so this is also where the last batch's memory is returned.
+    """
     part = offsets_of(_row_sizes(column))[:-1] // SLICE_SIZE
+    _release_memory()
     return (slice(start, end) for start, end in pairwise(run_offsets(part).tolist()))
 
 
