@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.operators.joins import even_lookup, lookup
-from chatterlens.operators.ordering import top_rows
 from chatterlens.sources.scratch import materialize
 from chatterlens.sources.tables import spread, table_path
 
+_LOTS = 100
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table of a corpus folder."""
@@ -67,7 +68,20 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
 
 
 def bounded_sample(documents: DataFrame, size: int, *per: str) -> DataFrame:
-    """A repeatable, even sample of at most ``size`` ids, overall or in each group ``per``."""
-    draws = documents.select(*per, "doc_id").dropna()
-    chosen = top_rows(draws, [F.xxhash64("doc_id"), "doc_id"], size, per)
+    """A repeatable, even sample of at most ``size`` ids, overall or in each group ``per``.
+
+    Each id draws a lot by its hash. A histogram of the lowest lots says up to which one they fit,
+    so no task has to rank a group. The groups must be few, as languages or classes are.
+    """
+    ids = documents.select(*per, "doc_id").dropna()
+    draws = ids.select("doc_id", F.struct(F.lit(0), *per).alias("group"))
+    sizes = draws.groupBy("group").agg(F.approx_count_distinct("doc_id").alias("count"))
+    counted = even_lookup(draws, materialize(sizes), "group")
+    # Lots are scaled so that about a hundredth of ``size`` ids draw each.
+    lot = F.floor((F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("count") * _LOTS / size)
+    lucky = counted.withColumn("lot", lot).where(F.col("lot") < 2 * _LOTS)
+    lucky = materialize(lucky.distinct())
+    taken = F.expr("sum(count) OVER (PARTITION BY group ORDER BY lot)")
+    lots = lucky.groupBy("group", "lot").count().withColumn("taken", taken)
+    chosen = even_lookup(lucky, materialize(lots.where(F.col("taken") <= size)), ["group", "lot"])
     return even_lookup(documents, materialize(chosen.select("doc_id")), "doc_id", "semi")
