@@ -1,10 +1,14 @@
 """Removing repeated lines from a corpus, also when the copies differ a little.
 
 A line is normalised to its words: A-Z are lower-cased, and each run of ASCII punctuation and white
-space becomes one space. Its 128-bit SimHash (Charikar, 2002) is taken over its distinct words,
-weighted by length. The fingerprint is cut into blocks, and lines that agree on a whole block are
-candidates; by the pigeonhole principle, those that differ in fewer bits than there are blocks
-always do (Manku et al., 2007). Edit similarity then decides.
+space becomes one space. Its SimHash (Charikar, 2002) is taken over its distinct words, weighted by
+length. The fingerprint is made of blocks, and lines that agree on a whole block are candidates; by
+the pigeonhole principle, those that differ in fewer bits than there are blocks always do (Manku et
+al., 2007). Edit similarity then decides.
+
+The projections are sparse: a word votes in only two of the blocks. Replacing it thus leaves all but
+four blocks as they were, however many bits it flips in those, and blocks can be wide enough for
+unrelated lines hardly ever to meet.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +40,13 @@ from chatterlens.operators.joins import even_lookup
 from chatterlens.operators.posts import with_computed
 from chatterlens.sources.scratch import materialize, materialize_numbered
 
-FINGERPRINT_BITS = 128
-# Candidates further apart than this agree on a block by chance, and are not compared.
-MAX_DIFFERING_BITS = 24
+BLOCK_BITS = 32
+# Candidates that differ in more bits than this for each block are not compared.
+MAX_DIFFERING_BITS_PER_BLOCK = 8
 
-_MAX_WEIGHT = 15
+_MAX_WEIGHT = 8
+# Below this weight one common word could decide a block, and fill a bucket with unrelated lines.
+_MIN_BLOCK_WEIGHT = 2 * _MAX_WEIGHT + 1
 # Four 16-bit counters share a number. This many weights fit in each without overflow.
 _COUNTER_ONES = 0x0001_0001_0001_0001
 _WORDS_PER_COUNT = 4_096
@@ -53,30 +60,45 @@ def normalise(line: bytes) -> str:
     return b" ".join(words).decode(errors="replace")
 
 
-def simhash(lines: Words, hashes: np.ndarray) -> np.ndarray:
-    """Each line's fingerprint as a row of bytes, from the ``hashes`` of its words."""
-    # Line, word and weight go in one number, so that a plain sort finds each line's distinct words.
+def _distinct_words(lines: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 36-bit name and the weight of each line's distinct words, and their offsets."""
+    # Line, word and weight go in one number, so that a plain sort finds the repeated ones.
     weights = np.minimum(lines.ends - lines.starts, _MAX_WEIGHT).view(np.uint64)
     keys = np.sort(row_numbers(lines.offsets).view(np.uint64) << 36 | hashes >> 32 << 4 | weights)
     keys = keys[run_offsets(keys)[:-1]]
     offsets = np.searchsorted(keys, np.arange(len(lines.offsets), dtype=np.uint64) << 36)
-    weights, bits = keys & _MAX_WEIGHT, keys & (2**36 - 1)
+    return keys & (2**36 - 1), keys & (2**4 - 1), offsets
 
-    cuts = np.union1d(offsets, np.arange(0, len(keys), _WORDS_PER_COUNT))
-    counters = np.empty((len(cuts) - 1, FINGERPRINT_BITS // 4), np.uint64)
-    ones = np.empty_like(bits)
+
+def _majority_bits(bits: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One block for each line: the weighted majority of its words in ``BLOCK_BITS`` of ``bits``."""
+    cuts = np.union1d(offsets, np.arange(0, len(bits), _WORDS_PER_COUNT))
+    counters = np.empty((len(cuts) - 1, BLOCK_BITS // 4), np.uint64)
     for column in range(counters.shape[1]):
-        if column % 16 == 0:
-            bits = mix(bits)
-        np.right_shift(bits, column % 16, out=ones)
-        ones &= _COUNTER_ONES
-        ones *= weights
-        counters[:, column] = np.add.reduceat(ones, cuts[:-1])
+        counters[:, column] = np.add.reduceat((bits >> column & _COUNTER_ONES) * weights, cuts[:-1])
     votes = row_sums(counters.view(np.uint16).astype(np.uint32), np.searchsorted(cuts, offsets))
     return np.packbits(votes > row_sums(weights, offsets)[:, None] // 2, axis=1)
 
 
-def _describe_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def simhash(lines: Words, hashes: np.ndarray, blocks: int) -> np.ndarray:
+    """Each line's fingerprint as a row of bytes, from the ``hashes`` of its words.
+
+    Where a short line has too few words for a block, all its words vote there.
+    """
+    words, weights, offsets = _distinct_words(lines, hashes)
+    first, step = np.divmod(mix(words) % (blocks * (blocks - 1)), blocks - 1)
+    second = (first + step + 1) % blocks
+    parts = []
+    for block in range(blocks):
+        own = (first == block) | (second == block)
+        thin = row_sums(weights * own, offsets) < _MIN_BLOCK_WEIGHT
+        voters = np.flatnonzero(own | np.repeat(thin, np.diff(offsets)))
+        bits = mix(words[voters] | (block + 1) << 36)
+        parts.append(_majority_bits(bits, weights[voters], np.searchsorted(voters, offsets)))
+    return np.hstack(parts)
+
+
+def _describe_lines(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
     """A row for each line with words: its place, a hash of the words in order, and its SimHash."""
     for batch in batches:
         for rows in (batch[part] for part in slices(batch["text"])):
@@ -92,29 +114,26 @@ def _describe_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 "doc_id": rows["doc_id"].take(owners),
                 "line": (worded - line_offsets[owners]).astype(np.int32),
                 "digest": digests.view(np.int64),
-                "sketch": fixed_width_column(simhash(lines, hashes)),
+                "sketch": fixed_width_column(simhash(lines, hashes, blocks)),
             }
             yield pa.record_batch(columns)
 
 
-def _first_occurrences(texts: DataFrame) -> DataFrame:
+def _first_occurrences(texts: DataFrame, blocks: int) -> DataFrame:
     """A stored ``node`` for each distinct normalised line, at its first ``doc_id`` and ``line``."""
     fields = "doc_id bigint, line int, digest bigint, sketch binary"
-    every = texts.mapInArrow(_describe_lines, fields)
+    every = texts.mapInArrow(partial(_describe_lines, blocks=blocks), fields)
     first = every.groupBy("digest", "sketch").agg(F.min(F.struct("doc_id", "line")).alias("first"))
     return materialize_numbered(first.select("sketch", "first.*"), "node")
 
 
 def _block_members(lines: DataFrame, blocks: int) -> DataFrame:
     """Each line once for each block of its fingerprint, in the ``bucket`` of that block's value."""
-
-    def bucket(block: int) -> str:
-        start, end = (FINGERPRINT_BITS * edge // blocks for edge in (block, block + 1))
-        octets = f"substr(sketch, {start // 8 + 1}, {(end + 7) // 8 - start // 8})"
-        value = f"shiftright(bigint(conv(hex({octets}), 16, 10)), {-end % 8})"
-        return f"({value} & {2 ** (end - start) - 1}) * {blocks} + {block}"
-
-    buckets = ", ".join(map(bucket, range(blocks)))
+    size = BLOCK_BITS // 8
+    buckets = ", ".join(
+        f"bigint(conv(hex(substr(sketch, {size * n + 1}, {size})), 16, 10)) * {blocks} + {n}"
+        for n in range(blocks)
+    )
     return lines.selectExpr(f"explode(array({buckets})) AS bucket", "0L AS path", "sketch", "node")
 
 
@@ -126,18 +145,18 @@ def _line_texts(texts: DataFrame, lines: DataFrame) -> DataFrame:
     return materialize(found.selectExpr(f"inline(transform(array(split(text, '\\n')), {pick})[0])"))
 
 
-def _edit_likeness(min_similarity: float) -> Likeness:
+def _edit_likeness(min_similarity: float, blocks: int) -> Likeness:
     slack = 1 - Fraction(str(min_similarity))
 
     def confirm(left: str, right: str) -> bool:
         return within_distance(left, right, math.floor(slack * max(len(left), len(right))))
 
-    return Likeness(MAX_DIFFERING_BITS, normalise, confirm)
+    return Likeness(MAX_DIFFERING_BITS_PER_BLOCK * blocks, normalise, confirm)
 
 
 def _surviving_lines(texts: DataFrame, min_similarity: float, blocks: int) -> DataFrame:
     """The ``doc_id`` and ``line`` of the first occurrence in each connected group of lines."""
-    lines, likeness = _first_occurrences(texts), _edit_likeness(min_similarity)
+    lines, likeness = _first_occurrences(texts, blocks), _edit_likeness(min_similarity, blocks)
     suspects = screen(_block_members(lines, blocks), likeness, _LARGEST_SCREENED_BUCKET)
     places = lines.select("node", "doc_id", "line")
     suspected = even_lookup(places, materialize(suspects.select("node").distinct()), "node")
@@ -149,14 +168,14 @@ def _surviving_lines(texts: DataFrame, min_similarity: float, blocks: int) -> Da
 
 
 def deduplicate_lines(
-    documents: DataFrame, min_similarity: float = 0.85, blocks: int = 5, output: str = "lines"
+    documents: DataFrame, min_similarity: float = 0.85, blocks: int = 6, output: str = "lines"
 ) -> DataFrame:
     """Keep one occurrence of each group of like lines, and take the others out of ``text``.
 
     Lines end at line feeds. Two candidates are linked if one minus their edit distance over the
     longer length, after normalising, reaches ``min_similarity``. Of each connected group the line
     with the smallest ``doc_id``, and then the earliest, stays as it was written. More ``blocks``
-    find more distant copies, and fewer make smaller buckets: five give 33 million for each block.
+    find long lines with more changes, but shuffle more and leave short lines fewer words for each.
     The added struct ``output`` has each document's ``n_lines`` and ``n_removed``.
 
     Lines without words always stay and are not counted, so null, empty and blank texts are returned
@@ -164,8 +183,10 @@ def deduplicate_lines(
     that share an id the one with the greatest text is used. Other columns pass through, except that
     one named ``output`` is replaced. An empty table gives an empty result.
     """
-    if not 0 < min_similarity <= 1 or not 3 <= blocks <= 16:
-        raise ValueError("min_similarity must be above 0 and at most 1, and blocks from 3 to 16")
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
+    if blocks < 2 or blocks % 2:
+        raise ValueError("blocks must be a positive, even number")
     documents = one_row_per_id(documents)
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
     kept, lines, worded, removed = (

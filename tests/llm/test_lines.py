@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chatterlens.llm.edit_distance import edit_distance, within_distance
-from chatterlens.llm.lines import MAX_DIFFERING_BITS, deduplicate_lines, normalise, simhash
+from chatterlens.llm.lines import deduplicate_lines, normalise, simhash
 from chatterlens.llm.words import NON_ALPHANUMERIC, find_words
 from tests.llm import brute_force
 from tests.llm.samples import documents, frame, prose, random_words, with_clashing_columns
@@ -19,14 +19,17 @@ from tests.llm.samples import documents, frame, prose, random_words, with_clashi
 
 def fingerprints(lines):
     words = find_words(pa.array(lines), NON_ALPHANUMERIC)
-    return np.unpackbits(simhash(words, words.hashes()), axis=1)
+    return np.unpackbits(simhash(words, words.hashes(), blocks=6), axis=1)
+
+
+def are_candidates(left_bits, right_bits):
+    differing = left_bits != right_bits
+    return differing.sum() <= 48 and not all(map(any, np.split(differing, 6)))
 
 
 def alike(left, right):
     (a, a_bits), (b, b_bits) = left, right
-    differing = a_bits != b_bits
-    blocks = np.split(differing, [25, 51, 76, 102])
-    if differing.sum() > MAX_DIFFERING_BITS or all(map(any, blocks)):
+    if not are_candidates(a_bits, b_bits):
         return False
     return 100 * edit_distance(a, b) <= 15 * max(len(a), len(b))
 
@@ -62,7 +65,23 @@ def test_fingerprints_are_near_only_for_like_lines(length):
     rng = random.Random(14)
     line = prose(rng, length)
     own, edited, other = fingerprints([line, line + " extra", prose(rng, length)])
-    assert (own != edited).sum() < 16 and (own != other).sum() > 40
+    assert (own != edited).sum() < 16 and (own != other).sum() > 60
+
+
+@pytest.mark.parametrize(("length", "least_found"), [(12, 0.85), (20, 0.98), (45, 1), (300, 1)])
+def test_a_replaced_word_leaves_a_line_a_candidate(length, least_found):
+    rng = random.Random(length)
+    lines = [random_words(rng, length + 1) for _ in range(500)]
+    before = fingerprints([" ".join(words[1:]) for words in lines])
+    after = fingerprints([" ".join([words[0], *words[2:]]) for words in lines])
+    assert np.mean(list(map(are_candidates, before, after))) >= least_found
+
+
+def test_a_word_in_every_short_line_makes_no_large_bucket():
+    rng = random.Random(17)
+    bits = fingerprints([f"internationalisation {prose(rng, 7)}" for _ in range(5_000)])
+    for block in np.split(bits, 6, axis=1):
+        assert np.unique(block, axis=0, return_counts=True)[1].max() <= 10
 
 
 @pytest.mark.parametrize("huge", [False, True])
