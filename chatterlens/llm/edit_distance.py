@@ -36,6 +36,16 @@ def edit_distance(left: str, right: str) -> int:
     return len(shorter) + rises.bit_count() - falls.bit_count()
 
 
+def _cost_by_words(left: str, right: str) -> int:
+    """An upper bound: insert the surplus words at the first difference, and replace whole words."""
+    fewer, more = sorted([left.split(" "), right.split(" ")], key=len)
+    start = next((n for n, word in enumerate(fewer) if word != more[n]), len(fewer))
+    resume = start + len(more) - len(fewer)
+    inserted = sum(len(word) + 1 for word in more[start:resume])
+    aligned = zip(fewer[start:], more[resume:])
+    return inserted + sum(max(len(one), len(other)) for one, other in aligned if one != other)
+
+
 def _upper_bound(left: str, right: str) -> int:
     """The distance if long strings must line up at passages that both have near their middle."""
     if min(len(left), len(right)) <= _SHORT or left == right:
@@ -50,12 +60,14 @@ def _upper_bound(left: str, right: str) -> int:
 def within_distance(left: str, right: str, limit: int) -> bool:
     """Whether ``edit_distance`` is at most ``limit``.
 
-    Long near copies take about linear time, and unrelated strings are refused by their beginnings:
+    Near copies take about linear time, and unrelated strings are refused by their beginnings:
     cutting as much off the end of both never raises the distance.
     """
     shorter = min(len(left), len(right))
     if abs(len(left) - len(right)) > limit:
         return False
+    if _cost_by_words(left, right) <= limit:
+        return True
     if shorter > _SHORT:
         if _upper_bound(left, right) <= limit:
             return True

@@ -48,6 +48,14 @@ def test_the_edit_distance_equals_the_full_table(left, right):
     assert edit_distance(left, right) == brute_force.levenshtein(left, right)
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text("ab ", max_size=14), st.text("ab ", max_size=14))
+def test_the_limit_on_strings_of_words_is_exact(left, right):
+    distance = brute_force.levenshtein(left, right)
+    assert within_distance(left, right, distance)
+    assert not within_distance(left, right, distance - 1)
+
+
 def test_the_limit_on_long_strings_is_exact():
     rng = random.Random(13)
     for edits in (1, 10, 200):
