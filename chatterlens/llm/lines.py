@@ -130,10 +130,8 @@ def _first_occurrences(texts: DataFrame, blocks: int) -> DataFrame:
 def _block_members(lines: DataFrame, blocks: int) -> DataFrame:
     """Each line once for each block of its fingerprint, in the ``bucket`` of that block's value."""
     size = BLOCK_BITS // 8
-    buckets = ", ".join(
-        f"bigint(conv(hex(substr(sketch, {size * n + 1}, {size})), 16, 10)) * {blocks} + {n}"
-        for n in range(blocks)
-    )
+    starts = range(1, size * blocks, size)
+    buckets = ", ".join(f"xxhash64({start}, substr(sketch, {start}, {size}))" for start in starts)
     return lines.selectExpr(f"explode(array({buckets})) AS bucket", "0L AS path", "sketch", "node")
 
 
