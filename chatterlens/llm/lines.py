@@ -6,9 +6,13 @@ length. The fingerprint is made of blocks, and lines that agree on a whole block
 the pigeonhole principle, those that differ in fewer bits than there are blocks always do (Manku et
 al., 2007). Edit similarity then decides.
 
-The projections are sparse: a word votes in only two of the blocks. Replacing it thus leaves all but
-four blocks as they were, however many bits it flips in those, and blocks can be wide enough for
-unrelated lines hardly ever to meet.
+The projections are sparse: each block draws about three words to vote in it. The chance that a copy
+keeps a block thus depends on the share of its words that changed, and not on their number, and
+blocks can be wide enough for unrelated lines hardly ever to meet.
+
+A few edits can change every word of a short line. Lines of few words therefore have further
+fingerprints, over their character trigrams, and the briefest also meet wherever deleting characters
+from both leaves the same string.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from pyspark.sql import functions as F
 from chatterlens.llm.arrays import (
     fixed_width_column,
     mix,
+    offsets_of,
+    ranges,
     row_numbers,
     row_sums,
     run_offsets,
@@ -41,15 +47,20 @@ from chatterlens.operators.posts import with_computed
 from chatterlens.sources.scratch import materialize, materialize_numbered
 
 BLOCK_BITS = 32
-# Candidates that differ in more bits than this for each block are not compared.
-MAX_DIFFERING_BITS_PER_BLOCK = 8
+# Candidates are not compared if their blocks' first bytes differ in more bits than this on average.
+# Those of unrelated lines differ in four.
+MAX_DIFFERING_BITS_PER_BYTE = 3
 
 _MAX_WEIGHT = 8
 # Below this weight one common word could decide a block, and fill a bucket with unrelated lines.
 _MIN_BLOCK_WEIGHT = 2 * _MAX_WEIGHT + 1
-# Four 16-bit counters share a number. This many weights fit in each without overflow.
-_COUNTER_ONES = 0x0001_0001_0001_0001
-_WORDS_PER_COUNT = 4_096
+# Eight 8-bit counters share a number. The weights of a block's voters fit in each.
+_COUNTER_ONES = 0x0101_0101_0101_0101
+_MAX_SPELLED_WORDS = 16
+# A block takes up to six trigrams and an edit changes three, so they need more blocks than words.
+_SPELLINGS = 3
+_MAX_BRIEF_CHARACTERS = 19
+_MAX_DELETIONS = 2
 _LARGEST_SCREENED_BUCKET = 20_000
 _WORD_CHARACTER = r"[0-9A-Za-z]|[^\x00-\x7F]"
 
@@ -71,13 +82,33 @@ def _distinct_words(lines: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _majority_bits(bits: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """One block for each line: the weighted majority of its words in ``BLOCK_BITS`` of ``bits``."""
-    cuts = np.union1d(offsets, np.arange(0, len(bits), _WORDS_PER_COUNT))
-    counters = np.empty((len(cuts) - 1, BLOCK_BITS // 4), np.uint64)
-    for column in range(counters.shape[1]):
-        counters[:, column] = np.add.reduceat((bits >> column & _COUNTER_ONES) * weights, cuts[:-1])
-    votes = row_sums(counters.view(np.uint16).astype(np.uint32), np.searchsorted(cuts, offsets))
-    return np.packbits(votes > row_sums(weights, offsets)[:, None] // 2, axis=1)
+    """One block for each line: the weighted majority of voters in ``BLOCK_BITS`` of ``bits``."""
+    ballots = ((bits >> shift & _COUNTER_ONES) * weights for shift in range(BLOCK_BITS // 8))
+    votes = np.column_stack([row_sums(ballot, offsets) for ballot in ballots]).view(np.uint8)
+    return np.packbits(votes > row_sums(weights, offsets).astype(np.uint8)[:, None] // 2, axis=1)
+
+
+def _voters(
+    words: np.ndarray, weights: np.ndarray, offsets: np.ndarray, blocks: int
+) -> Iterator[np.ndarray]:
+    """For each block, the first words of each line that together have ``_MIN_BLOCK_WEIGHT``.
+
+    A word's turn is its lot for that block over its weight, and so is the same in every line.
+    """
+    owners, sizes = row_numbers(offsets), np.diff(offsets)
+    lots, shares = mix(words).astype(np.uint32), 1 / weights.astype(np.float32)
+    # Most lines have enough words before this turn, which saves sorting their later ones.
+    squares = np.maximum(row_sums(weights * weights, offsets), 1)
+    soon = np.repeat((3 * _MIN_BLOCK_WEIGHT * 2**32 / squares).astype(np.float32), sizes)
+    for _ in range(blocks):
+        lots = (lots ^ lots >> 15) * 0x2C1B3C6D
+        turns = lots.astype(np.float32) * shares
+        early = np.flatnonzero(turns < soon)
+        thin = np.bincount(owners[early], weights[early], len(sizes)) < _MIN_BLOCK_WEIGHT
+        queue = np.flatnonzero((turns < soon) | np.repeat(thin, sizes))
+        queue = queue[np.argsort(owners[queue] << 32 | turns[queue].view(np.uint32), kind="stable")]
+        before, lines = offsets_of(weights[queue]), run_offsets(owners[queue])
+        yield queue[before[:-1] - np.repeat(before[lines[:-1]], np.diff(lines)) < _MIN_BLOCK_WEIGHT]
 
 
 def simhash(lines: Words, hashes: np.ndarray, blocks: int) -> np.ndarray:
@@ -86,18 +117,43 @@ def simhash(lines: Words, hashes: np.ndarray, blocks: int) -> np.ndarray:
     Where a short line has too few words for a block, all its words vote there.
     """
     words, weights, offsets = _distinct_words(lines, hashes)
-    first, step = np.divmod(mix(words) % (blocks * (blocks - 1)), blocks - 1)
-    second = (first + step + 1) % blocks
     parts = []
-    for block in range(blocks):
-        own = (first == block) | (second == block)
-        thin = row_sums(weights * own, offsets) < _MIN_BLOCK_WEIGHT
-        voters = np.flatnonzero(own | np.repeat(thin, np.diff(offsets)))
+    for block, voters in enumerate(_voters(words, weights, offsets, blocks)):
         bits = mix(words[voters] | (block + 1) << 36)
         parts.append(_majority_bits(bits, weights[voters], np.searchsorted(voters, offsets)))
     return np.hstack(parts)
 
 
+def _trigrams(lines: Words, chosen: np.ndarray) -> Words:
+    """The ``chosen`` lines normalised, with each character and its two neighbours as one word."""
+    counts = np.diff(lines.offsets)[chosen]
+    words = ranges(lines.offsets[:-1][chosen], counts)
+    sizes = lines.ends[words] - lines.starts[words] + 1
+    data = np.pad(lines.data[ranges(lines.starts[words], sizes)], (1, 8), constant_values=ord(" "))
+    text_starts = offsets_of(sizes)[offsets_of(counts)] + 1
+    begins_character = data & 0xC0 != 0x80
+    begins_character[text_starts] = True
+    characters = np.flatnonzero(begins_character)
+    spaces = np.searchsorted(characters, text_starts) - 1
+    lengths = np.diff(spaces) - 1
+    first = ranges(spaces[:-1], lengths)
+    starts, ends = characters[first], characters[first + 3]
+    return Words(data, starts, ends, offsets_of(lengths), text_starts[:-1])
+
+
+def _describe_short_lines(lines: Words, blocks: int) -> dict[str, pa.Array]:
+    """Each line's fingerprints of its ``spelling`` and its ``brief`` text, or null if too long."""
+    short = np.diff(lines.offsets) <= _MAX_SPELLED_WORDS
+    grams = _trigrams(lines, short)
+    starts, ends = grams.text_starts, grams.ends[grams.offsets[1:] - 1] - 1
+    texts = [None] * len(starts)
+    for line in np.flatnonzero(np.diff(grams.offsets) <= _MAX_BRIEF_CHARACTERS):
+        texts[line] = grams.data[starts[line] : ends[line]].tobytes().decode(errors="replace")
+    spellings = fixed_width_column(simhash(grams, grams.hashes(), _SPELLINGS * blocks))
+    places = pa.array(np.cumsum(short) - 1, mask=~short)
+    return {"spelling": spellings.take(places), "brief": pa.array(texts, pa.string()).take(places)}
+
+
 def _describe_lines(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
     """A row for each line with words: its place, a hash of the words in order, and its SimHash."""
     for batch in batches:
@@ -116,23 +172,63 @@ def _describe_lines(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[
                 "digest": digests.view(np.int64),
                 "sketch": fixed_width_column(simhash(lines, hashes, blocks)),
             }
-            yield pa.record_batch(columns)
+            yield pa.record_batch(columns | _describe_short_lines(lines, blocks))
 
 
 def _first_occurrences(texts: DataFrame, blocks: int) -> DataFrame:
     """A stored ``node`` for each distinct normalised line, at its first ``doc_id`` and ``line``."""
-    fields = "doc_id bigint, line int, digest bigint, sketch binary"
+    fields = "doc_id bigint, line int, digest bigint, sketch binary, spelling binary, brief string"
     every = texts.mapInArrow(partial(_describe_lines, blocks=blocks), fields)
-    first = every.groupBy("digest", "sketch").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    return materialize_numbered(first.select("sketch", "first.*"), "node")
+    marks = ["sketch", "spelling", "brief"]
+    first = every.groupBy("digest", *marks).agg(F.min(F.struct("doc_id", "line")).alias("first"))
+    return materialize_numbered(first.select(*marks, "first.*"), "node")
+
+
+def _sketch_bytes(blocks: int) -> int:
+    return 8 * math.ceil(blocks / 8)
 
 
 def _block_members(lines: DataFrame, blocks: int) -> DataFrame:
-    """Each line once for each block of its fingerprint, in the ``bucket`` of that block's value."""
+    """Each line once for each block of its fingerprints, in the ``bucket`` of that block's value.
+
+    No bucket is negative, and those of spellings are the smaller ones.
+    """
     size = BLOCK_BITS // 8
     starts = range(1, size * blocks, size)
-    buckets = ", ".join(f"xxhash64({start}, substr(sketch, {start}, {size}))" for start in starts)
-    return lines.selectExpr(f"explode(array({buckets})) AS bucket", "0L AS path", "sketch", "node")
+    width = size * blocks
+    spellings = ", ".join(f"substr(spelling, {1 + n * width}, {width})" for n in range(_SPELLINGS))
+    every = lines.selectExpr(f"posexplode(array({spellings}, sketch)) AS (kind, bits)", "node")
+    first_bytes = ", ".join(f"substr(bits, {start}, 1)" for start in starts)
+    sketch = f"rpad(concat({first_bytes}), {_sketch_bytes(blocks)}, X'00') AS sketch"
+    hashes = ", ".join(f"xxhash64({start}, substr(bits, {start}, {size}))" for start in starts)
+    return (
+        every.where("bits IS NOT NULL")
+        .selectExpr("*", sketch)
+        .selectExpr("kind", f"explode(array({hashes})) AS hash", "sketch", "node")
+        .selectExpr("(bigint(kind) << 56) | (hash >>> 8) AS bucket", "0L AS path", "sketch", "node")
+    )
+
+
+def _deletion_members(lines: DataFrame, slack: Fraction, blocks: int) -> DataFrame:
+    """Each brief line in a ``bucket`` for every string that its share of deletions can leave.
+
+    The sketches are blank, so that all members are compared. The buckets are negative, because of
+    several with the same members ``connect`` settles the smallest.
+    """
+    brief = lines.where(F.length("brief") <= _MAX_BRIEF_CHARACTERS)
+    rests = brief.selectExpr("node", "length(brief) AS length", "array(brief) AS rests")
+    # The place after the last character deletes nothing.
+    shorten = "rest -> transform(sequence(1, length(rest) + 1), at -> overlay(rest, '', at, 1))"
+    shorter = F.expr(f"array_distinct(flatten(transform(rests, {shorten})))")
+    for count in range(1, min(math.floor(slack * _MAX_BRIEF_CHARACTERS), _MAX_DELETIONS) + 1):
+        allowed = F.col("length") >= math.ceil(count / slack)
+        rests = rests.withColumn("rests", F.when(allowed, shorter).otherwise(F.col("rests")))
+    return rests.select(F.explode("rests").alias("rest"), "node").select(
+        F.expr("~(xxhash64(rest) >>> 1) AS bucket"),
+        F.expr("0L AS path"),
+        F.lit(bytes(_sketch_bytes(blocks))).alias("sketch"),
+        "node",
+    )
 
 
 def _line_texts(texts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -143,19 +239,19 @@ def _line_texts(texts: DataFrame, lines: DataFrame) -> DataFrame:
     return materialize(found.selectExpr(f"inline(transform(array(split(text, '\\n')), {pick})[0])"))
 
 
-def _edit_likeness(min_similarity: float, blocks: int) -> Likeness:
-    slack = 1 - Fraction(str(min_similarity))
-
+def _edit_likeness(slack: Fraction, blocks: int) -> Likeness:
     def confirm(left: str, right: str) -> bool:
         return within_distance(left, right, math.floor(slack * max(len(left), len(right))))
 
-    return Likeness(MAX_DIFFERING_BITS_PER_BLOCK * blocks, normalise, confirm)
+    return Likeness(MAX_DIFFERING_BITS_PER_BYTE * blocks, normalise, confirm)
 
 
 def _surviving_lines(texts: DataFrame, min_similarity: float, blocks: int) -> DataFrame:
     """The ``doc_id`` and ``line`` of the first occurrence in each connected group of lines."""
-    lines, likeness = _first_occurrences(texts, blocks), _edit_likeness(min_similarity, blocks)
-    suspects = screen(_block_members(lines, blocks), likeness, _LARGEST_SCREENED_BUCKET)
+    slack = 1 - Fraction(str(min_similarity))
+    lines, likeness = _first_occurrences(texts, blocks), _edit_likeness(slack, blocks)
+    members = _block_members(lines, blocks).unionByName(_deletion_members(lines, slack, blocks))
+    suspects = screen(members, likeness, _LARGEST_SCREENED_BUCKET)
     places = lines.select("node", "doc_id", "line")
     suspected = even_lookup(places, materialize(suspects.select("node").distinct()), "node")
     rated = suspects.withColumn("closeness", -F.col("distance"))
@@ -166,14 +262,14 @@ def _surviving_lines(texts: DataFrame, min_similarity: float, blocks: int) -> Da
 
 
 def deduplicate_lines(
-    documents: DataFrame, min_similarity: float = 0.85, blocks: int = 6, output: str = "lines"
+    documents: DataFrame, min_similarity: float = 0.85, blocks: int = 16, output: str = "lines"
 ) -> DataFrame:
     """Keep one occurrence of each group of like lines, and take the others out of ``text``.
 
     Lines end at line feeds. Two candidates are linked if one minus their edit distance over the
     longer length, after normalising, reaches ``min_similarity``. Of each connected group the line
     with the smallest ``doc_id``, and then the earliest, stays as it was written. More ``blocks``
-    find long lines with more changes, but shuffle more and leave short lines fewer words for each.
+    miss fewer like lines, but shuffle more. Copies with small edits in most words can be missed.
     The added struct ``output`` has each document's ``n_lines`` and ``n_removed``.
 
     Lines without words always stay and are not counted, so null, empty and blank texts are returned

@@ -28,16 +28,14 @@ def are_candidates(left_bits, right_bits):
 
 
 def alike(left, right):
-    (a, a_bits), (b, b_bits) = left, right
-    if not are_candidates(a_bits, b_bits):
-        return False
-    return 100 * edit_distance(a, b) <= 15 * max(len(a), len(b))
+    limit = 15 * max(len(left), len(right)) // 100
+    return abs(len(left) - len(right)) <= limit and edit_distance(left, right) <= limit
 
 
 def expected_texts(texts):
     places = [(n, line) for n, text in enumerate(texts) for line in text.split("\n")]
     normal = [normalise(line.encode()) for _, line in places]
-    first = brute_force.components(list(zip(normal, fingerprints(normal))), alike)
+    first = brute_force.components(normal, alike)
     kept = [place for n, place in enumerate(places) if first[n] == n or not normal[n]]
     return ["\n".join(line for owner, line in kept if owner == n) for n in range(len(texts))]
 
@@ -116,6 +114,31 @@ def test_the_first_of_each_connected_group_stays(spark, request, huge):
     assert sum(row.lines.n_lines - row.lines.n_removed for row in result) < len(distinct) - 20
 
 
+def test_copies_near_the_threshold_go_as_edit_similarity_alone_says(spark):
+    rng = random.Random(18)
+    han = "".join(map(chr, range(0x4E00, 0x5000)))
+
+    # The lines and their corrupted copies are made up for the test.
+    def with_copy(parts, replacements, separator):
+        copy = list(parts)
+        for place, new in zip(rng.sample(range(len(parts)), len(replacements)), replacements):
+            copy[place] = new
+        return f"{separator.join(parts)}\n{separator.join(copy)}"
+
+    texts = []
+    for _ in range(20):
+        for length, changes in [(8, 1), (20, 3), (45, 5), (100, 10), (300, 40)]:
+            texts.append(with_copy(random_words(rng, length), random_words(rng, changes), " "))
+        for length, changes in [(7, 1), (13, 1), (14, 2), (17, 2), (60, 3)]:
+            typos = rng.choices(["", "é", "éx"], k=changes)
+            for letters in ("abcdefghijklmnop", han):
+                texts.append(with_copy(rng.choices(letters, k=length), typos, ""))
+    expected = [expected_texts([text])[0] for text in texts]
+    result = sorted(deduplicate_lines(documents(spark, texts)).collect())
+    assert [row.text for row in result] == expected
+    assert 200 < sum("\n" not in text for text in expected) < len(texts)
+
+
 def test_odd_rows_long_lines_and_extra_columns(spark):
     rng = random.Random(16)
     long, many = prose(rng, 50_000), "\n".join(f"line {n}" for n in range(3))
