@@ -50,6 +50,8 @@ _LETTER_RUN = r"\p{L}[\p{L}\p{M}]*"
 _SMOOTHING = 0.01
 # Sweeps multiply by this for every byte, which keeps any word's sums within a double's range.
 _SCALE_PER_BYTE = 1e4
+# The gain of about four words. Every text starts with it, so one odd word spoils no short one.
+_PRIOR_GAIN = 50
 
 
 def _letter_words(runs: pa.Array) -> pa.Array:
@@ -181,6 +183,38 @@ class LanguageModel:
         returned = "struct<lang: string, score: double, n_words: bigint>"
         return column_function(kernel, returned).asNondeterministic()(text)
 
+    def fit(self, text: ColumnOrName) -> Column:
+        """How well the learned languages explain a whole text: near 1 if usual, near 0 if foreign.
+
+        A word's gain is its log likelihood in its likeliest language, less that with all pieces
+        equally likely. The fit is the text's gain over what those languages usually gain on as many
+        bytes, so it can be negative, and mixing learned languages does not lower it. It is 0 for
+        the texts that ``identify`` calls ``und``.
+        """
+        if not self.languages:
+            return F.lit(0.0)
+        run_gains = Memo(self._gain_runs)
+
+        def kernel(texts: pa.Array) -> pa.Array:
+            runs = find_words(texts, _ASCII_NON_LETTERS)
+            gains = run_gains(runs.strings()).flatten().to_numpy().reshape(-1, 2)
+            gain, usual = row_sums(gains, runs.offsets).T
+            return pa.array((gain + _PRIOR_GAIN) / (usual + _PRIOR_GAIN) * (usual > 0))
+
+        return column_function(kernel, "double").asNondeterministic()(text)
+
+    def _gain_runs(self, runs: pa.Array) -> pa.Array:
+        """For each run, its gain and then the usual gain of as many bytes."""
+        words, learned = _letter_words(runs), self.probabilities
+        lattice = Lattice(words.values, self.trie)
+        even = np.full(learned.shape[1], 1 / learned.shape[1])
+        per_byte = (learned * np.log(learned / even)).sum(axis=1) / (learned @ self.trie.lengths)
+        scores = np.column_stack([*map(lattice.log_likelihoods, learned)])
+        gain = scores.max(axis=1) - lattice.log_likelihoods(even)
+        usual = per_byte[scores.argmax(axis=1)] * pc.binary_length(words.values).to_numpy()
+        sums = row_sums(np.column_stack([gain, usual]), words.offsets.to_numpy())
+        return pa.FixedSizeListArray.from_arrays(sums.ravel(), 2)
+
     def _score_runs(self, runs: pa.Array) -> pa.Array:
         """For each run, its log likelihood in every language and then its number of words."""
         words = _letter_words(runs)

@@ -30,11 +30,15 @@ from chatterlens.sources.scratch import scratch_folder, scratch_scope
 from chatterlens.sources.tables import spread
 
 MIN_LANGUAGE_SCORE = 0.5
+MIN_LANGUAGE_FIT = 0.4
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents in a language that the corpus's own labels teach.
 
+    The score only ranks those languages against each other, so a text must also fit them: junk and
+    other languages go, unless too short to judge, very like a learned one, or taught by a label.
+
     A missing ``lang`` is filled in. If no document has one, only those without letters go.
     """
     docs, name = spread(docs), unused_name(docs, "found")
@@ -42,7 +46,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     scored, found = docs.withColumn(name, model.identify("text")), F.col(name)
     if not model.languages:
         return scored.where(found.n_words > 0).drop(name)
-    accepted = scored.where(found.score >= MIN_LANGUAGE_SCORE)
+    fits = model.fit("text") >= MIN_LANGUAGE_FIT
+    accepted = scored.where((found.score >= MIN_LANGUAGE_SCORE) & fits)
     return accepted.withColumn("lang", F.coalesce("lang", found.lang)).drop(name)
 
 

@@ -68,6 +68,24 @@ def test_a_stage_keeps_clean_documents_with_all_their_columns(spark, folder, sta
     assert sorted(result.collect()) == sorted(docs.collect())
 
 
+def test_junk_and_unlearned_languages_leave_at_the_first_stage(spark, folder):
+    # The languages and the junk are made up for the test.
+    rng, latin, cyrillic = random.Random(26), "aeilnrst", "абвгдеко"
+    docs = corpus(
+        spark,
+        (1, prose(rng, 3_000, latin), "aa"),
+        (2, prose(rng, 3_000, cyrillic), "bb"),
+        (3, prose(rng, 40, latin), None),
+        (4, prose(rng, 1, cyrillic), None),
+        (5, f"{prose(rng, 80, latin)} {prose(rng, 20, cyrillic)}", None),
+        (6, prose(rng, 40, "αβγδεζηθ"), None),
+        (7, prose(rng, 40, "aeoukmpy"), None),
+        (8, "qwfp zxcv hjkd " * 10, None),
+    )
+    kept = corpus_pipeline.keep_identified(spark, docs, folder).select("doc_id", "lang")
+    assert sorted(kept.collect()) == [(1, "aa"), (2, "bb"), (3, "aa"), (4, "bb"), (5, "aa")]
+
+
 def test_the_last_stage_encodes_a_null_text_as_empty(spark, folder):
     docs = with_clashing_columns(corpus(spark, (None, None, None)), "token_ids", "bytes")
     assert corpus_pipeline.encode(spark, docs, folder).collect() == [(None, 0, [], True)]
