@@ -43,11 +43,10 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """
     docs, name = spread(docs), unused_name(docs, "found")
     model = train_language_model(docs, tokenizer_file(MULTILINGUAL_RANKS))
-    scored, found = docs.withColumn(name, model.identify("text")), F.col(name)
+    scored, found = docs.withColumn(name, model.assess("text")), F.col(name)
     if not model.languages:
         return scored.where(found.n_words > 0).drop(name)
-    fits = model.fit("text") >= MIN_LANGUAGE_FIT
-    accepted = scored.where((found.score >= MIN_LANGUAGE_SCORE) & fits)
+    accepted = scored.where((found.score >= MIN_LANGUAGE_SCORE) & (found.fit >= MIN_LANGUAGE_FIT))
     return accepted.withColumn("lang", F.coalesce("lang", found.lang)).drop(name)
 
 
