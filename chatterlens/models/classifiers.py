@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions.clock import DAY_MS, HOUR_MS
@@ -39,6 +41,25 @@ def _ridge_regression(examples: DataFrame, **options: object) -> LogisticRegress
     return LogisticRegression(regParam=2 / examples.count(), maxIter=20, tol=1e-4, **options)
 
 
+def _class_chances(model: LogisticRegressionModel, features: str) -> Column:
+    """The chance of each class, for sparse vectors of ones.
+
+    The model's own ``transform`` walks all its non-zero coefficients for every row, which takes
+    posts times vocabulary. This reads only those of the row's features.
+    """
+    weights, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
+
+    def chances(indices: pa.Array) -> pa.Array:
+        rows, places = indices.value_parent_indices().to_numpy(), indices.flatten().to_numpy()
+        sums = [np.bincount(rows, own[places], len(indices)) for own in weights]
+        margins = np.column_stack(sums) + intercepts
+        odds = np.exp(margins - margins.max(axis=1, keepdims=True))
+        offsets = np.arange(0, odds.size + 1, len(weights), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, (odds / odds.sum(axis=1, keepdims=True)).ravel())
+
+    return F.arrow_udf(chances, "array<double>")(F.unwrap_udt(F.col(features))["indices"])
+
+
 def _one_blank_per_class(like: DataFrame, classes: int, blank: str) -> DataFrame:
     """Add-one smoothing of the class prior: no class is impossible, even with no examples."""
     every_class = like.sparkSession.range(classes, numPartitions=1)
@@ -93,8 +114,8 @@ def score_sentiment(posts: DataFrame, labels: DataFrame, stopwords: StopWords) -
     size = 2 ** min(words[0].bit_length() + 2, MAX_HASH_BITS)
     features = HashingTF(inputCol="tokens", outputCol="features", numFeatures=size, binary=True)
     model = _ridge_regression(examples, standardization=False).fit(features.transform(examples))
-    scored = model.transform(features.transform(documents)).withColumns(
-        {"in_training": F.expr("label IS NOT NULL"), "chances": vector_to_array("probability")}
+    scored = features.transform(documents).withColumns(
+        {"in_training": F.expr("label IS NOT NULL"), "chances": _class_chances(model, "features")}
     )
     best = "int(array_position(chances, array_max(chances)))"
     return scored.selectExpr(

@@ -7,6 +7,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from chatterlens.functions.clock import HOUR_MS
@@ -81,6 +83,18 @@ def test_sentiment(spark, data_dir):
         assert held_out_accuracy(posts, "sentiment") > 0.72
 
 
+def test_chances_from_a_rows_own_features_are_those_of_the_model(spark):
+    rng = random.Random(2)
+    features = [dict.fromkeys(rng.sample(range(40), n % 5), 1.0) for n in range(60)]
+    rows = [(float(n % 3), Vectors.sparse(512, own)) for n, own in enumerate(features)]
+    examples = spark.createDataFrame(rows, ["label", "features"]).coalesce(1)
+    model = LogisticRegression(regParam=0.1, maxIter=3).fit(examples)
+    scored = model.transform(examples)
+    both = scored.select("probability", classifiers._class_chances(model, "features"))
+    for expected, chances in both.collect():
+        assert chances == pytest.approx(list(expected), rel=1e-12)
+
+
 def test_phrase_sentiment_adds_up_the_tones_of_the_tagged_posts(spark, odd_dir):
     once = "SELECT id_str, min(text) AS text FROM posts WHERE id_str NOT NULL GROUP BY id_str"
     tags = run_sql(tagged(once, top_phrases(POSTS)), odd_dir).to_pylist()
