@@ -26,6 +26,7 @@ from chatterlens.plans.common_sql import (
 from chatterlens.sources.tables import read_corpus, read_table
 from tests.support import (
     assert_matches_sql,
+    physical_plan,
     plain_rows,
     run_sql,
     sorted_rows,
@@ -95,6 +96,18 @@ def test_chances_from_a_rows_own_features_are_those_of_the_model(spark):
         assert chances == pytest.approx(list(expected), rel=1e-12)
 
 
+def test_a_post_is_scored_once_and_not_against_the_whole_vocabulary(spark):
+    labels = table(spark, "post_labels", [{"id_str": "1", "sentiment": "positive"}])
+    posts, known = texts(spark, "good", "good", ""), labels.withColumn("held_out", F.lit(False))
+    scored = classifiers.score_sentiment(posts, known, stopwords(spark))
+    plan = physical_plan(scored)
+    assert plan.count("ArrowEvalPython") == 1 and "UDF(UDF(" not in plan
+    assert [row[:3] for row in sorted_rows(scored)[:2]] == [
+        ("1", True, "positive"),
+        ("2", False, "positive"),
+    ]
+
+
 def test_phrase_sentiment_adds_up_the_tones_of_the_tagged_posts(spark, odd_dir):
     once = "SELECT id_str, min(text) AS text FROM posts WHERE id_str NOT NULL GROUP BY id_str"
     tags = run_sql(tagged(once, top_phrases(POSTS)), odd_dir).to_pylist()
