@@ -2,19 +2,24 @@
 
 A short post has one topic, and most of its words are everyday words that tell nothing about it.
 The model is therefore a mixture of unigrams over a shared background (Zhai, Velivelli and Yu,
-2004), fitted by expectation-maximisation. It is a table with a row for every word, which each pass
-joins to the words of the posts, so the vocabulary need not fit on any one machine.
+2004), fitted by expectation-maximisation. It is a table with a row for every word, so the
+vocabulary need not fit on any one machine. The texts are packed into blocks, and a pass exchanges
+one row with each block for each of its distinct words, however often the block uses that word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.functions.columns import constant, exprs
-from chatterlens.operators.joins import KeyedRows, lookup
+from chatterlens.operators.joins import even_lookup
 from chatterlens.operators.ordering import top_rows
 from chatterlens.operators.posts import drop_null_text, one_row_per_post, with_computed
 from chatterlens.operators.tokens import plain_words
@@ -23,6 +28,7 @@ from chatterlens.sources.stopwords import StopWords
 
 BACKGROUND_SHARE = 0.7
 TOPIC_WORDS = 8
+BLOCK_BYTES = 16_000_000
 
 
 class TopicModel(NamedTuple):
@@ -54,37 +60,92 @@ def _with_shares(rows: DataFrame, shares: list[float]) -> DataFrame:
     return with_computed(rows, "shares", constant(shares, "array<double>"))
 
 
-def _chances(words: DataFrame, shares: list[float], key: str) -> DataFrame:
-    """For each ``key``, the chances ``p0``, ``p1`` and so on, from the evidence of its words."""
-    topics = range(len(shares))
-    summed = words.groupBy(key).agg(*exprs(*(f"nvl(sum(e{t}), 0) AS e{t}" for t in topics)))
-    return _with_shares(summed, shares).selectExpr(
-        key,
-        f"greatest(e0, {', '.join(f'e{t}' for t in topics)}) AS peak",
-        *(f"shares[{t}] * exp(e{t} - peak) AS odds{t}" for t in topics),
-        f"{' + '.join(f'odds{t}' for t in topics)} AS total",
-        *(f"odds{t} / total AS p{t}" for t in topics),
+def _pack(texts: pa.Table) -> pa.Table:
+    """One row for a block: its distinct ``words``, and each text as ``uses`` of their places."""
+    split = pc.split_pattern(texts["wording"].combine_chunks(), " ")
+    coded = split.flatten().dictionary_encode()
+    lists = {"words": coded.dictionary, "ids": texts["id_str"].combine_chunks().drop_null()}
+    numbers = {"uses": coded.indices, "sizes": split.value_lengths()}
+    return pa.table(
+        {"block": texts["block"][:1]}
+        | {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in lists.items()}
+        | {name: [items.to_numpy().tobytes()] for name, items in numbers.items()}
     )
 
 
+def _unpack(block: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(block[name][0].as_py(), np.int32) for name in ("uses", "sizes")]
+
+
+def _chances(block: pa.Table, evidence: pa.Table, shares: list[float]) -> np.ndarray:
+    """For each topic, its chance in each text of a block, from the evidence of their words."""
+    uses, sizes = _unpack(block)
+    known = np.zeros((len(shares), len(block["words"][0])))
+    known[:, evidence["place"].to_numpy()] = [evidence[f"e{t}"] for t in range(len(shares))]
+    sums = np.array([np.add.reduceat(own[uses], np.cumsum(sizes) - sizes) for own in known])
+    odds = np.array(shares)[:, None] * np.exp(sums - sums.max(axis=0))
+    return odds / odds.sum(axis=0)
+
+
+def _expected_counts(block: pa.Table, chances: np.ndarray) -> pa.Table:
+    uses, sizes = _unpack(block)
+    counts = {f"n{t}": np.bincount(uses, own.repeat(sizes)) for t, own in enumerate(chances)}
+    return pa.table({"word": block["words"][0].values, "texts": np.bincount(uses)} | counts)
+
+
+def _likeliest_topics(block: pa.Table, chances: np.ndarray) -> pa.Table:
+    """Of equally likely topics, the last is taken."""
+    topic = np.int32(len(chances) - chances[::-1].argmax(axis=0))
+    return pa.table({"id_str": block["ids"][0].values, "topic": topic, "weight": chances.max(0)})
+
+
+class TextBlocks:
+    """A stored table of ``wording`` and ``id_str``, packed into blocks of about ``BLOCK_BYTES``.
+
+    Either every text has an id or none has.
+    """
+
+    def __init__(self, texts: DataFrame) -> None:
+        count = texts.selectExpr("nvl(sum(octet_length(wording)), 0)").first()[0] // BLOCK_BYTES + 1
+        dealt = texts.selectExpr("*", f"pmod(xxhash64(id_str, wording), {count}) AS block")
+        fields = "block bigint, words array<string>, ids array<string>, uses binary, sizes binary"
+        self._blocks = materialize(dealt.groupBy("block").applyInArrow(_pack, fields))
+        words = self._blocks.selectExpr("block", "posexplode(words) AS (place, word)")
+        self.words = materialize(words)
+
+    def judge(
+        self,
+        evidence: DataFrame,
+        shares: list[float],
+        report: Callable[[pa.Table, np.ndarray], pa.Table],
+        fields: str,
+    ) -> DataFrame:
+        """What ``report`` makes of each block and its chances, given ``words`` with evidence."""
+
+        def judged(block: pa.Table, known: pa.Table) -> pa.Table:
+            return report(block, _chances(block, known, shares))
+
+        by_block = self._blocks.groupBy("block").cogroup(evidence.drop("word").groupBy("block"))
+        return by_block.applyInArrow(judged, fields)
+
+
 def fit_topics(wordings: DataFrame, topics: int, min_texts: int, passes: int) -> TopicModel:
     """A model of a stored table of each ``wording``: distinct words with spaces between them.
 
     A word in fewer than ``min_texts`` wordings would only confirm their random start. It follows
     their topics while the model is fitted, and speaks for them afterwards like any other.
     """
-    words = wordings.selectExpr("binary(wording)", "explode(split(wording, ' ')) AS word")
+    blocks = TextBlocks(wordings.selectExpr("wording", "string(NULL) AS id_str"))
     noise = (f"xxhash64(word, {t}) / {2**62}D AS e{t}" for t in range(topics))
-    weighed, shares = words.selectExpr("*", *noise), [1 / topics] * topics
-    expected = exprs("count(*) AS texts", *(f"sum(p{t}) AS n{t}" for t in range(topics)))
-    with KeyedRows(words, "word") as by_word:
-        for _ in range(passes):
-            judged = _chances(weighed, shares, "wording")
-            uses = judged.selectExpr("*", "explode(split(string(wording), ' ')) AS word")
-            counts = materialize(uses.groupBy("word").agg(*expected))
-            sizes = counts.selectExpr(*(f"nvl(sum(n{t}), 0) + 1E-9" for t in range(topics))).first()
-            shares = [size / sum(sizes) for size in sizes]
-            weighed = by_word.join(TopicModel(shares, counts).evidence(min_texts), "left")
+    weighed, shares = blocks.words.selectExpr("*", *noise), [1 / topics] * topics
+    fields = f"word string, texts bigint, {', '.join(f'n{t} double' for t in range(topics))}"
+    expected = exprs("sum(texts) AS texts", *(f"sum(n{t}) AS n{t}" for t in range(topics)))
+    for _ in range(passes):
+        uses = blocks.judge(weighed, shares, _expected_counts, fields)
+        counts = materialize(uses.groupBy("word").agg(*expected))
+        sizes = counts.selectExpr(*(f"nvl(sum(n{t}), 0) + 1E-9" for t in range(topics))).first()
+        shares = [size / sum(sizes) for size in sizes]
+        weighed = even_lookup(blocks.words, TopicModel(shares, counts).evidence(min_texts), "word")
     return TopicModel(shares, counts)
 
 
@@ -106,17 +167,16 @@ def assign_topics(
     topic. It knows every word; only a post without any has nulls.
     """
     texts = plain_words(one_row_per_post(drop_null_text(posts), "text"), stopwords)
-    documents = materialize(texts.selectExpr("id_str", "array_distinct(tokens) AS tokens"))
-    worded = documents.where("size(tokens) > 0").selectExpr("array_join(tokens, ' ') AS wording")
-    wordings = materialize(worded.distinct())
-    model = fit_topics(wordings, topics, min_texts, passes)
-
-    words = documents.selectExpr("id_str", "explode(tokens) AS word")
-    judged = _chances(lookup(words, model.evidence(), "word"), model.shares, "id_str")
-    rivals = ", ".join(f"struct(p{t} AS weight, {t + 1} AS topic)" for t in range(topics))
-    assigned = judged.selectExpr("id_str", f"inline(array(array_max(array({rivals}))))")
+    wording = "array_join(array_distinct(tokens), ' ') AS wording"
+    documents = materialize(texts.selectExpr("id_str", wording))
+    worded = documents.where("wording <> ''")
+    model = fit_topics(materialize(worded.select("wording").distinct()), topics, min_texts, passes)
+
+    blocks, fields = TextBlocks(worded), "id_str string, topic int, weight double"
+    weighed = even_lookup(blocks.words, model.evidence(), "word")
+    assigned = blocks.judge(weighed, model.shares, _likeliest_topics, fields)
     # There is one row to broadcast for each topic.
     described = assigned.join(F.broadcast(describe_topics(model)), "topic")
-    wordless = documents.where("size(tokens) = 0").select("id_str")
+    wordless = documents.where("wording = ''").select("id_str")
     ordered = described.select("id_str", "topic", "weight", "topic_words")
     return ordered.unionByName(wordless, allowMissingColumns=True)

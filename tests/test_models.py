@@ -228,6 +228,26 @@ def test_every_post_gets_a_topic_however_large_the_vocabulary(spark):
     assert assigned.where("topic IS NOT NULL").count() == 60_000
 
 
+def test_topics_fitted_in_blocks_equal_a_dense_fit(spark, large_table_joins, monkeypatch):
+    monkeypatch.setattr(themes, "BLOCK_BYTES", 200)
+    rng = random.Random(3)
+    lists = [[f"w{n}" for n in rng.sample(range(40), rng.randint(1, 5))] for _ in range(60)]
+    wordings = texts(spark, *map(" ".join, lists)).selectExpr("text AS wording")
+    model = themes.fit_topics(wordings, topics=2, min_texts=3, passes=3)
+    noise = (f"xxhash64(word, {topic}) / {2**62}D AS e{topic}" for topic in range(2))
+    fitted = model.counts.selectExpr("*", *noise).toPandas()
+
+    uses = np.array([[word in own for word in fitted["word"]] for own in lists], float)
+    evidence, shares, holders = fitted[["e0", "e1"]].to_numpy(), 0.5, uses.sum(axis=0)[:, None]
+    for _ in range(3):
+        odds = shares * np.exp(uses @ evidence)
+        counts = uses.T @ (odds / odds.sum(axis=1, keepdims=True))
+        shares = counts.sum(axis=0) / counts.sum()
+        evidence = np.log(0.7 + 0.3 * counts / holders / shares) * (holders >= 3)
+    assert fitted["texts"].sum() == sum(map(len, lists))
+    assert fitted[["n0", "n1"]].to_numpy() == pytest.approx(counts)
+
+
 def test_relevance_uses_every_labelled_word(spark):
     words = "array_join(transform(sequence(0, 99), n -> 'w' || id % 3000 || 'x' || n), ' ')"
     ids = spark.range(6_000).selectExpr("id", "string(id) AS id_str", "id % 2 = 0 AS relevant")
