@@ -12,7 +12,7 @@ from chatterlens.functions.clock import HOUR_MS, period_start
 from chatterlens.functions.columns import constant, exprs, is_one_of, sql_string
 from chatterlens.functions.text import contains_in_order, fold_text, phrase_needles
 from chatterlens.operators.collocations import distance_sums, rank_all_pairs
-from chatterlens.operators.joins import lookup, shuffle_join
+from chatterlens.operators.joins import MAX_HOT_KEYS, lookup, shuffle_join
 from chatterlens.operators.ordering import top_rows
 from chatterlens.operators.posts import (
     USER_ID,
@@ -21,7 +21,7 @@ from chatterlens.operators.posts import (
     timed,
     with_computed,
 )
-from chatterlens.operators.tokens import MAX_DISTANCE, pair_occurrences, tokenize
+from chatterlens.operators.tokens import MAX_DISTANCE, pair_occurrences, sized_for_pairs, tokenize
 from chatterlens.schemas import struct_type
 from chatterlens.sources.scratch import materialize, materialize_numbered
 from chatterlens.sources.stopwords import StopWords
@@ -192,21 +192,35 @@ def concordance(
     )
 
 
+def _held_ranks(pairs: DataFrame, sums: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The ``row_id`` and ``rank`` of each occurrence of a phrase of the dictionary.
+
+    The commonest pairs are settled by broadcast, so no heavy key is left to count or shuffle.
+    """
+    commonest = sums.orderBy(F.desc("count"), "phrases").limit(MAX_HOT_KEYS).select("phrases")
+    common = F.broadcast(materialize(commonest))
+    uses = pairs.select("row_id", "phrases")
+    settled = uses.join(F.broadcast(dictionary.join(common, "phrases", "semi")), "phrases")
+    others = shuffle_join(uses.join(common, "phrases", "anti"), dictionary, "phrases")
+    return settled.unionByName(others).drop("phrases")
+
+
 def tag_with_dictionary(posts: DataFrame, stopwords: StopWords, min_count: int = 5) -> DataFrame:
     """Tag posts with the best of all pairs that vary in distance and occur ``min_count`` times.
 
     The dictionary grows with the posts, so it is joined to their word pairs instead of being
     searched for as substrings. ``n_phrases`` is the number of its phrases that a post holds.
     """
-    tokenized = tokenize(posts.select("id_str", "text"), stopwords).drop("text")
-    pairs = pair_occurrences(materialize_numbered(tokenized))
-    frequent = materialize(distance_sums(pairs).where(f"count >= {min_count}"))
-    dictionary = materialize(rank_all_pairs(frequent))
-    held = lookup(pairs.select("row_id", "id_str", "phrases"), dictionary, "phrases")
-    by_post = held.groupBy("row_id", "id_str").agg(
-        F.expr("collect_set(struct(rank, phrases)) AS held")
-    )
-    return by_post.selectExpr("id_str", "inline(array(array_min(held)))", "size(held) AS n_phrases")
+    with sized_for_pairs(posts.select("id_str", "text")) as texts:
+        tokenized = materialize_numbered(tokenize(texts, stopwords).drop("text"))
+        pairs = pair_occurrences(tokenized)
+        frequent = materialize(distance_sums(pairs).where(f"count >= {min_count}"))
+        dictionary = materialize(rank_all_pairs(frequent))
+        held = _held_ranks(pairs, frequent, dictionary).repartition("row_id").groupBy("row_id")
+        best = held.agg(*exprs("min(rank) AS rank", "int(count(DISTINCT rank)) AS n_phrases"))
+        named = shuffle_join(best, tokenized.select("row_id", "id_str"), "row_id")
+        tagged = materialize(named.drop("row_id"))
+    return lookup(tagged, dictionary, "rank").select("id_str", "rank", "phrases", "n_phrases")
 
 
 def phrase_tones(posts: DataFrame, phrases: PhraseList, tones: DataFrame) -> DataFrame:

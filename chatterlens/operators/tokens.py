@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +16,16 @@ from chatterlens.functions.text import (
     token_candidates,
 )
 from chatterlens.operators.joins import lookup, shuffle_join
+from chatterlens.session import shuffle_partitions, temporary_settings
 from chatterlens.sources.scratch import materialize, materialize_numbered
 from chatterlens.sources.stopwords import StopWords
 
 MAX_DISTANCE = 4
+# Grouping or sorting the pairs of a text takes up to a hundred times its size in memory.
+TEXT_BYTES_PER_TASK = 4_000_000
+
+_SHUFFLED_BYTES_PER_TEXT_BYTE = 4
+_STORED_BYTES_PER_TASK = 16_000_000
 
 
 def tokenize(posts: DataFrame, stopwords: StopWords, own_stopwords: str | None = None) -> DataFrame:
@@ -73,6 +82,25 @@ def pair_occurrences(tokenized: DataFrame, max_distance: int = MAX_DISTANCE) ->
     )
 
 
+@contextmanager
+def sized_for_pairs(posts: DataFrame) -> Iterator[DataFrame]:
+    """Yield the posts in tasks of bounded text, and give shuffles in the block as many partitions.
+
+    The memory of a task then stays the same as the posts grow. Store the result inside the block.
+    """
+    spark = posts.sparkSession
+    size = posts.selectExpr("nvl(sum(octet_length(text)), 0)").first()[0]
+    tasks, cores = size // TEXT_BYTES_PER_TASK + 1, spark.sparkContext.defaultParallelism
+    merged_bytes = _SHUFFLED_BYTES_PER_TEXT_BYTE * TEXT_BYTES_PER_TASK
+    settings = {
+        "spark.sql.shuffle.partitions": str(max(tasks, shuffle_partitions(spark))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(merged_bytes),
+        "spark.sql.files.maxPartitionBytes": str(_STORED_BYTES_PER_TASK),
+    }
+    with temporary_settings(spark, settings):
+        yield posts.repartition(max(tasks, cores)) if tasks > 1 else posts
+
+
 def signed_occurrences(pairs: DataFrame) -> DataFrame:
     """Every occurrence as it stands and also reversed, at the negative distance."""
     return pairs.selectExpr(
