@@ -22,7 +22,8 @@ from chatterlens.functions.text import phrase_key, phrase_words
 from chatterlens.operators.ordering import Running, running_overall, top_rows
 from chatterlens.operators.posts import active_days, dated, without_reposts
 from chatterlens.operators.rules import match_rules
-from chatterlens.operators.tokens import MAX_DISTANCE, pair_occurrences, tokenize
+from chatterlens.operators.tokens import MAX_DISTANCE, pair_occurrences, sized_for_pairs, tokenize
+from chatterlens.sources.scratch import materialize
 from chatterlens.sources.stopwords import StopWords
 
 TOP_PHRASES = 25
@@ -141,10 +142,11 @@ def trailing_collocations(
     ``previous_rank`` is the pair's rank on the day before. Each post is tokenized once, and the
     daily sums are shuffled before they are copied to the days that they count towards.
     """
-    daily = pair_sums(dated(posts), stopwords, per=["day"]).repartition("phrases")
     counted_on = F.expr(f"explode(array({', '.join(f'day + {ahead}' for ahead in range(days))}))")
-    reach = daily.withColumn("day", counted_on).join(active_days(posts), "day", "left_semi")
-    top = steadiest_pairs(merge_sums(reach, per=["day"]), k, per=["day"])
+    with sized_for_pairs(posts) as sized:
+        daily = pair_sums(dated(sized), stopwords, per=["day"]).repartition("phrases")
+        reach = daily.withColumn("day", counted_on).join(active_days(posts), "day", "left_semi")
+        top = materialize(steadiest_pairs(merge_sums(reach, per=["day"]), k, per=["day"]))
     earlier = Window.partitionBy("phrases").orderBy("day")
     was_listed = F.lag("day").over(earlier) == F.date_sub("day", 1)
     return top.withColumn("previous_rank", F.when(was_listed, F.lag("rank").over(earlier)))

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from chatterlens.operators import tagging, tokens
-from chatterlens.plans import tagging_sql
+from chatterlens.plans import phrases, phrases_sql, tagging_sql
 from chatterlens.plans.tagging import tag_posts_all_phrases
 from chatterlens.session import shuffle_partitions
 from tests.odd_tables import write_tables
@@ -52,3 +52,7 @@ def check_in_small_tasks(spark, tmp_path, monkeypatch):
 def test_tags_come_from_both_common_and_rare_pairs(check_in_small_tasks, monkeypatch):
     monkeypatch.setattr(tagging, "MAX_HOT_KEYS", 40)
     check_in_small_tasks(tag_posts_all_phrases, tagging_sql.TAG_POSTS_ALL_PHRASES)
+
+
+def test_rolling_collocations_take_more_tasks_for_more_text(check_in_small_tasks):
+    check_in_small_tasks(phrases.rolling_collocations, phrases_sql.ROLLING_COLLOCATIONS)
