@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from chatterlens.sources.scratch import materialize
 from chatterlens.sources.stopwords import StopWords
 
 SHARD_WORDS = 2000
+REGION_WORDS = 150_000
 MIN_CELL_WORDS = 500
 TRIAL_WORDS = 500
 
@@ -135,12 +138,78 @@ def _place_in_cells(vectors: DataFrame, pivots: np.ndarray, probes: int) -> Data
     return vectors.mapInPandas(place, "word string, vector array<float>, cells array<int>")
 
 
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _in_regions(placed: DataFrame, cells: int, regions: int) -> tuple[DataFrame, DataFrame]:
+    """Each word in every ``region`` in which it searches ``cells``, and in the one it lives in.
+
+    The shards of all cells are dealt out to the regions in turn, so these are about equally full.
+    """
+    homes = placed.selectExpr("word", "vector", "cells[0] AS cell")
+    # A row for each cell is no more than the square root of the number of words.
+    shards = homes.groupBy("cell").agg(F.expr(f"count(*) div {SHARD_WORDS} + 1 AS shards"))
+    holds = np.zeros((regions, cells), bool)
+    for cell, count in shards.collect():
+        holds[(cell + np.arange(count)) % regions, cell] = True
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            probed = _matrix(batch["cells"])
+            for region, held in enumerate(holds):
+                inside = held[probed]
+                offsets = np.int32(np.append(0, inside.sum(axis=1).cumsum()))
+                own = pa.ListArray.from_arrays(offsets, probed[inside])
+                columns = [batch["word"], batch["vector"], own, np.full(len(batch), region)]
+                visits = pa.record_batch(columns, ["word", "vector", "cells", "region"])
+                yield visits.filter(inside.any(axis=1))
+
+    fields = "word string, vector array<float>, cells array<int>, region bigint"
+    region = F.expr(f"(cell + pmod(xxhash64(word), shards)) % {regions}")
+    residents = homes.join(F.broadcast(shards), "cell").withColumn("region", region)
+    return placed.mapInArrow(route, fields), residents.select("word", "vector", "cell", "region")
+
+
+def _shards_by_cell(cells: np.ndarray, rows: np.ndarray) -> dict[int, list[np.ndarray]]:
+    """For each cell, its ``rows`` in pieces of at most ``SHARD_WORDS``."""
+    places = pd.Series(cells).groupby(cells).indices.items()
+    return {cell: np.array_split(rows[own], len(own) // SHARD_WORDS + 1) for cell, own in places}
+
+
+def _search_region(visitors: pa.Table, residents: pa.Table, count: int) -> pa.Table:
+    """Each visitor's ``count`` most similar residents in all the ``cells`` that it searches."""
+    if not len(visitors) or not len(residents):
+        return pa.table({})
+    residents, probed = residents.sort_by("word"), visitors["cells"].combine_chunks()
+    asking, living = (_matrix(side["vector"].combine_chunks()) for side in (visitors, residents))
+    hosts = _shards_by_cell(residents["cell"].to_numpy(), np.arange(len(living)))
+    guests = _shards_by_cell(probed.flatten().to_numpy(), probed.value_parent_indices().to_numpy())
+    # Complex numbers sort by their real part, the negated similarity, and then by the resident.
+    best = np.full((len(asking), count), np.inf, np.complex64)
+    for cell in guests.keys() & hosts.keys():
+        for rows, columns in product(guests[cell], hosts[cell]):
+            negated = -asking[rows] @ living[columns].T
+            near = np.argpartition(negated, min(count, len(columns)) - 1, axis=1)[:, :count]
+            found = np.take_along_axis(negated, near, axis=1).clip(-1, 1) + 1j * columns[near]
+            best[rows] = np.partition(np.hstack([best[rows], found]), count - 1)[:, :count]
+    filled = np.isfinite(best)
+    return pa.table(
+        {
+            "word": visitors["word"].take(filled.nonzero()[0]),
+            "neighbour": residents["word"].take(best[filled].imag.astype(int)),
+            "similarity": -best[filled].real.astype(float),
+        }
+    )
+
+
 def nearest_words(vectors: DataFrame, k: int = 10, recall: float = 0.95) -> DataFrame:
     """Each ``word``'s ``k`` nearest ``neighbour`` words by cosine ``similarity``, approximately.
 
     The space is divided into cells around pivot words. A word lives in its nearest cell and
     searches the nearest few: as many as it takes to reach ``recall`` on a trial against all words.
-    A crowded cell is searched in shards, by many tasks.
+    Cells are gathered in regions of bounded size, and a crowded one is divided among several. A
+    word travels once to each region that it searches, and brings back only its best matches there.
     """
     directed = materialize(vectors.where("exists(vector, x -> x <> 0)"))
     if not (size := directed.count()):
@@ -148,48 +217,22 @@ def nearest_words(vectors: DataFrame, k: int = 10, recall: float = 0.95) -> Data
         return directed.selectExpr("word", *nothing)
     pivots = _draw(directed, size // max(MIN_CELL_WORDS, math.isqrt(size)) + 1, seed=0)
     probes = _probes_needed(directed, pivots, k, recall)
-    visits = materialize(_place_in_cells(directed, pivots, probes)).selectExpr(
-        "word", "vector", "posexplode(cells) AS (probe, cell)"
-    )
-    shards = visits.groupBy("cell").agg(
-        *exprs(
-            f"count_if(probe = 0) div {SHARD_WORDS} + 1 AS resident_shards",
-            f"count(*) div {SHARD_WORDS} + 1 AS visitor_shards",
-        )
-    )
-    # A row for each cell is no more than the square root of the number of words.
-    visits = visits.join(F.broadcast(shards), "cell")
-
-    def sharded(rows: DataFrame, own: str, opposite: str) -> DataFrame:
-        return rows.selectExpr(
-            "word",
-            "vector",
-            "cell",
-            f"'{own}' AS role",
-            f"pmod(xxhash64(word), {own}_shards) AS {own}_shard",
-            f"explode(sequence(0, {opposite}_shards - 1)) AS {opposite}_shard",
-        )
-
-    def search(frame: pd.DataFrame) -> pd.DataFrame:
-        visitors, residents = frame[frame["role"] == "visitor"], frame[frame["role"] == "resident"]
-        if visitors.empty or residents.empty:
-            return pd.DataFrame()
-        similarity = np.stack(visitors["vector"]) @ np.stack(residents["vector"]).T
-        kept = min(k + 1, len(residents))
-        best = np.argpartition(-similarity, kept - 1, axis=1)[:, :kept]
-        return pd.DataFrame(
-            {
-                "word": visitors["word"].to_numpy().repeat(kept),
-                "neighbour": residents["word"].to_numpy()[best].ravel(),
-                "similarity": np.take_along_axis(similarity, best, axis=1).ravel().clip(-1, 1),
-            }
-        )
+    regions = size // REGION_WORDS + 1
+    placed = materialize(_place_in_cells(directed, pivots, probes))
+    visitors, residents = _in_regions(placed, len(pivots), regions)
+    # A region's visitors come in parties: enough to bound each, and to keep all cores at work.
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    parties = max(regions, min(size // SHARD_WORDS + 1, 2 * cores // regions))
+    visitors = visitors.selectExpr("*", f"pmod(xxhash64(word), {parties}) AS party")
+    residents = residents.selectExpr("*", f"explode(sequence(0L, {parties - 1})) AS party")
+
+    def search(guests: pa.Table, hosts: pa.Table) -> pa.Table:
+        return _search_region(guests, hosts, k + 1)
 
     found = (
-        sharded(visits, "visitor", "resident")
-        .unionByName(sharded(visits.where("probe = 0"), "resident", "visitor"))
-        .groupBy("cell", "visitor_shard", "resident_shard")
-        .applyInPandas(search, "word string, neighbour string, similarity double")
+        visitors.groupBy("region", "party")
+        .cogroup(residents.groupBy("region", "party"))
+        .applyInArrow(search, "word string, neighbour string, similarity double")
         .where("word <> neighbour")
     )
     nearest = top_rows(found, [F.desc("similarity"), "neighbour"], k, per=["word"])

@@ -288,3 +288,18 @@ def test_nearest_words_against_brute_force(spark, sample_dir, monkeypatch):
     own, neighbours = ([place[row[column]] for row in rows] for column in (0, 2))
     assert [row[3] for row in rows] == pytest.approx(cosines[own, neighbours], abs=1e-5)
     assert (cosines[own, neighbours] >= tenth_best[own] - 1e-6).mean() > 0.9
+
+
+def test_a_word_travels_once_to_each_region_and_misses_no_cell(spark, monkeypatch):
+    for limit, value in {"SHARD_WORDS": 12, "MIN_CELL_WORDS": 10, "REGION_WORDS": 120}.items():
+        monkeypatch.setattr(word_vectors, limit, value)
+    matrix = np.random.default_rng(5).normal(size=(300, 8))
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    rows = [(f"{n:03}", vector) for n, vector in enumerate(matrix.tolist())]
+    vectors = spark.createDataFrame(rows, "word string, vector array<float>")
+    placed = word_vectors._place_in_cells(vectors, np.float32(unit[:20]), probes=20)
+    visitors, residents = word_vectors._in_regions(placed, cells=20, regions=3)
+    assert (visitors.count(), residents.count()) == (900, 300)
+
+    nearest = sorted_rows(word_vectors.nearest_words(vectors, k=3, recall=1))
+    assert [int(row[2]) for row in nearest] == np.argsort(-unit @ unit.T)[:, 1:4].ravel().tolist()
