@@ -163,21 +163,15 @@ def rule_collocations(
 def rigid_pairs(posts: DataFrame, stopwords: StopWords, min_authors: int = 3) -> DataFrame:
     """Pairs that at least ``min_authors`` use in their own posts, always at the same distance."""
     texts = without_reposts(posts).selectExpr("user.id_str AS user_id", "text")
-    by_author = (
-        pair_occurrences(tokenize(texts, stopwords))
-        .groupBy("phrases", "user_id")
-        .agg(*exprs("count(*) AS count", "min(distance) AS nearest", "max(distance) AS farthest"))
-    )
-    return (
-        by_author.groupBy("phrases")
-        .agg(
-            *exprs(
-                "min(nearest) AS distance",
-                "max(farthest) AS farthest",
-                "sum(count) AS count",
-                "count(user_id) AS n_authors",
-            )
-        )
-        .where(f"distance = farthest AND n_authors >= {min_authors}")
-        .drop("farthest")
+    spans = exprs("count(*) AS count", "min(distance) AS nearest", "max(distance) AS farthest")
+    totals = exprs(
+        "min(nearest) AS distance",
+        "max(farthest) AS farthest",
+        "sum(count) AS count",
+        "count(user_id) AS n_authors",
     )
+    with sized_for_pairs(texts) as sized:
+        by_author = pair_occurrences(tokenize(sized, stopwords)).groupBy("phrases", "user_id")
+        pairs = by_author.agg(*spans).groupBy("phrases").agg(*totals)
+        rigid = pairs.where(f"distance = farthest AND n_authors >= {min_authors}")
+        return materialize(rigid.drop("farthest"))

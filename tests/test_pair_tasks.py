@@ -56,3 +56,7 @@ def test_tags_come_from_both_common_and_rare_pairs(check_in_small_tasks, monkeyp
 
 def test_rolling_collocations_take_more_tasks_for_more_text(check_in_small_tasks):
     check_in_small_tasks(phrases.rolling_collocations, phrases_sql.ROLLING_COLLOCATIONS)
+
+
+def test_fixed_phrases_take_more_tasks_for_more_text(check_in_small_tasks):
+    check_in_small_tasks(phrases.fixed_phrases, phrases_sql.FIXED_PHRASES)
