@@ -82,7 +82,7 @@ def outcomes(request, spark):
     selected = {
         (item.callspec.params["scenario"], item.callspec.params["name"])
         for item in request.session.items
-        if item.originalname == test_query_matches_its_sql.__name__
+        if getattr(item, "function", None) is test_query_matches_its_sql
     }
     found = {}
     for label, scenario in SCENARIOS.items():
