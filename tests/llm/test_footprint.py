@@ -6,10 +6,12 @@ import random
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chatterlens.llm import lines
+from chatterlens.session import shuffle_partitions
 from chatterlens.sources.scratch import scratch_path, scratch_scope
 from tests.llm.samples import documents, random_words
 from tests.support import physical_plan
@@ -33,6 +35,38 @@ def test_line_deduplication_stores_only_repeated_ids_and_kept_lines(spark):
         assert [row.text for row in sorted(result.collect())] == ["one two three", ""]
 
 
+def watch_comparisons(monkeypatch, look):
+    seen, connect = [], lines.connect
+
+    def watched(suspects, contents, likeness):
+        seen.extend(look(contents))
+        return connect(suspects, contents, likeness)
+
+    monkeypatch.setattr(lines, "connect", watched)
+    return seen
+
+
+def test_fingerprints_leave_the_disk_before_lines_are_compared(spark, monkeypatch):
+    def stored_columns(_):
+        files = Path(urlparse(scratch_path(spark, "any")).path).parent.rglob("*.parquet")
+        return [name for file in files for name in pq.read_schema(file).names]
+
+    stored = watch_comparisons(monkeypatch, stored_columns)
+    lines.deduplicate_lines(documents(spark, ["one two three", "one two threes"]))
+    assert "content" in stored and "spelling" not in stored
+
+
+def test_lines_too_unequal_in_length_are_never_fetched(spark, monkeypatch):
+    fetched = watch_comparisons(monkeypatch, lambda contents: contents.collect())
+    once = [" ".join(f"w{n}x{place}" for place in range(30)) for n in range(200)]
+    # A line said twice over has the same words, and so the same fingerprint.
+    texts = [f"{line}\n{line} {line}" for line in once]
+    result = lines.deduplicate_lines(documents(spark, texts))
+    assert [row.text for row in sorted(result.collect())] == texts
+    # Only the two lines of each partition's first and last bucket pass unjudged.
+    assert len(fetched) <= 4 * shuffle_partitions(spark)
+
+
 def test_the_language_stage_needs_one_python_worker_a_task(spark):
     labelled = documents(spark, ["the cat sat on the mat"] * 3).withColumn("lang", F.lit("en"))
     kept = corpus_pipeline.keep_identified(spark, labelled, "")

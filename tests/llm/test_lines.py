@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chatterlens.llm.edit_distance import edit_distance, within_distance
-from chatterlens.llm.lines import deduplicate_lines, normalise, simhash
+from chatterlens.llm.lines import _lengths, _normalise_all, deduplicate_lines, normalise, simhash
 from chatterlens.llm.words import NON_ALPHANUMERIC, find_words
 from tests.llm import brute_force
 from tests.llm.samples import documents, frame, prose, random_words, with_clashing_columns
@@ -54,6 +54,19 @@ def test_the_limit_on_strings_of_words_is_exact(left, right):
     assert not within_distance(left, right, distance - 1)
 
 
+# The broken characters among these pieces are made up for the test.
+LINE_PIECES = [b"a", b"Z", b" ", b", ", b"\r", b"\0", "é漢".encode(), b"\xe6\xbc", b"\x80"]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(LINE_PIECES)).map(b"".join)))
+def test_a_column_is_normalised_and_measured_as_its_lines_are(lines):
+    column, expected = pa.array(lines, pa.binary()), list(map(normalise, lines))
+    assert _normalise_all(column) == expected
+    words = find_words(column, NON_ALPHANUMERIC).without_empty_texts()
+    assert _lengths(words).tolist() == [len(line) for line in expected if line]
+
+
 def test_the_limit_on_long_strings_is_exact():
     rng = random.Random(13)
     for edits in (1, 10, 200):
