@@ -84,6 +84,17 @@ def test_repeated_passages_are_those_of_a_count_of_windows(spark, sample_dir, co
     ]
 
 
+def test_a_shared_passage_is_judged_by_its_bytes_and_not_its_words(spark, tmp_path):
+    # Both passages are made up for the test, and have sixty words.
+    long, short = (" ".join(f"{stem}{n}" for n in range(60)) for stem in ("passage", "p"))
+    texts = [f"({long})", f"[{long}]", f"({short})", f"[{short}]", long.upper()]
+    table = pd.DataFrame({"doc_id": range(len(texts)), "text": texts})
+    table.to_parquet(table_path(tmp_path, "documents"))
+    found = sorted(queries.repeated_passages(spark, tmp_path).collect())
+    assert [row.n_bytes for row in found] == list(map(len, texts))
+    assert [row.n_removed for row in found] == [len(long), len(long), 0, 0, 0]
+
+
 def test_no_line_is_left_twice_and_few_others_go(spark, sample_dir, corpus):
     found = queries.deduplicated_lines(spark, sample_dir).toPandas()
     before, after = (texts.str.split("\n").explode() for texts in (corpus.text, found.text))
