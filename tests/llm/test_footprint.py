@@ -67,6 +67,20 @@ def test_lines_too_unequal_in_length_are_never_fetched(spark, monkeypatch):
     assert len(fetched) <= 4 * shuffle_partitions(spark)
 
 
+def test_lines_too_unequal_in_their_characters_are_never_fetched(spark, monkeypatch):
+    fetched = watch_comparisons(monkeypatch, lambda contents: contents.collect())
+    rng, texts = random.Random(21), []
+    for _ in range(200):
+        # Each letter comes once in its word, so that no difference in counts wraps around.
+        one, other = ("".join(rng.sample(letters, 8)) for letters in ("abcdefgh", "stuvwxyz"))
+        rest = " ".join("".join(rng.choices("ijklmnopqr", k=6)) for _ in range(12))
+        # Both lines are made up for the test, and have the same words and the same length.
+        texts.append(f"{f'{one} ' * 5}{other} {rest}\n{f'{other} ' * 5}{one} {rest}")
+    result = lines.deduplicate_lines(documents(spark, texts))
+    assert [row.text for row in sorted(result.collect())] == texts
+    assert len(fetched) <= 4 * shuffle_partitions(spark)
+
+
 def test_the_language_stage_needs_one_python_worker_a_task(spark):
     labelled = documents(spark, ["the cat sat on the mat"] * 3).withColumn("lang", F.lit("en"))
     kept = corpus_pipeline.keep_identified(spark, labelled, "")

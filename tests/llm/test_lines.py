@@ -11,7 +11,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chatterlens.llm.edit_distance import edit_distance, within_distance
-from chatterlens.llm.lines import _lengths, _normalise_all, deduplicate_lines, normalise, simhash
+from chatterlens.llm.lines import (
+    _least_edits,
+    _lengths,
+    _normalise_all,
+    _tallies,
+    deduplicate_lines,
+    normalise,
+    simhash,
+)
 from chatterlens.llm.words import NON_ALPHANUMERIC, find_words
 from tests.llm import brute_force
 from tests.llm.samples import documents, frame, prose, random_words, with_clashing_columns
@@ -67,6 +75,28 @@ def test_a_column_is_normalised_and_measured_as_its_lines_are(lines):
     assert _lengths(words).tolist() == [len(line) for line in expected if line]
 
 
+@settings(max_examples=300, deadline=None)
+@given(*[st.lists(st.sampled_from([*LINE_PIECES, b"a" * 15, b"\xff"])).map(b"".join)] * 2)
+def test_tallies_never_overstate_the_edit_distance(left, right):
+    pair = [b"x" + left, right + b"y"]
+    words = find_words(pa.array([b"--", *pair]), NON_ALPHANUMERIC).without_empty_texts()
+    bound = _least_edits(_lengths(words)[:, None], _tallies(words)[:, None])
+    assert bound.item() <= brute_force.levenshtein(*map(normalise, pair))
+
+
+def test_a_narrow_band_gives_the_distance_of_the_full_table():
+    rng = random.Random(22)
+    # The strings and their corrupted copies are made up for the test.
+    for _ in range(30):
+        left = right = "".join(rng.choices("abc", k=220))
+        for _ in range(rng.choice([2, 8, 30])):
+            place, cut = rng.randint(0, len(right)), rng.choice([0, 1, 9])
+            right = right[:place] + rng.choice(["", "a", "cb" * 5]) + right[place + cut :]
+        distance = brute_force.levenshtein(left, right)
+        assert edit_distance(left, right) == distance and within_distance(left, right, distance)
+        assert not within_distance(left, right, distance - 1)
+
+
 def test_the_limit_on_long_strings_is_exact():
     rng = random.Random(13)
     for edits in (1, 10, 200):
@@ -96,6 +126,12 @@ def test_a_replaced_word_leaves_a_line_a_candidate(length, least_found):
     assert np.mean(list(map(are_candidates, before, after))) >= least_found
 
 
+def test_a_fingerprint_does_not_depend_on_the_other_lines():
+    rng = random.Random(23)
+    lines = ["a", " ".join("abcdefghijklmnopqrst"), *(prose(rng, n) for n in range(1, 200, 3))]
+    assert fingerprints(lines).tolist() == [fingerprints([line])[0].tolist() for line in lines]
+
+
 def test_a_word_in_every_short_line_makes_no_large_bucket():
     rng = random.Random(17)
     bits = fingerprints([f"internationalisation {prose(rng, 7)}" for _ in range(5_000)])

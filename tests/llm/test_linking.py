@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from chatterlens.llm import edit_distance
-from chatterlens.llm.linking import Likeness, connect, screen
+from chatterlens.llm.arrays import fixed_width_column
+from chatterlens.llm.linking import Bound, Likeness, _screen_chunk, connect, screen
 
 
 @pytest.mark.parametrize("letters", ["ab ", "abcdefghé\0\U0001f600"])
@@ -30,6 +32,22 @@ def test_the_limits_of_many_pairs_are_exact(letters):
         assert not edit_distance.within_distances(texts, some, limits - 1).any()
 
 
+def test_screening_keeps_just_the_rows_that_have_a_possible_partner():
+    rng = np.random.default_rng(24)
+    buckets, paths = np.divmod(np.sort(rng.integers(0, 3_000, 1_500)), 100)
+    words = rng.integers(0, [256, 4], (1_500, 2))
+    columns = {"bucket": buckets, "path": paths, "sketch": fixed_width_column(words)}
+    rows = pa.record_batch(columns | {"node": np.arange(1_500)})
+    bound = Bound(1, lambda _, tails: (tails[0] == tails[1]).ravel())
+    likeness = Likeness(2, None, None, admits=lambda a, b: abs(a - b) <= 20, bound=bound)
+    bits, tails = words.T
+    possible = (buckets == buckets[:, None]) & (abs(paths - paths[:, None]) <= 20)
+    possible &= (np.bitwise_count(bits ^ bits[:, None]) <= 2) & (tails == tails[:, None])
+    expected = np.flatnonzero((possible.sum(axis=0) > 1) | np.isin(buckets, buckets[[0, -1]]))
+    assert _screen_chunk(rows, likeness, 1_000)["node"].to_pylist() == expected.tolist()
+    assert 500 < len(expected) < 1_000
+
+
 def test_items_that_share_many_buckets_are_compared_once(spark, tiny_tiles):
     compared = spark.sparkContext.accumulator(0)
 
