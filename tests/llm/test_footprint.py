@@ -81,6 +81,22 @@ def test_lines_too_unequal_in_their_characters_are_never_fetched(spark, monkeypa
     assert len(fetched) <= 4 * shuffle_partitions(spark)
 
 
+def test_near_copies_with_many_equal_blocks_keep_one_bucket(spark, monkeypatch):
+    sizes, connect = [], lines.connect
+
+    def watched(suspects, contents, likeness):
+        sizes.extend(row["count"] for row in suspects.groupBy("bucket").count().collect())
+        return connect(suspects, contents, likeness)
+
+    monkeypatch.setattr(lines, "connect", watched)
+    once = [" ".join(f"w{n}x{place}" for place in range(30)) for n in range(100)]
+    # Repeating a word leaves all blocks as they are.
+    texts = [f"{line}\n{line} {line.split()[0]}" for line in once]
+    result = lines.deduplicate_lines(documents(spark, texts))
+    assert [row.text for row in sorted(result.collect())] == once
+    assert sizes == [2] * 100
+
+
 def test_the_language_stage_needs_one_python_worker_a_task(spark):
     labelled = documents(spark, ["the cat sat on the mat"] * 3).withColumn("lang", F.lit("en"))
     kept = corpus_pipeline.keep_identified(spark, labelled, "")

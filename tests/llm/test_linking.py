@@ -10,7 +10,16 @@ import pytest
 
 from chatterlens.llm import edit_distance
 from chatterlens.llm.arrays import fixed_width_column
-from chatterlens.llm.linking import Bound, Likeness, _screen_chunk, connect, screen
+from chatterlens.llm.linking import (
+    Bound,
+    Likeness,
+    _screen_chunk,
+    connect,
+    find_packed_suspects,
+    pack_members,
+    screen,
+)
+from tests.llm import brute_force
 
 
 @pytest.mark.parametrize("letters", ["ab ", "abcdefghé\0\U0001f600"])
@@ -32,6 +41,15 @@ def test_the_limits_of_many_pairs_are_exact(letters):
         assert not edit_distance.within_distances(texts, some, limits - 1).any()
 
 
+def test_pairs_side_by_side_with_any_limits_equal_the_full_table():
+    rng = random.Random(25)
+    texts = ["".join(rng.choices("aaab", k=rng.randint(0, 100))) for _ in range(20)]
+    pairs = np.indices((20, 20)).reshape(2, -1)
+    exact = np.array([brute_force.levenshtein(texts[a], texts[b]) for a, b in pairs.T])
+    for limits in (exact, exact - 1, *(np.full(400, limit) for limit in range(40))):
+        assert (edit_distance.within_distances(texts, pairs, limits) == (exact <= limits)).all()
+
+
 def test_screening_keeps_just_the_rows_that_have_a_possible_partner():
     rng = np.random.default_rng(24)
     buckets, paths = np.divmod(np.sort(rng.integers(0, 3_000, 1_500)), 100)
@@ -48,6 +66,34 @@ def test_screening_keeps_just_the_rows_that_have_a_possible_partner():
     assert 500 < len(expected) < 1_000
 
 
+def member_table(rows):
+    buckets, sketches, nodes = np.array(rows, np.int64).reshape(-1, 3).T
+    sketch = fixed_width_column(sketches[:, None])
+    return pa.table({"bucket": buckets, "path": 0 * nodes, "sketch": sketch, "node": nodes})
+
+
+def packed_suspects(spark, packed):
+    suspects = find_packed_suspects(spark.createDataFrame(packed), Likeness(0, None, None), 1_000)
+    return sorted(suspects.select("bucket", "node").collect())
+
+
+def test_packed_screening_keeps_one_bucket_for_each_set_of_suspects(spark):
+    first = [(bucket, 7, 1) for bucket in range(5)] + [(2, 8, 3), (5, 9, 1)]
+    second = [(bucket, 7, 2) for bucket in range(1, 5)] + [(4, 7, 4), (5, 9, 2)]
+    packed = [pack_members(member_table(rows), 3, 100) for rows in (first, second, [])]
+    expected = [(1, 1), (1, 2), (4, 1), (4, 2), (4, 4), (5, 1), (5, 2)]
+    assert packed_suspects(spark, pa.concat_tables(packed)) == expected
+
+
+def test_a_crowded_bucket_is_divided_and_loses_no_member(spark):
+    crowded = [(bucket, node, node) for bucket in (1, 2) for node in range(200)]
+    lone = [(1, 5, 200), (2, 6, 201)]
+    packed = pa.concat_tables(pack_members(member_table(rows), 500, 2) for rows in (crowded, lone))
+    assert max(packed["count"].to_pylist()) < 20
+    expected = sorted((bucket, node) for bucket, _, node in crowded + lone)
+    assert packed_suspects(spark, packed) == expected
+
+
 def test_items_that_share_many_buckets_are_compared_once(spark, tiny_tiles):
     compared = spark.sparkContext.accumulator(0)
 
